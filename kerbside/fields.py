@@ -66,3 +66,10 @@ REQUIRED_NAMES = (
     "booking_time",
 )
 REQUIRED_FIELDS = tuple(FIELD[name] for name in REQUIRED_NAMES)
+
+# The flag and the reason of each event: cancelled by either side, and incomplete.
+EVENT_FIELDS = (
+    ("cancelled_rides_by_customer", "reason_for_cancelling_by_customer"),
+    ("cancelled_rides_by_driver", "driver_cancellation_reason"),
+    ("incomplete_rides", "incomplete_rides_reason"),
+)

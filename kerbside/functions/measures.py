@@ -6,7 +6,7 @@ on how the rows were partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -35,5 +35,10 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_as_double(part) * 100, _as_double(whole))
 
 
+def share_of_total(amount: str, *within: str) -> Column:
+    """A grouped row's percentage of the total over all rows, or over those with its ``within``."""
+    return percent(amount, F.sum(amount).over(Window.partitionBy(*within)))
+
+
 def _as_double(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("double")

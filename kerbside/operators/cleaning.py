@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from kerbside.fields import FIELD, FIELDS, Field, Kind
 from kerbside.functions import text
+from kerbside.session import keep_generated_methods_small
 
 _NUMERIC_KINDS = (Kind.NUMBER, Kind.INTEGER, Kind.FLAG)
 _TEXT_READERS = {
@@ -39,6 +40,7 @@ def number_of(name: str) -> str:
 
 def parse(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """Make every field its untouched text, or null if missing or absent, and read the numbers."""
+    keep_generated_methods_small(records.sparkSession)
     given = records.columns
     names = [field.name for field in fields]
     others = [_quoted(column) for column in given if column not in names]

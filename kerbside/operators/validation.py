@@ -87,6 +87,12 @@ RULES = (
 )
 
 
+def breaks(*names: str, rules: Sequence[Rule] = RULES) -> str:
+    """SQL for whether a parsed record breaks any of the rules with these names; never null."""
+    broken = " OR ".join(f"({rule.broken})" for rule in rules if rule.name in names)
+    return f"(({broken}) IS TRUE)"
+
+
 def require_columns(records: DataFrame) -> None:
     """Raise ``ValueError``, before any row is read, if a required field has no column."""
     lacking = [field.header for field in REQUIRED_FIELDS if field.name not in records.columns]

@@ -17,12 +17,12 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
-    # The JVM does not compile methods above 8000 bytes, which a stage over 21 fields can reach.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +40,16 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def keep_generated_methods_small(spark: SparkSession) -> None:
+    """Have Spark split the code of very wide stages, unless the session has its own limit.
+
+    The JVM only interprets methods above 8000 bytes. A stage that reads 21 text fields exceeds
+    that and then runs at half speed. The setting changes no result.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, "8000")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block, except those that the session sets itself."""

@@ -7,11 +7,15 @@ import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbside.session import runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A write without rows leaves one file with only a schema, which is far smaller than this.
+_SURELY_FILLED_BYTES = 16 << 10
+
 
 class Folder:
     """A folder on a file system that the session can reach. It need not exist yet."""
@@ -35,6 +39,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a plain file instead of a folder."""
+        return self._files.isFile(self._to_path(self.path))
+
     def size(self) -> int:
         """The bytes stored under the path."""
         return self._files.getContentSummary(self._to_path(self.path)).getLength()
@@ -93,13 +101,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/kerbside/{purpose}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """A new folder of shared scratch space. As a context manager it removes itself at the end."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Folder(spark, scratch_folder(spark, purpose))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self._folder
+        folder._files.delete(folder._to_path(folder.path), True)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def materialize(self, frame: DataFrame) -> DataFrame:
+        """Write ``frame`` and read it back.
+
+        The result has no lineage, survives the loss of any executor, and has a known size from
+        which Spark chooses between a broadcast and a shuffle.
+        """
+        path = self.new_path()
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to shared scratch space and read it back.
+    """Like ``Scratch.materialize``, for a result that must outlive the function that made it."""
+    return Scratch(frame.sparkSession, purpose).materialize(frame)
 
-    The result has no lineage, survives the loss of any executor, and has a known size from which
-    Spark chooses between a broadcast and a shuffle.
-    """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+
+def holds_rows(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a written Parquet folder has any row. Only a very small one needs to be read."""
+    if Folder(spark, path).size() > _SURELY_FILLED_BYTES:
+        return True
+    return not spark.read.schema(schema).parquet(path).isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,6 +146,11 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames. A column that a frame lacks is null in its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty frame, which the optimizer removes from the joins and unions that it enters."""
     return conform(spark.range(0), columns).limit(0)

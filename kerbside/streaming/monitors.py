@@ -1,0 +1,309 @@
+"""Live figures: small tables that every batch brings up to date."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from kerbside.functions.measures import exact_total
+from kerbside.functions.moments import moment, since_epoch
+from kerbside.operators.cleaning import clean
+from kerbside.operators.dedup import absent_from, keep_last, stored_for
+from kerbside.quality.rates import first_outcomes, verdicts
+from kerbside.session import default_settings, run_concurrently
+from kerbside.sources.tables import Dataset, Tables, stack
+from kerbside.streaming.feeds import BATCHES, replay
+from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches
+from kerbside.warehouse.lookups import COMPLETED
+from kerbside.warehouse.store import Table, Transaction, Warehouse
+
+QUALITY_COUNTERS = Table(
+    "quality_counters",
+    {
+        "received_date": "date",
+        "total_rows": "bigint",
+        "rejected_rows": "bigint",
+        "loaded_rows": "bigint",
+    },
+)
+COUNTED_OUTCOMES = Table(
+    "counted_outcomes",
+    {
+        "booking_id": "string",
+        "received_date": "date",
+        "rejected_rows": "bigint",
+        "loaded_rows": "bigint",
+    },
+)
+
+HOURLY_DEMAND = Table(
+    "hourly_demand",
+    {
+        "hour_start": "timestamp_ntz",
+        "vehicle_type": "string",
+        "booking_count": "bigint",
+        "record_count": "bigint",
+    },
+)
+COUNTED_DEMAND = Table(
+    "counted_demand",
+    {"sighting": "struct<booking_id:string,hour_start:timestamp_ntz,vehicle_type:string>"},
+)
+LATE_RECORDS = Table(
+    "late_records",
+    {
+        "row_id": "bigint",
+        "file_name": "string",
+        "received_at": "timestamp_ntz",
+        "booking_id": "string",
+        "vehicle_type": "string",
+        "booked_at": "timestamp_ntz",
+    },
+)
+
+DASHBOARD_TOTALS = Table(
+    "dashboard_totals",
+    {
+        "booking_date": "date",
+        "vehicle_type": "string",
+        "booking_count": "bigint",
+        "completed_count": "bigint",
+        "revenue": "decimal(28,2)",
+    },
+)
+_CONTRIBUTION = "struct<booking_date:date,vehicle_type:string,completed:int,value:decimal(12,2)>"
+COUNTED_VERSIONS = Table(
+    "counted_versions",
+    {
+        "booking_id": "string",
+        "ingestion_ts": "timestamp_ntz",
+        "counted": _CONTRIBUTION,
+        "withdrawn": _CONTRIBUTION,
+    },
+)
+
+WINDOW_ALERTS = Table(
+    "window_alerts",
+    {
+        "window_start": "timestamp_ntz",
+        "window_end": "timestamp_ntz",
+        "record_count": "bigint",
+        "error_count": "bigint",
+        "critical_count": "bigint",
+        "first_error_at": "timestamp_ntz",
+    },
+)
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_quality_counters(
+    warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Count per day the landed records that are read, rejected and loaded; the rest are copies."""
+
+    def count(change: Transaction, batch: DataFrame) -> None:
+        counted = COUNTED_OUTCOMES.name
+        batch.persist()
+        try:
+            new = absent_from(first_outcomes(batch), change.read(counted), "booking_id")
+            change.append(counted, new)
+            read = batch.selectExpr("received_date", "1 AS total_rows")
+            _add_to(change, QUALITY_COUNTERS, ["received_date"], change.added(counted), read)
+        finally:
+            batch.unpersist()
+
+    tables = [QUALITY_COUNTERS, COUNTED_OUTCOMES]
+    return apply_batches(verdicts(records), warehouse, "quality", tables, count, trigger)
+
+
+def quality_counters(tables: Tables) -> DataFrame:
+    """The current counters per day, with a running total of the loaded records."""
+    return tables.read(QUALITY_COUNTERS.name).select(
+        "received_date",
+        "total_rows",
+        "rejected_rows",
+        F.expr("total_rows - rejected_rows - loaded_rows AS duplicate_rows"),
+        "loaded_rows",
+        F.sum("loaded_rows").over(Window.orderBy("received_date")).alias("loaded_so_far"),
+    )
+
+
+def start_hourly_demand(
+    warehouse: Warehouse,
+    records: DataFrame,
+    trigger: Trigger = AVAILABLE_NOW,
+    allowed_hours: int = 72,
+) -> StreamingQuery:
+    """Count bookings per hour and vehicle type, setting aside records that were received late.
+
+    Lateness is a fact of each record, not of the batch in which it happens to be read.
+    """
+    wanted = ["booking_id", "booking_date", "booking_time", "vehicle_type"]
+    cleaned = clean(records, wanted, keep=["row_id", "file_name", "received_at"])
+    is_late = F.expr(f"received_at > booked_at + INTERVAL {allowed_hours} HOURS")
+
+    def count(change: Transaction, batch: DataFrame) -> None:
+        counted = COUNTED_DEMAND.name
+        named = batch.persist().where("booking_id IS NOT NULL")
+        on_time = named.where(~is_late).selectExpr(
+            "booking_id",
+            "CAST(booking_date AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(booked_at)) hour_start",
+            "vehicle_type",
+        )
+        sightings = on_time.distinct().selectExpr("struct(*) AS sighting")
+        new = absent_from(sightings, change.read(counted), "sighting")
+        appends = [
+            partial(change.append, counted, new),
+            partial(change.append, LATE_RECORDS.name, named.where(is_late)),
+        ]
+        try:
+            run_concurrently(warehouse.spark, appends)
+            bookings = change.added(counted).selectExpr("sighting.*", "1 AS booking_count")
+            read = on_time.selectExpr("*", "1 AS record_count")
+            _add_to(change, HOURLY_DEMAND, ["hour_start", "vehicle_type"], bookings, read)
+        finally:
+            batch.unpersist()
+
+    timed = cleaned.withColumn("booked_at", moment()).drop("booking_time")
+    tables = [HOURLY_DEMAND, COUNTED_DEMAND, LATE_RECORDS]
+    return apply_batches(timed, warehouse, "demand", tables, count, trigger)
+
+
+def start_dashboard_totals(
+    warehouse: Warehouse, staged: DataFrame, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Keep daily totals in which each booking counts by its latest version, in any order of arrival.
+
+    A newer version is logged together with the one it withdraws, so a batch writes only what it
+    changes and the totals move by the difference.
+    """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        columns = rows.select("booking_id", "ingestion_ts", "counted")
+        return keep_last(columns, ["booking_id"], ["ingestion_ts", "counted"])
+
+    def count(change: Transaction, batch: DataFrame) -> None:
+        log = COUNTED_VERSIONS.name
+        held = latest(stored_for(change.read(log), batch, "booking_id"))
+        newer = (
+            latest(batch)
+            .join(held.toDF("booking_id", "held_since", "withdrawn"), "booking_id", "left")
+            .where("held_since IS NULL OR ingestion_ts > held_since")
+        )
+        change.append(log, newer)
+        moves = (
+            change.added(log)
+            .selectExpr("stack(2, 1, counted, -1, withdrawn) AS (sign, version)")
+            .where("version IS NOT NULL")
+            .selectExpr(
+                "version.booking_date",
+                "version.vehicle_type",
+                "sign AS booking_count",
+                "sign * version.completed AS completed_count",
+                "sign * version.value AS revenue",
+            )
+        )
+        _add_to(change, DASHBOARD_TOTALS, ["booking_date", "vehicle_type"], moves)
+
+    versions = staged.where("booking_id IS NOT NULL").selectExpr(
+        "booking_id",
+        "ingestion_ts",
+        f"(booking_date, vehicle_type, int(booking_status <=> '{COMPLETED}') AS completed,"
+        " booking_value AS value) AS counted",
+    )
+    tables = [DASHBOARD_TOTALS, COUNTED_VERSIONS]
+    return apply_batches(versions, warehouse, "dashboard", tables, count, trigger)
+
+
+def start_log_alerts(
+    warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW, min_errors: int = 3
+) -> StreamingQuery:
+    """Keep one current alert for each ten-minute window with a critical record or many errors."""
+    level = F.col("levelno")
+    windows = (
+        records.where(level >= logging.INFO)
+        .select("asctime", "levelno", "module", F.unhex(F.sha2("message", 256)).alias("digest"))
+        .dropDuplicates()
+        .groupBy(F.window("asctime", "10 minutes", "5 minutes"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(level >= logging.ERROR).alias("error_count"),
+            F.count_if(level >= logging.CRITICAL).alias("critical_count"),
+            F.min(F.when(level >= logging.ERROR, F.col("asctime"))).alias("first_error_at"),
+        )
+        .where(f"critical_count > 0 OR error_count >= {min_errors}")
+        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
+    )
+
+    def update_outbox(change: Transaction, updated: DataFrame) -> None:
+        # Counts only rise, so the version of an alert with the most records is its current one.
+        both = stack([change.read(WINDOW_ALERTS.name), updated])
+        change.replace(WINDOW_ALERTS.name, keep_last(both, ["window_start"], ["record_count"]))
+
+    with default_settings(records.sparkSession, _STATE_ON_DISK):
+        return apply_batches(windows, warehouse, "alerts", [WINDOW_ALERTS], update_outbox, trigger)
+
+
+def stream_quality_counters(
+    spark: SparkSession, folder: str, root: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Stream the landed records through the quality counters, and return their final state."""
+    warehouse = Warehouse(spark, root)
+    records = Dataset(spark, folder).read_for_parsing("raw_rides")
+    replay(records, F.col("row_id"), partial(start_quality_counters, warehouse), batches)
+    return quality_counters(warehouse)
+
+
+def stream_hourly_demand(
+    spark: SparkSession, folder: str, root: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Stream the landed records through the demand counts, and return their final state."""
+    warehouse = Warehouse(spark, root)
+    records = Dataset(spark, folder).read("raw_rides")
+    replay(records, F.col("row_id"), partial(start_hourly_demand, warehouse), batches)
+    return warehouse.read(HOURLY_DEMAND.name)
+
+
+def stream_dashboard_totals(
+    spark: SparkSession, folder: str, root: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Stream the staged loads through the daily totals, and return their final state."""
+    warehouse = Warehouse(spark, root)
+    staged = Dataset(spark, folder).read("stg_rides")
+    written = since_epoch("SECOND", "ingestion_ts")
+    replay(staged, written, partial(start_dashboard_totals, warehouse), batches)
+    totals = warehouse.read(DASHBOARD_TOTALS.name)
+    return totals.withColumn("revenue", F.col("revenue").cast("double"))
+
+
+def stream_log_alerts(
+    spark: SparkSession, folder: str, root: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Stream the log in the order in which it was handed over, and return the alert outbox."""
+    warehouse = Warehouse(spark, root)
+    records = Dataset(spark, folder).read("log_records")
+    handed_over = since_epoch("SECOND", "created_at")
+    replay(records, handed_over, partial(start_log_alerts, warehouse), batches)
+    return warehouse.read(WINDOW_ALERTS.name)
+
+
+def _add_to(change: Transaction, table: Table, keys: Sequence[str], *moves: DataFrame) -> None:
+    """Add ``moves`` to a table of sums. A group whose first sum falls to 0 loses its row."""
+    sums = [column for column in table.columns if column not in keys]
+    totals = (
+        stack([change.read(table.name), *moves])
+        .groupBy(*keys)
+        .agg(*(exact_total(column).alias(column) for column in sums))
+    )
+    change.replace(table.name, totals.where(F.col(sums[0]) != 0))
