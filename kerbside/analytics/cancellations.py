@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.measures import mean, ratio, share_of_total
-from kerbside.functions.moments import is_valid_time, moment, since_epoch
+from kerbside.functions.moments import is_valid_time, moment, period_number
 from kerbside.sources.tables import Tables, stack
 from kerbside.warehouse.lookups import completed_bookings, is_completed, with_names
 from kerbside.warehouse.schema import CANCELLATION_REASON, PICKUP, STATUS, VEHICLE
@@ -139,7 +139,7 @@ def rebooking_after_cancellation(
     )
     return (
         with_names(with_cancelled_by(timed, core), core, STATUS)
-        .withColumns({"second": since_epoch("SECOND", moment()), "completed": is_completed()})
+        .withColumns({"second": period_number(moment()), "completed": is_completed()})
         .selectExpr(
             "*",
             f"explode(IF(pmod(second, {length}) < {within_seconds}, array(0, 1), array(0))) lent",

@@ -17,4 +17,9 @@ def statement(name: str) -> str:
     path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
     if path is None:
         raise KeyError(f"No SQL statement named {name}")
-    return _EMBEDDED.sub(lambda found: statement(found[1]), path.read_text(encoding="utf-8"))
+    return expand(path.read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """``sql`` with the statements that it embeds written out."""
+    return _EMBEDDED.sub(lambda found: statement(found[1]), sql)

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import TIME_PATTERN, matches
 
-SECONDS_PER_DAY = 86_400
-MICROS_PER_SECOND = 1_000_000
-
 
 def utc_now() -> datetime:
     """The current UTC time, without a zone like every stored timestamp."""
@@ -43,9 +40,14 @@ def moment(date: str = "booking_date", time: str = "booking_time") -> Column:
     return F.when(is_valid_time(time), at_time)
 
 
-def since_epoch(unit: str, timestamp: Column | str) -> Column:
-    """Whole units, such as ``SECOND``, from the start of 1970 to a timestamp."""
-    return F.timestamp_diff(unit, timestamp_literal(datetime(1970, 1, 1)), timestamp)
+def period_number(timestamp: Column | str, seconds: int = 1) -> Column:
+    """The number of whole periods of some seconds from the start of year 1 to a timestamp.
+
+    ``timestampdiff`` and casts to numbers would both apply the session's time zone.
+    """
+    timestamp = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    elapsed = timestamp - timestamp_literal(datetime.min)
+    return F.call_function("div", elapsed, F.expr(f"INTERVAL {seconds} SECONDS"))
 
 
 def _time_part(time: str, start: int) -> str:

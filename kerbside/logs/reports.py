@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.measures import exact_total, ratio, total
-from kerbside.functions.moments import MICROS_PER_SECOND, since_epoch, timestamp_literal
+from kerbside.functions.moments import period_number, timestamp_literal
 from kerbside.logs.routing import log_records
 from kerbside.warehouse.store import Source, open_tables
 
@@ -87,7 +87,6 @@ def log_error_bursts(
     Errors in one slot of that length always share a burst. They are summed per slot first, so a
     module's window holds one row per slot, however many errors the module logged.
     """
-    gap = gap_seconds * MICROS_PER_SECOND
     problems = (
         log_records(open_tables(spark, source))
         .where(F.col("levelno") >= logging.ERROR)
@@ -95,7 +94,7 @@ def log_error_bursts(
         .distinct()
         .groupBy(
             F.struct("module").alias("origin"),
-            F.floor(since_epoch("MICROSECOND", "asctime").cast("decimal(19)") / gap).alias("slot"),
+            period_number("asctime", gap_seconds).alias("slot"),
             F.regexp_replace(_headline(), "[0-9]+", "#").alias("problem"),
         )
         .agg(
@@ -106,11 +105,11 @@ def log_error_bursts(
     )
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     in_module = Window.partitionBy("origin").orderBy("slot")
-    quiet = F.timestamp_diff("MICROSECOND", F.lag("ended_at").over(in_module), "started_at")
+    quiet = F.col("started_at") - F.lag("ended_at").over(in_module)
     bursts = (
         problems.groupBy("origin", "slot")
         .agg(*span)
-        .withColumn("opens", quiet > gap)
+        .withColumn("opens", quiet > F.expr(f"INTERVAL {gap_seconds} SECONDS"))
         .select("origin", "slot", F.count_if("opens").over(in_module).alias("burst"))
     )
     return (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.measures import total
-from kerbside.session import run_concurrently
 from kerbside.sources.storage import materialize
 from kerbside.warehouse.store import Source, Warehouse, open_tables
 
@@ -20,7 +18,6 @@ _AXES = ("recency", "frequency", "spend")
 _CELLS_PER_DEVIATION = 16
 # A fixed number of partitions, since the seeded start of k-means depends on it.
 _CELL_PARTITIONS = 2
-_SEEDS = (1, 2, 3, 4)
 
 
 def customer_segments(
@@ -75,7 +72,7 @@ def _standardized(customers: DataFrame) -> DataFrame:
 
 
 def _centres(points: DataFrame, count: int) -> list[Sequence[float]]:
-    """The best centres from several starts of k-means over a weighted grid of the points.
+    """The centres that k-means finds over a weighted grid of the points.
 
     The grid does not grow with the customers, so they are scanned once and not in every pass.
     """
@@ -89,11 +86,11 @@ def _centres(points: DataFrame, count: int) -> list[Sequence[float]]:
         .persist()
     )
     try:
-        if not grid.count():
-            return [[0.0] * len(_AXES)]
-        starts = [KMeans(k=count, seed=s, weightCol="weight", maxIter=100, tol=3e-3) for s in _SEEDS]
-        models = run_concurrently(points.sparkSession, [partial(start.fit, grid) for start in starts])
+        if grid.count() <= count:
+            centres = [row.features for row in grid.collect()]
+        else:
+            k_means = KMeans(k=count, seed=1, weightCol="weight", maxIter=100, tol=1e-2)
+            centres = k_means.fit(grid).clusterCenters()
     finally:
         grid.unpersist()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return sorted(centre.tolist() for centre in centres) or [[0.0] * len(_AXES)]

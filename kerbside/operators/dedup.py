@@ -14,7 +14,7 @@ from kerbside.operators.skew import salt
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Column
 ) -> DataFrame:
     """The first row of each key, whole, plus named aggregates over all the key's rows.
 
@@ -24,7 +24,7 @@ def keep_first(
 
 
 def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Column
 ) -> DataFrame:
     """Like ``keep_first``, for the last row of each key."""
     return _keep(F.max_by, rows, keys, order, measures)

@@ -6,14 +6,15 @@ pass at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import attach
 from kerbside.sources.storage import Scratch, materialize
 from kerbside.sources.tables import stack
 
-_STEPS_PER_PASS = 8
-
 
 def components(links: DataFrame) -> DataFrame:
     """For the undirected ``links`` (``source``, ``target``): each ``node`` and its ``component``.
@@ -40,43 +41,64 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def visiting_shares(
-    nodes: DataFrame, flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    flows: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    rows_per_block: int = 2_000_000,
 ) -> DataFrame:
-    """PageRank: each ``node`` with its ``score``, over ``flows`` (``source``, ``target``, ``weight``).
+    """PageRank: each ``node`` and its ``score``, over ``source``, ``target``, ``weight`` flows.
 
-    Scores add up to 1, and their errors to at most ``tolerance``. A walker who cannot or does not
-    follow a flow lands on every node alike. That only scales the solution, so the share of such
-    jumps is held fixed during a pass and the scores are scaled back after it.
+    Scores add up to 1, and their errors to at most ``tolerance``. Random jumps reach all nodes
+    alike, so the scores are proportional to the expected visits of walkers who start one at each
+    node and never jump. Those are found by block Jacobi iteration: a join carries visits between
+    blocks of about ``rows_per_block`` nodes and flows, and a task settles them within a block.
     """
-    contraction = damping**_STEPS_PER_PASS
     with Scratch(nodes.sparkSession, "visiting-shares") as scratch:
         outflow = flows.groupBy("source").agg(F.sum("weight").alias("outflow"))
-        moves = flows.join(outflow, "source").selectExpr(
-            "source AS node", "target", f"{damping}D * weight / outflow AS chance"
-        )
-        stays = nodes.selectExpr("node", "node AS target", "0D AS chance")
-        steps = scratch.materialize(stack([moves, stays]))
-        scores = scratch.materialize(
-            steps.groupBy("node").agg((1 - F.sum("chance")).alias("jumps"), F.lit(1.0).alias("score"))
+        moves = attach(flows, outflow, ["source"], spread_by=["target"]).selectExpr(
+            "target AS node", "source", f"{damping}D * weight / outflow AS chance"
         )
-        total, jumping = scores.selectExpr("sum(score)", "avg(score * jumps)").first()
-        error = 1.0
-        while total and error > tolerance:
-            moved = scores
-            for _ in range(_STEPS_PER_PASS):
-                moved = (
-                    moved.join(steps, "node")
-                    .groupBy(F.expr("target AS node"))
-                    .agg(F.expr(f"{jumping}D + sum(score * chance) AS score"))
-                )
-            earlier = scores.selectExpr("node", "jumps", "score AS earlier")
-            scores = scratch.materialize(moved.join(earlier, "node"))
-            total, jumping, change = scores.selectExpr(
-                "sum(score)", "avg(score * jumps)", "sum(abs(score - earlier))"
-            ).first()
-            error = 2 * change / total * contraction / (1 - contraction)
-        shares = scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        return materialize(shares, "visiting-shares")
+        terms = scratch.materialize(stack([moves, nodes.selectExpr("node", "1D AS arrivals")]))
+        blocks = terms.count() // rows_per_block + 1
+        block, source_block = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("node", "source"))
+        crosses = F.isnotnull("source") & (block != source_block)
+
+        carried = terms.limit(0).select("node", "arrivals")
+        while True:
+            visits = scratch.materialize(_settle(stack([terms.where(~crosses), carried]), block))
+            assumed = carried.selectExpr("-arrivals AS arrivals")
+            carried = (
+                terms.where(crosses)
+                .join(visits.toDF("source", "visits"), "source")
+                .groupBy("node")
+                .agg(F.expr("sum(visits * chance) AS arrivals"))
+            )
+            # Visits only grow, by at most this geometric series of the arrivals not yet settled.
+            unsettled = f"coalesce(sum(arrivals), 0) / {1 - damping}D"
+            balance = stack([visits, carried, assumed])
+            total, missing = balance.selectExpr("coalesce(sum(visits), 0)", unsettled).first()
+            if 2 * missing <= tolerance * total:
+                scores = visits.select("node", (F.col("visits") / total).alias("score"))
+                return materialize(scores, "visiting-shares")
+
+
+def _settle(terms: DataFrame, block: Column) -> DataFrame:
+    """Solve ``visits = arrivals + sum(chance * visits of source)`` for the nodes of each block."""
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        targets, names = pd.factorize(rows["node"])
+        sources, chances = names.get_indexer(rows["source"]), rows["chance"].to_numpy()
+        walking = np.bincount(targets, rows["arrivals"])
+        visits = walking.copy()
+        while walking.sum() > np.finfo(float).eps * visits.sum():
+            walking = np.bincount(targets, walking[sources] * chances)
+            visits += walking
+        return pd.DataFrame({"node": names, "visits": visits})
+
+    filled = terms.withColumn("source", F.coalesce("source", "node")).fillna(0.0)
+    schema = filled.selectExpr("node", "arrivals AS visits").schema
+    return filled.groupBy(block).applyInPandas(solve, schema)
 
 
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.moments import since_epoch
+from kerbside.functions.moments import period_number
 from kerbside.operators.dedup import keep_last
 
 
@@ -26,7 +26,7 @@ def versions(rows: DataFrame, key: str, order: Sequence[str], tracked: Sequence[
         keep_last(rows.select(key, *order, *tracked), [key, at], order)
         .select(
             key,
-            since_epoch("HOUR", at).alias("hour"),
+            period_number(at, 3600).alias("hour"),
             F.col(at).alias("valid_from"),
             F.struct(*tracked).alias("now"),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def ranked_values(
-    rows: DataFrame, keys: Sequence[str], value: Column, **measures: Column
+    rows: DataFrame, keys: Sequence[str], value: Column, /, **measures: Column
 ) -> DataFrame:
     """One row per group and ``value``, with named aggregates over the rows that have the value.
 

@@ -1,4 +1,5 @@
 -- Over a relation "records": each field as a struct of its readings, and the record's faults.
+-- Its column "lacking" lists the headers that the record's file does not have.
 WITH cells AS (${cleaned_cells}),
 wide AS (
     PIVOT (SELECT row_id, field, cells AS cell FROM cells) ON field IN (
@@ -24,9 +25,9 @@ SELECT
         if(booking_status.text IS NULL, 'Booking Status is NULL', NULL),
         if(booking_date.text IS NULL, 'Date is NULL', NULL),
         if(booking_time.text IS NULL, 'Time is NULL', NULL),
-        if(completed AND booking_value.as_number IS NULL,
+        if(completed AND booking_value.as_number IS NULL AND 'Booking Value' NOT IN lacking,
            'Booking Value required for completed rides', NULL),
-        if(completed AND ride_distance.as_number IS NULL,
+        if(completed AND ride_distance.as_number IS NULL AND 'Ride Distance' NOT IN lacking,
            'Ride Distance required for completed rides', NULL),
         if(driver_ratings.as_number NOT BETWEEN 1 AND 5,
            'Driver Ratings outside allowed range 1.0-5.0', NULL),
@@ -45,4 +46,4 @@ SELECT
            'Ride cannot be both cancelled and incomplete', NULL)
     ), '') AS reject_reason
 FROM wide
-JOIN (SELECT row_id, file_name, received_at FROM records) records USING (row_id)
+JOIN (SELECT row_id, file_name, received_at, lacking FROM records) records USING (row_id)

@@ -1,2 +1,2 @@
-WITH records AS (SELECT * FROM raw_rides)
+WITH records AS (SELECT *, []::VARCHAR[] AS lacking FROM raw_rides)
 SELECT * FROM (${checked_records})

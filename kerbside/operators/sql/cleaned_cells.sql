@@ -2,9 +2,11 @@
 WITH cells AS (
     SELECT row_id, field, CASE WHEN given NOT IN (
         '', 'null', 'NULL', 'NA', 'N/A', 'n/a', 'nan', 'NaN', '-nan', '-NaN', 'None', '<NA>',
-        '#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN given END AS text
+        '#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+    ) THEN given END AS text
     FROM records
-    UNPIVOT INCLUDE NULLS (given FOR field IN (COLUMNS(* EXCLUDE (row_id, file_name, received_at))))
+    UNPIVOT INCLUDE NULLS (
+        given FOR field IN (COLUMNS(* EXCLUDE (row_id, file_name, received_at, lacking))))
 ),
 trimmed AS (
     SELECT *, regexp_replace(text, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS core FROM cells

@@ -21,13 +21,20 @@ from kerbside.sources.formats import (
     inspect_files,
     line_headers,
     records_of,
-    split_lines,
 )
 from kerbside.sources.storage import Scratch, materialize
 from kerbside.sources.tables import Dataset
 from kerbside.warehouse.schema import RUN_COUNTS
 from kerbside.warehouse.setup import set_up
-from kerbside.warehouse.store import Warehouse
+from kerbside.warehouse.store import TARGET, Table, Warehouse
+
+COMBINED_RECORDS = Table(
+    "combined_records",
+    {"line_id": "bigint", "file_name": "string", **dict.fromkeys(FIELD_NAMES, "string")},
+)
+MALFORMED_LINES = Table(
+    "malformed_lines", {"file_name": "string", "line_no": "bigint", MALFORMED_LINE: "string"}
+)
 
 
 def ingest_files(
@@ -47,13 +54,21 @@ def ingest_files(
     if skip_finished:
         scanned = unfinished(warehouse, scanned)
     with Scratch(warehouse.spark, "landing") as scratch:
-        return _ingest(warehouse, land(scanned, scratch), scratch, rules, skip_refused)
+        return ingest_lines(warehouse, land(scanned, scratch), rules, skip_refused)
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Like ``ingest_files`` with ``skip_refused``, for ``file_name``, ``line_no``, ``line_text``."""
-    with Scratch(warehouse.spark, "landing") as scratch:
-        return _ingest(warehouse, scratch.materialize(split_lines(lines)), scratch)
+def ingest_lines(
+    warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule] = RULES, skip_refused: bool = True
+) -> DataFrame:
+    """Like ``ingest_files``, for rows of ``file_name``, ``line_no`` and ``line_text``."""
+    with Scratch(warehouse.spark, "files") as scratch:
+        files = scratch.materialize(inspect_files(lines))
+        refused = None if skip_refused else files.where("error IS NOT NULL").first()
+        if refused:
+            raise ValueError(f"{refused.error} ({refused.file_name})")
+        runs = stage(warehouse, records_of(lines, files), files.select("file_name", "error"), rules)
+    transfer(warehouse)
+    return runs
 
 
 def ingest_csv_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -75,21 +90,23 @@ def file_admission_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combine_ride_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The records of all admissible files under one schema, as text and not validated.
+    """Write the records of all admissible files to one table, as text and not validated.
 
-    Lines that cannot be split go to the table ``malformed_lines``.
+    Lines that cannot be split go to a table of their own in the same pass.
     """
     lines = Dataset(spark, folder).read_for_parsing("ride_file_lines")
-    split = materialize(split_lines(lines), "split-lines")
-    records = records_of(split, materialize(inspect_files(split), "files"))
-    malformed = records.where(F.isnotnull(MALFORMED_LINE))
-    Warehouse(spark, root).save(
-        "malformed_lines", malformed.select("file_name", "line_no", MALFORMED_LINE)
-    )
+    whole, broken = COMBINED_RECORDS.name, MALFORMED_LINES.name
     keep_generated_methods_small(spark)
-    return records.where(F.isnull(MALFORMED_LINE)).selectExpr(
-        "line_id", "file_name", *(f"{present(name)} AS {name}" for name in FIELD_NAMES)
-    )
+    with Scratch(spark, "files") as scratch, Warehouse(spark, root).transaction() as change:
+        records = records_of(lines, scratch.materialize(inspect_files(lines))).selectExpr(
+            "line_id",
+            *MALFORMED_LINES.columns,
+            *(f"{present(name)} AS {name}" for name in FIELD_NAMES),
+            f"IF({MALFORMED_LINE} IS NULL, '{whole}', '{broken}') AS `{TARGET}`",
+        )
+        change.create(COMBINED_RECORDS, MALFORMED_LINES)
+        change.append_routed([whole, broken], records)
+    return change.added(whole)
 
 
 def file_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,27 +139,11 @@ def file_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _ingest(
-    warehouse: Warehouse,
-    split: DataFrame,
-    scratch: Scratch,
-    rules: Sequence[Rule] = RULES,
-    skip_refused: bool = True,
-) -> DataFrame:
-    files = scratch.materialize(inspect_files(split))
-    refused = None if skip_refused else files.where("error IS NOT NULL").first()
-    if refused:
-        raise ValueError(f"{refused.error} ({refused.file_name})")
-    runs = stage(warehouse, records_of(split, files), files.select("file_name", "error"), rules)
-    transfer(warehouse)
-    return runs
-
-
 def _ingest_archive(spark: SparkSession, folder: str, root: str | None, chosen: str) -> DataFrame:
     lines = Dataset(spark, folder).read("ride_file_lines").where(chosen)
     with Scratch(spark, "restored") as scratch:
         scanned = restore_files(lines, scratch.new_path())
-        runs = _ingest(set_up(spark, root), land(scanned, scratch), scratch)
+        runs = ingest_lines(set_up(spark, root), land(scanned, scratch))
     return runs.where(F.col("outcome") == FINISHED).selectExpr(
         "file_name", *RUN_COUNTS, "CAST(loaded_value AS DOUBLE)"
     )

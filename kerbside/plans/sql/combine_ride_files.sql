@@ -13,6 +13,7 @@ records AS (
         line_id AS row_id,
         file_name,
         NULL AS received_at,
+        []::VARCHAR[] AS lacking,
         cells[list_position(names, 'booking id')] AS booking_id,
         cells[list_position(names, 'date')] AS booking_date,
         cells[list_position(names, 'time')] AS booking_time,

@@ -1,4 +1,4 @@
-WITH records AS (SELECT * FROM raw_rides),
+WITH records AS (SELECT *, []::VARCHAR[] AS lacking FROM raw_rides),
 cells AS (
     SELECT *, regexp_matches(field, '^cancelled_|^incomplete_rides$') AS is_flag, CASE
         WHEN is_flag THEN as_flag::VARCHAR

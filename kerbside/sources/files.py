@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.sources.formats import EXTENSIONS, split_lines
+from kerbside.sources.formats import EXTENSIONS
 from kerbside.sources.storage import Folder, Scratch
 
 
@@ -52,23 +52,20 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def land(scanned: DataFrame, scratch: Scratch) -> DataFrame:
-    """Split scanned lines into cells and give each its ``line_no`` within its file.
+    """Scanned lines as ``file_name``, ``line_no`` and ``line_text``.
 
-    The text is read once and kept in columnar form. Line numbers then follow from the number of
+    The files are read once, into a compressed copy. Line numbers then follow from the number of
     lines in each split, which needs no sort and stays right if executors are lost on the way.
     """
-    split = scratch.materialize(split_lines(scanned))
+    lines = scratch.materialize(scanned)
     in_file = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "block")
-    offsets = (
-        split.groupBy("file_name", "piece", "block")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("piece", "block", (F.sum("lines").over(in_file) - F.col("last_serial")).alias("shift"))
-    )
-    return (
-        split.join(scratch.materialize(offsets), ["piece", "block"])
-        .withColumn("line_no", F.col("serial") + F.col("shift"))
-        .drop("piece", "block", "serial", "shift")
+    shifts = (
+        lines.groupBy("file_name", "piece", "block")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .select("piece", "block", (F.sum("lines").over(in_file) - F.col("last")).alias("shift"))
     )
+    numbered = lines.join(scratch.materialize(shifts), ["piece", "block"])
+    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
 
 def _located(text: DataFrame, file_name: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Spark's CSV reader applies one column order to all files and repairs broken quoting silently. Here
 every file is bound by its own headers, any number of files in one scan, and a broken line is kept
 apart instead of being guessed at. A line holds one record.
+
+Lines come as rows of ``file_name``, ``line_no`` and ``line_text``.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ EXTENSIONS = (".csv", ".json")
 # The column with the text of a line that could not be split into fields.
 MALFORMED_LINE = "malformed_line"
 
-_IS_HEADER_LINE = f"({IS_CSV} AND line_no = 1)"
+_IS_HEADER_LINE = f"(line_no = 1 AND {IS_CSV})"
+_IS_DATA_LINE = f"(line_text != '' AND NOT {_IS_HEADER_LINE})"
 
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
@@ -35,40 +38,12 @@ _JSON_OPTIONS = (
 )
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by its ``cells``, a JSON object's ``keys``, or ``MALFORMED_LINE``."""
-    # Spark would write 1.50 back as 1.5. Quoting numbers first keeps them as they were delivered.
-    as_delivered = f"""regexp_replace(line_text, r'{_UP_TO_A_NUMBER}', '$1"$2"')"""
-    is_nested = "(startswith(cell, '{') OR startswith(cell, '['))"
-    json_cells = (
-        f"IF(exists(map_values(object), cell -> {is_nested}),"
-        f" zip_with(map_values(object), map_values({_json_frame('line_text')}.objects[0]),"
-        f" (cell, plain) -> IF({is_nested}, plain, cell)), map_values(object))"
-    )
-    is_malformed = f"cells IS NULL AND line_text != '' AND ({IS_CSV} OR {IS_JSON})"
-    return (
-        _with_json_object(lines, as_delivered)
-        .selectExpr("*", "map_keys(object) keys", f"IF({IS_CSV}, {_csv_cells()}, {json_cells}) cells")
-        .selectExpr(
-            "*",
-            f"IF({is_malformed}, line_text, NULL) AS {MALFORMED_LINE}",
-            "line_text != '' AS is_filled",
-        )
-        .drop("line_text", "object")
-    )
-
-
 def line_headers(lines: DataFrame) -> DataFrame:
-    """Per line, split already or not: the ``headers`` it names and whether it ``is_data``."""
-    if "cells" in lines.columns:
-        cells, keys, is_filled = "cells", "keys", "is_filled"
-    else:
-        lines = _with_json_object(lines, "line_text")
-        cells, keys, is_filled = _csv_cells(), "map_keys(object)", "line_text != ''"
-    return lines.selectExpr(
+    """Per line: the ``headers`` that it names, if any, and whether it ``is_data``."""
+    return _with_json_object(lines, "line_text").selectExpr(
         "file_name",
-        f"IF({_IS_HEADER_LINE}, {cells}, {keys}) AS headers",
-        f"{is_filled} AND NOT {_IS_HEADER_LINE} AS is_data",
+        f"IF({_IS_HEADER_LINE}, {_csv_cells()}, map_keys(object)) AS headers",
+        f"{_IS_DATA_LINE} AS is_data",
     )
 
 
@@ -87,6 +62,7 @@ def inspect_files(lines: DataFrame) -> DataFrame:
             F.sum("data_lines").alias("data_lines"),
             F.expr(f"bit_or({found}) AS found"),
             F.expr(f"max(IF({IS_CSV}, places, NULL)) AS header_places"),
+            F.expr(f"max(IF({IS_CSV}, array_size(headers), NULL)) AS header_count"),
         )
         .selectExpr(
             "*",
@@ -101,24 +77,29 @@ def inspect_files(lines: DataFrame) -> DataFrame:
             " WHEN lacking != '' THEN 'Missing required columns: [' || lacking || ']' END AS error",
             "data_lines",
             "header_places",
+            "header_count",
             f"{names_where((field.name, lacks[field]) for field in FIELDS)} AS {ABSENT_FIELDS}",
         )
     )
 
 
-def records_of(split: DataFrame, files: DataFrame) -> DataFrame:
-    """The data lines of the files without an ``error``, with the 21 fields as delivered."""
-    admitted = files.where("error IS NULL").select("file_name", "header_places", ABSENT_FIELDS)
-    fields = (
-        f"get(cells, places[{index}] - 1) AS {field.name}" for index, field in enumerate(FIELDS)
-    )
+def records_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The data lines of the ``files`` without an error: 21 fields each, or a ``MALFORMED_LINE``."""
+    kept = [column for column in lines.columns if column != "line_text"]
+    admitted = lines.where(_IS_DATA_LINE).join(files.where("error IS NULL"), "file_name")
+    # Spark would write 1.50 back as 1.5. Quoting numbers first keeps them as they were delivered.
+    numbers_quoted = f"""regexp_replace(line_text, r'{_UP_TO_A_NUMBER}', '$1"$2"')"""
     return (
-        split.where(f"is_filled AND NOT {_IS_HEADER_LINE}")
-        .join(admitted, "file_name")
-        .transform(_with_places, "keys")
+        _with_json_object(admitted, numbers_quoted)
+        .selectExpr("*", f"IF({IS_CSV}, {_csv_cells()}, {_json_cells()}) AS cells")
+        .transform(_with_places, "map_keys(object)")
         .withColumn("places", F.coalesce("header_places", "places"))
-        .selectExpr("*", *fields)
-        .drop("keys", "cells", "is_filled", "header_places", "places")
+        .selectExpr(
+            *kept,
+            ABSENT_FIELDS,
+            f"IF(cells IS NULL OR size(cells) > header_count, line_text, NULL) {MALFORMED_LINE}",
+            *(f"get(cells, places[{index}] - 1) {field.name}" for index, field in enumerate(FIELDS)),
+        )
     )
 
 
@@ -146,6 +127,16 @@ def _csv_cells() -> str:
         END"""
 
 
+def _json_cells() -> str:
+    """SQL for the values of ``object``. Nested ones are read again, without quoted numbers."""
+    is_nested = "(startswith(cell, '{') OR startswith(cell, '['))"
+    return f"""
+        IF(exists(map_values(object), cell -> {is_nested}),
+           zip_with(map_values(object), map_values({_json_frame("line_text")}.objects[0]),
+                    (cell, plain) -> IF({is_nested}, plain, cell)),
+           map_values(object))"""
+
+
 def _json_frame(line: str) -> str:
     """SQL that parses a line inside a frame, as ``from_json`` ignores text after an object."""
     framed = f"""'{{"objects":[' || {line} || '],"closed":true}}'"""

@@ -153,7 +153,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty frame, which the optimizer removes from the joins and unions that it enters."""
-    return conform(spark.range(0), columns).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def constant_rows(spark: SparkSession, columns: Columns, rows: Iterable[Iterable]) -> DataFrame:

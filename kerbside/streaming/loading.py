@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.moments import since_epoch, utc_now
+from kerbside.functions.moments import period_number, utc_now
 from kerbside.operators.dedup import absent_from
 from kerbside.operators.sifting import address, sift
 from kerbside.plans.export import with_events
@@ -78,7 +78,7 @@ def stream_stage_to_core(
     dataset = Dataset(spark, folder)
     warehouse = adopt(set_up(spark, root), dataset)
     start = warehouse.current().position("bookings")
-    written = since_epoch("SECOND", "ingestion_ts")
+    written = period_number("ingestion_ts")
     replay(dataset.read("stg_rides"), written, partial(start_transfer, warehouse), batches)
     core = warehouse.current()
     added = with_events(core.read("bookings", after=start), core)

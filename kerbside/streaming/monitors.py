@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.measures import exact_total
-from kerbside.functions.moments import moment, since_epoch
+from kerbside.functions.moments import moment, period_number
 from kerbside.operators.cleaning import clean
 from kerbside.operators.dedup import absent_from, keep_last, stored_for
 from kerbside.quality.rates import first_outcomes, verdicts
@@ -281,7 +281,7 @@ def stream_dashboard_totals(
     """Stream the staged loads through the daily totals, and return their final state."""
     warehouse = Warehouse(spark, root)
     staged = Dataset(spark, folder).read("stg_rides")
-    written = since_epoch("SECOND", "ingestion_ts")
+    written = period_number("ingestion_ts")
     replay(staged, written, partial(start_dashboard_totals, warehouse), batches)
     totals = warehouse.read(DASHBOARD_TOTALS.name)
     return totals.withColumn("revenue", F.col("revenue").cast("double"))
@@ -293,7 +293,7 @@ def stream_log_alerts(
     """Stream the log in the order in which it was handed over, and return the alert outbox."""
     warehouse = Warehouse(spark, root)
     records = Dataset(spark, folder).read("log_records")
-    handed_over = since_epoch("SECOND", "created_at")
+    handed_over = period_number("created_at")
     replay(records, handed_over, partial(start_log_alerts, warehouse), batches)
     return warehouse.read(WINDOW_ALERTS.name)
 

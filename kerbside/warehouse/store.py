@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.text import literals
+from kerbside.session import default_settings
 from kerbside.sources.storage import Folder, holds_rows, scratch_folder
 from kerbside.sources.tables import Columns, Dataset, Tables, conform, ddl, no_rows
 
@@ -31,6 +32,8 @@ TARGET = "table"
 
 _COMMITS = "_commits"
 _LOAD = "loads/load="
+# Opening a file for each day takes time however few bytes it gets, so small tasks stay apart.
+_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 # A rename on a local disk can replace its target, so the threads of one application take turns.
 _COMMITTING = threading.Lock()
 
@@ -121,10 +124,7 @@ class Transaction(Snapshot):
         part = f"{_new_load()}/{TARGET}={name}"
         path = f"{self.root}/{part}"
         rows = conform(rows, table.columns)
-        if table.divided_by:
-            # Rebalancing gives small days one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", table.divided_by)
-        rows.write.parquet(path, partitionBy=table.divided_by)
+        _write(rows, path, [], table.divided_by)
         if holds_rows(self.spark, path, rows.schema):
             self.link(name, part)
 
@@ -140,13 +140,9 @@ class Transaction(Snapshot):
             for name, kind in columns.items()
             if name in given
         ]
-        rows = rows.selectExpr(f"`{TARGET}`", *values)
-        folders = [TARGET, divided_by] if divided_by else [TARGET]
-        if divided_by:
-            rows = rows.hint("rebalance", *folders)
         load = _new_load()
-        rows.write.parquet(f"{self.root}/{load}", partitionBy=folders)
         written = Folder(self.spark, f"{self.root}/{load}")
+        _write(rows.selectExpr(f"`{TARGET}`", *values), written.path, [TARGET], divided_by)
         for name in names:
             if written.contains(f"{TARGET}={name}"):
                 self.link(name, f"{load}/{TARGET}={name}")
@@ -256,6 +252,16 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return Dataset(spark, source)
 
 
+def _write(rows: DataFrame, path: str, folders: list[str], divided_by: str | None) -> None:
+    if divided_by is None:
+        rows.write.parquet(path, partitionBy=folders)
+        return
+    # Rebalancing gives a small day one file and splits a large one over many tasks.
+    folders = [*folders, divided_by]
+    with default_settings(rows.sparkSession, _MANY_SMALL_FILES):
+        rows.hint("rebalance", *folders).write.parquet(path, partitionBy=folders)
+
+
 def _new_load() -> str:
     return f"{_LOAD}L{uuid.uuid4().hex}"
 

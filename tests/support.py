@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from kerbside.crosscheck import statement
+from kerbside.crosscheck import expand, statement
 from kerbside.sources.tables import INPUT_COLUMNS
 
 _PLAIN_TYPES = {
@@ -54,9 +54,14 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(folder: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may embed the library's statements."""
+    return connect(folder).sql(expand(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, name: str, free: Sequence[str] = ()) -> None:
     """Compare a result, but for its ``free`` columns, with the SQL statement ``name``."""
-    expected = connect(folder).execute(statement(name)).to_arrow_table()
+    expected = connect(folder).sql(statement(name)).to_arrow_table()
     assert_same_rows(result.toArrow().drop_columns(list(free)), expected)
 
 
