@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.measures import mean, ratio, share_of_total
@@ -88,7 +88,7 @@ def lost_revenue_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     price = F.when(is_completed(), F.col("booking_value"))
     bookings = with_cancelled_by(core.read("bookings"), core)
 
-    def mean_price(*within: str):
+    def mean_price(*within: str) -> Column:
         scope = Window.partitionBy(*within)
         return ratio(F.sum("earned").over(scope), F.sum("priced").over(scope))
 
@@ -132,6 +132,7 @@ def rebooking_after_cancellation(
         .dropna(subset=["customer_id", "pickup_location_id", "booking_date"])
         .where(is_valid_time())
     )
+    candidate = F.struct("second", "booking_id", "completed", "booking_value")
     later = (
         Window.partitionBy("period", "customer_id", "pickup_location_id")
         .orderBy(F.desc("second"))
@@ -145,9 +146,7 @@ def rebooking_after_cancellation(
             f"explode(IF(pmod(second, {length}) < {within_seconds}, array(0, 1), array(0))) lent",
         )
         .selectExpr("*", f"floor(second / {length}) - lent AS period")
-        .withColumn(
-            "next", F.min(F.struct("second", "booking_id", "completed", "booking_value")).over(later)
-        )
+        .withColumn("next", F.min(candidate).over(later))
         .where("lent = 0 AND cancelled_by IS NOT NULL")
         .withColumn("next", F.expr(f"IF(next.second - second <= {within_seconds}, next, NULL)"))
         .selectExpr(

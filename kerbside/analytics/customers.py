@@ -40,6 +40,7 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For each month's new customers: how many complete a ride, and spend what, in later months."""
     rides = completed_bookings(open_tables(spark, source))
+    in_cohort = Window.partitionBy("cohort_month").orderBy("month")
     return (
         rides.where("customer_id IS NOT NULL AND booking_date IS NOT NULL")
         .groupBy("customer_id", F.trunc("booking_date", "month").alias("month"))
@@ -47,7 +48,7 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active_customers"), total("spent").alias("revenue"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.first("active_customers").over(in_cohort))
         .select(
             "cohort_month",
             F.months_between("month", "cohort_month").cast("int").alias("months_since"),

@@ -1,4 +1,4 @@
-"""Places and routes: their traffic, their weekly rhythm, how they hang together, and their names."""
+"""Places and routes: their traffic and weekly rhythm, how they hang together, their names."""
 
 from __future__ import annotations
 

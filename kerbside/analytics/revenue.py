@@ -75,7 +75,7 @@ def payment_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue per vehicle type for every day, with a weekly mean, year to date and a year before."""
+    """Daily revenue per vehicle type, with a weekly mean, year to date and the year before."""
     core = open_tables(spark, source)
     dated = core.read("bookings").where("booking_date IS NOT NULL")
     by_day = Window.partitionBy("vehicle_type_name").orderBy("booking_date")

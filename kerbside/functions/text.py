@@ -2,7 +2,8 @@
 
 Every function takes and returns Spark SQL text. A record has 21 fields, and one ``selectExpr``
 over such fragments is built in a few JVM calls where the same tree of ``Column`` objects takes
-thousands. No fragment can fail on bad input, whether or not ANSI mode is on.
+thousands. No fragment can fail on bad input, whether or not ANSI mode is on. None uses ``nullif``,
+for which Spark adds a projection that copies the whole record.
 """
 
 from __future__ import annotations
@@ -95,8 +96,10 @@ def title_case(text: str) -> str:
 
 def label(text: str) -> str:
     """A trimmed, title-cased label; ``nan`` is null. Labels that arrive tidy skip the work."""
-    tidied = title_case(f"nullif({trimmed(text)}, 'nan')")
-    return f"IF({matches(text, _TIDY_LABEL)}, {text}, {tidied})"
+    return (
+        f"CASE WHEN {matches(text, _TIDY_LABEL)} THEN {text}"
+        f" WHEN {trimmed(text)} != 'nan' THEN {title_case(trimmed(text))} END"
+    )
 
 
 def numeral(text: str) -> str:
@@ -129,8 +132,11 @@ def calendar_date(text: str) -> str:
 
 def clock_time(text: str) -> str:
     """An hour:minute:second time written as ``HH:mm:ss``; null if it is no time of day."""
-    padded = rf"regexp_replace({_trimmed_match(text, LOOSE_TIME_PATTERN)}, r'\b\d\b', '0$0')"
-    return f"IF({matches(text, TIME_PATTERN)}, {text}, {padded})"
+    padded = rf"regexp_replace({trimmed(text)}, r'\b\d\b', '0$0')"
+    return (
+        f"CASE WHEN {matches(text, TIME_PATTERN)} THEN {text}"
+        f" WHEN {matches_trimmed(text, LOOSE_TIME_PATTERN)} THEN {padded} END"
+    )
 
 
 def names_where(conditions: Iterable[tuple[str, str]]) -> str:
@@ -140,4 +146,7 @@ def names_where(conditions: Iterable[tuple[str, str]]) -> str:
 
 
 def _trimmed_match(text: str, pattern: str) -> str:
-    return rf"nullif(regexp_extract({text}, r'\A{_PADDING}({pattern}){_PADDING}\z', 1), '')"
+    return (
+        f"CASE WHEN {matches(text, pattern)} THEN {text}"
+        f" WHEN {matches_trimmed(text, pattern)} THEN {trimmed(text)} END"
+    )

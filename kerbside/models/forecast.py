@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def demand_forecast(
     uses nothing after ``last_day``. All fitting is done on one row per type and day.
     """
     core = open_tables(spark, source)
-    dated = core.read("bookings").where(F.col("booking_date") <= F.date_add(F.lit(last_day), days_ahead))
+    dated = core.read("bookings").where(F.col("booking_date") <= last_day + timedelta(days_ahead))
     counts = (
         with_names(dated, core, VEHICLE, how="inner")
         .groupBy("vehicle_type_name", F.datediff("booking_date", F.lit(last_day)).alias("day"))
@@ -39,11 +39,8 @@ def demand_forecast(
         counts.groupBy("vehicle_type_name")
         .agg(F.min("day").alias("first_day"))
         .where("first_day <= 0")
-        .selectExpr(
-            "vehicle_type_name",
-            f"explode(sequence(1 - least({_FITTED_DAYS}, 7 + 7 * (-first_day div 7)), {days_ahead}))"
-            " AS day",
-        )
+        .selectExpr("*", f"least({_FITTED_DAYS}, 7 * ceil((1 - first_day) / 7)) AS fitted_days")
+        .selectExpr("vehicle_type_name", f"explode(sequence(1 - fitted_days, {days_ahead})) AS day")
     )
 
     of_type = Window.partitionBy("vehicle_type_name")
@@ -54,9 +51,8 @@ def demand_forecast(
     own_share = (F.sum("past").over(of_weekday) + _FLEET_WEIGHT * F.col("fleet_share")) / (
         F.sum("past").over(of_type) + _FLEET_WEIGHT
     )
-    line = F.regr_intercept("level", "day").over(of_type) + F.col("day") * F.regr_slope(
-        "level", "day"
-    ).over(of_type)
+    slope = F.regr_slope("level", "day").over(of_type)
+    line = F.regr_intercept("level", "day").over(of_type) + slope * F.col("day")
     has_trend = F.count("level").over(of_type) >= _DAYS_FOR_A_TREND
     level = F.when(has_trend, line).otherwise(F.avg("level").over(of_type))
     return (

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.cancellations import with_cancelled_by
 from kerbside.functions.measures import ratio
 from kerbside.functions.text import TIME_PATTERN, matches
-from kerbside.sources.storage import materialize
+from kerbside.sources.storage import Scratch, materialize
 from kerbside.warehouse.lookups import completed_bookings, with_names
 from kerbside.warehouse.schema import VEHICLE
 from kerbside.warehouse.store import Source, Warehouse, open_tables
@@ -26,9 +27,12 @@ from kerbside.warehouse.store import Source, Warehouse, open_tables
 CUTOFF = date(2024, 7, 1)
 
 _HOUR = f"IF({matches('booking_time', TIME_PATTERN)}, left(booking_time, 2), NULL)"
+_TIME_TO_THE_HOUR = f"{_HOUR} || ':00:00' AS booking_time"
 # The distances in km at which the curve of trip time may bend. It is level beyond the last.
 _BENDS = (0, 1, 2, 4, 8, 16, 32, 64, 128, 256, 512)
+# In minutes: longer waits count as this, and no trip is predicted to take more than a day.
 _LONGEST_WAIT = 60
+_LONGEST_TRIP = 24 * 60
 # The weight of the prior that a category has no effect; it matters only for rare categories.
 _SHRINKAGE = 10.0
 
@@ -79,37 +83,42 @@ def trip_time_model(
 ) -> DataFrame:
     """Predict later trips' minutes as a curve of distance, times factors for vehicle and hour.
 
-    The fit is on logarithms, which makes it one pass and keeps freak trips from dominating it.
-    The table ``trip_time_model`` holds the error and the path of the saved model.
+    The fit is on logarithms, which makes it linear and keeps freak trips from dominating it. The
+    table ``trip_time_model`` holds the error and the path of the saved model.
     """
     rides = completed_bookings(open_tables(spark, source)).where("ride_distance IS NOT NULL")
-    training = rides.where((F.col("booking_date") < cutoff) & F.isnotnull("avg_ctat"))
-    later = rides.where(F.col("booking_date") >= cutoff)
-    results, path, minutes = Warehouse(spark, root), None, F.lit(None)
-    if not training.isEmpty():
-        stretches = {
-            f"km_{low}": f"log1p(least(greatest(ride_distance, {low}), {high}))"
-            for low, high in zip(_BENDS, _BENDS[1:])
-        }
-        categories = {"vehicle": "vehicle_type_id", "hour": _HOUR}
-        regression = LinearRegression(solver="normal", regParam=1e-6)
-        model = _pipeline(stretches, categories, 1 << 9, regression).fit(
-            training.selectExpr("*", "log1p(greatest(avg_ctat, 0)) AS label")
-        )
-        path, later = _save(model, results, "trip_time"), model.transform(later)
-        minutes = F.expr("round(expm1(least(greatest(prediction, 0), 10)), 2)")
-    predictions = later.select(
-        "booking_id",
-        F.col("avg_ctat").alias("actual_minutes"),
-        minutes.cast("double").alias("predicted_minutes"),
+    is_earlier = F.col("booking_date") < cutoff
+    examples = _pooled(
+        rides.where(is_earlier & F.isnotnull("avg_ctat")),
+        ["round(ride_distance, 1) AS ride_distance", "vehicle_type_id", _TIME_TO_THE_HOUR],
+        F.expr("avg(log1p(greatest(avg_ctat, 0))) AS label"),
     )
-    quality = predictions.agg(
-        F.count("actual_minutes").alias("later_rides"),
-        F.expr("avg(abs(predicted_minutes - actual_minutes)) AS mean_absolute_error"),
-        F.lit(path).cast("string").alias("model_path"),
+    stretches = {
+        f"km_{low}": f"log1p(least(greatest(double(ride_distance), {low}), {high}))"
+        for low, high in pairwise(_BENDS)
+    }
+    model = _fit(
+        examples,
+        _features(stretches, {"vehicle": "vehicle_type_id", "hour": _HOUR}, slots=1 << 9),
+        lambda _: LinearRegression(solver="normal", regParam=1e-6, weightCol="weight"),
+    )
+    minutes = F.expr(f"round(expm1(least(greatest(prediction, 0), log1p({_LONGEST_TRIP}))), 2)")
+    predictions = _predict(model, rides.where(~is_earlier), "predicted_minutes", minutes)
+    return _store(
+        Warehouse(spark, root),
+        "trip_time",
+        model,
+        predictions.selectExpr("booking_id", "avg_ctat AS actual_minutes", "predicted_minutes"),
+        trip_time_quality,
+    )
+
+
+def trip_time_quality(predictions: DataFrame) -> DataFrame:
+    """One row with the error of predicted trip times."""
+    return predictions.selectExpr(
+        "count(actual_minutes) AS later_rides",
+        "avg(abs(predicted_minutes - actual_minutes)) AS mean_absolute_error",
     )
-    results.save("trip_time_model", quality)
-    return predictions
 
 
 def cancellation_risk_model(
@@ -123,24 +132,29 @@ def cancellation_risk_model(
     waiting = with_cancelled_by(core.read("bookings").where("avg_vtat IS NOT NULL"), core)
     bookings = waiting.selectExpr("*", "cancelled_by IS NOT NULL AS cancelled")
     is_earlier = F.col("booking_date") < cutoff
-    later = bookings.where(~is_earlier)
-    results, path, risk = Warehouse(spark, root), None, F.lit(None)
-    examples = core.read("bookings").where(is_earlier & F.isnotnull("avg_vtat")).count()
-    if examples:
-        wait = {"wait": f"double(least(greatest(avg_vtat, 0), {_LONGEST_WAIT}))"}
-        categories = {"vehicle": "vehicle_type_id", "hour": _HOUR, "pickup": "pickup_location_id"}
-        regression = LogisticRegression(
-            family="binomial", regParam=_SHRINKAGE / examples, standardization=False, tol=1e-4
-        )
-        model = _pipeline(wait, categories, 1 << 14, regression).fit(
-            bookings.where(is_earlier).selectExpr("*", "double(cancelled) AS label")
-        )
-        path, later = _save(model, results, "cancellation_risk"), model.transform(later)
-        risk = F.round(vector_to_array("probability")[1], 4)
-    predictions = later.select("booking_id", "cancelled", risk.cast("double").alias("risk"))
-    quality = risk_quality(predictions).withColumn("model_path", F.lit(path).cast("string"))
-    results.save("cancellation_risk_model", quality)
-    return predictions
+    inputs = ["bround(avg_vtat) avg_vtat", "vehicle_type_id", "pickup_location_id"]
+    wait = {"wait": f"double(least(greatest(avg_vtat, 0), {_LONGEST_WAIT}))"}
+    categories = {"vehicle": "vehicle_type_id", "hour": _HOUR, "pickup": "pickup_location_id"}
+    model = _fit(
+        _pooled(bookings.where(is_earlier), [*inputs, _TIME_TO_THE_HOUR, "int(cancelled) label"]),
+        _features(wait, categories, slots=1 << 14),
+        lambda count: LogisticRegression(
+            family="binomial",
+            regParam=_SHRINKAGE / count,
+            standardization=False,
+            maxIter=25,
+            weightCol="weight",
+        ),
+    )
+    risk = F.round(vector_to_array("probability")[1], 4)
+    predictions = _predict(model, bookings.where(~is_earlier), "risk", risk)
+    return _store(
+        Warehouse(spark, root),
+        "cancellation_risk",
+        model,
+        predictions.select("booking_id", "cancelled", "risk"),
+        risk_quality,
+    )
 
 
 def risk_quality(predictions: DataFrame) -> DataFrame:
@@ -161,26 +175,57 @@ def risk_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(
-    numbers: Mapping[str, str], categories: Mapping[str, str], slots: int, estimator: Estimator
-) -> Pipeline:
-    """From plain bookings to a prediction, given the inputs as SQL by name.
+def _pooled(bookings: DataFrame, inputs: Sequence[str], *measures: Column) -> DataFrame:
+    """One weighted example per combination of inputs, so that fitting never rereads bookings."""
+    return bookings.groupBy(*map(F.expr, inputs)).agg(F.count("*").alias("weight"), *measures)
+
+
+def _features(
+    numbers: Mapping[str, str], categories: Mapping[str, str], slots: int
+) -> list[Transformer]:
+    """The stages from plain bookings to a feature vector, given the inputs as SQL by name.
 
-    Hashing bounds the model's size whatever ids occur, and gives null and unseen ids no effect.
+    Hashing bounds the model's size whatever ids occur, and lets null and unseen ids pass.
     """
     inputs = [f"{value} AS {name}" for name, value in numbers.items()]
     inputs += [f"string({value}) AS {name}" for name, value in categories.items()]
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__"),
-            FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=slots),
-            VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-            estimator,
-        ]
-    )
-
-
-def _save(model: PipelineModel, results: Warehouse, name: str) -> str:
-    path = f"{results.root}/models/{name}-{uuid.uuid4().hex}"
-    model.save(path)
-    return path
+    return [
+        SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__"),
+        FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=slots),
+        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
+    ]
+
+
+def _fit(
+    examples: DataFrame, features: list[Transformer], estimator: Callable[[int], Estimator]
+) -> PipelineModel | None:
+    """Fit the estimator made for the number of bookings behind ``examples``, if there are any."""
+    with Scratch(examples.sparkSession, "examples") as scratch:
+        examples = scratch.materialize(examples)
+        count = examples.agg(F.sum("weight")).first()[0]
+        return Pipeline(stages=[*features, estimator(count)]).fit(examples) if count else None
+
+
+def _predict(model: PipelineModel | None, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    if model is None:
+        return rows.withColumn(name, F.lit(None).cast("double"))
+    return model.transform(rows).withColumn(name, value)
+
+
+def _store(
+    results: Warehouse,
+    name: str,
+    model: PipelineModel | None,
+    predictions: DataFrame,
+    quality: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Save a model, commit its predictions together with their quality, and read them back."""
+    path = model and f"{results.root}/models/{name}-{uuid.uuid4().hex}"
+    if model:
+        model.save(path)
+    with results.transaction() as change:
+        change.save(f"{name}_predictions", predictions)
+        stored = change.read(f"{name}_predictions")
+        located = quality(stored).withColumn("model_path", F.lit(path).cast("string"))
+        change.save(f"{name}_model", located)
+    return stored

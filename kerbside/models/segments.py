@@ -60,7 +60,7 @@ def customer_segments(
 
 
 def _standardized(customers: DataFrame) -> DataFrame:
-    """Scale each axis to mean 0 and deviation 1, or to 0 if it is constant; add ``recency_days``."""
+    """Scale each axis to mean 0 and deviation 1, or to 0 if constant; add ``recency_days``."""
     # Rounding removes the last digits, which depend on the order in which tasks finish.
     moments = (f"(round(avg({axis}), 9), round(stddev_pop({axis}), 9))" for axis in _AXES)
     latest, *scales = customers.selectExpr("max(last_day)", *moments).first()

@@ -52,8 +52,8 @@ def parse(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     ]
     numeric = [field.name for field in fields if field.kind in _NUMERIC_KINDS]
     numerals = [f"{text.numeral(name)} AS {_numeral_of(name)}" for name in numeric]
-    numbers = [f"{text.number(_numeral_of(name))} AS {number_of(name)}" for name in numeric]
-    return records.selectExpr(*others, *texts).selectExpr("*", *numerals).selectExpr("*", *numbers)
+    numbers = [f"{text.number(text.numeral(name))} AS {number_of(name)}" for name in numeric]
+    return records.selectExpr(*others, *texts, *numerals, *numbers)
 
 
 def cleaned(field: Field) -> str:

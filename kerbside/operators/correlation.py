@@ -40,7 +40,7 @@ def correlations(rows: DataFrame, metrics: Sequence[str], keys: Sequence[str] =
         patterns = stack([patterns, constant_rows(rows.sparkSession, {"rows": "bigint"}, [[0]])])
 
     places = ", ".join(
-        f"({a} AS a, {b} AS b, {ab} AS ab, {pairs.index((a, a))} AS aa, {pairs.index((b, b))} AS bb)"
+        f"({a} a, {b} b, {ab} ab, {pairs.index((a, a))} aa, {pairs.index((b, b))} bb)"
         for ab, (a, b) in enumerate(pairs)
     )
     of_pair = Window.partitionBy(*keys, "a", "b")

@@ -22,7 +22,7 @@ MALFORMED = "Malformed line"
 
 
 def judge(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Check ``records``, and give each rejected one its untouched text as JSON in ``raw_record``."""
+    """Check ``records``, and add ``raw_record``: the untouched text of each reject as JSON."""
     fields = ", ".join(f"{literal(field.header)}, {field.name}" for field in FIELDS)
     record = f"map({fields}, 'reject_reason', reject_reason)"
     checked = check(records, rules)

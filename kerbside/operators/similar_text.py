@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def fingerprint(text: str) -> str:
-    """SQL for a short stand-in for ``text``, so that long texts are not shuffled once per letter."""
+    """SQL for a short stand-in, so that a long text is not shuffled once for every letter."""
     return f"unhex(sha2({text}, 256))"
 
 

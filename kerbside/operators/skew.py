@@ -34,5 +34,7 @@ def attach(
     which leaves rare keys unreplicated.
     """
     salted = rows.withColumn(_SALT, salt(rows, spread_by))
-    copies = salted.select(*keys, _SALT).distinct().join(per_key, list(keys))
+    used = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
+    # Both sides are as many as the keys and grouped by them already, so a broadcast never pays.
+    copies = used.join(per_key.hint("merge"), list(keys)).withColumn(_SALT, F.explode(_SALT))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)

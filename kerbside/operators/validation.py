@@ -110,7 +110,8 @@ def check(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             "*", f"CAST(array({absent}) AS ARRAY<STRING>) AS {ABSENT_FIELDS}"
         )
     faults = "".join(f", IF({rule.broken}, {text.literal(rule.message)}, NULL)" for rule in rules)
-    return parse(records).selectExpr("*", f"nullif(concat_ws('; '{faults}), '') AS reject_reason")
+    listed = f"concat_ws('; '{faults})"
+    return parse(records).selectExpr("*", f"IF({listed} = '', NULL, {listed}) AS reject_reason")
 
 
 def split_valid(records: DataFrame, rules: Sequence[Rule] = RULES) -> tuple[DataFrame, DataFrame]:

@@ -33,20 +33,23 @@ def ingest_backlog(
     ``should_stop`` is asked before each commit, with the number of waves still to come after it.
     Starting again after a stop or a crash takes up exactly the runs that were not committed.
     """
-    files = records.groupBy("file_name").agg(F.min("row_id").alias("first_row_id"))
+    files = records.groupBy("file_name").agg(F.expr("min(row_id) low"), F.expr("max(row_id) high"))
     with Scratch(warehouse.spark, "backlog") as scratch:
         pending = scratch.materialize(unfinished(warehouse, files))
-        pending = pending.withColumn("wave", batch_number(pending, F.col("first_row_id"), waves))
-        remaining = sorted(pending.agg(F.collect_set("wave")).first()[0])
+        pending = pending.withColumn("wave", batch_number(pending, F.col("low"), waves))
+        remaining = sorted(pending.groupBy("wave").agg(F.min("low"), F.max("high")).collect())
 
         def stop_if_asked(_: Transaction) -> None:
             if should_stop(len(remaining)):
                 raise Stopped(f"Stopped with {len(remaining) + 1} waves unfinished")
 
         while remaining:
-            wave = pending.where(F.col("wave") == remaining.pop(0))
-            of_wave = records.join(wave, "file_name", "left_semi")
-            stage(warehouse, of_wave, wave.select("file_name"), before_commit=stop_if_asked)
+            wave, low, high = remaining.pop(0)
+            names = pending.where(F.col("wave") == wave).select("file_name")
+            # The range of row ids lets the scan pass over the stored blocks of other waves.
+            nearby = records.where(F.col("row_id").between(low, high))
+            of_wave = nearby.join(names, "file_name", "left_semi")
+            stage(warehouse, of_wave, names, before_commit=stop_if_asked)
     transfer(warehouse)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.fields import FIELD_NAMES, FIELDS, REQUIRED_FIELDS
 from kerbside.functions.text import literals, present
 from kerbside.operators.validation import RULES, Rule
-from kerbside.plans.ingest import FINISHED, stage, unfinished
+from kerbside.plans.ingest import FINISHED, finished_files, stage
 from kerbside.plans.transfer import transfer
 from kerbside.session import keep_generated_methods_small
 from kerbside.sources.files import land, restore_files, scan_files
@@ -22,7 +22,7 @@ from kerbside.sources.formats import (
     line_headers,
     records_of,
 )
-from kerbside.sources.storage import Scratch, materialize
+from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset
 from kerbside.warehouse.schema import RUN_COUNTS
 from kerbside.warehouse.setup import set_up
@@ -51,10 +51,9 @@ def ingest_files(
     were loaded before; otherwise they are staged again, which does not change the core.
     """
     scanned = scan_files(warehouse.spark, [str(path) for path in paths])
-    if skip_finished:
-        scanned = unfinished(warehouse, scanned)
+    done = finished_files(warehouse) if skip_finished else None
     with Scratch(warehouse.spark, "landing") as scratch:
-        return ingest_lines(warehouse, land(scanned, scratch), rules, skip_refused)
+        return ingest_lines(warehouse, land(scanned, scratch, done), rules, skip_refused)
 
 
 def ingest_lines(

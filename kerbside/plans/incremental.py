@@ -12,7 +12,7 @@ from kerbside.functions.measures import total
 from kerbside.functions.moments import timestamp_literal
 from kerbside.functions.text import names_where
 from kerbside.operators.cleaning import clean
-from kerbside.operators.dedup import keep_last
+from kerbside.operators.dedup import keep_last, stored_for
 from kerbside.operators.history import versions
 from kerbside.operators.skew import attach
 from kerbside.plans.transfer import (
@@ -32,16 +32,22 @@ TRACKED = ("booking_status", "booking_value", "ride_distance", "payment_method")
 STAGING_BY_DAY = replace(STG_RIDES, divided_by="booking_date")
 
 
-def merge_bookings(change: Transaction, staged: DataFrame) -> None:
-    """Let the newest staged version of each booking replace the stored one, or be inserted."""
+def merge_bookings(change: Transaction, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let the newest staged version of each booking replace the stored one, or be inserted.
 
-    def merge() -> None:
+    Returns the merged table in two parts: the bookings taken from staging, and all others.
+    """
+    stored = change.read("bookings")
+
+    def take_newest() -> None:
         extend_lookups(change, staged, BOOKING_LOOKUPS)
         newest = keep_last(booking_versions(staged), ["booking_id"], arrival_order(staged))
-        untouched = change.read("bookings").join(newest, "booking_id", "left_anti")
-        change.replace("bookings", stack([untouched, with_ids(newest, change, *BOOKING_ROLES)]))
+        change.replace("bookings", with_ids(newest, change, *BOOKING_ROLES))
 
-    run_concurrently(change.spark, [merge, lambda: insert_customers(change, staged)])
+    run_concurrently(change.spark, [take_newest, lambda: insert_customers(change, staged)])
+    taken, end = change.read("bookings"), change.position("bookings")
+    change.append("bookings", stored.join(taken, "booking_id", "left_anti"))
+    return taken, change.read("bookings", after=end)
 
 
 def upsert_bookings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -49,24 +55,29 @@ def upsert_bookings(spark: SparkSession, folder: str, root: str | None = None) -
     dataset = Dataset(spark, folder)
     needed = ["bookings", "customers", *(lookup.name for lookup in BOOKING_LOOKUPS)]
     with adopt(set_up(spark, root), dataset, needed, copy=False).transaction() as change:
-        merge_bookings(change, dataset.read("stg_rides"))
+        taken, others = merge_bookings(change, dataset.read("stg_rides"))
+
+    def named(bookings: DataFrame) -> DataFrame:
+        return with_names(bookings, change, *BOOKING_ROLES)
+
     values = f"struct({', '.join(BOOKING_VALUES)})"
-    before = with_names(change.base.read("bookings"), change, *BOOKING_ROLES)
-    return (
-        with_names(change.read("bookings"), change, *BOOKING_ROLES)
-        .join(before.selectExpr("booking_id", f"{values} AS stored"), "booking_id", "left")
-        .selectExpr(
-            "booking_id",
-            f"CASE WHEN stored IS NULL THEN 'inserted' WHEN stored <=> {values} THEN 'unchanged'"
-            " ELSE 'updated' END AS action",
-            "booking_date",
-            "customer_id",
-            "status_name",
-            "vehicle_type_name",
-            "pickup_name",
-            "booking_value",
-            "CAST(ride_distance AS DECIMAL(10, 2))",
-        )
+    replaced = named(stored_for(change.base.read("bookings"), taken, "booking_id"))
+    action = f"IF(stored IS NULL, 'inserted', IF(stored <=> {values}, 'unchanged', 'updated'))"
+    compared = (
+        named(taken)
+        .join(replaced.selectExpr("booking_id", f"{values} AS stored"), "booking_id", "left")
+        .withColumn("action", F.expr(action))
+    )
+    return stack([compared, named(others).withColumn("action", F.lit("unchanged"))]).selectExpr(
+        "booking_id",
+        "action",
+        "booking_date",
+        "customer_id",
+        "status_name",
+        "vehicle_type_name",
+        "pickup_name",
+        "booking_value",
+        "CAST(ride_distance AS DECIMAL(10, 2))",
     )
 
 

@@ -87,10 +87,14 @@ def stage(
     return change.added("ingest_runs")
 
 
+def finished_files(warehouse: Warehouse) -> DataFrame:
+    """The ``file_name`` of every finished run in the ledger."""
+    return warehouse.read("ingest_runs").where(F.col("outcome") == FINISHED).select("file_name")
+
+
 def unfinished(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Those of ``rows`` whose ``file_name`` has no finished run in the ledger."""
-    finished = warehouse.read("ingest_runs").where(F.col("outcome") == FINISHED)
-    return rows.join(finished.select("file_name"), "file_name", "left_anti")
+    """Those of ``rows`` whose ``file_name`` has no finished run."""
+    return rows.join(finished_files(warehouse), "file_name", "left_anti")
 
 
 def ingest_records(

@@ -37,7 +37,7 @@ def migrate(warehouse: Warehouse, tables: Sequence[Table]) -> None:
             for name, old in change.table(table.name).columns.items():
                 new = table.columns.get(name)
                 if new is None or not _can_hold(new, old):
-                    raise ValueError(f"{table.name}.{name} cannot go from {old} to {new or 'absent'}")
+                    raise ValueError(f"{table.name}.{name} cannot go from {old} to {new}")
             change.redefine(table.name, table.columns)
 
 

@@ -41,7 +41,9 @@ AMOUNT_LIMITS = {
 _KEYED_BY_BOOKING = ("bookings", "cancellations", "incomplete_rides")
 
 
-def core_constraint_audit(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+def core_constraint_audit(
+    spark: SparkSession, source: Source, root: str | None = None
+) -> DataFrame:
     """Count the violations of each foreign key and value rule, and store every one of them."""
     core = open_tables(spark, source)
     violations, checked = [], []
@@ -119,8 +121,11 @@ def stage_core_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         "booking_id", F.col("ingestion_ts").cast("date").alias("load_date"), "booking_value"
     ).agg(F.count("*").alias("rows"), F.expr(f"count_if({unexplained}) AS unexplained"))
 
-    earliest = keep_first(staged.select("booking_id", "booking_value", *order), ["booking_id"], order)
-    stored = tables.read("bookings").selectExpr("booking_id", "booking_value stored", "true in_core")
+    versions = staged.select("booking_id", "booking_value", *order)
+    earliest = keep_first(versions, ["booking_id"], order)
+    stored = tables.read("bookings").selectExpr(
+        "booking_id", "booking_value AS stored", "true AS in_core"
+    )
     kept = earliest.join(stored, "booking_id", "left").selectExpr(
         "booking_id",
         "in_core",

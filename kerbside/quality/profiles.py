@@ -9,6 +9,7 @@ from kerbside.fields import FIELD_NAMES, FIELDS, Field, Kind
 from kerbside.functions.measures import exact_total
 from kerbside.functions.text import literals, names_where
 from kerbside.operators.cleaning import clean, cleaned, number_of, parse
+from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Dataset, constant_rows, stack
 
 COMPARED = (
@@ -74,17 +75,22 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings delivered more than once, and the fields in which their copies disagree.
 
-    Copies are never paired up: they disagree if the least and the greatest value differ, or if
-    only some have a value.
+    Repeated ids are found from the id column alone, and only their records are cleaned. Copies are
+    never paired up: they disagree if the least and the greatest value differ, or if only some have
+    a value.
     """
-    records = Dataset(spark, folder).read_for_parsing("raw_rides")
+    records = Dataset(spark, folder).read("raw_rides")
+    ids = clean(records, ["booking_id"]).where("booking_id != ''")
+    repeated = ids.groupBy("booking_id").count().where("count > 1")
     conflicts = names_where(
         (name, f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))")
         for name in COMPARED
     )
+    origin = ["row_id", "file_name"]
     return (
-        clean(records, ["booking_id", *COMPARED], keep=["row_id", "file_name"])
-        .where("booking_id != ''")
+        clean(records, ["booking_id"], keep=[*origin, *COMPARED])
+        .join(materialize(repeated, "repeated-ids"), "booking_id", "left_semi")
+        .transform(clean, COMPARED, keep=["booking_id", *origin])
         .groupBy("booking_id")
         .agg(
             F.count("*").alias("copies"),
@@ -93,5 +99,4 @@ def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
             F.max("row_id").alias("last_row_id"),
             F.expr(conflicts).alias("conflicting_fields"),
         )
-        .where("copies > 1")
     )

@@ -17,6 +17,8 @@ from kerbside.sources.tables import Dataset, stack
 # The classes of delay, each with the most days that it includes. Longer delays are "31+".
 DELAY_CLASSES = {"future": -1, "0-1": 1, "2-3": 3, "4-7": 7, "8-30": 30}
 
+_MONTH = "trunc(date(received_at), 'month')"
+
 
 def reject_rule_rates(spark: SparkSession, folder: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per month and rule: the records that break it, and those that break nothing else."""
@@ -25,7 +27,7 @@ def reject_rule_rates(spark: SparkSession, folder: str, rules: Sequence[Rule] =
     each_rule = ", ".join(f"({literal(name)} rule_name, {bit}L bit)" for name, bit in bits.items())
     return (
         check(Dataset(spark, folder).read_for_parsing("raw_rides"), rules)
-        .groupBy(F.expr("trunc(date(received_at), 'month') month_start"), F.expr(f"{broken} broken"))
+        .groupBy(F.expr(_MONTH).alias("month_start"), F.expr(broken).alias("broken"))
         .agg(F.count("*").alias("rows"))
         .selectExpr("*", f"inline(array({each_rule}))")
         .groupBy("month_start", "rule_name")
@@ -51,7 +53,8 @@ def daily_quality_rates(spark: SparkSession, folder: str) -> DataFrame:
         stack([outcomes, dataset.read("raw_rides").selectExpr(day, "1 AS total_rows")])
         .groupBy("received_date")
         .agg(*(exact_total(n).alias(n) for n in ("total_rows", "rejected_rows", "loaded_rows")))
-        .selectExpr("* EXCEPT (loaded_rows)", "total_rows - rejected_rows - loaded_rows duplicate_rows")
+        .withColumn("duplicate_rows", F.expr("total_rows - rejected_rows - loaded_rows"))
+        .drop("loaded_rows")
         .withColumns(
             {
                 "reject_rate": ratio("rejected_rows", "total_rows"),
@@ -92,13 +95,15 @@ def first_outcomes(judged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, how many days after their date bookings were first delivered."""
     records = Dataset(spark, folder).read("raw_rides")
-    classes = " ".join(f"WHEN delay <= {days} THEN '{name}'" for name, days in DELAY_CLASSES.items())
+    classes = " ".join(
+        f"WHEN delay <= {days} THEN '{name}'" for name, days in DELAY_CLASSES.items()
+    )
     return (
         clean(records, ["booking_id", "booking_date"], keep=["row_id", "received_at"])
         .where("booking_id IS NOT NULL")
         .groupBy("booking_id")
         .agg(
-            F.expr("min_by(trunc(date(received_at), 'month'), row_id) AS month_start"),
+            F.expr(f"min_by({_MONTH}, row_id) AS month_start"),
             F.expr("min_by(datediff(date(received_at), booking_date), row_id) AS delay"),
         )
         .groupBy(

@@ -35,6 +35,12 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _located(text, "_metadata.file_path")
 
 
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Like ``scan_files``, as a stream of the files that appear under ``folder``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _located(reader.text(str(folder), recursiveFileLookup=True), "_metadata.file_path")
+
+
 def restore_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write archived lines back out as text, and scan them like ``scan_files``.
 
@@ -51,13 +57,17 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
     return _located(text, "file_name" if "file_name" in text.columns else "NULL")
 
 
-def land(scanned: DataFrame, scratch: Scratch) -> DataFrame:
-    """Scanned lines as ``file_name``, ``line_no`` and ``line_text``.
+def land(scanned: DataFrame, scratch: Scratch, leave_out: DataFrame | None = None) -> DataFrame:
+    """Lines, straight from their scan, as ``file_name``, ``line_no`` and ``line_text``.
 
     The files are read once, into a compressed copy. Line numbers then follow from the number of
     lines in each split, which needs no sort and stays right if executors are lost on the way.
+    Files whose ``file_name`` is in ``leave_out`` are not copied.
     """
-    lines = scratch.materialize(scanned)
+    lines = scanned.withColumn("serial", F.monotonically_increasing_id())
+    if leave_out is not None:
+        lines = lines.join(leave_out, "file_name", "left_anti")
+    lines = scratch.materialize(lines)
     in_file = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "block")
     shifts = (
         lines.groupBy("file_name", "piece", "block")
@@ -73,6 +83,5 @@ def _located(text: DataFrame, file_name: str) -> DataFrame:
         f"CAST({file_name} AS STRING) AS file_name",
         "_metadata.file_path AS piece",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.fields import FIELDS, REQUIRED_FIELDS
+from kerbside.fields import FIELD_NAMES, FIELDS, REQUIRED_FIELDS
 from kerbside.functions.text import literal, literals, matches, names_where
 from kerbside.operators.validation import ABSENT_FIELDS
 
@@ -98,7 +98,7 @@ def records_of(lines: DataFrame, files: DataFrame) -> DataFrame:
             *kept,
             ABSENT_FIELDS,
             f"IF(cells IS NULL OR size(cells) > header_count, line_text, NULL) {MALFORMED_LINE}",
-            *(f"get(cells, places[{index}] - 1) {field.name}" for index, field in enumerate(FIELDS)),
+            *(f"get(cells, places[{n}] - 1) AS {name}" for n, name in enumerate(FIELD_NAMES)),
         )
     )
 

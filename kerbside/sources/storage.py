@@ -5,11 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbside.session import runs_in_one_process
+from kerbside.session import runs_on_one_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,18 +21,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._gateway = spark.sparkContext._gateway
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._to_path = self._hadoop.Path
-        self._files = self._to_path(self.path).getFileSystem(self._settings)
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._to_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
-        folder = self._to_path(self.path)
-        if not self._files.exists(folder):
+        if not self._files.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
     def contains(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
@@ -41,15 +37,15 @@ class Folder:
 
     def is_file(self) -> bool:
         """Whether the path names a plain file instead of a folder."""
-        return self._files.isFile(self._to_path(self.path))
+        return self._files.isFile(self._root)
 
     def size(self) -> int:
         """The bytes stored under the path."""
-        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+        return self._files.getContentSummary(self._root).getLength()
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
-        self._files.mkdirs(self._to_path(self.path))
+        self._files.mkdirs(self._root)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -77,46 +73,41 @@ class Folder:
         return self._to_path(f"{self.path}/{name}")
 
     def _rename(self, source, target) -> None:
-        # Unlike FileSystem.rename, this one never replaces an existing target.
-        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
-        try:
-            context.rename(source, target, self._gateway.new_array(self._hadoop.Options.Rename, 0))
-        except Py4JJavaError as error:
-            if self._files.exists(target):
-                raise FileExistsError(target.toString()) from error
-            raise
+        # HDFS refuses to rename onto an existing file, but a local disk would replace it.
+        if self._files.exists(target) or not self._files.rename(source, target):
+            error = FileExistsError if self._files.exists(target) else OSError
+            raise error(f"Cannot move {source} to {target}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-process session may leave the setting unset; it then gets a temporary folder.
+    Only a session on one machine may leave the setting unset; it then gets a temporary folder.
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not runs_in_one_process(spark):
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
         shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/kerbside/{purpose}-{uuid.uuid4().hex}"
 
 
-class Scratch:
+class Scratch(Folder):
     """A new folder of shared scratch space. As a context manager it removes itself at the end."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = Folder(spark, scratch_folder(spark, purpose))
+        super().__init__(spark, scratch_folder(spark, purpose))
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        folder = self._folder
-        folder._files.delete(folder._to_path(folder.path), True)
+        self._files.delete(self._root, True)
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
-        return f"{self._folder.path}/{uuid.uuid4().hex}"
+        return f"{self.path}/{uuid.uuid4().hex}"
 
     def materialize(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and read it back.

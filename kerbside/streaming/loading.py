@@ -9,19 +9,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.moments import period_number, utc_now
-from kerbside.operators.dedup import absent_from
+from kerbside.operators.cleaning import clean
+from kerbside.operators.dedup import stored_for
 from kerbside.operators.sifting import address, sift
+from kerbside.plans.deliveries import ingest_lines
 from kerbside.plans.export import with_events
+from kerbside.plans.ingest import finished_files
 from kerbside.plans.transfer import insert_staged
+from kerbside.sources.files import land, watch_files
+from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset
 from kerbside.streaming.feeds import BATCHES, replay
-from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches
+from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches, for_each_batch
 from kerbside.warehouse.lookups import with_names
 from kerbside.warehouse.schema import CORE_TABLES, PICKUP, STATUS, STG_REJECTS, STG_RIDES, VEHICLE
 from kerbside.warehouse.setup import adopt, set_up
 from kerbside.warehouse.store import Transaction, Warehouse
 
 
+def start_file_ingest(
+    warehouse: Warehouse, folder: str, trigger: Trigger = AVAILABLE_NOW, files_per_batch: int = 1000
+) -> StreamingQuery:
+    """Load every CSV or JSON-lines file that appears under ``folder`` into staging and the core.
+
+    Each file is a run of its own, and the ledger keeps a repeated batch from loading it twice.
+    """
+
+    def load(batch: DataFrame, _: int) -> None:
+        with Scratch(warehouse.spark, "landing") as scratch:
+            ingest_lines(warehouse, land(batch, scratch, finished_files(warehouse)))
+
+    lines = watch_files(warehouse.spark, folder, files_per_batch)
+    return for_each_batch(lines, warehouse, "files", load, trigger)
+
+
 def start_staging(
     warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -31,11 +52,12 @@ def start_staging(
     """
 
     def stage_batch(change: Transaction, batch: DataFrame) -> None:
-        staged = change.read("stg_rides").selectExpr("booking_id AS valid_id")
-        rows = sift(batch, within=()).selectExpr(
-            "*", "IF(reject_reason IS NULL, booking_id, NULL) AS valid_id"
-        )
-        new = absent_from(rows, staged, "valid_id")
+        offered = clean(batch, ["booking_id"])
+        known = stored_for(change.read("stg_rides"), offered, "booking_id").select("booking_id")
+        # Rejects always stay. Their row ids stand in as keys, so that they spread over all tasks.
+        key = "IF(reject_reason IS NULL, booking_id, string(row_id))"
+        is_known = F.expr(f"known_id = {key} AND reject_reason IS NULL")
+        new = sift(batch, within=()).join(known.toDF("known_id"), is_known, "left_anti")
         change.append_routed(["stg_rides", "stg_rejects"], address(new, utc_now()))
 
     tables = [STG_RIDES, STG_REJECTS]

@@ -183,7 +183,7 @@ def start_hourly_demand(
 def start_dashboard_totals(
     warehouse: Warehouse, staged: DataFrame, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep daily totals in which each booking counts by its latest version, in any order of arrival.
+    """Keep daily totals of each booking's latest version, in whatever order versions arrive.
 
     A newer version is logged together with the one it withdraws, so a batch writes only what it
     changes and the totals move by the difference.

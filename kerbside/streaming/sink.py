@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -14,6 +15,9 @@ from kerbside.warehouse.store import Table, Transaction, Warehouse
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+# PySpark sets up its callbacks on first use, which two threads must not do at once.
+_STARTING = threading.Lock()
+
 
 def apply_batches(
     stream: DataFrame,
@@ -26,7 +30,7 @@ def apply_batches(
     """Start the stream ``name``, whose batches ``apply`` writes to ``tables`` in one commit each.
 
     The commit also records the batch's number, so a batch that Spark delivers again after a stop
-    is recognized. The checkpoint lies inside the warehouse, as the two only make sense together.
+    is recognized.
     """
     bookmark = f"stream:{name}"
     with warehouse.transaction() as setup:
@@ -41,10 +45,18 @@ def apply_batches(
                 # Stateful operators save their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
 
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return for_each_batch(stream, warehouse, name, apply_once, trigger)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    action: Callable[[DataFrame, int], None],
+    trigger: Trigger = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Start a stream whose checkpoint lies in the warehouse, as neither is of use alone."""
+    writer = stream.writeStream.outputMode("update").trigger(**trigger)
+    with _STARTING:
+        writer = writer.foreachBatch(action)
+    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

@@ -86,6 +86,11 @@ class Snapshot:
             return reader.parquet(*paths).select(*table.columns)
         return reader.parquet(*paths)
 
+    def register_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its own name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def position(self, name: str) -> str | None:
         """Where a table ends now, for reading later what has been added since."""
         parts = self.table(name).parts
@@ -253,13 +258,13 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 def _write(rows: DataFrame, path: str, folders: list[str], divided_by: str | None) -> None:
-    if divided_by is None:
+    settings = {}
+    if divided_by:
+        # Rebalancing gives a small day one file and splits a large one over many tasks.
+        folders, settings = [*folders, divided_by], _MANY_SMALL_FILES
+        rows = rows.hint("rebalance", *folders)
+    with default_settings(rows.sparkSession, settings):
         rows.write.parquet(path, partitionBy=folders)
-        return
-    # Rebalancing gives a small day one file and splits a large one over many tasks.
-    folders = [*folders, divided_by]
-    with default_settings(rows.sparkSession, _MANY_SMALL_FILES):
-        rows.hint("rebalance", *folders).write.parquet(path, partitionBy=folders)
 
 
 def _new_load() -> str:

@@ -49,7 +49,7 @@ _ODD_TEXT = {
         " 4\xa0",
     ],
     Kind.FLAG: ["1", "1.0", " 1", "1.5", "2.7", "-1.9", "0", "yes"],
-    Kind.DATE: ["2025-1-5", " 2025-03-09 ", "2025-02-29", "2024-02-29", "25-01-05", "2025-01", "x"],
+    Kind.DATE: [" 2025-3-9 ", "2025-02-29", "2024-02-29", "25-01-05", "0001-01-01", "9999-12-31"],
     Kind.TIME: ["9:5:0", "02:30:00", "23:59:59", "24:00:00", "10:30", "10:30:60", "1:02:03\t"],
 }
 _DAYS = ["2022-09-30", "2023-03-12", "2023-12-31", "2024-01-01", "2024-03-10", "2024-03-11"]
@@ -57,6 +57,7 @@ _DAYS += ["2024-06-30", "2024-07-01", "2024-09-02", "2024-09-30", None]
 _TIMES = ["23:45:00", "00:15:00", "00:15:01", "01:59:59", "02:29:59", "03:59:59", "04:00:00"]
 _TIMES += ["9:05:00", "24:00:00", None]
 _PLACES = ["Airfield", "Airfeld", "North Gate", "north gate", "Mill", "Café, Sud", "", "Unused"]
+_LEVELS = [(10, "DEBUG"), (25, "NOTICE"), (30, "ERROR"), (40, "ERROR"), (40, "x"), (50, "CRITICAL")]
 _LIMITLESS = "Ü" * 101
 
 
@@ -154,7 +155,8 @@ def _csv_lines(dice: random.Random, headers: list[str]) -> list[str]:
     for record in (_record(dice) for _ in range(40)):
         writer.writerow(record.get(names.get(header.lower())) for header in headers)
     lines = text.getvalue().split("\n")
-    return [*lines, lines[1] + ",surplus", "B7,2025-01-01", 'B8,"open', '"B9"x,1', 'B"10, "a" ', " "]
+    broken = [lines[1] + ",surplus", 'B8,"open', '"B9"x,1']
+    return [*lines, *broken, "B7,2025-01-01", 'B"10, "a" ', " "]
 
 
 def _json_lines(dice: random.Random, without: str = "") -> list[str]:
@@ -185,7 +187,7 @@ def _file_lines(dice: random.Random) -> list[dict]:
         "notes.TXT": ["hello", ""],
         "v1.csv/readme": ["hello"],
     }
-    numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+    numbered = [(name, *line) for name in files for line in enumerate(files[name], start=1)]
     dice.shuffle(numbered)
     columns = ("line_id", "file_name", "line_no", "line_text")
     return [dict(zip(columns, (line_id, *line))) for line_id, line in enumerate(numbered)]
@@ -255,9 +257,7 @@ def _log(dice: random.Random) -> list[dict]:
     rows = []
     for log_id in range(500):
         steps = timedelta(seconds=300 * dice.randrange(12), microseconds=dice.choice([0, 0, 1]))
-        level, name = dice.choice(
-            [(10, "DEBUG"), (25, "NOTICE"), (30, "ERROR"), (40, "ERROR"), (40, "x"), (50, "CRITICAL")]
-        )
+        level, name = dice.choice(_LEVELS)
         rows.append(
             {
                 "log_id": log_id,

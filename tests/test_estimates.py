@@ -53,8 +53,9 @@ def test_name_variants_equal_a_comparison_of_all_pairs(spark, folder):
 
 def test_a_slip_may_lie_anywhere_but_a_swap_is_two(spark, tables):
     # Made-up misspellings.
-    names = ["abcdef", "abdcef", "xabcdef", "ABCDEF\U0001f695", "1:2345", "11:234", "é" * 6, "e" * 6]
-    names += ["z" * 3000 + end for end in ("a", "b", "cd")] + ["short", "shorts", "CASING", "casing"]
+    names = ["abcdef", "abdcef", "xabcdef", "ABCDEF\U0001f695", "1:2345", "11:234"]
+    names += ["z" * 3000 + end for end in ("a", "b", "cd")]
+    names += ["é" * 6, "e" * 6, "short", "shorts", "CASING", "casing"]
     rows = [{"location_id": n, "location_name": name} for n, name in enumerate(names)]
     folder = tables(locations=rows)
     found = tuples(location_name_variants(spark, folder))
@@ -101,7 +102,12 @@ def test_quantile_estimates_are_values_near_their_place(spark, folder):
 
 @pytest.mark.parametrize(
     "query",
-    [location_flow_rank, location_name_variants, approx_distinct_customers, approx_metric_quantiles],
+    [
+        location_flow_rank,
+        location_name_variants,
+        approx_distinct_customers,
+        approx_metric_quantiles,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()

@@ -10,7 +10,6 @@ from kerbside.models.forecast import demand_forecast
 from kerbside.models.predictors import cancellation_risk_model, fare_model, trip_time_model
 from kerbside.models.segments import customer_segments
 from kerbside.sources.tables import Dataset
-from kerbside.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, run_sql, sample_folder, tuples, values
 
@@ -55,11 +54,11 @@ def test_trip_times_beat_the_median_by_half(spark, warehouse, size):
 @pytest.mark.parametrize(("size", "least_gain"), [("sf0.01", -0.01), ("sf0.1", 0.0)])
 def test_risks_are_calibrated_and_rank_as_well_as_the_wait(spark, warehouse, size, least_gain):
     folder = sample_folder(size)
-    waits = Dataset(spark, folder).read("bookings").selectExpr("booking_id", "double(avg_vtat) wait")
+    waits = Dataset(spark, folder).read("bookings").selectExpr("booking_id", "double(avg_vtat)")
     risks = cancellation_risk_model(spark, folder, warehouse.root)
     found = risks.join(waits, "booking_id").toPandas()
     area = area_under_roc(found.risk, found.cancelled)
-    assert area - area_under_roc(found.wait, found.cancelled) > least_gain
+    assert area - area_under_roc(found.avg_vtat, found.cancelled) > least_gain
     assert abs(found.risk.mean() - found.cancelled.mean()) <= 0.04
     assert warehouse.read("cancellation_risk_model").first().area_under_roc == pytest.approx(area)
 

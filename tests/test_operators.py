@@ -112,7 +112,7 @@ def test_correlations_drop_rows_pair_by_pair(spark):
 
 
 def test_components_follow_long_chains_and_hubs(spark):
-    links = [*itertools.pairwise(range(120)), *((500, leaf) for leaf in range(300, 400)), (900, 900)]
+    links = [*itertools.pairwise(range(120)), *((500, n) for n in range(300, 400)), (900, 900)]
     found = components(constant_rows(spark, {"source": "bigint", "target": "bigint"}, links))
     grouped = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert values(grouped, "nodes") == groups_of(links)

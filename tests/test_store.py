@@ -112,6 +112,12 @@ def test_setting_up_and_adopting_again_write_nothing(spark, tmp_path, awkward_fo
     )
 
 
+def test_tables_can_be_queried_with_sql(spark, store):
+    store.save("numbers", spark.range(5))
+    store.current().register_views()
+    assert values(spark.sql("SELECT * FROM numbers WHERE id > :low", {"low": 2}), "id") == [3, 4]
+
+
 def test_scratch_space_is_shared_and_removes_only_itself(spark):
     kept = Scratch(spark, "test").materialize(spark.range(1))
     with Scratch(spark, "test") as scratch:
@@ -124,7 +130,7 @@ def test_scratch_space_is_shared_and_removes_only_itself(spark):
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(storage, "CHECKPOINT_SETTING", "spark.unset.dir")
-    monkeypatch.setattr(storage, "runs_in_one_process", lambda _: False)
+    monkeypatch.setattr(storage, "runs_on_one_machine", lambda _: False)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch_folder(spark, "test")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kerbside.sources.tables import Dataset
 from kerbside.streaming import feeds, loading, monitors
 from kerbside.warehouse.store import Warehouse
-from tests.support import assert_matches_sql, run_sql, values
+from tests.records import CSV_HEADER, csv_line
+from tests.support import assert_matches_sql, run_sql, tuples, values
 
 STREAMS = (
     loading.stream_ingest_rides,
@@ -57,6 +58,18 @@ def test_crashes_lose_and_repeat_nothing(spark, awkward_folder, crashes, stream)
     assert not crashes
 
 
+def test_a_watched_folder_loads_each_file_once(tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for day, ids in enumerate([("B1", "B2"), ("B2", "B3")]):
+        lines = [CSV_HEADER, *(csv_line(booking_id, day) for booking_id in ids)]
+        (inbox / f"{day}.csv").write_text("\n".join(lines))
+        loading.start_file_ingest(warehouse, inbox).awaitTermination()
+    assert values(warehouse.read("stg_rides"), "line_no") == [2, 2, 3, 3]
+    bookings = tuples(warehouse.read("bookings"), "booking_id", "booking_value")
+    assert bookings == [("B1", 0), ("B2", 0), ("B3", 1)]
+
+
 def test_versions_may_arrive_in_any_order(spark, warehouse, awkward_folder):
     staged = Dataset(spark, awkward_folder).read("stg_rides")
     shuffled = F.hash("booking_id", "ingestion_ts")

@@ -51,7 +51,9 @@ def test_repeated_and_null_keys_are_found(spark, tables):
 def test_new_names_get_distinct_ids_above_the_old_ones(spark, tables):
     folder = tables(
         locations=[{"location_id": 5000, "location_name": "Place 0"}],
-        stg_rides=[{"drop_location": f"Place {n}", "ingestion_ts": "2024-10-01"} for n in range(900)],
+        stg_rides=[
+            {"drop_location": f"Place {n}", "ingestion_ts": "2024-10-01"} for n in range(900)
+        ],
     )
     ids = dict(tuples(load_lookups(spark, folder), "name", "lookup_id"))
     assert ids.pop("Place 0") == 5000

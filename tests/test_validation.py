@@ -30,7 +30,7 @@ CASES = [
         {BY_CUSTOMER: "1.5", "reason_for_cancelling_by_customer": " "},
         "Customer cancellation reason provided but flag not set",
     ),
-    ({"driver_cancellation_reason": "Other"}, "Driver cancellation reason provided but flag not set"),
+    ({"driver_cancellation_reason": "Far"}, "Driver cancellation reason provided but flag not set"),
     ({BY_DRIVER: "1", "incomplete_rides": "1"}, "Ride cannot be both cancelled and incomplete"),
     ({"incomplete_rides_reason": "Other"}, None),
     (
