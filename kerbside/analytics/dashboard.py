@@ -131,9 +131,13 @@ def dashboard_refresh(
     root: str | None = None,
     filters: Filters = CITY_FLEET_HALF_YEAR,
 ) -> DataFrame:
-    """Replace all tile tables in one commit for one choice of filters; returns the figures."""
-    chosen = chosen_bookings(open_tables(spark, source), filters)
+    """Replace all tile tables in one commit for one choice of filters; returns the figures.
+
+    The core is scanned once, into the table ``dashboard_bookings``, which then serves every tile.
+    """
     with Warehouse(spark, root).transaction() as change:
+        change.save("dashboard_bookings", chosen_bookings(open_tables(spark, source), filters))
+        chosen = change.read("dashboard_bookings")
 
         def refresh(table: str) -> None:
             change.save(table, TILES[table](chosen))

@@ -49,9 +49,7 @@ ANALYSES = (
         cancellations.cancellation_totals,
         cancellations.cancellation_reason_shares,
     ),
-    Analysis.of(
-        "incomplete_rides", incomplete.incomplete_totals, incomplete.incomplete_cost_by_reason
-    ),
+    Analysis.of("incomplete_rides", incomplete.incomplete_totals),
     Analysis.of(
         "correlations",
         metrics.metric_correlations,

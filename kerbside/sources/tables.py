@@ -122,13 +122,14 @@ class Dataset:
         """A table of unparsed text, dealt over all cores if it has fewer splits than that.
 
         Parsing costs far more per byte than scanning. A table large enough to fill the cluster by
-        itself is returned as it is, without a shuffle.
+        itself is returned as it is, without a shuffle. It has only the columns that its files
+        have, so that validation can tell an absent column from an empty one.
         """
-        rows = self.read(name)
+        rows = self.spark.read.parquet(self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
         size = Folder(self.spark, self.path(name)).size()
         if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
-            return rows.repartition(cores, rows.columns[0])
+            return rows.repartition(cores, next(iter(INPUT_COLUMNS[name])))
         return rows
 
 

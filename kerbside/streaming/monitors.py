@@ -15,10 +15,10 @@ from kerbside.functions.moments import moment, period_number
 from kerbside.operators.cleaning import clean
 from kerbside.operators.dedup import absent_from, keep_last, stored_for
 from kerbside.quality.rates import first_outcomes, verdicts
-from kerbside.session import default_settings, run_concurrently
+from kerbside.session import run_concurrently
 from kerbside.sources.tables import Dataset, Tables, stack
 from kerbside.streaming.feeds import BATCHES, replay
-from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches
+from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches, state_on_disk
 from kerbside.warehouse.lookups import COMPLETED
 from kerbside.warehouse.store import Table, Transaction, Warehouse
 
@@ -41,6 +41,8 @@ COUNTED_OUTCOMES = Table(
     },
 )
 
+_DELIVERY = ("row_id", "file_name", "received_at")
+_DEMAND_FIELDS = ("booking_id", "booking_date", "booking_time", "vehicle_type")
 HOURLY_DEMAND = Table(
     "hourly_demand",
     {
@@ -66,6 +68,7 @@ LATE_RECORDS = Table(
     },
 )
 
+_TOTALS_FIELDS = ("booking_id", "booking_date", "vehicle_type", "booking_status", "booking_value")
 DASHBOARD_TOTALS = Table(
     "dashboard_totals",
     {
@@ -99,13 +102,6 @@ WINDOW_ALERTS = Table(
     },
 )
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_quality_counters(
     warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW
@@ -149,8 +145,7 @@ def start_hourly_demand(
 
     Lateness is a fact of each record, not of the batch in which it happens to be read.
     """
-    wanted = ["booking_id", "booking_date", "booking_time", "vehicle_type"]
-    cleaned = clean(records, wanted, keep=["row_id", "file_name", "received_at"])
+    cleaned = clean(records, _DEMAND_FIELDS, keep=_DELIVERY)
     is_late = F.expr(f"received_at > booked_at + INTERVAL {allowed_hours} HOURS")
 
     def count(change: Transaction, batch: DataFrame) -> None:
@@ -251,7 +246,7 @@ def start_log_alerts(
         both = stack([change.read(WINDOW_ALERTS.name), updated])
         change.replace(WINDOW_ALERTS.name, keep_last(both, ["window_start"], ["record_count"]))
 
-    with default_settings(records.sparkSession, _STATE_ON_DISK):
+    with state_on_disk(records.sparkSession):
         return apply_batches(windows, warehouse, "alerts", [WINDOW_ALERTS], update_outbox, trigger)
 
 
@@ -270,7 +265,7 @@ def stream_hourly_demand(
 ) -> DataFrame:
     """Stream the landed records through the demand counts, and return their final state."""
     warehouse = Warehouse(spark, root)
-    records = Dataset(spark, folder).read("raw_rides")
+    records = Dataset(spark, folder).read("raw_rides").select(*_DELIVERY, *_DEMAND_FIELDS)
     replay(records, F.col("row_id"), partial(start_hourly_demand, warehouse), batches)
     return warehouse.read(HOURLY_DEMAND.name)
 
@@ -280,7 +275,7 @@ def stream_dashboard_totals(
 ) -> DataFrame:
     """Stream the staged loads through the daily totals, and return their final state."""
     warehouse = Warehouse(spark, root)
-    staged = Dataset(spark, folder).read("stg_rides")
+    staged = Dataset(spark, folder).read("stg_rides").select(*_TOTALS_FIELDS, "ingestion_ts")
     written = period_number("ingestion_ts")
     replay(staged, written, partial(start_dashboard_totals, warehouse), batches)
     totals = warehouse.read(DASHBOARD_TOTALS.name)

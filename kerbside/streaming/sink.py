@@ -4,21 +4,38 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.session import default_settings, runs_on_one_machine
 from kerbside.warehouse.store import Table, Transaction, Warehouse
 
 # Arguments of ``DataStreamWriter.trigger``. The default works off what is there and then stops.
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # PySpark sets up its callbacks on first use, which two threads must not do at once.
 _STARTING = threading.Lock()
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which to start a stream whose state never expires and may outgrow memory."""
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if runs_on_one_machine(spark):
+        # Partitions of state are never coalesced, and the default of 200 swamps a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, settings)
+
+
 def apply_batches(
     stream: DataFrame,
     warehouse: Warehouse,

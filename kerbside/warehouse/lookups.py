@@ -86,26 +86,27 @@ def extend_lookups(
         .withColumn("sequence", F.pmod(F.xxhash64("name"), F.lit(_SEQUENCES)))
     )
     place = F.row_number().over(Window.partitionBy("lookup_table", "sequence").orderBy("name"))
-    in_use = " ".join(
-        f"WHEN {literal(table.name)} THEN {table.marks.get(HIGHEST_ID_IN_USE, 0)}"
-        for table in (change.table(lookup.name) for lookup in lookups)
-    )
-    highest = known.groupBy("lookup_table").agg(F.max("lookup_id").alias("highest_id"))
-    new_id = (
-        f"greatest(highest_id, CASE lookup_table {in_use} END)"
-        f" + 1 + sequence + {_SEQUENCES}L * (place - 1)"
+    starts = " ".join(
+        f"WHEN {literal(name)} THEN {start}L"
+        for name, start in _first_free_ids(change, known, lookups).items()
     )
+    new_id = f"CASE lookup_table {starts} END + sequence + {_SEQUENCES}L * (place - 1)"
     columns = {lookup.id_column: new_id for lookup in lookups}
     columns |= {lookup.name_column: "name" for lookup in lookups}
-    change.append_routed(
-        [lookup.name for lookup in lookups],
-        new_names.withColumn("place", place)
-        .join(highest, "lookup_table", "left")
-        .selectExpr(
-            f"lookup_table AS `{TARGET}`",
-            *(f"{value} AS {column}" for column, value in columns.items()),
-        ),
+    entries = new_names.withColumn("place", place).selectExpr(
+        f"lookup_table AS `{TARGET}`", *(f"{value} AS {name}" for name, value in columns.items())
     )
+    change.append_routed([lookup.name for lookup in lookups], entries)
+
+
+def _first_free_ids(
+    change: Transaction, known: DataFrame, lookups: Sequence[Lookup]
+) -> dict[str, int]:
+    highest = dict(known.groupBy("lookup_table").max("lookup_id").collect())
+    return {
+        table.name: max(highest.get(table.name, 0), table.marks.get(HIGHEST_ID_IN_USE, 0)) + 1
+        for table in (change.table(lookup.name) for lookup in lookups)
+    }
 
 
 def _entries(tables: Tables, role: Role) -> DataFrame:

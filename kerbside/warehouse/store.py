@@ -216,6 +216,11 @@ class Warehouse:
             change.save(name, rows, divided_by)
         return change.read(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small loads have made slow to list, as one load."""
+        with self.transaction() as change:
+            change.replace(name, change.read(name))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes and publish them when the block ends without an error."""

@@ -99,6 +99,14 @@ def test_later_transfers_add_but_never_change(spark, warehouse):
     assert warehouse.current().version == version
 
 
+def test_compacting_staging_hides_no_row_from_the_transfer(spark, warehouse):
+    load(warehouse, {"booking_id": "B1"})
+    append_once(warehouse, "stg_rides", "later", staged(spark, {"booking_id": "B2"}))
+    warehouse.compact("stg_rides")
+    assert len(warehouse.current().table("stg_rides").parts) == 1
+    assert values(transfer(warehouse).read("bookings"), "booking_id") == ["B1", "B2"]
+
+
 def test_a_failed_transfer_changes_no_table_and_can_be_repeated(warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(transfer_module, "insert_incomplete_rides", lambda *_: 1 / 0)

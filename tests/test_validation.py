@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kerbside.operators.validation import RULES, Rule, check, split_valid
+from kerbside.plans.steps import validate_rides
 from tests.records import landed
 from tests.support import tuples, values
 
@@ -52,6 +53,12 @@ def test_a_missing_required_column_stops_the_check(spark):
         check(landed(spark, {}).drop("booking_time", "customer_id"))
 
 
+def test_a_stored_table_without_a_required_column_is_refused(spark, tmp_path):
+    landed(spark, {}).drop("booking_date").write.parquet(str(tmp_path / "raw_rides.parquet"))
+    with pytest.raises(ValueError, match=r"Missing required columns: \['Date'\]"):
+        validate_rides(spark, str(tmp_path))
+
+
 def test_an_absent_optional_column_breaks_no_rule(spark):
     records = landed(spark, {}).drop("ride_distance", "driver_ratings", BY_DRIVER)
     assert values(check(records), "reject_reason") == [None]
