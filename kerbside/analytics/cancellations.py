@@ -6,23 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.measures import mean, ratio, share_of_total
-from kerbside.functions.moments import is_valid_time, moment, period_number
-from kerbside.sources.tables import Tables, stack
+from kerbside.functions.moments import is_valid_time, second_number
+from kerbside.operators.successors import successors
+from kerbside.sources.tables import stack
+from kerbside.warehouse.events import with_cancelled_by
 from kerbside.warehouse.lookups import completed_bookings, is_completed, with_names
 from kerbside.warehouse.schema import CANCELLATION_REASON, PICKUP, STATUS, VEHICLE
 from kerbside.warehouse.store import Source, open_tables
 
 SIDES = ("CUSTOMER", "DRIVER")
 
-# A period of the rebooking search is this many times as long as the search reaches ahead.
-_REACHES_PER_PERIOD = 8
-
-
-def with_cancelled_by(bookings: DataFrame, core: Tables) -> DataFrame:
-    """Add who cancelled each booking, null if nobody did."""
-    events = core.read("cancellations").select("booking_id", "cancelled_by")
-    return bookings.join(events, "booking_id", "left")
-
 
 def cancellation_totals(spark: SparkSession, source: Source) -> DataFrame:
     """One row: the cancellations, and the revenue lost if each was worth a mean completed ride."""
@@ -120,35 +113,21 @@ def lost_revenue_by_segment(spark: SparkSession, source: Source) -> DataFrame:
 def rebooking_after_cancellation(
     spark: SparkSession, source: Source, within_seconds: int = 1800
 ) -> DataFrame:
-    """For each cancellation, the customer's next booking from the same place, if it came soon.
-
-    The search runs within periods of a few hours, so a busy account is spread over many windows.
-    Bookings early in a period are also lent to the period before, whose search reaches them.
-    """
+    """For each cancellation, the customer's next booking from the same place, if it came soon."""
     core = open_tables(spark, source)
-    length = within_seconds * _REACHES_PER_PERIOD
+    same_start = ["customer_id", "pickup_location_id"]
     timed = (
         core.read("bookings")
-        .dropna(subset=["customer_id", "pickup_location_id", "booking_date"])
+        .dropna(subset=[*same_start, "booking_date"])
         .where(is_valid_time())
+        .withColumn("second", second_number())
     )
-    candidate = F.struct("second", "booking_id", "completed", "booking_value")
-    later = (
-        Window.partitionBy("period", "customer_id", "pickup_location_id")
-        .orderBy(F.desc("second"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    candidates = with_names(timed, core, STATUS).withColumn("completed", is_completed())
+    details = ["booking_id", "completed", "booking_value"]
+    rebookings = successors(candidates, same_start, "second", within_seconds, details)
     return (
-        with_names(with_cancelled_by(timed, core), core, STATUS)
-        .withColumns({"second": period_number(moment()), "completed": is_completed()})
-        .selectExpr(
-            "*",
-            f"explode(IF(pmod(second, {length}) < {within_seconds}, array(0, 1), array(0))) lent",
-        )
-        .selectExpr("*", f"floor(second / {length}) - lent AS period")
-        .withColumn("next", F.min(candidate).over(later))
-        .where("lent = 0 AND cancelled_by IS NOT NULL")
-        .withColumn("next", F.expr(f"IF(next.second - second <= {within_seconds}, next, NULL)"))
+        timed.join(core.read("cancellations"), "booking_id")
+        .join(rebookings, ["second", *same_start], "left")
         .selectExpr(
             "booking_id",
             "cancelled_by",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.cancellations import with_cancelled_by
 from kerbside.functions.measures import mean, ratio, total
+from kerbside.warehouse.events import with_cancelled_by
 from kerbside.warehouse.lookups import completed_bookings, is_completed, with_names
 from kerbside.warehouse.schema import STATUS, VEHICLE
 from kerbside.warehouse.store import Source, open_tables

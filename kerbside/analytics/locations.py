@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.cancellations import with_cancelled_by
 from kerbside.functions.measures import exact_total, mean, ratio, share_of_total, total
 from kerbside.functions.moments import hour_of_day, is_valid_time
 from kerbside.operators.graph import components, visiting_shares
@@ -14,6 +13,7 @@ from kerbside.operators.similar_text import fingerprint, slip_links
 from kerbside.operators.skew import attach
 from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Tables, stack
+from kerbside.warehouse.events import with_cancelled_by
 from kerbside.warehouse.lookups import completed_bookings, is_completed, with_names
 from kerbside.warehouse.schema import DROP, PICKUP, STATUS
 from kerbside.warehouse.store import Source, open_tables

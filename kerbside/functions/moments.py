@@ -40,6 +40,12 @@ def moment(date: str = "booking_date", time: str = "booking_time") -> Column:
     return F.when(is_valid_time(time), at_time)
 
 
+def second_number(date: str = "booking_date", time: str = "booking_time") -> Column:
+    """The seconds from the start of 1970 to a date at a time that is known to be valid."""
+    hours, minutes, seconds = (_time_part(time, start) for start in (1, 4, 7))
+    return F.expr(f"((unix_date({date}) * 24L + {hours}) * 60 + {minutes}) * 60 + {seconds}")
+
+
 def period_number(timestamp: Column | str, seconds: int = 1) -> Column:
     """The number of whole periods of some seconds from the start of year 1 to a timestamp.
 

@@ -15,10 +15,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.cancellations import with_cancelled_by
 from kerbside.functions.measures import ratio
 from kerbside.functions.text import TIME_PATTERN, matches
 from kerbside.sources.storage import Scratch, materialize
+from kerbside.warehouse.events import with_cancelled_by
 from kerbside.warehouse.lookups import completed_bookings, with_names
 from kerbside.warehouse.schema import VEHICLE
 from kerbside.warehouse.store import Source, Warehouse, open_tables

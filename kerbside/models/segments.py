@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.measures import total
+from kerbside.session import cached
 from kerbside.sources.storage import materialize
 from kerbside.warehouse.store import Source, Warehouse, open_tables
 
@@ -83,14 +84,11 @@ def _centres(points: DataFrame, count: int) -> list[Sequence[float]]:
         .agg(array_to_vector(middle).alias("features"), F.count("*").alias("weight"))
         .repartition(_CELL_PARTITIONS, "cell")
         .sortWithinPartitions("cell")
-        .persist()
     )
-    try:
+    with cached(grid):
         if grid.count() <= count:
             centres = [row.features for row in grid.collect()]
         else:
             k_means = KMeans(k=count, seed=1, weightCol="weight", maxIter=100, tol=1e-2)
             centres = k_means.fit(grid).clusterCenters()
-    finally:
-        grid.unpersist()
     return sorted(centre.tolist() for centre in centres) or [[0.0] * len(_AXES)]

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.fields import FIELDS
+from kerbside.fields import FIELDS, MALFORMED_LINE, ORIGIN
 from kerbside.functions.text import literal
 from kerbside.operators.cleaning import staged
 from kerbside.operators.dedup import keep_first
 from kerbside.operators.validation import RULES, Rule, check
-from kerbside.sources.formats import MALFORMED_LINE
-from kerbside.warehouse.schema import ORIGIN
-from kerbside.warehouse.store import TARGET
 
-SOURCE_NAME = "ride_bookings"
+# The reason for which a line that could not be split is rejected.
 MALFORMED = "Malformed line"
 
 
@@ -43,7 +39,7 @@ def sift(
     Records count as copies only if they agree in the columns ``within``; ``copies`` says how many
     there were. Each reject is a group of its own, so it never hides a later good copy.
     """
-    origin = _origin_of(records)
+    origin = origin_of(records)
     position = [column for column in origin if column not in within]
     rows = judge(records, rules).selectExpr(
         *origin,
@@ -57,23 +53,8 @@ def sift(
     return kept.drop(*apart)
 
 
-def address(rows: DataFrame, loaded_at: datetime, source_name: str = SOURCE_NAME) -> DataFrame:
-    """Add the table that each judged row belongs in, the load time, and a reject's id and source.
-
-    The id is a hash of the load and the record's origin, so a repeated task gives the same one.
-    """
-    moment = literal(loaded_at.isoformat())
-    identity = f"concat_ws('|', {moment}, {', '.join(_origin_of(rows))})"
-    return rows.selectExpr(
-        "*",
-        f"IF(reject_reason IS NULL, 'stg_rides', 'stg_rejects') AS `{TARGET}`",
-        f"IF(reject_reason IS NULL, NULL, md5({identity})) AS reject_id",
-        f"{literal(source_name)} AS source_name",
-        f"TIMESTAMP_NTZ {moment} AS ingestion_ts",
-    )
-
-
-def _origin_of(records: DataFrame) -> list[str]:
+def origin_of(records: DataFrame) -> list[str]:
+    """The columns of ``records`` that say where each came from and tell them apart."""
     given = records.columns
     if "row_id" not in given and "line_no" not in given:
         raise ValueError("Records need a row_id or a line_no that gives their order of arrival")

@@ -21,8 +21,9 @@ SELECT
     END AS as_label,
     CASE WHEN regexp_full_match(core, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
           AND abs(try_cast(core AS DOUBLE)) < 1e9 THEN core::DOUBLE + 0 END AS as_number,
+    if(core ILIKE '%e%', as_number::VARCHAR, core) AS digits,
     CASE WHEN as_number IS NOT NULL
-         THEN round(try_cast(core AS DECIMAL(38, 24)), 2)::DECIMAL(12, 2) END AS as_amount,
+         THEN round(try_cast(digits AS DECIMAL(38, 24)), 2)::DECIMAL(12, 2) END AS as_amount,
     coalesce(trunc(as_number)::INT, 0) AS as_flag,
     CASE WHEN regexp_full_match(core, '\d{4}-\d\d?-\d\d?') AND core NOT LIKE '0000%'
          THEN try_cast(core AS DATE) END AS as_date,

@@ -7,13 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from kerbside.fields import FIELD, FIELD_NAMES, REQUIRED_FIELDS
+from kerbside.fields import ABSENT_FIELDS, FIELD, FIELD_NAMES, REQUIRED_FIELDS
 from kerbside.functions import text
 from kerbside.operators.cleaning import bind_headers, number_of, parse
 
-# An optional array column naming the fields for which a record's file has no header.
-ABSENT_FIELDS = "absent_fields"
-
 
 @dataclass(frozen=True)
 class Rule:

@@ -13,7 +13,7 @@ from kerbside.operators.validation import RULES, Rule
 from kerbside.plans.ingest import FINISHED, finished_files, stage
 from kerbside.plans.transfer import transfer
 from kerbside.session import keep_generated_methods_small
-from kerbside.sources.files import land, restore_files, scan_files
+from kerbside.sources.files import land, scan_files, through_files
 from kerbside.sources.formats import (
     IS_CSV,
     IS_JSON,
@@ -141,8 +141,7 @@ def file_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def _ingest_archive(spark: SparkSession, folder: str, root: str | None, chosen: str) -> DataFrame:
     lines = Dataset(spark, folder).read("ride_file_lines").where(chosen)
     with Scratch(spark, "restored") as scratch:
-        scanned = restore_files(lines, scratch.new_path())
-        runs = ingest_lines(set_up(spark, root), land(scanned, scratch))
+        runs = ingest_lines(set_up(spark, root), through_files(lines, scratch))
     return runs.where(F.col("outcome") == FINISHED).selectExpr(
         "file_name", *RUN_COUNTS, "CAST(loaded_value AS DOUBLE)"
     )

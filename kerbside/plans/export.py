@@ -6,28 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.moments import moment
-from kerbside.sources.tables import Tables
+from kerbside.warehouse.events import with_events
 from kerbside.warehouse.lookups import with_names
-from kerbside.warehouse.schema import BOOKING_ROLES, CANCELLATION_REASON, INCOMPLETE_REASON
+from kerbside.warehouse.schema import BOOKING_ROLES
 from kerbside.warehouse.store import Source, Warehouse, open_tables
 
 
-def with_events(bookings: DataFrame, core: Tables, reasons: bool = False) -> DataFrame:
-    """Add ``cancelled_by`` and ``is_incomplete``, and on request the reasons of both events."""
-    cancelled = core.read("cancellations")
-    incomplete = core.read("incomplete_rides").withColumn("is_incomplete", F.lit(True))
-    if reasons:
-        cancelled = with_names(cancelled, core, CANCELLATION_REASON)
-        cancelled = cancelled.withColumnRenamed("reason_description", "cancellation_reason")
-        incomplete = with_names(incomplete, core, INCOMPLETE_REASON)
-        incomplete = incomplete.withColumnRenamed("reason_description", "incomplete_reason")
-    return (
-        bookings.join(cancelled.drop("reason_id"), "booking_id", "left")
-        .join(incomplete.drop("reason_id"), "booking_id", "left")
-        .withColumn("is_incomplete", F.isnotnull("is_incomplete"))
-    )
-
-
 def bookings_wide_export(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Replace the table ``bookings_wide``: one row per booking, divided by booking month."""
     core = open_tables(spark, source)

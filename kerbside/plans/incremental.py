@@ -15,16 +15,11 @@ from kerbside.operators.cleaning import clean
 from kerbside.operators.dedup import keep_last, stored_for
 from kerbside.operators.history import versions
 from kerbside.operators.skew import attach
-from kerbside.plans.transfer import (
-    BOOKING_VALUES,
-    arrival_order,
-    booking_versions,
-    insert_customers,
-)
+from kerbside.plans.transfer import BOOKING_VALUES, booking_versions, insert_customers
 from kerbside.session import run_concurrently
 from kerbside.sources.tables import Dataset, stack
 from kerbside.warehouse.lookups import extend_lookups, with_ids, with_names
-from kerbside.warehouse.schema import BOOKING_LOOKUPS, BOOKING_ROLES, STG_RIDES
+from kerbside.warehouse.schema import BOOKING_LOOKUPS, BOOKING_ROLES, STG_RIDES, arrival_order
 from kerbside.warehouse.setup import adopt, set_up
 from kerbside.warehouse.store import Source, Transaction, Warehouse, open_tables
 

@@ -17,18 +17,22 @@ from kerbside.fields import FIELD, FIELDS, Kind
 from kerbside.functions.measures import exact_total
 from kerbside.functions.moments import timestamp_literal, utc_now
 from kerbside.functions.text import literal
-from kerbside.operators.sifting import MALFORMED, address, judge, sift
+from kerbside.operators.sifting import MALFORMED, judge, origin_of, sift
 from kerbside.operators.validation import RULES, Rule
-from kerbside.plans.export import with_events
 from kerbside.plans.transfer import transfer
 from kerbside.sources.tables import Dataset, stack
+from kerbside.warehouse.events import with_events
 from kerbside.warehouse.lookups import with_names
 from kerbside.warehouse.schema import BOOKING_ROLES, RUN_COUNTS
 from kerbside.warehouse.setup import set_up
-from kerbside.warehouse.store import Transaction, Warehouse
+from kerbside.warehouse.store import TARGET, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The source name that is stored with every rejected booking record.
+SOURCE_NAME = "ride_bookings"
+
+# The outcomes of a run.
 FINISHED = "finished"
 FAILED = "failed"
 REFUSED = "refused"
@@ -87,6 +91,22 @@ def stage(
     return change.added("ingest_runs")
 
 
+def address(rows: DataFrame, loaded_at: datetime, source_name: str = SOURCE_NAME) -> DataFrame:
+    """Add the table that each judged row belongs in, the load time, and a reject's id and source.
+
+    The id is a hash of the load and the record's origin, so a repeated task gives the same one.
+    """
+    moment = literal(loaded_at.isoformat())
+    identity = f"concat_ws('|', {moment}, {', '.join(origin_of(rows))})"
+    return rows.selectExpr(
+        "*",
+        f"IF(reject_reason IS NULL, 'stg_rides', 'stg_rejects') AS `{TARGET}`",
+        f"IF(reject_reason IS NULL, NULL, md5({identity})) AS reject_id",
+        f"{literal(source_name)} AS source_name",
+        f"TIMESTAMP_NTZ {moment} AS ingestion_ts",
+    )
+
+
 def finished_files(warehouse: Warehouse) -> DataFrame:
     """The ``file_name`` of every finished run in the ledger."""
     return warehouse.read("ingest_runs").where(F.col("outcome") == FINISHED).select("file_name")

@@ -12,20 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.fields import EVENT_FIELDS, FIELD, FIELD_NAMES, FIELDS, REQUIRED_NAMES
+from kerbside.fields import EVENT_FIELDS, FIELD, FIELD_NAMES, FIELDS, ORIGIN, REQUIRED_NAMES
 from kerbside.functions.moments import timestamp_literal, utc_now
 from kerbside.functions.text import literal, matches_trimmed, names_where
 from kerbside.operators.cleaning import cleaned, number_of, parse
 from kerbside.operators.dedup import keep_last, stored_for
-from kerbside.operators.sifting import MALFORMED, address, sift
+from kerbside.operators.sifting import MALFORMED, sift
 from kerbside.operators.skew import attach
 from kerbside.operators.validation import breaks, check
-from kerbside.plans.ingest import stage, unfinished
-from kerbside.plans.transfer import arrival_order
+from kerbside.plans.ingest import address, stage, unfinished
 from kerbside.session import run_concurrently
 from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Dataset
-from kerbside.warehouse.schema import ORIGIN
+from kerbside.warehouse.schema import arrival_order
 from kerbside.warehouse.setup import adopt, set_up
 from kerbside.warehouse.store import Table, Warehouse
 
@@ -114,7 +113,7 @@ def mend(rejects: DataFrame, staging: DataFrame, repairs: Sequence[Repair] = REP
     versions = staging.selectExpr(
         "booking_id AS booking_key", f"struct({', '.join(_FROM_STAGING)}) AS staged", *order
     )
-    latest = keep_last(stored_for(versions, records, "booking_key"), ["booking_key"], order)
+    latest = stored_for(keep_last(versions, ["booking_key"], order), records, "booking_key")
     records = attach(records, latest.drop(*order), ["booking_key"], spread_by=["reject_id"])
 
     def mended(name: str) -> str:

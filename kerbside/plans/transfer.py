@@ -21,9 +21,9 @@ from kerbside.warehouse.schema import (
     CORE_NAMES,
     INCOMPLETE_REASON,
     LOOKUPS,
-    ORIGIN,
     Lookup,
     Role,
+    arrival_order,
 )
 from kerbside.warehouse.setup import adopt, set_up
 from kerbside.warehouse.store import Transaction, Warehouse
@@ -119,11 +119,6 @@ def insert_incomplete_rides(change: Transaction, staged: DataFrame) -> None:
     _insert_events(change, INCOMPLETE_REASON, offers, arrival)
 
 
-def arrival_order(staged: DataFrame) -> list[str]:
-    """The columns that put staged rows in the order in which they came."""
-    return ["ingestion_ts", *(column for column in ORIGIN if column in staged.columns)]
-
-
 def booking_versions(staged: DataFrame) -> DataFrame:
     """The staged rows that have a booking id, under the column names of a booking."""
     return (

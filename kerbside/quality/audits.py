@@ -12,10 +12,9 @@ from kerbside.functions.measures import exact_total
 from kerbside.functions.text import literal, names_where
 from kerbside.operators.dedup import keep_first
 from kerbside.operators.skew import attach
-from kerbside.plans.transfer import arrival_order
 from kerbside.sources.tables import Tables, constant_rows, stack
 from kerbside.warehouse.lookups import with_names
-from kerbside.warehouse.schema import LOOKUPS, ROLES
+from kerbside.warehouse.schema import LOOKUPS, ROLES, arrival_order
 from kerbside.warehouse.store import Source, Warehouse, open_tables
 
 # The sizes of the core's columns in a relational database: code points, and absolute values.

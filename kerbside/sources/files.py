@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.sources.formats import EXTENSIONS
 from kerbside.sources.storage import Folder, Scratch
+from kerbside.sources.tables import stack
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -41,20 +42,30 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     return _located(reader.text(str(folder), recursiveFileLookup=True), "_metadata.file_path")
 
 
-def restore_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Write archived lines back out as text, and scan them like ``scan_files``.
+def through_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Lay archived lines out as text files again, and land those like any delivery.
 
-    Each delivery becomes a folder of consecutive pieces, so no task writes a large one alone.
+    Each delivery becomes a folder of consecutive pieces, so no task writes a large one alone. The
+    folder is named by a digest, as the delivery's own name need not be a valid path.
     """
+    files = scratch.materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("first")))
+    # A file whose first line is lost must not get its second line for a header.
+    blanks = files.where("first > 1").selectExpr("file_name", "1L AS line_no", "'' AS line_text")
+    folder, digest = scratch.new_path(), F.expr("'file-' || md5(file_name)")
     (
-        lines.repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        stack([lines, blanks])
+        .withColumn("delivery", digest)
+        .repartitionByRange("delivery", "line_no")
+        .sortWithinPartitions("delivery", "line_no")
+        .select("delivery", "line_text")
+        .write.partitionBy("delivery")
         .text(folder)
     )
     text = lines.sparkSession.read.text(folder, lineSep="\n")
-    return _located(text, "file_name" if "file_name" in text.columns else "NULL")
+    landed = land(_located(text, "delivery" if "delivery" in text.columns else "NULL"), scratch)
+    names = files.select(digest.alias("delivery"), "file_name")
+    named = landed.withColumnRenamed("file_name", "delivery").join(names, "delivery")
+    return named.select("file_name", "line_no", "line_text")
 
 
 def land(scanned: DataFrame, scratch: Scratch, leave_out: DataFrame | None = None) -> DataFrame:

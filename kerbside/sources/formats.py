@@ -12,24 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.fields import FIELD_NAMES, FIELDS, REQUIRED_FIELDS
+from kerbside.fields import ABSENT_FIELDS, FIELD_NAMES, FIELDS, MALFORMED_LINE, REQUIRED_FIELDS
 from kerbside.functions.text import literal, literals, matches, names_where
-from kerbside.operators.validation import ABSENT_FIELDS
 
 IS_CSV = "(lower(right(file_name, 4)) = '.csv')"
 IS_JSON = "(lower(right(file_name, 5)) = '.json')"
 EXTENSIONS = (".csv", ".json")
 
-# The column with the text of a line that could not be split into fields.
-MALFORMED_LINE = "malformed_line"
-
 _IS_HEADER_LINE = f"(line_no = 1 AND {IS_CSV})"
 _IS_DATA_LINE = f"(line_text != '' AND NOT {_IS_HEADER_LINE})"
 
+# A cell is quoted, with inner quotes doubled, or does not start with a quote, or is empty.
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# From the end of the last match, across whole strings, to the next number that follows a colon.
 _UP_TO_A_NUMBER = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+-?\d))*+:\s*+)({_JSON_NUMBER})'
 _JSON_FRAME = "objects array<map<string,string>>, closed boolean, broken string"
 _JSON_OPTIONS = (
@@ -48,7 +46,11 @@ def line_headers(lines: DataFrame) -> DataFrame:
 
 
 def inspect_files(lines: DataFrame) -> DataFrame:
-    """One row per file: why it cannot be ingested, if so, and where its fields stand."""
+    """One row per file: why it cannot be ingested, if so, and where its fields stand.
+
+    A JSON file has every header that any of its lines names, so each line's fields become the bits
+    of ``found``, which are combined per file.
+    """
     found = " + ".join(f"IF(places[{index}] > 0, {1 << index}, 0)" for index in range(len(FIELDS)))
     lacks = {field: f"found & {1 << index} = 0" for index, field in enumerate(FIELDS)}
     lacking = names_where((repr(field.header), lacks[field]) for field in REQUIRED_FIELDS)

@@ -11,16 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.moments import period_number, utc_now
 from kerbside.operators.cleaning import clean
 from kerbside.operators.dedup import stored_for
-from kerbside.operators.sifting import address, sift
+from kerbside.operators.sifting import sift
 from kerbside.plans.deliveries import ingest_lines
-from kerbside.plans.export import with_events
-from kerbside.plans.ingest import finished_files
+from kerbside.plans.ingest import address, finished_files
 from kerbside.plans.transfer import insert_staged
 from kerbside.sources.files import land, watch_files
 from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset
 from kerbside.streaming.feeds import BATCHES, replay
 from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches, for_each_batch
+from kerbside.warehouse.events import with_events
 from kerbside.warehouse.lookups import with_names
 from kerbside.warehouse.schema import CORE_TABLES, PICKUP, STATUS, STG_REJECTS, STG_RIDES, VEHICLE
 from kerbside.warehouse.setup import adopt, set_up
@@ -52,8 +52,8 @@ def start_staging(
     """
 
     def stage_batch(change: Transaction, batch: DataFrame) -> None:
-        offered = clean(batch, ["booking_id"])
-        known = stored_for(change.read("stg_rides"), offered, "booking_id").select("booking_id")
+        staged = change.read("stg_rides").select("booking_id").distinct()
+        known = stored_for(staged, clean(batch, ["booking_id"]), "booking_id")
         # Rejects always stay. Their row ids stand in as keys, so that they spread over all tasks.
         key = "IF(reject_reason IS NULL, booking_id, string(row_id))"
         is_known = F.expr(f"known_id = {key} AND reject_reason IS NULL")

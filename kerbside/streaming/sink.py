@@ -8,9 +8,12 @@ from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.measures import exact_total
 from kerbside.session import default_settings, runs_on_one_machine
+from kerbside.sources.tables import stack
 from kerbside.warehouse.store import Table, Transaction, Warehouse
 
 # Arguments of ``DataStreamWriter.trigger``. The default works off what is there and then stops.
@@ -77,3 +80,14 @@ def for_each_batch(
     with _STARTING:
         writer = writer.foreachBatch(action)
     return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+
+
+def add_to_sums(change: Transaction, table: Table, keys: Sequence[str], *moves: DataFrame) -> None:
+    """Add ``moves`` to a table of sums. A group whose first sum falls to 0 loses its row."""
+    sums = [column for column in table.columns if column not in keys]
+    totals = (
+        stack([change.read(table.name), *moves])
+        .groupBy(*keys)
+        .agg(*(exact_total(column).alias(column) for column in sums))
+    )
+    change.replace(table.name, totals.where(F.col(sums[0]) != 0))

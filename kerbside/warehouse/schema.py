@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from kerbside.fields import ORIGIN
 from kerbside.sources.tables import INPUT_COLUMNS, Columns
 from kerbside.warehouse.store import Table
 
@@ -84,9 +87,6 @@ BOOKING_NAMES: Mapping[str, str] = {
     "driver_ratings": "driver_rating",
 }
 
-# Where a record came from, in order of arrival. A landed row has a row_id, a line a line_no.
-ORIGIN: Columns = {"row_id": "bigint", "file_name": "string", "line_no": "bigint"}
-
 STG_RIDES = Table(
     "stg_rides", {**_widened(INPUT_COLUMNS["stg_rides"]), **ORIGIN, "copies": "bigint"}
 )
@@ -131,3 +131,8 @@ CORE_TABLES = (
     Table("incomplete_rides", INPUT_COLUMNS["incomplete_rides"]),
 )
 CORE_NAMES = tuple(table.name for table in CORE_TABLES)
+
+
+def arrival_order(staged: DataFrame) -> list[str]:
+    """The columns that put staged rows in the order in which they came."""
+    return ["ingestion_ts", *(column for column in ORIGIN if column in staged.columns)]

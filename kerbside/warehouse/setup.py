@@ -22,6 +22,9 @@ from kerbside.warehouse.schema import (
 )
 from kerbside.warehouse.store import Transaction, Warehouse
 
+# Counting upward never gets to ids this large, so placeholders up there need no reservation.
+_OUT_OF_REACH = 1 << 62
+
 
 def set_up(spark: SparkSession, root: str | None = None) -> Warehouse:
     """Open a warehouse and create the tables that it lacks. Doing so again changes nothing."""
@@ -81,7 +84,8 @@ def _reserve_ids_in_use(change: Transaction, dataset: Dataset, names: Sequence[s
     highest = []
     for name in names:
         maxima = ", ".join(
-            f"({literal(role.lookup.name)} AS lookup, max({role.id_column}) AS id)"
+            f"({literal(role.lookup.name)} AS lookup,"
+            f" max({role.id_column}) FILTER (WHERE {role.id_column} < {_OUT_OF_REACH}) AS id)"
             for role in ROLES
             if role.table == name
         )

@@ -10,7 +10,7 @@ import pytest
 from kerbside.plans.deliveries import combine_ride_files, ingest_files
 from kerbside.plans.ingest import Summary
 from kerbside.session import default_settings
-from kerbside.sources.files import land, restore_files, scan_files
+from kerbside.sources.files import land, scan_files, through_files
 from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset
 from kerbside.warehouse.store import Warehouse
@@ -36,10 +36,16 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
         assert lines.where("line_no = bigint(line_text)").count() == lines.count() == 20_003
 
 
-def test_restored_files_read_back_as_they_were(spark, tmp_path, awkward_folder):
+def test_restored_files_read_back_as_they_were(spark, awkward_folder):
     lines = Dataset(spark, awkward_folder).read("ride_file_lines").drop("line_id")
-    restored = land(restore_files(lines, str(tmp_path / "files")), Scratch(spark, "test"))
-    assert tuples(restored) == tuples(lines)
+    assert tuples(through_files(lines, Scratch(spark, "test"))) == tuples(lines)
+
+
+def test_any_name_can_be_restored_and_a_lost_header_stays_lost(spark):
+    name = "../_*" + "long" * 100
+    lines = spark.sql("SELECT :name file_name, 2L line_no, 'a\\rb' line_text", {"name": name})
+    restored = through_files(lines, Scratch(spark, "test"))
+    assert tuples(restored) == [(name, 1, ""), (name, 2, "a\rb")]
 
 
 def test_a_folder_of_both_formats_reaches_the_core(tmp_path, warehouse):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kerbside.sources.tables import Dataset
-from kerbside.streaming import feeds, loading, monitors
+from kerbside.streaming import alerts, counters, demand, feeds, loading, totals
 from kerbside.warehouse.store import Warehouse
 from tests.records import CSV_HEADER, csv_line
 from tests.support import assert_matches_sql, run_sql, tuples, values
@@ -17,10 +17,10 @@ from tests.support import assert_matches_sql, run_sql, tuples, values
 STREAMS = (
     loading.stream_ingest_rides,
     loading.stream_stage_to_core,
-    monitors.stream_quality_counters,
-    monitors.stream_hourly_demand,
-    monitors.stream_dashboard_totals,
-    monitors.stream_log_alerts,
+    counters.stream_quality_counters,
+    demand.stream_hourly_demand,
+    totals.stream_dashboard_totals,
+    alerts.stream_log_alerts,
 )
 
 
@@ -47,7 +47,7 @@ def crashes(monkeypatch):
         feeds.replay(rows, order, start_again, batches)
 
     monkeypatch.setattr(Warehouse, "_commit", commit_or_crash)
-    for module in (loading, monitors):
+    for module in (alerts, counters, demand, loading, totals):
         monkeypatch.setattr(module, "replay", replay_with_restarts)
     return waiting
 
@@ -73,13 +73,13 @@ def test_a_watched_folder_loads_each_file_once(tmp_path, warehouse):
 def test_versions_may_arrive_in_any_order(spark, warehouse, awkward_folder):
     staged = Dataset(spark, awkward_folder).read("stg_rides")
     shuffled = F.hash("booking_id", "ingestion_ts")
-    feeds.replay(staged, shuffled, partial(monitors.start_dashboard_totals, warehouse), batches=4)
-    totals = warehouse.read("dashboard_totals").withColumn("revenue", F.expr("double(revenue)"))
-    assert_matches_sql(totals, awkward_folder, "stream_dashboard_totals")
+    feeds.replay(staged, shuffled, partial(totals.start_dashboard_totals, warehouse), batches=4)
+    stored = warehouse.read("dashboard_totals").withColumn("revenue", F.expr("double(revenue)"))
+    assert_matches_sql(stored, awkward_folder, "stream_dashboard_totals")
 
 
 def test_late_records_and_rejects_are_set_aside(spark, warehouse, awkward_folder):
-    monitors.stream_hourly_demand(spark, awkward_folder, warehouse.root, batches=2)
+    demand.stream_hourly_demand(spark, awkward_folder, warehouse.root, batches=2)
     loading.stream_ingest_rides(spark, awkward_folder, warehouse.root, batches=2)
     conditions = {
         "stg_rejects": "reject_reason IS NOT NULL",

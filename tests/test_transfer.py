@@ -71,7 +71,7 @@ def test_a_place_has_one_id_in_both_roles(spark, awkward_folder):
 
 
 def test_an_id_that_matched_nothing_never_gets_a_name(spark, tables, warehouse):
-    dangling = [{"booking_id": f"B{n}", "vehicle_type_id": n} for n in range(600)]
+    dangling = [{"booking_id": f"B{n}", "vehicle_type_id": n} for n in [*range(600), 2**63 - 1]]
     adopt(warehouse, Dataset(spark, tables(bookings=dangling)), ["bookings"], copy=False)
     load(warehouse, {"booking_id": "NEW", "vehicle_type": "Moto"})
     named = with_names(warehouse.read("bookings"), warehouse, VEHICLE, how="inner")
