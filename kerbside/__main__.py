@@ -8,21 +8,24 @@ import sys
 from collections.abc import Sequence
 from functools import partial
 
-from kerbside.analytics.suite import ANALYSES
+from kerbside.analytics.suite import refreshed_tables
 from kerbside.plans.application import run
 from kerbside.plans.deliveries import ingest_files
 from kerbside.session import build_session
 from kerbside.warehouse.setup import set_up
+from kerbside.warehouse.store import Warehouse
 
 LOG_FORMAT = "%(asctime)s | %(levelname)s | %(module)s | %(lineno)s | %(message)s"
 ROWS_SHOWN = 25
+CHARACTERS_SHOWN = 60
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the application; the result is the exit code, 0 for success and 1 for failure."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format=LOG_FORMAT)
-    warehouse = set_up(build_session(options.master), options.warehouse)
+    spark = build_session(options.master, {"spark.log.level": "ERROR"})
+    warehouse = set_up(spark, options.warehouse)
     ingest = partial(
         ingest_files,
         paths=options.file,
@@ -31,13 +34,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     )
     outcome = run(warehouse, ingest if options.file else None, options.analyze)
     if options.analyze and outcome.error is None:
-        for analysis in ANALYSES:
-            for table in () if analysis.name in outcome.failed_analyses else analysis.reports:
-                print(table)
-                warehouse.read(table).show(ROWS_SHOWN, truncate=False)
+        _show_reports(warehouse, outcome.failed_analyses)
     return 0 if outcome.succeeded else 1
 
 
+def _show_reports(warehouse: Warehouse, failed: Sequence[str]) -> None:
+    for table in refreshed_tables(failed):
+        print(table)
+        warehouse.read(table).show(ROWS_SHOWN, truncate=CHARACTERS_SHOWN)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("kerbside", description="Ingest and analyse ride bookings.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")

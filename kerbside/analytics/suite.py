@@ -102,6 +102,11 @@ def run_analyses(
     return failed
 
 
+def refreshed_tables(failed: Sequence[str], analyses: Sequence[Analysis] = ANALYSES) -> list[str]:
+    """The result tables of the analyses that did not fail."""
+    return [table for one in analyses if one.name not in failed for table in one.reports]
+
+
 def analytics_suite(
     spark: SparkSession,
     source: Source,
@@ -112,7 +117,7 @@ def analytics_suite(
     results = Warehouse(spark, root)
     failed = run_analyses(open_tables(spark, source), results, analyses)
     stored = results.current()
-    fresh = [table for one in analyses if one.name not in failed for table in one.reports]
+    fresh = refreshed_tables(failed, analyses)
     figures = [stored.read(table) for table in fresh if table.endswith("_totals")]
     if "metric_correlations" in fresh:
         figures.append(

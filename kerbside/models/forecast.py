@@ -7,8 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.measures import exact_total
-from kerbside.sources.tables import stack
+from kerbside.sources.tables import Tables
 from kerbside.warehouse.lookups import with_names
 from kerbside.warehouse.schema import VEHICLE
 from kerbside.warehouse.store import Source, open_tables
@@ -28,21 +27,6 @@ def demand_forecast(
     The forecast is a straight line through the last half year, times a factor for the weekday. It
     uses nothing after ``last_day``. All fitting is done on one row per type and day.
     """
-    core = open_tables(spark, source)
-    dated = core.read("bookings").where(F.col("booking_date") <= last_day + timedelta(days_ahead))
-    counts = (
-        with_names(dated, core, VEHICLE, how="inner")
-        .groupBy("vehicle_type_name", F.datediff("booking_date", F.lit(last_day)).alias("day"))
-        .agg(F.count("*").alias("bookings"))
-    )
-    calendar = (
-        counts.groupBy("vehicle_type_name")
-        .agg(F.min("day").alias("first_day"))
-        .where("first_day <= 0")
-        .selectExpr("*", f"least({_FITTED_DAYS}, 7 * ceil((1 - first_day) / 7)) AS fitted_days")
-        .selectExpr("vehicle_type_name", f"explode(sequence(1 - fitted_days, {days_ahead})) AS day")
-    )
-
     of_type = Window.partitionBy("vehicle_type_name")
     of_weekday = Window.partitionBy("vehicle_type_name", "weekday")
     fleet_share = (F.sum("past").over(Window.partitionBy("weekday")) + 1) / (
@@ -56,10 +40,7 @@ def demand_forecast(
     has_trend = F.count("level").over(of_type) >= _DAYS_FOR_A_TREND
     level = F.when(has_trend, line).otherwise(F.avg("level").over(of_type))
     return (
-        stack([counts, calendar])
-        .where(F.col("day") > -_FITTED_DAYS)
-        .groupBy("vehicle_type_name", "day")
-        .agg(exact_total("bookings").alias("bookings"))
+        _daily_counts(open_tables(spark, source), last_day, days_ahead)
         .selectExpr("*", "pmod(day, 7) AS weekday", "IF(day <= 0, bookings, NULL) AS past")
         .withColumn("fleet_share", fleet_share)
         .withColumn("factor", 7 * own_share)
@@ -73,3 +54,25 @@ def demand_forecast(
         )
         .where(F.col("forecast_date") > last_day)
     )
+
+
+def _daily_counts(core: Tables, last_day: date, days_ahead: int) -> DataFrame:
+    """Per type with a history and ``day`` counted from ``last_day``: its bookings, 0 if none.
+
+    The days run from the start of the fitted whole weeks to the end of the forecast.
+    """
+    dated = core.read("bookings").where(F.col("booking_date") <= last_day + timedelta(days_ahead))
+    fitted_days = f"least({_FITTED_DAYS}, 7 * ceil((1 - day) / 7))"
+    # A type's first row stands for all its days, so that days without bookings get a row too.
+    days = f"IF(day = first_day, sequence(1 - {fitted_days}, {days_ahead}), array(day))"
+    return (
+        with_names(dated, core, VEHICLE, how="inner")
+        .groupBy("vehicle_type_name", F.datediff("booking_date", F.lit(last_day)).alias("day"))
+        .agg(F.count("*").alias("bookings"))
+        .withColumn("first_day", F.min("day").over(Window.partitionBy("vehicle_type_name")))
+        .where("first_day <= 0")
+        .selectExpr("*", f"explode({days}) AS listed_day")
+        .where(F.col("listed_day") > -_FITTED_DAYS)
+        .groupBy("vehicle_type_name", F.col("listed_day").alias("day"))
+        .agg(F.expr("sum(IF(listed_day = day, bookings, 0)) AS bookings"))
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.measures import ratio
 from kerbside.functions.text import TIME_PATTERN, matches
-from kerbside.sources.storage import Scratch, materialize
+from kerbside.sources.storage import Scratch
 from kerbside.warehouse.events import with_cancelled_by
 from kerbside.warehouse.lookups import completed_bookings, with_names
 from kerbside.warehouse.schema import VEHICLE
@@ -48,36 +48,40 @@ def fare_model(
     priced = completed_bookings(core).dropna(subset=["booking_value", "ride_distance"])
     rides = with_names(priced, core, VEHICLE, how="inner")
     has_line = "min(ride_distance) < max(ride_distance)"
-    lines = materialize(
+    lines = (
         rides.where(F.col("booking_date") < cutoff)
         .groupBy("vehicle_type_name")
         .agg(
             F.count("*").alias("training_rides"),
             F.expr(f"IF({has_line}, regr_intercept(booking_value, ride_distance), NULL) intercept"),
             F.expr(f"IF({has_line}, regr_slope(booking_value, ride_distance), NULL) slope"),
-        ),
-        "fare-lines",
-    )
-    predictions = (
-        rides.where(F.col("booking_date") >= cutoff)
-        .join(lines, "vehicle_type_name", "left")
-        .selectExpr(
-            "booking_id",
-            "vehicle_type_name",
-            "ride_distance",
-            "booking_value",
-            "coalesce(training_rides, 0) AS training_rides",
-            "intercept + slope * ride_distance AS predicted_value",
         )
     )
-    errors = predictions.groupBy("vehicle_type_name").agg(
-        F.count("*").alias("later_rides"),
-        F.expr("avg(abs(predicted_value - booking_value)) AS mean_absolute_error"),
-    )
-    Warehouse(spark, root).save("fare_lines", lines.join(errors, "vehicle_type_name", "left"))
+    later = rides.where(F.col("booking_date") >= cutoff)
+    with Scratch(spark, "fare-lines") as scratch, Warehouse(spark, root).transaction() as change:
+        lines = scratch.materialize(lines)
+        change.save("fare_predictions", predict_fares(later, lines))
+        predictions = change.read("fare_predictions")
+        errors = predictions.groupBy("vehicle_type_name").agg(
+            F.count("*").alias("later_rides"),
+            F.expr("avg(abs(predicted_value - booking_value)) AS mean_absolute_error"),
+        )
+        change.save("fare_lines", lines.join(errors, "vehicle_type_name", "left"))
     return predictions
 
 
+def predict_fares(rides: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ride with the fare on its vehicle type's line, null if the type has none."""
+    return rides.join(lines, "vehicle_type_name", "left").selectExpr(
+        "booking_id",
+        "vehicle_type_name",
+        "ride_distance",
+        "booking_value",
+        "coalesce(training_rides, 0) AS training_rides",
+        "intercept + slope * ride_distance AS predicted_value",
+    )
+
+
 def trip_time_model(
     spark: SparkSession, source: Source, root: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:

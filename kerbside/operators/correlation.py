@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import literals
 from kerbside.sources.tables import constant_rows, stack
 
+# Two metrics, by their places in the list of metrics.
+Pair = tuple[int, int]
+
 
 def correlations(rows: DataFrame, metrics: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group of ``keys`` and ordered pair of metrics: ``pair_count`` and ``correlation``.
@@ -22,60 +25,71 @@ def correlations(rows: DataFrame, metrics: Sequence[str], keys: Sequence[str] =
     data narrow, and each pair then pools the few patterns that include it.
     """
     pairs = list(combinations_with_replacement(range(len(metrics)), 2))
-    covariances = ", ".join(f"covar_pop({metrics[a]}, {metrics[b]})" for a, b in pairs)
-    pattern = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(metrics))
-    summaries = ", ".join(
-        f"(avg({name}) AS mean, min({name}) AS low, max({name}) AS high)" for name in metrics
+    patterns = _summarize_patterns(rows, metrics, keys, pairs)
+    if not keys:
+        patterns = stack([patterns, constant_rows(rows.sparkSession, {"rows": "bigint"}, [[0]])])
+    names = f"array({literals(metrics)})"
+    # Each pair is computed once and then listed in both orders, so the matrix is exactly symmetric.
+    return (
+        _pool_patterns(patterns, keys, pairs)
+        .selectExpr("*", "explode(array_distinct(array(a, b))) AS leading")
+        .selectExpr(
+            *keys,
+            f"{names}[leading] AS metric_a",
+            f"{names}[a + b - leading] AS metric_b",
+            "pair_count",
+            "correlation",
+        )
     )
-    patterns = (
+
+
+def _summarize_patterns(
+    rows: DataFrame, metrics: Sequence[str], keys: Sequence[str], pairs: list[Pair]
+) -> DataFrame:
+    """Per pattern: its ``rows``, ``summaries`` by metric and ``covariances`` by pair."""
+    pattern = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(metrics))
+    summaries = (f"(avg({name}) mean, min({name}) low, max({name}) high)" for name in metrics)
+    covariances = (f"covar_pop({metrics[a]}, {metrics[b]})" for a, b in pairs)
+    return (
         rows.selectExpr(*keys, *(f"CAST({name} AS DOUBLE)" for name in metrics))
         .groupBy(*keys, F.expr(pattern).alias("pattern"))
         .agg(
             F.count("*").alias("rows"),
-            F.expr(f"array({summaries}) AS summaries"),
-            F.expr(f"array({covariances}) AS covariances"),
+            F.expr(f"array({', '.join(summaries)}) AS summaries"),
+            F.expr(f"array({', '.join(covariances)}) AS covariances"),
         )
     )
-    if not keys:
-        patterns = stack([patterns, constant_rows(rows.sparkSession, {"rows": "bigint"}, [[0]])])
 
+
+def _pool_patterns(patterns: DataFrame, keys: Sequence[str], pairs: list[Pair]) -> DataFrame:
+    """Per pair ``a``, ``b``: the correlation over the patterns that have both metrics.
+
+    A pooled covariance is that within the patterns plus that between their means.
+    """
     places = ", ".join(
         f"({a} a, {b} b, {ab} ab, {pairs.index((a, a))} aa, {pairs.index((b, b))} bb)"
         for ab, (a, b) in enumerate(pairs)
     )
     of_pair = Window.partitionBy(*keys, "a", "b")
-    weight = F.sum("weight").over(of_pair)
-    deviations = {
-        f"off_{side}": F.expr(f"summaries[{side}].mean")
-        - F.try_divide(F.expr(f"sum(weight * summaries[{side}].mean)").over(of_pair), weight)
-        for side in "ab"
-    }
-    varies = " AND ".join(
-        f"min(IF(weight > 0, summaries[{side}].low, NULL))"
-        f" < max(IF(weight > 0, summaries[{side}].high, NULL))"
-        for side in "ab"
-    )
-    pooled = {
-        x + y: f"sum(weight * (covariances[{x}{y}] + off_{x} * off_{y}))"
-        for x, y in ("ab", "aa", "bb")
-    }
-    coefficient = f"try_divide({pooled['ab']}, sqrt({pooled['aa']} * {pooled['bb']}))"
-    names = f"array({literals(metrics)})"
+
+    def offset(side: str) -> Column:
+        mean = F.expr(f"summaries[{side}].mean")
+        weighted = F.sum(F.col("weight") * mean).over(of_pair)
+        return mean - F.try_divide(weighted, F.sum("weight").over(of_pair))
+
+    def pooled(x: str, y: str) -> str:
+        return f"sum(weight * (covariances[{x}{y}] + offset_{x} * offset_{y}))"
+
+    def varies(side: str) -> str:
+        summary = f"IF(weight > 0, summaries[{side}], NULL)"
+        return f"min({summary}.low) < max({summary}.high)"
+
+    quotient = f"try_divide({pooled('a', 'b')}, sqrt({pooled('a', 'a')} * {pooled('b', 'b')}))"
+    correlation = f"IF({varies('a')} AND {varies('b')}, least(1D, greatest(-1D, {quotient})), NULL)"
     return (
         patterns.selectExpr("*", f"inline(array({places}))")
         .selectExpr("*", "IF(covariances[ab] IS NULL, 0, rows) AS weight")
-        .withColumns(deviations)
+        .withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
         .groupBy(*keys, "a", "b")
-        .agg(
-            F.sum("weight").alias("pair_count"),
-            F.expr(f"IF({varies}, least(1D, greatest(-1D, {coefficient})), NULL) AS correlation"),
-        )
-        .selectExpr("*", "explode(array_distinct(array(a, b))) AS leading")
-        .selectExpr(
-            *keys,
-            f"{names}[leading] AS metric_a",
-            f"{names}[a + b - leading] AS metric_b",
-            "pair_count",
-            "correlation",
-        )
+        .agg(F.sum("weight").alias("pair_count"), F.expr(correlation).alias("correlation"))
     )

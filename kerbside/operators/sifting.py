@@ -17,7 +17,7 @@ from kerbside.operators.validation import RULES, Rule, check
 MALFORMED = "Malformed line"
 
 
-def judge(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def assess(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Check ``records``, and add ``raw_record``: the untouched text of each reject as JSON."""
     fields = ", ".join(f"{literal(field.header)}, {field.name}" for field in FIELDS)
     record = f"map({fields}, 'reject_reason', reject_reason)"
@@ -31,6 +31,13 @@ def judge(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return checked.selectExpr("*", f"IF(reject_reason IS NULL, NULL, to_json({record})) raw_record")
 
 
+def rejects_of(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The origin, ``reject_reason`` and ``raw_record`` of the rejected records alone."""
+    # A plain filter would be pushed below the parsing and repeat it for every rule.
+    if_rejected = "inline(IF(raw_record IS NULL, NULL, array((reject_reason, raw_record))))"
+    return assess(records, rules).selectExpr(*origin_of(records), if_rejected)
+
+
 def sift(
     records: DataFrame, within: Sequence[str] = ("file_name",), rules: Sequence[Rule] = RULES
 ) -> DataFrame:
@@ -41,7 +48,7 @@ def sift(
     """
     origin = origin_of(records)
     position = [column for column in origin if column not in within]
-    rows = judge(records, rules).selectExpr(
+    rows = assess(records, rules).selectExpr(
         *origin,
         *(f"{staged(field)} AS {field.name}" for field in FIELDS),
         "reject_reason",

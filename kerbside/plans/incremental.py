@@ -15,10 +15,10 @@ from kerbside.operators.cleaning import clean
 from kerbside.operators.dedup import keep_last, stored_for
 from kerbside.operators.history import versions
 from kerbside.operators.skew import attach
-from kerbside.plans.transfer import BOOKING_VALUES, booking_versions, insert_customers
+from kerbside.plans.transfer import BOOKING_VALUES, as_facts, booking_versions, insert_customers
 from kerbside.session import run_concurrently
 from kerbside.sources.tables import Dataset, stack
-from kerbside.warehouse.lookups import extend_lookups, with_ids, with_names
+from kerbside.warehouse.lookups import extend_lookups, with_names
 from kerbside.warehouse.schema import BOOKING_LOOKUPS, BOOKING_ROLES, STG_RIDES, arrival_order
 from kerbside.warehouse.setup import adopt, set_up
 from kerbside.warehouse.store import Source, Transaction, Warehouse, open_tables
@@ -37,7 +37,7 @@ def merge_bookings(change: Transaction, staged: DataFrame) -> tuple[DataFrame, D
     def take_newest() -> None:
         extend_lookups(change, staged, BOOKING_LOOKUPS)
         newest = keep_last(booking_versions(staged), ["booking_id"], arrival_order(staged))
-        change.replace("bookings", with_ids(newest, change, *BOOKING_ROLES))
+        change.replace("bookings", as_facts(newest, change))
 
     run_concurrently(change.spark, [take_newest, lambda: insert_customers(change, staged)])
     taken, end = change.read("bookings"), change.position("bookings")

@@ -17,7 +17,7 @@ from kerbside.fields import FIELD, FIELDS, Kind
 from kerbside.functions.measures import exact_total
 from kerbside.functions.moments import timestamp_literal, utc_now
 from kerbside.functions.text import literal
-from kerbside.operators.sifting import MALFORMED, judge, origin_of, sift
+from kerbside.operators.sifting import MALFORMED, origin_of, rejects_of, sift
 from kerbside.operators.validation import RULES, Rule
 from kerbside.plans.transfer import transfer
 from kerbside.sources.tables import Dataset, stack
@@ -92,7 +92,7 @@ def stage(
 
 
 def address(rows: DataFrame, loaded_at: datetime, source_name: str = SOURCE_NAME) -> DataFrame:
-    """Add the table that each judged row belongs in, the load time, and a reject's id and source.
+    """Add the table that each assessed row belongs in, the load time, and a reject's id and source.
 
     The id is a hash of the load and the record's origin, so a repeated task gives the same one.
     """
@@ -152,13 +152,7 @@ def ingest_rides_to_core(spark: SparkSession, folder: str, root: str | None = No
 
 def quarantine_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store every rejected record whole, and read it back with a few facts from its JSON."""
-    judged = judge(Dataset(spark, folder).read_for_parsing("raw_rides"))
-    # A plain filter would be pushed below the parsing and repeat it for every rule.
-    rejects = judged.selectExpr(
-        "row_id",
-        "file_name",
-        "inline(IF(raw_record IS NULL, NULL, array((reject_reason, raw_record))))",
-    )
+    rejects = rejects_of(Dataset(spark, folder).read_for_parsing("raw_rides"))
     with set_up(spark, root).transaction() as change:
         change.append("stg_rejects", address(rejects, utc_now()))
     return (

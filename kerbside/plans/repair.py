@@ -12,14 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.fields import EVENT_FIELDS, FIELD, FIELD_NAMES, FIELDS, ORIGIN, REQUIRED_NAMES
+from kerbside.fields import (
+    ABSENT_FIELDS,
+    EVENT_FIELDS,
+    FIELD,
+    FIELD_NAMES,
+    FIELDS,
+    ORIGIN,
+    REQUIRED_NAMES,
+)
 from kerbside.functions.moments import timestamp_literal, utc_now
 from kerbside.functions.text import literal, matches_trimmed, names_where
 from kerbside.operators.cleaning import cleaned, number_of, parse
 from kerbside.operators.dedup import keep_last, stored_for
 from kerbside.operators.sifting import MALFORMED, sift
 from kerbside.operators.skew import attach
-from kerbside.operators.validation import breaks, check
+from kerbside.operators.validation import RULES, Rule, breaks, check
 from kerbside.plans.ingest import address, stage, unfinished
 from kerbside.session import run_concurrently
 from kerbside.sources.storage import materialize
@@ -46,6 +54,7 @@ class Repair:
     values: Mapping[str, str]
 
 
+_KEPT = ("reject_id", *ORIGIN, "original_reason")
 _AMOUNTS = ("booking_value", "ride_distance")
 _FROM_STAGING = (*(name for name in REQUIRED_NAMES if name != "booking_id"), *_AMOUNTS)
 
@@ -102,19 +111,6 @@ REPAIRS = (
 
 def mend(rejects: DataFrame, staging: DataFrame, repairs: Sequence[Repair] = REPAIRS) -> DataFrame:
     """The records in ``rejects`` after all ``repairs`` that apply, with those repairs' names."""
-    kept = ["reject_id", *ORIGIN, "original_reason"]
-    records = rejects.withColumn("fields", F.from_json("raw_record", "map<string,string>"))
-    records = records.withColumnRenamed("reject_reason", "original_reason").selectExpr(
-        *kept, *(f"fields[{literal(field.header)}] AS {field.name}" for field in FIELDS)
-    )
-    records = records.selectExpr("*", f"{cleaned(FIELD['booking_id'])} AS booking_key")
-
-    order = arrival_order(staging)
-    versions = staging.selectExpr(
-        "booking_id AS booking_key", f"struct({', '.join(_FROM_STAGING)}) AS staged", *order
-    )
-    latest = stored_for(keep_last(versions, ["booking_key"], order), records, "booking_key")
-    records = attach(records, latest.drop(*order), ["booking_key"], spread_by=["reject_id"])
 
     def mended(name: str) -> str:
         cases = "".join(
@@ -125,16 +121,27 @@ def mend(rejects: DataFrame, staging: DataFrame, repairs: Sequence[Repair] = REP
         return f"CASE{cases} ELSE {name} END AS {name}" if cases else name
 
     applied = names_where((repair.name, repair.applies) for repair in repairs)
+    # A completed ride that lacked an amount but was not faulted for it had no such header.
+    absent = names_where(
+        (
+            name,
+            f"{name} IS NULL AND {_status_is('completed')}"
+            f" AND NOT contains(original_reason, {literal(FIELD[name].header)})",
+        )
+        for name in _AMOUNTS
+    )
     return (
-        parse(records)
+        parse(_with_staged_version(_records_in(rejects), staging))
         .selectExpr("*", f"{_SAME_RIDE} AS is_same_ride")
         .selectExpr("*", f"{applied} AS repairs")
-        .selectExpr(*kept, "repairs", *map(mended, FIELD_NAMES))
+        .selectExpr(*_KEPT, "repairs", f"{absent} AS {ABSENT_FIELDS}", *map(mended, FIELD_NAMES))
     )
 
 
-def replay_rejects(warehouse: Warehouse, repairs: Sequence[Repair] = REPAIRS) -> DataFrame:
-    """Stage the open rejects that are valid once mended, and report on every open reject.
+def replay_rejects(
+    warehouse: Warehouse, repairs: Sequence[Repair] = REPAIRS, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Stage the open rejects that meet ``rules`` once mended, and report on every open reject.
 
     The rejects stay where they are for audit. Those that were staged are listed in
     ``resolved_rejects`` by the same commit, so a later replay passes them over.
@@ -145,12 +152,12 @@ def replay_rejects(warehouse: Warehouse, repairs: Sequence[Repair] = REPAIRS) ->
         rejects = change.read("stg_rejects").where(F.col("reject_reason") != MALFORMED)
         still_open = rejects.join(change.read(RESOLVED_REJECTS.name), "reject_id", "left_anti")
         mended = mend(still_open, change.read("stg_rides"), repairs)
-        checked = check(mended).selectExpr(*mended.columns, "reject_reason AS remaining_reason")
-        attempts = materialize(checked, "repairs")
+        checked = check(mended, rules).withColumnRenamed("reject_reason", "remaining_reason")
+        attempts = materialize(checked.select(*mended.columns, "remaining_reason"), "repairs")
         resolved = attempts.where("remaining_reason IS NULL")
         marked = resolved.withColumn("resolved_at", timestamp_literal(now))
         appends = [
-            lambda: change.append("stg_rides", address(sift(resolved), now)),
+            lambda: change.append("stg_rides", address(sift(resolved, rules=rules), now)),
             lambda: change.append(RESOLVED_REJECTS.name, marked),
         ]
         run_concurrently(warehouse.spark, appends)
@@ -169,3 +176,21 @@ def reject_repair_replay(spark: SparkSession, folder: str, root: str | None = No
     warehouse = adopt(set_up(spark, root), dataset, ["stg_rides"], copy=False)
     stage(warehouse, unfinished(warehouse, dataset.read_for_parsing("raw_rides")))
     return replay_rejects(warehouse).drop("line_no")
+
+
+def _records_in(rejects: DataFrame) -> DataFrame:
+    return (
+        rejects.withColumn("fields", F.from_json("raw_record", "map<string,string>"))
+        .withColumnRenamed("reject_reason", "original_reason")
+        .selectExpr(*_KEPT, *(f"fields[{literal(f.header)}] AS {f.name}" for f in FIELDS))
+    )
+
+
+def _with_staged_version(records: DataFrame, staging: DataFrame) -> DataFrame:
+    keyed = records.selectExpr("*", f"{cleaned(FIELD['booking_id'])} AS booking_key")
+    order = arrival_order(staging)
+    versions = staging.selectExpr(
+        "booking_id AS booking_key", f"struct({', '.join(_FROM_STAGING)}) AS staged", *order
+    )
+    latest = stored_for(keep_last(versions, ["booking_key"], order), keyed, "booking_key")
+    return attach(keyed, latest.drop(*order), ["booking_key"], spread_by=["reject_id"])

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT
         row_id,
         list_filter([
@@ -22,4 +22,4 @@ SELECT
          WHEN row_id = min(row_id) OVER (PARTITION BY booking_id, len(faults) > 0) THEN 'loaded'
          ELSE 'duplicate' END AS outcome,
     * EXCLUDE (row_id)
-FROM judged
+FROM assessed

@@ -4,7 +4,7 @@ WITH files AS (
     FROM (${split_lines})
     GROUP BY file_name, extension
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN extension NOT IN ('.csv', '.json')
         THEN 'File extension ' || extension || ' not supported'
         ELSE 'Missing required columns: [' || (
@@ -14,4 +14,4 @@ judged AS (
     END AS error
     FROM files
 )
-SELECT file_name, extension, error IS NULL AS accepted, error, data_lines FROM judged
+SELECT file_name, extension, error IS NULL AS accepted, error, data_lines FROM assessed

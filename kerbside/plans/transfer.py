@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import literal
 from kerbside.operators.dedup import absent_from, keep_first
 from kerbside.session import run_concurrently
-from kerbside.sources.tables import Dataset, constant_rows, stack
+from kerbside.sources.tables import Dataset, Tables, constant_rows, stack
 from kerbside.warehouse.lookups import all_entries, extend_lookups, with_ids, with_names
 from kerbside.warehouse.schema import (
     BOOKING_LOOKUPS,
@@ -86,7 +86,7 @@ def insert_bookings(change: Transaction, staged: DataFrame) -> None:
     """Add the earliest staged version of each new booking. Its names must be in the lookups."""
     earliest = keep_first(booking_versions(staged), ["booking_id"], arrival_order(staged))
     new = absent_from(earliest, change.read("bookings"), "booking_id")
-    change.append("bookings", with_ids(new, change, *BOOKING_ROLES))
+    change.append("bookings", as_facts(new, change))
 
 
 def insert_cancellations(
@@ -128,6 +128,11 @@ def booking_versions(staged: DataFrame) -> DataFrame:
     )
 
 
+def as_facts(versions: DataFrame, core: Tables) -> DataFrame:
+    """Bookings with their lookup ids, in order of date so that date filters can skip blocks."""
+    return with_ids(versions, core, *BOOKING_ROLES).sortWithinPartitions("booking_date")
+
+
 def transfer_stage_to_core(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Transfer staging into a copy of the core and report how each of the ten tables grew."""
     dataset = Dataset(spark, folder)

@@ -77,10 +77,10 @@ def verdicts(records: DataFrame) -> DataFrame:
     )
 
 
-def first_outcomes(judged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def first_outcomes(assessed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """From ``verdicts``: a row with each day's rejects, and one for each booking's first record."""
     return (
-        judged.withColumn("rejected_on", F.when(F.col("is_rejected"), F.col("received_date")))
+        assessed.withColumn("rejected_on", F.when(F.col("is_rejected"), F.col("received_date")))
         .groupBy("booking_id", *within, "rejected_on")
         .agg(
             F.min_by("received_date", "row_id").alias("received_date"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,10 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of each column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+ONE_MACHINE_DEFAULTS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+}
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
@@ -33,6 +38,8 @@ def build_session(
     builder = SparkSession.builder.appName("kerbside")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config(map=ONE_MACHINE_DEFAULTS)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 

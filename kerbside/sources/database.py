@@ -43,7 +43,7 @@ class Database:
 
     def column_type(self, kind: str) -> str:
         """The database's type for a Spark type."""
-        text = "VARCHAR(32672)" if self.url.startswith("jdbc:derby:") else "TEXT"
+        text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
         return {"string": text, "timestamp_ntz": "TIMESTAMP"}.get(kind, kind.upper())
 
     def read(self, table: str) -> DataFrame:

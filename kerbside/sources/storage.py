@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from kerbside.session import runs_on_one_machine
 
@@ -125,7 +124,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return Scratch(frame.sparkSession, purpose).materialize(frame)
 
 
-def holds_rows(spark: SparkSession, path: str, schema: StructType) -> bool:
+def holds_rows(spark: SparkSession, path: str, schema: str) -> bool:
     """Whether a written Parquet folder has any row. Only a very small one needs to be read."""
     if Folder(spark, path).size() > _SURELY_FILLED_BYTES:
         return True

@@ -125,11 +125,12 @@ class Dataset:
         itself is returned as it is, without a shuffle. It has only the columns that its files
         have, so that validation can tell an absent column from an empty one.
         """
-        rows = self.spark.read.parquet(self.path(name))
+        stored = self.spark.read.parquet(self.path(name)).columns
+        rows = self.read(name).drop(*(set(INPUT_COLUMNS[name]) - set(stored)))
         cores = self.spark.sparkContext.defaultParallelism
         size = Folder(self.spark, self.path(name)).size()
         if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
-            return rows.repartition(cores, next(iter(INPUT_COLUMNS[name])))
+            return rows.repartition(cores, rows.columns[0])
         return rows
 
 

@@ -126,11 +126,8 @@ class Transaction(Snapshot):
         if not set(rows.columns) & set(table.columns):
             logger.warning("Nothing written: the rows share no column with %s", name)
             return
-        part = f"{_new_load()}/{TARGET}={name}"
-        path = f"{self.root}/{part}"
-        rows = conform(rows, table.columns)
-        _write(rows, path, [], table.divided_by)
-        if holds_rows(self.spark, path, rows.schema):
+        part = self._write_part(table, rows)
+        if holds_rows(self.spark, f"{self.root}/{part}", ddl(table.columns)):
             self.link(name, part)
 
     def append_routed(self, names: Sequence[str], rows: DataFrame) -> None:
@@ -154,8 +151,7 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self._update(name, parts=[])
-        self.append(name, rows)
+        self._update(name, parts=[self._write_part(self.table(name), rows)])
 
     def save(self, name: str, rows: DataFrame, divided_by: str | None = None) -> None:
         """Create or replace a derived table that takes its columns from ``rows``."""
@@ -175,6 +171,11 @@ class Transaction(Snapshot):
         """Keep a bookmark on a table. It becomes visible together with the rows."""
         self._update(name, marks={**self.table(name).marks, key: value})
 
+    def _write_part(self, table: Table, rows: DataFrame) -> str:
+        part = f"{_new_load()}/{TARGET}={table.name}"
+        _write(conform(rows, table.columns), f"{self.root}/{part}", [], table.divided_by)
+        return part
+
     def _update(self, name: str, **changes) -> None:
         self.tables[name] = replace(self.table(name), **changes)
 

@@ -16,13 +16,13 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving shows up any timestamp that passes through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    return build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture

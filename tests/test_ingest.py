@@ -6,6 +6,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from kerbside.fields import FIELDS
 from kerbside.plans.backlog import Stopped, ingest_backlog
@@ -63,6 +64,18 @@ def test_a_load_that_is_called_off_leaves_only_a_failed_run(spark, warehouse):
     assert ledger == [("a.csv", "failed", "RuntimeError: too many rejects")]
 
 
+def test_tasks_that_die_midway_lose_and_repeat_nothing(spark, warehouse):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    records = landed(spark, *({"booking_id": f"B{n // 2}"} for n in range(20)), {"booking_id": ""})
+    shaky = records.repartition(3, "row_id").mapInArrow(die_at_first, records.schema)
+    assert Summary.of(stage(warehouse, shaky)) == Summary(21, 0, 1, 10, 10)
+    assert values(warehouse.read("stg_rides"), "row_id") == list(range(1, 20, 2))
+
+
 def test_ingesting_the_same_records_again_changes_nothing(spark, warehouse):
     records = landed(spark, {}, {"booking_id": None})
     ingest_records(warehouse, records)

@@ -130,6 +130,20 @@ def test_the_forecast_uses_the_history_alone(spark, tables, awkward_folder):
     assert tuples(blind.drop("actual_bookings")) == tuples(forecast.drop("actual_bookings"))
 
 
+def test_only_types_with_a_history_are_forecast(spark, tables):
+    first_days = {"Old": "2020-01-01", "Recent": "2024-09-02", "Upcoming": "2024-09-03"}
+    numbered = list(enumerate(first_days))
+    folder = tables(
+        vehicle_types=[{"vehicle_type_id": n, "vehicle_type_name": name} for n, name in numbered],
+        bookings=[
+            {"booking_id": name, "vehicle_type_id": n, "booking_date": first_days[name]}
+            for n, name in numbered
+        ],
+    )
+    forecast = demand_forecast(spark, folder).where("forecast_bookings BETWEEN 0 AND 1")
+    assert values(forecast, "vehicle_type_name") == ["Old"] * 28 + ["Recent"] * 28
+
+
 @pytest.mark.parametrize("model", [*PREDICTIONS, customer_segments, demand_forecast])
 def test_empty_tables_give_no_rows(spark, empty_folder, model):
     assert model(spark, empty_folder).isEmpty()

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from kerbside.operators.validation import RULES, Rule
 from kerbside.plans import transfer as transfer_module
 from kerbside.plans.incremental import STAGING_BY_DAY, append_once, merge_bookings
 from kerbside.plans.ingest import ingest_rides_to_core, stage
@@ -169,6 +170,15 @@ def test_rejects_are_mended_only_from_what_is_known(spark, warehouse):
     assert warehouse.read("stg_rejects").count() == 5
 
 
+def test_a_replay_applies_the_rules_of_the_first_load(spark, warehouse):
+    rules = (*RULES, Rule("banned", "Customer is banned", "customer_id = 'X'"))
+    rated = {"driver_ratings": "9"}
+    records = landed(spark, rated, {**rated, "customer_id": "X"}).drop("ride_distance")
+    stage(warehouse, records, rules=rules)
+    report = tuples(replay_rejects(warehouse, rules=rules), "row_id", "remaining_reason")
+    assert report == [(1, None), (2, "Customer is banned")]
+
+
 def test_a_replay_accounts_for_every_reject(spark, tmp_path, awkward_folder):
     report = reject_repair_replay(spark, awkward_folder, str(tmp_path))
     rejects = run_sql(awkward_folder, "SELECT row_id, reject_reason FROM (${quarantined_facts})")
