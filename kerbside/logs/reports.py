@@ -87,36 +87,35 @@ def log_error_bursts(
     Errors in one slot of that length always share a burst. They are summed per slot first, so a
     module's window holds one row per slot, however many errors the module logged.
     """
-    problems = (
+    errors = (
         log_records(open_tables(spark, source))
         .where(F.col("levelno") >= logging.ERROR)
-        .select("asctime", "module", "message")
-        .distinct()
-        .groupBy(
+        .select(
+            # Inside a struct, a null module joins like any other.
             F.struct("module").alias("origin"),
             period_number("asctime", gap_seconds).alias("slot"),
-            F.regexp_replace(_headline(), "[0-9]+", "#").alias("problem"),
-        )
-        .agg(
-            F.min("asctime").alias("started_at"),
-            F.max("asctime").alias("ended_at"),
-            F.count("*").alias("error_count"),
+            "asctime",
+            "message",
         )
     )
-    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+    span = [F.min("asctime").alias("started_at"), F.max("asctime").alias("ended_at")]
     in_module = Window.partitionBy("origin").orderBy("slot")
     quiet = F.col("started_at") - F.lag("ended_at").over(in_module)
     bursts = (
-        problems.groupBy("origin", "slot")
+        errors.groupBy("origin", "slot")
         .agg(*span)
         .withColumn("opens", quiet > F.expr(f"INTERVAL {gap_seconds} SECONDS"))
         .select("origin", "slot", F.count_if("opens").over(in_module).alias("burst"))
     )
     return (
-        problems.join(bursts, ["origin", "slot"])
+        errors.distinct()
+        .groupBy("origin", "slot", F.regexp_replace(_headline(), "[0-9]+", "#").alias("problem"))
+        .agg(*span, F.count("*").alias("error_count"))
+        .join(bursts, ["origin", "slot"])
         .groupBy("origin", "burst")
         .agg(
-            *span,
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
             F.sum("error_count").alias("error_count"),
             F.count_distinct("problem").alias("distinct_problems"),
         )

@@ -30,6 +30,8 @@ def versions(rows: DataFrame, key: str, order: Sequence[str], tracked: Sequence[
             F.col(at).alias("valid_from"),
             F.struct(*tracked).alias("now"),
         )
+        # The join below implies this for one side only. Stated here, both share their shuffles.
+        .where("hour IS NOT NULL")
         .withColumn("before", F.lag("now").over(in_hour))
         .where("NOT now <=> before")
         .withColumns(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from kerbside.fields import FIELD_NAMES, FIELDS, REQUIRED_FIELDS
 from kerbside.functions.text import literals, present
 from kerbside.operators.validation import RULES, Rule
-from kerbside.plans.ingest import FINISHED, finished_files, stage
+from kerbside.plans.ingest import FINISHED, finished_files, ingest_records, stage
 from kerbside.plans.transfer import transfer
 from kerbside.session import keep_generated_methods_small
-from kerbside.sources.files import land, scan_files, through_files
+from kerbside.sources.files import land, located, scan_files, through_files
 from kerbside.sources.formats import (
     IS_CSV,
     IS_JSON,
@@ -70,6 +70,15 @@ def ingest_lines(
     return runs
 
 
+def ingest_scan(warehouse: Warehouse, scan: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Ingest the files not loaded before from a scan by one of Spark's own readers.
+
+    This serves deliveries that are not one record to a line, such as Parquet or multi-line CSV.
+    """
+    with Scratch(warehouse.spark, "landing") as scratch:
+        return ingest_records(warehouse, land(located(scan), scratch), rules)
+
+
 def ingest_csv_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Restore the archived CSV deliveries as files, ingest them, and report each run."""
     return _ingest_archive(spark, folder, root, f"NOT {IS_JSON}")

@@ -33,13 +33,13 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             raise ValueError(f"File extension {extension} not supported")
         if given.is_file() and given.size() == 0:
             raise ValueError(f"File is empty: {path}")
-    return _located(text, "_metadata.file_path")
+    return _lines(text)
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Like ``scan_files``, as a stream of the files that appear under ``folder``."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(str(folder), recursiveFileLookup=True), "_metadata.file_path")
+    return _lines(reader.text(str(folder), recursiveFileLookup=True))
 
 
 def through_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -62,14 +62,14 @@ def through_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
         .text(folder)
     )
     text = lines.sparkSession.read.text(folder, lineSep="\n")
-    landed = land(_located(text, "delivery" if "delivery" in text.columns else "NULL"), scratch)
+    landed = land(_lines(text, "delivery" if "delivery" in text.columns else "NULL"), scratch)
     names = files.select(digest.alias("delivery"), "file_name")
     named = landed.withColumnRenamed("file_name", "delivery").join(names, "delivery")
     return named.select("file_name", "line_no", "line_text")
 
 
 def land(scanned: DataFrame, scratch: Scratch, leave_out: DataFrame | None = None) -> DataFrame:
-    """Lines, straight from their scan, as ``file_name``, ``line_no`` and ``line_text``.
+    """Give ``located`` rows, straight from their scan, their ``line_no`` within their file.
 
     The files are read once, into a compressed copy. Line numbers then follow from the number of
     lines in each split, which needs no sort and stays right if executors are lost on the way.
@@ -86,13 +86,18 @@ def land(scanned: DataFrame, scratch: Scratch, leave_out: DataFrame | None = Non
         .select("piece", "block", (F.sum("lines").over(in_file) - F.col("last")).alias("shift"))
     )
     numbered = lines.join(scratch.materialize(shifts), ["piece", "block"])
-    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
+    return numbered.selectExpr("* EXCEPT (piece, block, serial, shift)", "serial + shift line_no")
 
 
-def _located(text: DataFrame, file_name: str) -> DataFrame:
-    return text.selectExpr(
+def located(scan: DataFrame, file_name: str = "_metadata.file_path") -> DataFrame:
+    """Add to any scan of files what ``land`` needs: each row's file and the split that it is in."""
+    return scan.selectExpr(
         f"CAST({file_name} AS STRING) AS file_name",
         "_metadata.file_path AS piece",
         "_metadata.file_block_start AS block",
-        "value AS line_text",
+        "*",
     )
+
+
+def _lines(text: DataFrame, file_name: str = "_metadata.file_path") -> DataFrame:
+    return located(text, file_name).withColumnRenamed("value", "line_text")

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from kerbside.plans.deliveries import combine_ride_files, ingest_files
+from kerbside.plans.deliveries import combine_ride_files, ingest_files, ingest_scan
 from kerbside.plans.ingest import Summary
 from kerbside.session import default_settings
 from kerbside.sources.files import land, scan_files, through_files
@@ -90,6 +90,14 @@ def test_an_unusable_file_stops_the_load(tmp_path, warehouse, name, lines, messa
     assert warehouse.read("stg_rides").isEmpty()
 
 
+def test_other_readers_can_feed_the_ingestion(spark, tmp_path, warehouse):
+    lines = [csv_line('"B\n1"', 1), csv_line('"B\n1"', 2), csv_line("B2", -1)]
+    path = write(tmp_path / "a.csv", CSV_HEADER, *lines)
+    runs = ingest_scan(warehouse, spark.read.csv(path, header=True, multiLine=True))
+    assert Summary.of(runs) == Summary(3, 0, 1, 1, 1)
+    assert tuples(warehouse.read("bookings"), "booking_id", "booking_value") == [("B\n1", 1)]
+
+
 def test_an_absent_file_is_reported(tmp_path, warehouse):
     with pytest.raises(FileNotFoundError, match="File not found"):
         ingest_files(warehouse, [tmp_path / "absent.csv"])

@@ -18,8 +18,9 @@ from kerbside.plans.migration import (
     read_as,
     warehouse_schema_migration,
 )
+from kerbside.plans.partial_loads import load_bookings, load_lookups
 from kerbside.plans.repair import reject_repair_replay, replay_rejects
-from kerbside.plans.transfer import insert_staged, load_bookings, load_lookups, transfer
+from kerbside.plans.transfer import insert_staged, transfer
 from kerbside.quality.audits import core_constraint_audit, core_key_audit
 from kerbside.sources.tables import INPUT_COLUMNS, Dataset
 from kerbside.warehouse.lookups import with_names
