@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.analytics.locations import ROUTE
@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 4000
 def customer_sketches(spark: SparkSession, source: Source) -> DataFrame:
     """Per vehicle type and month, a HyperLogLog sketch of its customers.
 
-    ``hll_union_agg`` over any set of these rows counts that set's customers without a scan.
+    ``distinct_estimate`` over any set of these rows counts its customers without a scan.
     """
     core = open_tables(spark, source)
     known = core.read("bookings").where("booking_date IS NOT NULL AND customer_id IS NOT NULL")
@@ -36,6 +36,13 @@ def customer_sketches(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def distinct_estimate(sketch: Column | str) -> Column:
+    """The aggregate that estimates how many different values a group's sketches hold together."""
+    merged = F.hll_union_agg(sketch)
+    # A sketch's estimate depends on the order of its values until it is merged with a full one.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def approx_distinct_customers(
     spark: SparkSession, source: Source, root: str | None = None
 ) -> DataFrame:
@@ -46,10 +53,8 @@ def approx_distinct_customers(
         .groupBy("vehicle_type_name", F.add_months("month_start", "age").alias("month_start"))
         .agg(
             F.expr("max(IF(age = 0, booking_count, NULL)) AS booking_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age = 0))").alias(
-                "customers_month"
-            ),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS customers_3_months"),
+            distinct_estimate(F.expr("IF(age = 0, sketch, NULL)")).alias("customers_month"),
+            distinct_estimate("sketch").alias("customers_3_months"),
         )
         .where("booking_count IS NOT NULL")
     )

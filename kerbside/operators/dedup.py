@@ -1,6 +1,7 @@
 """Choosing one row per key, and telling new keys from stored ones.
 
-In a key, null equals null. An order is a list of columns that tells apart the rows of a key.
+An order is a list of columns that tells apart the rows of a key. When rows are chosen, null equals
+null in a key; a null key is never found among stored ones.
 """
 
 from __future__ import annotations

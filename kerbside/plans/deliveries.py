@@ -7,21 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.fields import FIELD_NAMES, FIELDS, REQUIRED_FIELDS
+from kerbside.fields import FIELD_NAMES, FIELDS, MALFORMED_LINE, REQUIRED_FIELDS
 from kerbside.functions.text import literals, present
 from kerbside.operators.validation import RULES, Rule
 from kerbside.plans.ingest import FINISHED, finished_files, ingest_records, stage
 from kerbside.plans.transfer import transfer
 from kerbside.session import keep_generated_methods_small
 from kerbside.sources.files import land, located, scan_files, through_files
-from kerbside.sources.formats import (
-    IS_CSV,
-    IS_JSON,
-    MALFORMED_LINE,
-    inspect_files,
-    line_headers,
-    records_of,
-)
+from kerbside.sources.formats import IS_CSV, IS_JSON, inspect_files, line_headers, records_of
 from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset
 from kerbside.warehouse.schema import RUN_COUNTS
@@ -123,7 +116,7 @@ def file_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     expected = f"array({literals(field.header for field in FIELDS)})"
     folded = f"array({literals(field.header.lower() for field in FIELDS)})"
     required = literals(field.header for field in REQUIRED_FIELDS)
-    # Each shape of line speaks for its own headers and for the expected ones, which it has or not.
+    # A file's own headers and the expected ones each get a row that says if any line has the field.
     return (
         line_headers(lines.where(f"{IS_CSV} OR {IS_JSON}"))
         .selectExpr("file_name", "coalesce(headers, array()) AS headers")

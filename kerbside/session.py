@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of each column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A local master has no cluster manager to size it.
 ONE_MACHINE_DEFAULTS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),

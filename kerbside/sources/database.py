@@ -41,10 +41,11 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/tables;create=true")
 
-    def column_type(self, kind: str) -> str:
-        """The database's type for a Spark type."""
-        text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
-        return {"string": text, "timestamp_ntz": "TIMESTAMP"}.get(kind, kind.upper())
+    def renaming(self, table: str, new_name: str) -> str:
+        """The statement that renames a table."""
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {table} TO {new_name}"
+        return f"ALTER TABLE {table} RENAME TO {new_name}"
 
     def read(self, table: str) -> DataFrame:
         """A table, or a query in parentheses with an alias, through a single connection."""

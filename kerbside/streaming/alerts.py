@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.moments import period_number
 from kerbside.operators.dedup import keep_last
+from kerbside.operators.skew import salt
 from kerbside.sources.tables import Dataset, stack
 from kerbside.streaming.feeds import BATCHES, replay
 from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches, state_on_disk
@@ -34,9 +35,13 @@ def start_log_alerts(
 ) -> StreamingQuery:
     """Keep one current alert for each ten-minute window with a critical record or many errors."""
     level = F.col("levelno")
+    digest = F.unhex(F.sha2("message", 256)).alias("digest")
     windows = (
         records.where(level >= logging.INFO)
-        .select("asctime", "levelno", "module", F.unhex(F.sha2("message", 256)).alias("digest"))
+        .select("asctime", "levelno", "module", digest, salt(records, ["log_id"]).alias("salt"))
+        # A stream drops duplicates only after a shuffle, so a flood of copies is thinned first.
+        .dropDuplicates()
+        .drop("salt")
         .dropDuplicates()
         .groupBy(F.window("asctime", "10 minutes", "5 minutes"))
         .agg(

@@ -80,6 +80,20 @@ def test_customer_estimates_are_close(spark, folder):
     ]
 
 
+def test_repeating_and_reordering_customers_changes_no_estimate(spark, tables):
+    visits = [(month, number) for month in (1, 2, 3, 4) for number in range(month**3 * 150)]
+    estimates = []
+    for listed in (visits, [*reversed(visits), *visits[::7]]):
+        rows = [
+            {"booking_date": f"2024-0{month}-01", "customer_id": number, "vehicle_type_id": 1}
+            for month, number in listed
+        ]
+        trike = [{"vehicle_type_id": 1, "vehicle_type_name": "Trike"}]
+        folder = tables(bookings=rows, vehicle_types=trike)
+        estimates.append(tuples(approx_distinct_customers(spark, folder).drop("booking_count")))
+    assert estimates[0] == estimates[1]
+
+
 def test_quantile_estimates_are_values_near_their_place(spark, folder):
     listed = run_sql(
         folder,
