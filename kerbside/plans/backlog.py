@@ -78,12 +78,16 @@ def account_for_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 def ingest_resume_after_stop(
     spark: SparkSession, folder: str, root: str | None = None, waves: int = 2
 ) -> DataFrame:
-    """Rehearse a recovery: stop with the last wave written but uncommitted, then start again."""
+    """Rehearse a recovery: stop with the last wave written but uncommitted, then start twice more.
+
+    The second start finishes the load, and the third finds nothing left to do.
+    """
     dataset = Dataset(spark, folder)
     records = dataset.read_for_parsing("raw_rides")
     interrupted = set_up(spark, root)
     with suppress(Stopped):
         ingest_backlog(interrupted, records, waves, lambda waves_left: waves_left == 0)
-    restarted = set_up(spark, interrupted.root)
-    ingest_backlog(restarted, records)
+    for _ in range(2):
+        restarted = set_up(spark, interrupted.root)
+        ingest_backlog(restarted, records)
     return account_for_files(restarted, dataset.read("raw_rides"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from kerbside.session import default_settings
 from kerbside.sources import storage
 from kerbside.sources.storage import CHECKPOINT_SETTING, Scratch, scratch_folder
 from kerbside.sources.tables import Dataset
@@ -101,6 +103,14 @@ def test_a_divided_table_reads_only_the_days_asked_for(spark, store):
     assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().toString()
 
 
+def test_a_large_day_is_written_by_several_tasks(spark, store):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) id", "int(id % 900 = 0) AS day")
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        stored = store.save("days", rows, divided_by="day")
+    files_per_day = Counter(Path(path).parent.name for path in stored.inputFiles())
+    assert files_per_day["day=0"] >= 4 and files_per_day["day=1"] == 1
+
+
 def test_setting_up_and_adopting_again_write_nothing(spark, tmp_path, awkward_folder):
     dataset = Dataset(spark, awkward_folder)
     warehouse = adopt(set_up(spark, str(tmp_path)), dataset, copy=False)
