@@ -19,8 +19,9 @@ from kerbside.sources.tables import stack
 def components(links: DataFrame) -> DataFrame:
     """For the undirected ``links`` (``source``, ``target``): each ``node`` and its ``component``.
 
-    A component is named by one of its nodes. In each pass every node merges into the neighbour
-    with the lowest hash, so even a long chain shrinks by a constant factor.
+    A component is named by one of its nodes. In each pass every node points to the neighbour with
+    the lowest hash and merges into the node to which that one points. The passes needed grow with
+    the logarithm of a chain's length.
     """
     spark = links.sparkSession
     with Scratch(spark, "components") as scratch:
@@ -29,7 +30,9 @@ def components(links: DataFrame) -> DataFrame:
         while not merges or not links.isEmpty():
             ends = links.selectExpr("stack(2, source, target, target, source) AS (node, other)")
             lowest = "least((xxhash64(node) rank, node id), (xxhash64(other) rank, other id))"
-            merged = ends.groupBy("node").agg(F.expr(f"min({lowest}).id AS component"))
+            pointers = ends.groupBy("node").agg(F.expr(f"min({lowest}).id AS component"))
+            pointers = scratch.materialize(pointers)
+            merged = _renamed(pointers, "component", pointers).select("node", "component")
             merges.append(scratch.materialize(merged))
             for end in ("source", "target"):
                 links = _renamed(links, end, merges[-1])
