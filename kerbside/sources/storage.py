@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -78,6 +79,15 @@ class Folder:
             raise error(f"Cannot move {source} to {target}")
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches ``path`` alone.
+
+    Spark's readers take every path for a pattern, and only by one can a stream read a single file.
+    """
+    folder, slash, name = re.sub(r"[][{},*?\\]", r"\\\g<0>", str(path).rstrip("/")).rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder that ``spark.checkpoint.dir`` names.
 
