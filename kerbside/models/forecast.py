@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.sources.tables import Tables
@@ -12,9 +12,10 @@ from kerbside.warehouse.lookups import with_names
 from kerbside.warehouse.schema import VEHICLE
 from kerbside.warehouse.store import Source, open_tables
 
-_FITTED_DAYS = 26 * 7
-# A shorter history gives a level but no trend.
-_DAYS_FOR_A_TREND = 12 * 7
+# A day counts half as much as one that is this many days later.
+_HALF_LIFE = 8 * 7
+# The trend is taken at half its fitted slope if the history's days have this standard deviation.
+_DAYS_FOR_HALF_A_TREND = 3 * 7
 # A type's own weekly rhythm counts as much as the whole fleet's once it has this many bookings.
 _FLEET_WEIGHT = 2000
 
@@ -24,24 +25,33 @@ def demand_forecast(
 ) -> DataFrame:
     """Per vehicle type and coming day: the forecast, the last such weekday, and what happened.
 
-    The forecast is a straight line through the last half year, times a factor for the weekday. It
-    uses nothing after ``last_day``. All fitting is done on one row per type and day.
+    The forecast is a straight line through the whole history, times a factor for the weekday.
+    Recent days weigh more, and the shorter a history is, the flatter its line. Nothing after
+    ``last_day`` is used. All fitting is done on one row per type and day.
     """
     of_type = Window.partitionBy("vehicle_type_name")
     of_weekday = Window.partitionBy("vehicle_type_name", "weekday")
-    fleet_share = (F.sum("past").over(Window.partitionBy("weekday")) + 1) / (
-        F.sum("past").over(Window.partitionBy()) + 7
+
+    def bookings(window: WindowSpec) -> Column:
+        return F.sum(F.col("past") * F.col("weight")).over(window)
+
+    def average(value: str) -> Column:
+        return F.sum(F.expr(f"weight * {value}")).over(of_type) / F.sum("weight").over(of_type)
+
+    of_fleet = Window.partitionBy()
+    fleet_share = (bookings(Window.partitionBy("weekday")) + 1) / (bookings(of_fleet) + 7)
+    own_share = (bookings(of_weekday) + _FLEET_WEIGHT * F.col("fleet_share")) / (
+        bookings(of_type) + _FLEET_WEIGHT
     )
-    own_share = (F.sum("past").over(of_weekday) + _FLEET_WEIGHT * F.col("fleet_share")) / (
-        F.sum("past").over(of_type) + _FLEET_WEIGHT
+    slope = (average("day * level") - average("day") * average("level")) / (
+        average("day * day") - average("day") ** 2 + _DAYS_FOR_HALF_A_TREND**2
     )
-    slope = F.regr_slope("level", "day").over(of_type)
-    line = F.regr_intercept("level", "day").over(of_type) + slope * F.col("day")
-    has_trend = F.count("level").over(of_type) >= _DAYS_FOR_A_TREND
-    level = F.when(has_trend, line).otherwise(F.avg("level").over(of_type))
+    level = average("level") + slope * (F.col("day") - average("day"))
     return (
         _daily_counts(open_tables(spark, source), last_day, days_ahead)
         .selectExpr("*", "pmod(day, 7) AS weekday", "IF(day <= 0, bookings, NULL) AS past")
+        # All days of a week weigh the same, so that the weights favour no weekday.
+        .selectExpr("*", f"IF(day <= 0, pow(2, 7 * ceil(day / 7) / {_HALF_LIFE}), NULL) AS weight")
         .withColumn("fleet_share", fleet_share)
         .withColumn("factor", 7 * own_share)
         .withColumn("level", F.col("past") / F.col("factor"))
@@ -59,12 +69,11 @@ def demand_forecast(
 def _daily_counts(core: Tables, last_day: date, days_ahead: int) -> DataFrame:
     """Per type with a history and ``day`` counted from ``last_day``: its bookings, 0 if none.
 
-    The days run from the start of the fitted whole weeks to the end of the forecast.
+    The days run from the start of the type's first week to the end of the forecast.
     """
     dated = core.read("bookings").where(F.col("booking_date") <= last_day + timedelta(days_ahead))
-    fitted_days = f"least({_FITTED_DAYS}, 7 * ceil((1 - day) / 7))"
     # A type's first row stands for all its days, so that days without bookings get a row too.
-    days = f"IF(day = first_day, sequence(1 - {fitted_days}, {days_ahead}), array(day))"
+    days = f"IF(day = first_day, sequence(1 - 7 * ceil((1 - day) / 7), {days_ahead}), array(day))"
     return (
         with_names(dated, core, VEHICLE, how="inner")
         .groupBy("vehicle_type_name", F.datediff("booking_date", F.lit(last_day)).alias("day"))
@@ -72,7 +81,6 @@ def _daily_counts(core: Tables, last_day: date, days_ahead: int) -> DataFrame:
         .withColumn("first_day", F.min("day").over(Window.partitionBy("vehicle_type_name")))
         .where("first_day <= 0")
         .selectExpr("*", f"explode({days}) AS listed_day")
-        .where(F.col("listed_day") > -_FITTED_DAYS)
         .groupBy("vehicle_type_name", F.col("listed_day").alias("day"))
         .agg(F.expr("sum(IF(listed_day = day, bookings, 0)) AS bookings"))
     )

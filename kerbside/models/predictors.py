@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -28,11 +27,8 @@ CUTOFF = date(2024, 7, 1)
 
 _HOUR = f"IF({matches('booking_time', TIME_PATTERN)}, left(booking_time, 2), NULL)"
 _TIME_TO_THE_HOUR = f"{_HOUR} || ':00:00' AS booking_time"
-# The distances in km at which the curve of trip time may bend. It is level beyond the last.
-_BENDS = (0, 1, 2, 4, 8, 16, 32, 64, 128, 256, 512)
-# In minutes: longer waits count as this, and no trip is predicted to take more than a day.
-_LONGEST_WAIT = 60
-_LONGEST_TRIP = 24 * 60
+# The distances in km at which the curve of trip time may bend.
+_BENDS = (1, 2, 4, 8, 16, 32)
 # The weight of the prior that a category has no effect; it matters only for rare categories.
 _SHRINKAGE = 10.0
 
@@ -87,26 +83,24 @@ def trip_time_model(
 ) -> DataFrame:
     """Predict later trips' minutes as a curve of distance, times factors for vehicle and hour.
 
-    The fit is on logarithms, which makes it linear and keeps freak trips from dominating it. The
-    table ``trip_time_model`` holds the error and the path of the saved model.
+    The fit is on ``asinh``, a logarithm that also takes 0. That makes it linear and keeps freak
+    trips from dominating it. The table ``trip_time_model`` holds the error and the model's path.
     """
     rides = completed_bookings(open_tables(spark, source)).where("ride_distance IS NOT NULL")
     is_earlier = F.col("booking_date") < cutoff
     examples = _pooled(
         rides.where(is_earlier & F.isnotnull("avg_ctat")),
-        ["round(ride_distance, 1) AS ride_distance", "vehicle_type_id", _TIME_TO_THE_HOUR],
-        F.expr("avg(log1p(greatest(avg_ctat, 0))) AS label"),
+        ["ride_distance", "vehicle_type_id", _TIME_TO_THE_HOUR],
+        F.expr("avg(asinh(avg_ctat)) AS label"),
     )
-    stretches = {
-        f"km_{low}": f"log1p(least(greatest(double(ride_distance), {low}), {high}))"
-        for low, high in pairwise(_BENDS)
-    }
+    stretches = {"km": "asinh(ride_distance)"}
+    stretches |= {f"km_{at}": f"greatest(asinh(ride_distance) - asinh({at}), 0)" for at in _BENDS}
     model = _fit(
         examples,
         _features(stretches, {"vehicle": "vehicle_type_id", "hour": _HOUR}, slots=1 << 9),
         lambda _: LinearRegression(solver="normal", regParam=1e-6, weightCol="weight"),
     )
-    minutes = F.expr(f"round(expm1(least(greatest(prediction, 0), log1p({_LONGEST_TRIP}))), 2)")
+    minutes = F.expr("round(sinh(greatest(prediction, 0)), 2)")
     predictions = _predict(model, rides.where(~is_earlier), "predicted_minutes", minutes)
     return _store(
         Warehouse(spark, root),
@@ -136,8 +130,8 @@ def cancellation_risk_model(
     waiting = with_cancelled_by(core.read("bookings").where("avg_vtat IS NOT NULL"), core)
     bookings = waiting.selectExpr("*", "cancelled_by IS NOT NULL AS cancelled")
     is_earlier = F.col("booking_date") < cutoff
-    inputs = ["bround(avg_vtat) avg_vtat", "vehicle_type_id", "pickup_location_id"]
-    wait = {"wait": f"double(least(greatest(avg_vtat, 0), {_LONGEST_WAIT}))"}
+    inputs = ["avg_vtat", "vehicle_type_id", "pickup_location_id"]
+    wait = {"wait": "double(avg_vtat)"}
     categories = {"vehicle": "vehicle_type_id", "hour": _HOUR, "pickup": "pickup_location_id"}
     model = _fit(
         _pooled(bookings.where(is_earlier), [*inputs, _TIME_TO_THE_HOUR, "int(cancelled) label"]),

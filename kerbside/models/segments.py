@@ -15,10 +15,6 @@ from kerbside.sources.storage import materialize
 from kerbside.warehouse.store import Source, Warehouse, open_tables
 
 _AXES = ("recency", "frequency", "spend")
-# Customers are pooled in cubes with this many to a standard deviation before clustering.
-_CELLS_PER_DEVIATION = 16
-# A fixed number of partitions, since the seeded start of k-means depends on it.
-_CELL_PARTITIONS = 2
 
 
 def customer_segments(
@@ -73,22 +69,21 @@ def _standardized(customers: DataFrame) -> DataFrame:
 
 
 def _centres(points: DataFrame, count: int) -> list[Sequence[float]]:
-    """The centres that k-means finds over a weighted grid of the points.
+    """The centres that k-means finds among the points, equal ones pooled under a weight.
 
-    The grid does not grow with the customers, so they are scanned once and not in every pass.
+    Its seeded start depends on where each point lies, so they are dealt and sorted by value.
     """
-    cell = F.array(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES))
-    middle = F.array(*(F.round(F.avg(axis), 6) for axis in _AXES))
-    grid = (
-        points.groupBy(cell.alias("cell"))
-        .agg(array_to_vector(middle).alias("features"), F.count("*").alias("weight"))
-        .repartition(_CELL_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pooled = (
+        points.groupBy(*_AXES)
+        .agg(F.count("*").alias("weight"))
+        .repartition(partitions, *_AXES)
+        .sortWithinPartitions(*_AXES)
+        .select(array_to_vector(F.array(*_AXES)).alias("features"), "weight")
     )
-    with cached(grid):
-        if grid.count() <= count:
-            centres = [row.features for row in grid.collect()]
-        else:
-            k_means = KMeans(k=count, seed=1, weightCol="weight", maxIter=100, tol=1e-2)
-            centres = k_means.fit(grid).clusterCenters()
-    return sorted(centre.tolist() for centre in centres) or [[0.0] * len(_AXES)]
+    with cached(pooled):
+        # Without two different points, all that there are lie at the mean.
+        if (count := min(count, pooled.count())) < 2:
+            return [[0.0] * len(_AXES)]
+        model = KMeans(k=count, seed=1, weightCol="weight", maxIter=100, tol=5e-3).fit(pooled)
+    return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -6,15 +6,15 @@ pass at most.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import attach
 from kerbside.sources.storage import Scratch, materialize
 from kerbside.sources.tables import stack
 
+_STEPS_PER_PASS = 6
+
 
 def components(links: DataFrame) -> DataFrame:
     """For the undirected ``links`` (``source``, ``target``): each ``node`` and its ``component``.
@@ -44,66 +44,38 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def visiting_shares(
-    nodes: DataFrame,
-    flows: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    rows_per_block: int = 2_000_000,
+    nodes: DataFrame, flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """PageRank: each ``node`` and its ``score``, over ``source``, ``target``, ``weight`` flows.
 
     Scores add up to 1, and their errors to at most ``tolerance``. Random jumps reach all nodes
     alike, so the scores are proportional to the expected visits of walkers who start one at each
-    node and never jump. Those are found by block Jacobi iteration: a join carries visits between
-    blocks of about ``rows_per_block`` nodes and flows, and a task settles them within a block.
+    node and never jump. Every step joins the visits to the flows and adds them up at the targets.
     """
     with Scratch(nodes.sparkSession, "visiting-shares") as scratch:
         outflow = flows.groupBy("source").agg(F.sum("weight").alias("outflow"))
         moves = attach(flows, outflow, ["source"], spread_by=["target"]).selectExpr(
-            "target AS node", "source", f"{damping}D * weight / outflow AS chance"
+            "source", "target", f"{damping}D * weight / outflow AS chance"
         )
-        terms = scratch.materialize(stack([moves, nodes.selectExpr("node", "1D AS arrivals")]))
-        blocks = terms.count() // rows_per_block + 1
-        block, source_block = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("node", "source"))
-        crosses = F.isnotnull("source") & (block != source_block)
+        # A move without any chance keeps a row for the nodes that no flow reaches.
+        staying = nodes.selectExpr("node AS source", "node AS target", "0D AS chance")
+        moves = scratch.materialize(stack([moves, staying]))
 
-        carried = terms.limit(0).select("node", "arrivals")
+        arrivals = F.expr("1 + sum(visits * chance) AS visits")
+        fading = damping**_STEPS_PER_PASS
+        visits, total = nodes.selectExpr("node", "0D AS visits"), 0
         while True:
-            visits = scratch.materialize(_settle(stack([terms.where(~crosses), carried]), block))
-            assumed = carried.selectExpr("-arrivals AS arrivals")
-            carried = (
-                terms.where(crosses)
-                .join(visits.toDF("source", "visits"), "source")
-                .groupBy("node")
-                .agg(F.expr("sum(visits * chance) AS arrivals"))
-            )
-            # Visits only grow, by at most this geometric series of the arrivals not yet settled.
-            unsettled = f"coalesce(sum(arrivals), 0) / {1 - damping}D"
-            balance = stack([visits, carried, assumed])
-            total, missing = balance.selectExpr("coalesce(sum(visits), 0)", unsettled).first()
-            if 2 * missing <= tolerance * total:
+            for _ in range(_STEPS_PER_PASS):
+                leaving = moves.join(visits.toDF("source", "visits"), "source")
+                visits = leaving.groupBy(F.col("target").alias("node")).agg(arrivals)
+            visits = scratch.materialize(visits)
+            before, total = total, visits.agg(F.sum("visits")).first()[0] or 0
+            # Visits only grow, and each pass adds at most a fixed share of what the last one did.
+            if 2 * (total - before) * fading / (1 - fading) <= tolerance * total:
                 scores = visits.select("node", (F.col("visits") / total).alias("score"))
                 return materialize(scores, "visiting-shares")
 
 
-def _settle(terms: DataFrame, block: Column) -> DataFrame:
-    """Solve ``visits = arrivals + sum(chance * visits of source)`` for the nodes of each block."""
-
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        targets, names = pd.factorize(rows["node"])
-        sources, chances = names.get_indexer(rows["source"]), rows["chance"].to_numpy()
-        walking = np.bincount(targets, rows["arrivals"])
-        visits = walking.copy()
-        while walking.sum() > np.finfo(float).eps * visits.sum():
-            walking = np.bincount(targets, walking[sources] * chances)
-            visits += walking
-        return pd.DataFrame({"node": names, "visits": visits})
-
-    filled = terms.withColumn("source", F.coalesce("source", "node")).fillna(0.0)
-    schema = filled.selectExpr("node", "arrivals AS visits").schema
-    return filled.groupBy(block).applyInPandas(solve, schema)
-
-
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by the nodes into which they have merged."""
     return (

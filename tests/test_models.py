@@ -14,6 +14,7 @@ from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, run_sql, sample_folder, tuples, values
 
 COMPLETED = [{"status_id": 1, "status_name": "Completed"}]
+TRIKE = [{"vehicle_type_id": 1, "vehicle_type_name": "Trike"}]
 PREDICTIONS = {
     fare_model: "predicted_value",
     trip_time_model: "predicted_minutes",
@@ -31,6 +32,18 @@ def test_fare_lines_are_least_squares(spark, awkward_folder):
         assert_matches_sql(fare_model(spark, folder), folder, "fare_model")
 
 
+def test_fare_lines_are_stored_with_their_errors(spark, tables, warehouse):
+    fares = [("2024-06-01", 1, 12), ("2024-06-02", 3, 16), ("2024-07-01", 5, 23)]
+    rides = [
+        {"booking_id": day, "booking_date": day, "ride_distance": km, "booking_value": fare}
+        | {"status_id": 1, "vehicle_type_id": 1}
+        for day, km, fare in fares
+    ]
+    folder = tables(bookings=rides, booking_statuses=COMPLETED, vehicle_types=TRIKE)
+    fare_model(spark, folder, warehouse.root)
+    assert tuple(warehouse.read("fare_lines").first()) == pytest.approx(("Trike", 2, 10, 2, 1, 3))
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_trip_times_beat_the_median_by_half(spark, warehouse, size):
     folder = sample_folder(size)
@@ -86,9 +99,8 @@ def test_little_or_nothing_to_train_on(spark, tables, model, from_one_ride):
     ride |= {"avg_vtat": 3, "avg_ctat": 7}
     earlier = {**ride, "booking_id": "B1", "booking_date": "2024-06-30"}
     later = {**ride, "booking_id": "B2", "booking_date": "2024-07-01"}
-    trike = [{"vehicle_type_id": 1, "vehicle_type_name": "Trike"}]
     for bookings, expected in (([later], None), ([earlier, later], from_one_ride)):
-        folder = tables(bookings=bookings, booking_statuses=COMPLETED, vehicle_types=trike)
+        folder = tables(bookings=bookings, booking_statuses=COMPLETED, vehicle_types=TRIKE)
         assert values(model(spark, folder), PREDICTIONS[model]) == [expected]
 
 
@@ -112,6 +124,8 @@ def test_equal_customers_share_a_segment(spark, tables):
     rows = [{"booking_id": who, "customer_id": who, "booking_date": "2024-01-01"} for who in "abc"]
     found = tuples(customer_segments(spark, tables(bookings=rows)))
     assert found == [(who, 1, 0.0, 0, 0) for who in "abc"]
+    rows.append({"booking_id": "d", "customer_id": "d", "booking_date": "2023-01-01"})
+    assert values(customer_segments(spark, tables(bookings=rows)), "segment") == [0, 0, 0, 1]
 
 
 def test_the_forecast_beats_last_week(spark):
@@ -130,6 +144,16 @@ def test_the_forecast_uses_the_history_alone(spark, tables, awkward_folder):
     assert tuples(blind.drop("actual_bookings")) == tuples(forecast.drop("actual_bookings"))
 
 
+def test_a_day_long_ago_moves_the_forecast(spark, tables):
+    def forecast(*days):
+        rides = [{"booking_id": n, "booking_date": day} for n, day in enumerate(days)]
+        folder = tables(bookings=[r | {"vehicle_type_id": 1} for r in rides], vehicle_types=TRIKE)
+        return values(demand_forecast(spark, folder), "forecast_bookings")
+
+    history = ["2023-01-01", *(f"2024-08-{day}" for day in range(10, 30))]
+    assert forecast(*history) != forecast(*history, *["2023-09-01"] * 50)
+
+
 def test_only_types_with_a_history_are_forecast(spark, tables):
     first_days = {"Old": "2020-01-01", "Recent": "2024-09-02", "Upcoming": "2024-09-03"}
     numbered = list(enumerate(first_days))

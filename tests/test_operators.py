@@ -118,17 +118,14 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert values(grouped, "nodes") == groups_of(links)
 
 
-@pytest.mark.parametrize("rows_per_block", [1000, 40])
-def test_visiting_shares_do_not_depend_on_the_blocks(spark, rows_per_block):
+def test_visiting_shares_are_within_their_tolerance(spark):
     dice = random.Random(5)
     pairs = dice.sample(list(itertools.permutations(range(25), 2)), 60)
     flows = [(*pair, dice.randrange(1, 9)) for pair in pairs]
     scores = visiting_shares(
         spark.range(30).toDF("node"),
         constant_rows(spark, dict.fromkeys(["source", "target", "weight"], "bigint"), flows),
-        damping=0.5,
         tolerance=1e-3,
-        rows_per_block=rows_per_block,
     )
     found = np.array([score for _, score in tuples(scores)])
-    assert np.abs(found - page_rank(range(30), flows, 0.5)).sum() <= 1e-3
+    assert np.abs(found - page_rank(range(30), flows, 0.85)).sum() <= 1e-3
