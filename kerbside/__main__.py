@@ -15,7 +15,6 @@ from kerbside.session import build_session
 from kerbside.warehouse.setup import set_up
 from kerbside.warehouse.store import Warehouse
 
-LOG_FORMAT = "%(asctime)s | %(levelname)s | %(module)s | %(lineno)s | %(message)s"
 ROWS_SHOWN = 25
 CHARACTERS_SHOWN = 60
 
@@ -23,7 +22,7 @@ CHARACTERS_SHOWN = 60
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the application; the result is the exit code, 0 for success and 1 for failure."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format=LOG_FORMAT)
+    logging.basicConfig()
     spark = build_session(options.master, {"spark.log.level": "ERROR"})
     warehouse = set_up(spark, options.warehouse)
     ingest = partial(
@@ -31,6 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         paths=options.file,
         skip_refused=options.skip_refused,
         skip_finished=options.skip_finished,
+        line_breaks=options.line_breaks,
     )
     outcome = run(warehouse, ingest if options.file else None, options.analyze)
     if options.analyze and outcome.error is None:
@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--analyze", action="store_true", help="refresh and show the reports")
     parser.add_argument("--skip-refused", action="store_true", help="go on past unusable files")
     parser.add_argument("--skip-finished", action="store_true", help="leave out loaded files")
+    parser.add_argument("--line-breaks", action="store_true", help="let quoted fields span lines")
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
     return parser
 

@@ -74,8 +74,9 @@ EVENT_FIELDS = (
     ("incomplete_rides", "incomplete_rides_reason"),
 )
 
-# Where a record came from, in order of arrival. A landed row has a row_id, a line a line_no.
-ORIGIN = {"row_id": "bigint", "file_name": "string", "line_no": "bigint"}
+# Where a record came from, in order of arrival. A landed row has a row_id. A line has a line_no,
+# and a file_no that is its file's place among those loaded together.
+ORIGIN = {"row_id": "bigint", "file_no": "bigint", "file_name": "string", "line_no": "bigint"}
 
 # Optional columns of records read from files: the fields for which the file has no header, and the
 # text of a line that could not be split into fields.

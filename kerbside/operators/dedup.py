@@ -57,8 +57,8 @@ def stored_for(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Those of ``rows``, given with one row per key, whose key ``stored`` lacks."""
-    return rows.join(stored_for(stored.select(key), rows, key), key, "left_anti")
+    """Those of ``rows`` whose key ``stored`` lacks."""
+    return rows.join(stored.select(key), key, "left_anti")
 
 
 def _keep(

@@ -38,6 +38,13 @@ def rejects_of(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return assess(records, rules).selectExpr(*origin_of(records), if_rejected)
 
 
+def cleaned_or_rejected(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Each record's origin and staged fields, and a reject's reason and ``raw_record``."""
+    fields = (f"{staged(field)} AS {field.name}" for field in FIELDS)
+    assessed = assess(records, rules)
+    return assessed.selectExpr(*origin_of(records), *fields, "reject_reason", "raw_record")
+
+
 def sift(
     records: DataFrame, within: Sequence[str] = ("file_name",), rules: Sequence[Rule] = RULES
 ) -> DataFrame:
@@ -46,14 +53,9 @@ def sift(
     Records count as copies only if they agree in the columns ``within``; ``copies`` says how many
     there were. Each reject is a group of its own, so it never hides a later good copy.
     """
-    origin = origin_of(records)
-    position = [column for column in origin if column not in within]
-    rows = assess(records, rules).selectExpr(
-        *origin,
-        *(f"{staged(field)} AS {field.name}" for field in FIELDS),
-        "reject_reason",
-        "raw_record",
-        *(f"IF(reject_reason IS NULL, NULL, {column}) AS apart_{column}" for column in position),
+    position = [column for column in origin_of(records) if column not in within]
+    rows = cleaned_or_rejected(records, rules).selectExpr(
+        "*", *(f"IF(reject_reason IS NULL, NULL, {name}) AS apart_{name}" for name in position)
     )
     apart = [f"apart_{column}" for column in position]
     kept = keep_first(rows, ["booking_id", *within, *apart], position, copies=F.count("*"))

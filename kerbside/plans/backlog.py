@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.measures import exact_total
 from kerbside.operators.batches import batch_number
-from kerbside.plans.ingest import stage, unfinished
-from kerbside.plans.transfer import transfer
+from kerbside.plans.ingest import finish_runs, stage, unfinished
 from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset, stack
 from kerbside.warehouse.setup import set_up
@@ -50,7 +49,7 @@ def ingest_backlog(
             nearby = records.where(F.col("row_id").between(low, high))
             of_wave = nearby.join(names, "file_name", "left_semi")
             stage(warehouse, of_wave, names, before_commit=stop_if_asked)
-    transfer(warehouse)
+    finish_runs(warehouse)
 
 
 def account_for_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:

@@ -8,15 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.fields import FIELD_NAMES, FIELDS, MALFORMED_LINE, REQUIRED_FIELDS
+from kerbside.functions.moments import timestamp_literal, utc_now
 from kerbside.functions.text import literals, present
+from kerbside.operators.sifting import cleaned_or_rejected
 from kerbside.operators.validation import RULES, Rule
-from kerbside.plans.ingest import FINISHED, finished_files, ingest_records, stage
-from kerbside.plans.transfer import transfer
+from kerbside.plans.ingest import (
+    FINISHED,
+    finish_runs,
+    ingest_records,
+    record_failure,
+    recorded_files,
+    stage,
+)
 from kerbside.session import keep_generated_methods_small
-from kerbside.sources.files import land, located, scan_files, through_files
-from kerbside.sources.formats import IS_CSV, IS_JSON, inspect_files, line_headers, records_of
-from kerbside.sources.storage import Scratch
-from kerbside.sources.tables import Dataset
+from kerbside.sources.archive import restore
+from kerbside.sources.files import Delivery, except_for, find_deliveries
+from kerbside.sources.formats import (
+    IS_CSV,
+    IS_DATA_LINE,
+    IS_JSON,
+    inspect_files,
+    line_headers,
+    records_of,
+    split_csv,
+    split_json,
+)
+from kerbside.sources.reading import numbered_rows, read_deliveries, reading_space
+from kerbside.sources.storage import Scratch, materialize
+from kerbside.sources.tables import Dataset, constant_rows, stack
 from kerbside.warehouse.schema import RUN_COUNTS
 from kerbside.warehouse.setup import set_up
 from kerbside.warehouse.store import TARGET, Table, Warehouse
@@ -36,40 +55,64 @@ def ingest_files(
     rules: Sequence[Rule] = RULES,
     skip_refused: bool = False,
     skip_finished: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Load files, folders or glob patterns into staging and the core; returns the ledger rows.
 
-    A file that cannot be ingested raises ``ValueError`` before anything is loaded, or with
-    ``skip_refused`` is only entered in the ledger. ``skip_finished`` leaves out the paths that
-    were loaded before; otherwise they are staged again, which does not change the core.
+    Where files disagree about a booking, the one given first wins. A file that cannot be ingested
+    raises ``ValueError`` before anything is loaded, or with ``skip_refused`` is only entered in the
+    ledger. ``skip_finished`` leaves out the paths that were loaded before; otherwise they are
+    staged again, which does not change the core. With ``line_breaks``, a quoted CSV field may span
+    lines, and ``line_no`` counts records.
     """
-    scanned = scan_files(warehouse.spark, [str(path) for path in paths])
-    done = finished_files(warehouse) if skip_finished else None
-    with Scratch(warehouse.spark, "landing") as scratch:
-        return ingest_lines(warehouse, land(scanned, scratch, done), rules, skip_refused)
+    deliveries = find_deliveries(warehouse.spark, paths)
+    if skip_finished:
+        deliveries = except_for(deliveries, recorded_files(warehouse))
+    return ingest_deliveries(warehouse, deliveries, rules, skip_refused, line_breaks)
 
 
-def ingest_lines(
-    warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule] = RULES, skip_refused: bool = True
+def ingest_deliveries(
+    warehouse: Warehouse,
+    deliveries: Sequence[Delivery],
+    rules: Sequence[Rule] = RULES,
+    skip_refused: bool = True,
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Like ``ingest_files``, for rows of ``file_name``, ``line_no`` and ``line_text``."""
-    with Scratch(warehouse.spark, "files") as scratch:
-        files = scratch.materialize(inspect_files(lines))
-        refused = None if skip_refused else files.where("error IS NOT NULL").first()
-        if refused:
-            raise ValueError(f"{refused.error} ({refused.file_name})")
-        runs = stage(warehouse, records_of(lines, files), files.select("file_name", "error"), rules)
-    transfer(warehouse)
-    return runs
+    """Like ``ingest_files``, for deliveries that have been found already."""
+    started_at = utc_now()
+    if deliveries:
+        with reading_space(warehouse.spark) as scratch:
+            _stage_files(warehouse, deliveries, scratch, rules, skip_refused, line_breaks)
+    return finish_runs(warehouse, started_at)
 
 
 def ingest_scan(warehouse: Warehouse, scan: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Ingest the files not loaded before from a scan by one of Spark's own readers.
+    """Ingest the files not loaded before from a scan by one of Spark's readers, such as Parquet."""
+    with reading_space(warehouse.spark) as scratch:
+        return ingest_records(warehouse, numbered_rows(scan, scratch), rules)
+
+
+def ingest_and_trace(
+    warehouse: Warehouse,
+    deliveries: Sequence[Delivery],
+    rules: Sequence[Rule] = RULES,
+    line_breaks: bool = False,
+) -> DataFrame:
+    """Like ``ingest_deliveries``, but returns every record, cleaned, with its ``outcome``.
 
-    This serves deliveries that are not one record to a line, such as Parquet or multi-line CSV.
+    That is ``loaded`` or ``rejected`` for a record that the tables now hold, else ``duplicate``.
     """
-    with Scratch(warehouse.spark, "landing") as scratch:
-        return ingest_records(warehouse, land(located(scan), scratch), rules)
+    before, place = warehouse.current(), ["file_name", "line_no"]
+    with reading_space(warehouse.spark) as scratch:
+        records = _stage_files(warehouse, deliveries, scratch, rules, True, line_breaks)
+        finish_runs(warehouse)
+        after = warehouse.current()
+        stored = stack(
+            after.read(name, before.position(name)).select(*place, F.lit(outcome).alias("outcome"))
+            for name, outcome in (("stg_rides", "loaded"), ("stg_rejects", "rejected"))
+        )
+        traced = cleaned_or_rejected(records, rules).join(stored, place, "left")
+        return materialize(traced.fillna({"outcome": "duplicate"}), "traced")
 
 
 def ingest_csv_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -84,7 +127,7 @@ def ingest_json_files(spark: SparkSession, folder: str, root: str | None = None)
 
 def file_admission_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each delivered file can be ingested, and if not, why."""
-    files = inspect_files(Dataset(spark, folder).read_for_parsing("ride_file_lines"))
+    files = inspect_files(line_headers(Dataset(spark, folder).read("ride_file_lines")))
     return files.selectExpr(
         "file_name", "extension", "error IS NULL AS accepted", "error", "data_lines"
     )
@@ -95,11 +138,14 @@ def combine_ride_files(spark: SparkSession, folder: str, root: str | None = None
 
     Lines that cannot be split go to a table of their own in the same pass.
     """
-    lines = Dataset(spark, folder).read_for_parsing("ride_file_lines")
+    lines = Dataset(spark, folder).read("ride_file_lines")
     whole, broken = COMBINED_RECORDS.name, MALFORMED_LINES.name
     keep_generated_methods_small(spark)
     with Scratch(spark, "files") as scratch, Warehouse(spark, root).transaction() as change:
-        records = records_of(lines, scratch.materialize(inspect_files(lines))).selectExpr(
+        data = lines.where(IS_DATA_LINE)
+        split = stack([split_csv(data.where(IS_CSV)), split_json(data.where(IS_JSON))])
+        files = scratch.materialize(inspect_files(line_headers(lines)))
+        records = records_of(split, files).selectExpr(
             "line_id",
             *MALFORMED_LINES.columns,
             *(f"{present(name)} AS {name}" for name in FIELD_NAMES),
@@ -112,7 +158,7 @@ def combine_ride_files(spark: SparkSession, folder: str, root: str | None = None
 
 def file_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The headers that each file lacks, spells in another case, or has beyond the expected."""
-    lines = Dataset(spark, folder).read_for_parsing("ride_file_lines")
+    lines = Dataset(spark, folder).read("ride_file_lines")
     expected = f"array({literals(field.header for field in FIELDS)})"
     folded = f"array({literals(field.header.lower() for field in FIELDS)})"
     required = literals(field.header for field in REQUIRED_FIELDS)
@@ -140,10 +186,34 @@ def file_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stage_files(
+    warehouse: Warehouse,
+    deliveries: Sequence[Delivery],
+    scratch: Scratch,
+    rules: Sequence[Rule],
+    skip_refused: bool,
+    line_breaks: bool,
+) -> DataFrame:
+    """Read and stage the deliveries, and return their records."""
+    spark, started_at = warehouse.spark, utc_now()
+    try:
+        records, files = read_deliveries(spark, deliveries, scratch, line_breaks)
+    except Exception as error:
+        runs = constant_rows(spark, {"file_name": "string"}, ([each.name] for each in deliveries))
+        runs = runs.withColumn("started_at", timestamp_literal(started_at))
+        record_failure(warehouse, "ingest_runs", runs, error)
+        raise
+    refused = None if skip_refused else files.where("error IS NOT NULL").first()
+    if refused:
+        raise ValueError(f"{refused.error} ({refused.file_name})")
+    stage(warehouse, records, files.select("file_name", "error"), rules, started_at=started_at)
+    return records
+
+
 def _ingest_archive(spark: SparkSession, folder: str, root: str | None, chosen: str) -> DataFrame:
     lines = Dataset(spark, folder).read("ride_file_lines").where(chosen)
     with Scratch(spark, "restored") as scratch:
-        runs = ingest_lines(set_up(spark, root), through_files(lines, scratch))
+        runs = ingest_deliveries(set_up(spark, root), restore(lines, scratch.new_path()))
     return runs.where(F.col("outcome") == FINISHED).selectExpr(
         "file_name", *RUN_COUNTS, "CAST(loaded_value AS DOUBLE)"
     )

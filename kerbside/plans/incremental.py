@@ -30,26 +30,30 @@ STAGING_BY_DAY = replace(STG_RIDES, divided_by="booking_date")
 def merge_bookings(change: Transaction, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Let the newest staged version of each booking replace the stored one, or be inserted.
 
-    Returns the merged table in two parts: the bookings taken from staging, and all others.
+    Only the months that hold a replaced version are written again. Returns the merged table in
+    two parts: the bookings taken from staging, and all others.
     """
-    stored = change.read("bookings")
+    stored = change.table("bookings").parts
 
     def take_newest() -> None:
         extend_lookups(change, staged, BOOKING_LOOKUPS)
         newest = keep_last(booking_versions(staged), ["booking_id"], arrival_order(staged))
-        change.replace("bookings", as_facts(newest, change))
+        change.append("bookings", as_facts(newest, change))
 
     run_concurrently(change.spark, [take_newest, lambda: insert_customers(change, staged)])
-    taken, end = change.read("bookings"), change.position("bookings")
-    change.append("bookings", stored.join(taken, "booking_id", "left_anti"))
-    return taken, change.read("bookings", after=end)
+    new_parts = change.table("bookings").parts[len(stored) :]
+    taken = change.read_parts("bookings", new_parts)
+    change.remove("bookings", taken.select("booking_id"), among=stored)
+    other_parts = [part for part in change.table("bookings").parts if part not in new_parts]
+    return taken, change.read_parts("bookings", other_parts)
 
 
 def upsert_bookings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge staging into the fact table, and show every booking with what happened to it."""
     dataset = Dataset(spark, folder)
-    needed = ["bookings", "customers", *(lookup.name for lookup in BOOKING_LOOKUPS)]
-    with adopt(set_up(spark, root), dataset, needed, copy=False).transaction() as change:
+    warehouse = adopt(set_up(spark, root), dataset, ["bookings", "customers"])
+    adopt(warehouse, dataset, [lookup.name for lookup in BOOKING_LOOKUPS], copy=False)
+    with warehouse.transaction() as change:
         taken, others = merge_bookings(change, dataset.read("stg_rides"))
 
     def named(bookings: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading records into staging, with their rejects and a ledger of the runs.
 
-Each delivered file is one run. Many runs are loaded by one Spark job and committed together.
+Each delivered file is one run. Many runs are loaded by one Spark job and committed together. A
+run stays open until its rows have reached the core, and only then enters the ledger as finished.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ logger = logging.getLogger(__name__)
 SOURCE_NAME = "ride_bookings"
 
 # The outcomes of a run.
+STAGED = "staged"
 FINISHED = "finished"
 FAILED = "failed"
 REFUSED = "refused"
@@ -68,27 +70,66 @@ def stage(
     files: DataFrame | None = None,
     rules: Sequence[Rule] = RULES,
     before_commit: Callable[[Transaction], None] | None = None,
+    started_at: datetime | None = None,
 ) -> DataFrame:
-    """Load ``records`` into staging and return the ledger rows of their runs.
+    """Load ``records`` into staging and return their open runs.
 
-    Staged rows, rejects and ledger rows become visible together. After an error none of them do,
+    Staged rows, rejects and open runs become visible together. After an error none of them do,
     the runs are recorded as failed, and the error is raised again.
 
     ``files`` names the deliveries that belong in the ledger even without records, refused ones with
     an ``error``. ``before_commit`` sees the written rows and can call the load off by raising.
+    ``started_at`` is when the runs began, if that was before this call.
     """
-    started_at = utc_now()
-    rows = address(sift(records, rules=rules), started_at)
+    loaded_at = utc_now()
+    rows = address(sift(records, rules=rules), loaded_at)
+    start = timestamp_literal(started_at or loaded_at)
     try:
         with warehouse.transaction() as change:
             change.append_routed(["stg_rides", "stg_rejects"], rows)
             if before_commit:
                 before_commit(change)
-            _record_runs(change, _count_runs(change, files), started_at)
+            change.append("open_runs", _count_runs(change, files).withColumn("started_at", start))
     except Exception as error:
-        _record_failure(warehouse, records if files is None else files, started_at, error)
+        names = (records if files is None else files).select("file_name").distinct()
+        record_failure(warehouse, "ingest_runs", names.withColumn("started_at", start), error)
         raise
-    return change.added("ingest_runs")
+    return change.added("open_runs")
+
+
+def finish_runs(warehouse: Warehouse, since: datetime = datetime.min) -> DataFrame:
+    """Transfer what is staged, enter all open runs in the ledger, and return those begun ``since``.
+
+    If the transfer fails they are entered as failed and the error is raised again. They also stay
+    open, so that the next call finishes them without staging them a second time.
+    """
+    with warehouse.transaction() as change:
+        runs = change.read("open_runs")
+        try:
+            transfer(warehouse)
+        except Exception as error:
+            record_failure(warehouse, "ingest_runs", runs.where(F.col("outcome") == STAGED), error)
+            raise
+        if change.position("open_runs"):
+            change.append("ingest_runs", timed(runs.replace(STAGED, FINISHED, "outcome")))
+            change.clear("open_runs")
+    return change.added("ingest_runs").where(F.col("started_at") >= timestamp_literal(since))
+
+
+def timed(runs: DataFrame) -> DataFrame:
+    """Add the ``seconds`` that have passed since each run's ``started_at``."""
+    elapsed = timestamp_literal(utc_now()) - F.col("started_at")
+    return runs.withColumn("seconds", elapsed.cast("decimal(18,6)"))
+
+
+def record_failure(warehouse: Warehouse, ledger: str, runs: DataFrame, error: Exception) -> None:
+    """Enter ``runs`` as failed in the table ``ledger``. Failing at that hides no ``error``."""
+    outcome = {"outcome": F.lit(FAILED), "error": F.lit(f"{type(error).__name__}: {error}")}
+    try:
+        with warehouse.transaction() as change:
+            change.append(ledger, timed(runs.withColumns(outcome)))
+    except Exception:
+        logger.exception("The failed runs could not be entered in %s", ledger)
 
 
 def address(rows: DataFrame, loaded_at: datetime, source_name: str = SOURCE_NAME) -> DataFrame:
@@ -107,23 +148,25 @@ def address(rows: DataFrame, loaded_at: datetime, source_name: str = SOURCE_NAME
     )
 
 
-def finished_files(warehouse: Warehouse) -> DataFrame:
-    """The ``file_name`` of every finished run in the ledger."""
-    return warehouse.read("ingest_runs").where(F.col("outcome") == FINISHED).select("file_name")
+def recorded_files(warehouse: Warehouse, outcomes: Sequence[str] = (STAGED, FINISHED)) -> DataFrame:
+    """The ``file_name`` of every run with one of the ``outcomes``; by default, of all loaded."""
+    state = warehouse.current()
+    runs = stack([state.read("ingest_runs"), state.read("open_runs")])
+    return runs.where(F.col("outcome").isin(*outcomes)).select("file_name")
 
 
 def unfinished(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Those of ``rows`` whose ``file_name`` has no finished run."""
-    return rows.join(finished_files(warehouse), "file_name", "left_anti")
+    """Those of ``rows`` whose ``file_name`` has not been staged yet."""
+    return rows.join(recorded_files(warehouse), "file_name", "left_anti")
 
 
 def ingest_records(
     warehouse: Warehouse, records: DataFrame, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Stage the deliveries not loaded before, transfer them, and return their ledger rows."""
-    runs = stage(warehouse, unfinished(warehouse, records), rules=rules)
-    transfer(warehouse)
-    return runs
+    started_at = utc_now()
+    stage(warehouse, unfinished(warehouse, records), rules=rules, started_at=started_at)
+    return finish_runs(warehouse, started_at)
 
 
 def ingest_rides_to_staging(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -185,7 +228,7 @@ def _count_runs(change: Transaction, files: DataFrame | None) -> DataFrame:
         rows.append(files)
     counts = (
         "max(error) AS error",
-        f"IF(max(error) IS NULL, '{FINISHED}', '{REFUSED}') AS outcome",
+        f"IF(max(error) IS NULL, '{STAGED}', '{REFUSED}') AS outcome",
         "coalesce(sum(copies), 0) + count(malformed) AS total_rows",
         "count_if(malformed) AS malformed_rows",
         "count_if(NOT malformed) AS rejected_rows",
@@ -194,21 +237,3 @@ def _count_runs(change: Transaction, files: DataFrame | None) -> DataFrame:
         "coalesce(sum(booking_value), 0) AS loaded_value",
     )
     return stack(rows).groupBy("file_name").agg(*map(F.expr, counts))
-
-
-def _record_runs(change: Transaction, runs: DataFrame, started_at: datetime) -> None:
-    seconds = (utc_now() - started_at).total_seconds()
-    timing = {"started_at": timestamp_literal(started_at), "seconds": F.lit(seconds)}
-    change.append("ingest_runs", runs.withColumns(timing))
-
-
-def _record_failure(
-    warehouse: Warehouse, rows: DataFrame, started_at: datetime, error: Exception
-) -> None:
-    outcome = {"outcome": F.lit(FAILED), "error": F.lit(f"{type(error).__name__}: {error}")}
-    try:
-        runs = rows.select("file_name").distinct().withColumns(outcome)
-        with warehouse.transaction() as change:
-            _record_runs(change, runs, started_at)
-    except Exception:
-        logger.exception("The failed runs could not be entered in the ledger")

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from kerbside.functions.measures import total
-from kerbside.plans.deliveries import ingest_lines
+from kerbside.plans.deliveries import ingest_deliveries
+from kerbside.sources.archive import restore
+from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import INPUT_COLUMNS, Columns, Dataset, Tables, conform, stack
-from kerbside.warehouse.schema import BOOKINGS, CORE_NAMES, STG_RIDES
+from kerbside.warehouse.schema import BOOKINGS, STG_RIDES
 from kerbside.warehouse.setup import adopt, set_up
 from kerbside.warehouse.store import Table, Warehouse
 
@@ -59,10 +61,11 @@ def warehouse_schema_migration(
     warehouse = Warehouse(spark, root)
     with warehouse.transaction() as change:
         change.create(*VERSION_1)
-    adopt(set_up(spark, warehouse.root), dataset, ["stg_rides", *CORE_NAMES], copy=False)
+    adopt(set_up(spark, warehouse.root), dataset, ["stg_rides", "bookings"], copy=False)
     before = warehouse.current()
     migrate(warehouse, VERSION_2)
-    ingest_lines(warehouse, dataset.read_for_parsing("ride_file_lines"))
+    with Scratch(spark, "restored") as scratch:
+        ingest_deliveries(warehouse, restore(dataset.read("ride_file_lines"), scratch.new_path()))
     after = warehouse.current()
 
     readers = {"pinned": (before, 1), "old": (after, 1), "new": (after, 2)}

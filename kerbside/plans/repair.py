@@ -175,7 +175,7 @@ def reject_repair_replay(spark: SparkSession, folder: str, root: str | None = No
     dataset = Dataset(spark, folder)
     warehouse = adopt(set_up(spark, root), dataset, ["stg_rides"], copy=False)
     stage(warehouse, unfinished(warehouse, dataset.read_for_parsing("raw_rides")))
-    return replay_rejects(warehouse).drop("line_no")
+    return replay_rejects(warehouse).drop("file_no", "line_no")
 
 
 def _records_in(rejects: DataFrame) -> DataFrame:

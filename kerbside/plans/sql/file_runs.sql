@@ -1,13 +1,4 @@
-WITH records AS (
-    SELECT row_number() OVER (ORDER BY line_no, line_id) AS row_id, NULL AS received_at,
-           coalesce(lacking, []) AS lacking, combined.* EXCLUDE (line_id)
-    FROM (${combine_ride_files}) combined
-    LEFT JOIN (
-        SELECT file_name, list(header) AS lacking
-        FROM (${file_schema_drift}) WHERE drift = 'absent' GROUP BY file_name
-    ) USING (file_name)
-    JOIN ride_file_lines USING (line_id)
-),
+WITH records AS (${file_records}),
 checked AS (
     SELECT file_name, count(*) AS whole, count(reject_reason) AS rejected
     FROM (${checked_records})

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.fields import EVENT_FIELDS
 from kerbside.functions.text import literal
-from kerbside.operators.dedup import absent_from, keep_first
+from kerbside.operators.dedup import absent_from, keep_first, stored_for
 from kerbside.session import run_concurrently
 from kerbside.sources.tables import Dataset, Tables, constant_rows, stack
 from kerbside.warehouse.lookups import extend_lookups, with_ids
@@ -41,52 +43,92 @@ BOOKING_VALUES = (
     "customer_rating",
 )
 
+# The key of each core table that grows with the rides.
+KEYS = {
+    "customers": "customer_id",
+    "bookings": "booking_id",
+    "cancellations": "booking_id",
+    "incomplete_rides": "booking_id",
+}
+
+# Gives the keys that one of these tables holds; those that are not on offer may be left out.
+StoredKeys = Callable[[str], DataFrame]
+
 
 def transfer(warehouse: Warehouse) -> Transaction:
     """Bring the core up to date with staging, and return the committed change.
 
-    Only the loads staged since the last transfer are read.
+    The first transfer is a full one and joins whole tables. Later ones read only the loads staged
+    since, and narrow the core down to their keys so that it need not be shuffled.
     """
     with warehouse.transaction() as change:
         done = change.table("bookings").marks.get(TRANSFERRED_UP_TO)
         end = change.base.position("stg_rides")
         if end not in (None, done):
-            insert_staged(change, change.base.read("stg_rides", after=done))
+            staged = change.base.read("stg_rides", after=done)
+            insert_staged(change, staged, stored=stored_among(change, staged) if done else None)
             change.mark("bookings", TRANSFERRED_UP_TO, end)
     return change
 
 
-def insert_staged(change: Transaction, staged: DataFrame, customer_first: bool = True) -> None:
-    """Add to all ten core tables what ``staged`` holds and they lack."""
+def stored_among(core: Tables, staged: DataFrame) -> StoredKeys:
+    """The core's keys that occur in ``staged``, which should be small beside the core."""
+    return lambda name: stored_for(core.read(name), staged, KEYS[name])
+
+
+def offered_keys(staged: DataFrame) -> DataFrame:
+    """The ``table_name`` and ``key`` of each row that a staged row could add to the core."""
+    by_customer, by_driver, broken_off = (f"{f} = 1 AND {r} IS NOT NULL" for f, r in EVENT_FIELDS)
+    needs = {"cancellations": f"{by_customer} OR {by_driver}", "incomplete_rides": broken_off}
+    offers = (f"'{name}', IF({needs.get(name, 'true')}, {key}, NULL)" for name, key in KEYS.items())
+    return staged.selectExpr(f"stack({len(KEYS)}, {', '.join(offers)}) (table_name, key)").dropna()
+
+
+def insert_staged(
+    change: Transaction,
+    staged: DataFrame,
+    customer_first: bool = True,
+    stored: StoredKeys | None = None,
+) -> None:
+    """Add to all ten core tables what ``staged`` holds and they lack.
+
+    Which keys they have is asked of ``stored``, and by default of the tables themselves.
+    """
 
     def insert_names_then_facts() -> None:
         extend_lookups(change, staged)
         inserts = [
-            partial(insert_bookings, change, staged),
-            partial(insert_cancellations, change, staged, customer_first),
-            partial(insert_incomplete_rides, change, staged),
+            partial(insert_bookings, change, staged, stored),
+            partial(insert_cancellations, change, staged, customer_first, stored),
+            partial(insert_incomplete_rides, change, staged, stored),
         ]
         run_concurrently(change.spark, inserts)
 
-    customers = partial(insert_customers, change, staged)
+    customers = partial(insert_customers, change, staged, stored)
     run_concurrently(change.spark, [insert_names_then_facts, customers])
 
 
-def insert_customers(change: Transaction, staged: DataFrame) -> None:
+def insert_customers(
+    change: Transaction, staged: DataFrame, stored: StoredKeys | None = None
+) -> None:
     """Add every staged customer id that the core lacks."""
     offered = staged.select("customer_id").dropna().distinct()
-    change.append("customers", absent_from(offered, change.read("customers"), "customer_id"))
+    change.append("customers", _new(offered, "customers", stored or change.read))
 
 
-def insert_bookings(change: Transaction, staged: DataFrame) -> None:
+def insert_bookings(
+    change: Transaction, staged: DataFrame, stored: StoredKeys | None = None
+) -> None:
     """Add the earliest staged version of each new booking. Its names must be in the lookups."""
     earliest = keep_first(booking_versions(staged), ["booking_id"], arrival_order(staged))
-    new = absent_from(earliest, change.read("bookings"), "booking_id")
-    change.append("bookings", as_facts(new, change))
+    change.append("bookings", as_facts(_new(earliest, "bookings", stored or change.read), change))
 
 
 def insert_cancellations(
-    change: Transaction, staged: DataFrame, customer_first: bool = True
+    change: Transaction,
+    staged: DataFrame,
+    customer_first: bool = True,
+    stored: StoredKeys | None = None,
 ) -> None:
     """Add one cancellation per booking that has a flag of 1 together with that side's reason.
 
@@ -104,16 +146,19 @@ def insert_cancellations(
     )
     # CUSTOMER sorts before DRIVER.
     order = ["cancelled_by", *arrival] if customer_first else [*arrival, "cancelled_by"]
-    _insert_events(change, CANCELLATION_REASON, offers.where("flag = 1").drop("flag"), order)
+    flagged = offers.where("flag = 1").drop("flag")
+    _insert_events(change, CANCELLATION_REASON, flagged, order, stored or change.read)
 
 
-def insert_incomplete_rides(change: Transaction, staged: DataFrame) -> None:
+def insert_incomplete_rides(
+    change: Transaction, staged: DataFrame, stored: StoredKeys | None = None
+) -> None:
     """Add one event per booking, from its earliest row that has the flag and a reason."""
     arrival = arrival_order(staged)
     offers = staged.where("incomplete_rides = 1").selectExpr(
         "booking_id", *arrival, "incomplete_rides_reason AS reason_description"
     )
-    _insert_events(change, INCOMPLETE_REASON, offers, arrival)
+    _insert_events(change, INCOMPLETE_REASON, offers, arrival, stored or change.read)
 
 
 def booking_versions(staged: DataFrame) -> DataFrame:
@@ -126,8 +171,8 @@ def booking_versions(staged: DataFrame) -> DataFrame:
 
 
 def as_facts(versions: DataFrame, core: Tables) -> DataFrame:
-    """Bookings with their lookup ids, in order of date so that date filters can skip blocks."""
-    return with_ids(versions, core, *BOOKING_ROLES).sortWithinPartitions("booking_date")
+    """Bookings with their lookup ids."""
+    return with_ids(versions, core, *BOOKING_ROLES)
 
 
 def transfer_stage_to_core(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -156,8 +201,13 @@ def growth(change: Transaction) -> DataFrame:
     )
 
 
-def _insert_events(change: Transaction, role: Role, offers: DataFrame, order: list[str]) -> None:
+def _insert_events(
+    change: Transaction, role: Role, offers: DataFrame, order: list[str], stored: StoredKeys
+) -> None:
     offers = offers.where("booking_id IS NOT NULL AND reason_description IS NOT NULL")
-    chosen = keep_first(offers, ["booking_id"], order)
-    new = absent_from(chosen, change.read(role.table), "booking_id")
+    new = _new(keep_first(offers, ["booking_id"], order), role.table, stored)
     change.append(role.table, with_ids(new, change, role))
+
+
+def _new(offered: DataFrame, name: str, stored: StoredKeys) -> DataFrame:
+    return absent_from(offered, stored(name), KEYS[name])

@@ -1,103 +1,69 @@
-"""Reading delivered files as numbered lines, however Spark splits them."""
+"""Finding delivered files, so that each one is either read or refused by name."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from pathlib import PurePosixPath
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.sources.formats import EXTENSIONS
-from kerbside.sources.storage import Folder, Scratch
-from kerbside.sources.tables import stack
+from kerbside.sources.storage import Folder
+from kerbside.sources.tables import constant_rows
 
 
-def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of the files, folders or glob patterns in ``paths``.
+@dataclass(frozen=True)
+class Delivery:
+    """One delivered file: its name in the ledger, and the paths that hold its lines, in order.
 
-    Raises ``FileNotFoundError`` for a path that matches nothing, and ``ValueError`` for a file,
-    named by itself, that is of another format or has no content at all.
+    Lines end at ``line_end``, or by default at any kind of line break. A delivery with an ``error``
+    is refused without being read.
     """
-    try:
-        text = spark.read.text(list(paths), recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            absent = error.getMessageParameters()["path"]
-            raise FileNotFoundError(f"File not found: {absent}") from None
-        raise
-    for path in paths:
-        extension, given = PurePosixPath(path).suffix.lower(), Folder(spark, path)
-        if given.is_file() and extension not in EXTENSIONS:
-            raise ValueError(f"File extension {extension} not supported")
-        if given.is_file() and given.size() == 0:
-            raise ValueError(f"File is empty: {path}")
-    return _lines(text)
-
-
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like ``scan_files``, as a stream of the files that appear under ``folder``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader.text(str(folder), recursiveFileLookup=True))
-
-
-def through_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lay archived lines out as text files again, and land those like any delivery.
-
-    Each delivery becomes a folder of consecutive pieces, so no task writes a large one alone. The
-    folder is named by a digest, as the delivery's own name need not be a valid path.
-    """
-    files = scratch.materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("first")))
-    # A file whose first line is lost must not get its second line for a header.
-    blanks = files.where("first > 1").selectExpr("file_name", "1L AS line_no", "'' AS line_text")
-    folder, digest = scratch.new_path(), F.expr("'file-' || md5(file_name)")
-    (
-        stack([lines, blanks])
-        .withColumn("delivery", digest)
-        .repartitionByRange("delivery", "line_no")
-        .sortWithinPartitions("delivery", "line_no")
-        .select("delivery", "line_text")
-        .write.partitionBy("delivery")
-        .text(folder)
-    )
-    text = lines.sparkSession.read.text(folder, lineSep="\n")
-    landed = land(_lines(text, "delivery" if "delivery" in text.columns else "NULL"), scratch)
-    names = files.select(digest.alias("delivery"), "file_name")
-    named = landed.withColumnRenamed("file_name", "delivery").join(names, "delivery")
-    return named.select("file_name", "line_no", "line_text")
-
-
-def land(scanned: DataFrame, scratch: Scratch, leave_out: DataFrame | None = None) -> DataFrame:
-    """Give ``located`` rows, straight from their scan, their ``line_no`` within their file.
-
-    The files are read once, into a compressed copy. Line numbers then follow from the number of
-    lines in each split, which needs no sort and stays right if executors are lost on the way.
-    Files whose ``file_name`` is in ``leave_out`` are not copied.
+
+    name: str
+    pieces: Sequence[str]
+    error: str | None = None
+    line_end: str | None = None
+
+
+def extension_of(name: str) -> str:
+    """The end of a file's name from its last dot on, in lower case."""
+    return re.search(r"(\.[^./]*)?\Z", name)[0].lower()
+
+
+def find_deliveries(spark: SparkSession, paths: Sequence[str]) -> list[Delivery]:
+    """The files in ``paths``, each once: in the order given, and by name within a folder.
+
+    A path that does not exist is tried as a glob pattern, and raises ``FileNotFoundError`` if it
+    matches nothing. Names that start with ``_`` or ``.`` mark unfinished or auxiliary files. Those
+    of a supported format are refused; others, such as ``_SUCCESS``, are no deliveries.
     """
-    lines = scanned.withColumn("serial", F.monotonically_increasing_id())
-    if leave_out is not None:
-        lines = lines.join(leave_out, "file_name", "left_anti")
-    lines = scratch.materialize(lines)
-    in_file = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "block")
-    shifts = (
-        lines.groupBy("file_name", "piece", "block")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-        .select("piece", "block", (F.sum("lines").over(in_file) - F.col("last")).alias("shift"))
-    )
-    numbered = lines.join(scratch.materialize(shifts), ["piece", "block"])
-    return numbered.selectExpr("* EXCEPT (piece, block, serial, shift)", "serial + shift line_no")
-
-
-def located(scan: DataFrame, file_name: str = "_metadata.file_path") -> DataFrame:
-    """Add to any scan of files what ``land`` needs: each row's file and the split that it is in."""
-    return scan.selectExpr(
-        f"CAST({file_name} AS STRING) AS file_name",
-        "_metadata.file_path AS piece",
-        "_metadata.file_block_start AS block",
-        "*",
-    )
-
-
-def _lines(text: DataFrame, file_name: str = "_metadata.file_path") -> DataFrame:
-    return located(text, file_name).withColumnRenamed("value", "line_text")
+    found: dict[str, Delivery] = {}
+    for path in map(str, paths):
+        matches = Folder(spark, path).matches()
+        if not matches:
+            raise FileNotFoundError(f"File not found: {path}")
+        for match in matches:
+            for name, size in Folder(spark, match).file_sizes().items():
+                inner = name.removeprefix(match) or name[name.rindex("/") :]
+                is_hidden = re.search("/[_.]", inner) is not None
+                if not is_hidden or extension_of(name) in EXTENSIONS or f"/{path}".endswith(inner):
+                    found.setdefault(name, Delivery(name, [name], _fault(name, size, is_hidden)))
+    return list(found.values())
+
+
+def except_for(deliveries: Sequence[Delivery], recorded: DataFrame) -> list[Delivery]:
+    """The ``deliveries`` whose name is no ``file_name`` of ``recorded``."""
+    names = [[delivery.name] for delivery in deliveries]
+    offered = constant_rows(recorded.sparkSession, {"file_name": "string"}, names)
+    known = {name for (name,) in recorded.join(offered, "file_name", "semi").distinct().collect()}
+    return [delivery for delivery in deliveries if delivery.name not in known]
+
+
+def _fault(name: str, size: int, is_hidden: bool) -> str | None:
+    if extension_of(name) not in EXTENSIONS:
+        return f"File extension {extension_of(name)} not supported"
+    if is_hidden:
+        return "File is hidden by a name that starts with _ or ."
+    return None if size else "File is empty"

@@ -20,10 +20,10 @@ IS_JSON = "(lower(right(file_name, 5)) = '.json')"
 EXTENSIONS = (".csv", ".json")
 
 _IS_HEADER_LINE = f"(line_no = 1 AND {IS_CSV})"
-_IS_DATA_LINE = f"(line_text != '' AND NOT {_IS_HEADER_LINE})"
+IS_DATA_LINE = f"(line_text != '' AND NOT {_IS_HEADER_LINE})"
 
 # A cell is quoted, with inner quotes doubled, or does not start with a quote, or is empty.
-_CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
@@ -38,15 +38,15 @@ _JSON_OPTIONS = (
 
 def line_headers(lines: DataFrame) -> DataFrame:
     """Per line: the ``headers`` that it names, if any, and whether it ``is_data``."""
-    return _with_json_object(lines, "line_text").selectExpr(
+    return _with_json_object(lines, f"IF({IS_JSON}, line_text, NULL)").selectExpr(
         "file_name",
-        f"IF({_IS_HEADER_LINE}, {_csv_cells()}, map_keys(object)) AS headers",
-        f"{_IS_DATA_LINE} AS is_data",
+        f"IF({_IS_HEADER_LINE}, {csv_cells()}, map_keys(object)) AS headers",
+        f"{IS_DATA_LINE} AS is_data",
     )
 
 
-def inspect_files(lines: DataFrame) -> DataFrame:
-    """One row per file: why it cannot be ingested, if so, and where its fields stand.
+def inspect_files(headers: DataFrame) -> DataFrame:
+    """From ``line_headers``, a row per file: why it is unusable, if so, and where its fields stand.
 
     A JSON file has every header that any of its lines names, so each line's fields become the bits
     of ``found``, which are combined per file.
@@ -55,8 +55,7 @@ def inspect_files(lines: DataFrame) -> DataFrame:
     lacks = {field: f"found & {1 << index} = 0" for index, field in enumerate(FIELDS)}
     lacking = names_where((repr(field.header), lacks[field]) for field in REQUIRED_FIELDS)
     return (
-        line_headers(lines)
-        .groupBy("file_name", "headers")
+        headers.groupBy("file_name", "headers")
         .agg(F.count_if("is_data").alias("data_lines"))
         .transform(_with_places, "headers")
         .groupBy("file_name")
@@ -85,16 +84,27 @@ def inspect_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def records_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The data lines of the ``files`` without an error: 21 fields each, or a ``MALFORMED_LINE``."""
-    kept = [column for column in lines.columns if column != "line_text"]
-    admitted = lines.where(_IS_DATA_LINE).join(files.where("error IS NULL"), "file_name")
+def split_csv(lines: DataFrame) -> DataFrame:
+    """Add the ``cells`` of CSV lines. Their ``places`` are those of their file's header."""
+    return lines.selectExpr("*", f"{csv_cells()} AS cells", "CAST(NULL AS ARRAY<INT>) AS places")
+
+
+def split_json(lines: DataFrame) -> DataFrame:
+    """Add the ``headers``, ``cells`` and ``places`` of JSON lines, all from one parse."""
     # Spark would write 1.50 back as 1.5. Quoting numbers first keeps them as they were delivered.
     numbers_quoted = f"""regexp_replace(line_text, r'{_UP_TO_A_NUMBER}', '$1"$2"')"""
     return (
-        _with_json_object(admitted, numbers_quoted)
-        .selectExpr("*", f"IF({IS_CSV}, {_csv_cells()}, {_json_cells()}) AS cells")
-        .transform(_with_places, "map_keys(object)")
+        _with_json_object(lines, numbers_quoted)
+        .selectExpr("* EXCEPT (object)", "map_keys(object) AS headers", f"{_json_cells()} AS cells")
+        .transform(_with_places, "headers")
+    )
+
+
+def records_of(split: DataFrame, files: DataFrame) -> DataFrame:
+    """Split data lines of ``files`` without an error as 21 fields, or a ``MALFORMED_LINE``."""
+    kept = [name for name in split.columns if name not in ("line_text", "cells", "places")]
+    return (
+        split.join(files.where("error IS NULL"), "file_name")
         .withColumn("places", F.coalesce("header_places", "places"))
         .selectExpr(
             *kept,
@@ -105,6 +115,18 @@ def records_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def csv_cells() -> str:
+    """SQL for the unquoted cells of ``line_text``; null if it is empty or malformed."""
+    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
+    return f"""
+        CASE WHEN line_text = '' THEN NULL
+             WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+             WHEN {matches("line_text", f"(?:{CSV_CELL},)*+{CSV_CELL}")}
+             THEN transform(regexp_extract_all(line_text || ',', r'({CSV_CELL}),'),
+                            cell -> IF(startswith(cell, '"'), {unquoted}, cell))
+        END"""
+
+
 def _with_places(rows: DataFrame, headers: str) -> DataFrame:
     """Add ``places``: for each field its place among ``headers`` from 1, or 0 if it has none."""
     places = ", ".join(
@@ -117,18 +139,6 @@ def _with_places(rows: DataFrame, headers: str) -> DataFrame:
     )
 
 
-def _csv_cells() -> str:
-    """SQL for the unquoted cells of ``line_text``; null if it is empty or malformed."""
-    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    return f"""
-        CASE WHEN line_text = '' THEN NULL
-             WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-             WHEN {matches("line_text", f"(?:{_CSV_CELL},)*+{_CSV_CELL}")}
-             THEN transform(regexp_extract_all(line_text || ',', r'({_CSV_CELL}),'),
-                            cell -> IF(startswith(cell, '"'), {unquoted}, cell))
-        END"""
-
-
 def _json_cells() -> str:
     """SQL for the values of ``object``. Nested ones are read again, without quoted numbers."""
     is_nested = "(startswith(cell, '{') OR startswith(cell, '['))"
@@ -149,7 +159,7 @@ def _with_json_object(lines: DataFrame, line: str) -> DataFrame:
     """Add ``object``: the map that a JSON line holds, or null unless it is exactly one object."""
     is_one_object = "frame.broken IS NULL AND frame.closed AND size(frame.objects) = 1"
     return (
-        lines.selectExpr("*", f"IF({IS_JSON}, {_json_frame(line)}, NULL) AS frame")
+        lines.selectExpr("*", f"{_json_frame(line)} AS frame")
         .selectExpr("*", f"IF({is_one_object}, frame.objects[0], NULL) AS object")
         .drop("frame")
     )

@@ -12,9 +12,6 @@ from kerbside.session import runs_on_one_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A write without rows leaves one file with only a schema, which is far smaller than this.
-_SURELY_FILLED_BYTES = 16 << 10
-
 
 class Folder:
     """A folder on a file system that the session can reach. It need not exist yet."""
@@ -35,13 +32,22 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._entry(name))
 
-    def is_file(self) -> bool:
-        """Whether the path names a plain file instead of a folder."""
-        return self._files.isFile(self._root)
-
-    def size(self) -> int:
-        """The bytes stored under the path."""
-        return self._files.getContentSummary(self._root).getLength()
+    def matches(self) -> list[str]:
+        """The path in full if it exists, and otherwise all that it matches as a glob pattern."""
+        if self._files.exists(self._root):
+            return [self._files.getFileStatus(self._root).getPath().toString()]
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._root) or ()]
+
+    def file_sizes(self) -> dict[str, int]:
+        """The full path and the bytes of each file at or below the path, in order of path."""
+        sizes, folders = {}, [self._root]
+        while folders:
+            for entry in self._files.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    sizes[entry.getPath().toString()] = entry.getLen()
+        return dict(sorted(sizes.items()))
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
@@ -79,12 +85,14 @@ class Folder:
             raise error(f"Cannot move {source} to {target}")
 
 
-def as_pattern(path: str) -> str:
-    """The glob pattern that matches ``path`` alone.
+def escaped(path: str) -> str:
+    """``path`` for Spark's readers, which take every path for a glob pattern."""
+    return re.sub(r"[][{},*?\\]", r"\\\g<0>", str(path))
 
-    Spark's readers take every path for a pattern, and only by one can a stream read a single file.
-    """
-    folder, slash, name = re.sub(r"[][{},*?\\]", r"\\\g<0>", str(path).rstrip("/")).rpartition("/")
+
+def as_pattern(path: str) -> str:
+    """A true glob pattern that matches ``path`` alone; only by one can a stream read one file."""
+    folder, slash, name = escaped(path).rstrip("/").rpartition("/")
     return f"{folder}{slash}{{{name}}}"
 
 
@@ -132,10 +140,3 @@ class Scratch(Folder):
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Like ``Scratch.materialize``, for a result that must outlive the function that made it."""
     return Scratch(frame.sparkSession, purpose).materialize(frame)
-
-
-def holds_rows(spark: SparkSession, path: str, schema: str) -> bool:
-    """Whether a written Parquet folder has any row. Only a very small one needs to be read."""
-    if Folder(spark, path).size() > _SURELY_FILLED_BYTES:
-        return True
-    return not spark.read.schema(schema).parquet(path).isEmpty()

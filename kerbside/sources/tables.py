@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import reduce
 from typing import Protocol
 
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.fields import FIELD_NAMES
-from kerbside.sources.storage import Folder
 
 Columns = Mapping[str, str]
 
@@ -84,10 +84,6 @@ INPUT_COLUMNS: dict[str, Columns] = {
 
 _REASON_KINDS = {"cancellation_reasons": "cancellation", "incomplete_reasons": "incomplete"}
 
-# Spark makes no input split smaller than this, so a small table cannot occupy every core.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 1 << 20
-
 
 class Tables(Protocol):
     """Anything that serves tables by name: a ``Dataset`` or a state of a warehouse."""
@@ -97,6 +93,9 @@ class Tables(Protocol):
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
 
+    def read_months(self, name: str, first: date | None, last: date | None) -> DataFrame:
+        """Like ``read``, but months before ``first`` and after ``last`` may be left out."""
+
 
 class Dataset:
     """The input tables under one folder, each at ``<folder>/<name>.parquet``."""
@@ -118,20 +117,14 @@ class Dataset:
             return self.read("bookings").select("customer_id").dropna().distinct()
         return self.spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(self.path(name))
 
-    def read_for_parsing(self, name: str) -> DataFrame:
-        """A table of unparsed text, dealt over all cores if it has fewer splits than that.
+    def read_months(self, name: str, first: date | None, last: date | None) -> DataFrame:
+        """The whole table, as plain tables are not divided by month."""
+        return self.read(name)
 
-        Parsing costs far more per byte than scanning. A table large enough to fill the cluster by
-        itself is returned as it is, without a shuffle. It has only the columns that its files
-        have, so that validation can tell an absent column from an empty one.
-        """
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """A table with only the columns that its files have, to tell absent from empty ones."""
         stored = self.spark.read.parquet(self.path(name)).columns
-        rows = self.read(name).drop(*(set(INPUT_COLUMNS[name]) - set(stored)))
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, self.path(name)).size()
-        if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+        return self.read(name).drop(*(set(INPUT_COLUMNS[name]) - set(stored)))
 
 
 def ddl(columns: Columns) -> str:

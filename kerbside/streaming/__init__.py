@@ -1,5 +1,6 @@
 """The jobs in continuous form, on Structured Streaming.
 
 None of them uses a watermark. Copies and corrections arrive up to years late and must still be
-recognized, so what has been seen is kept in warehouse tables or in disk-backed state.
+recognized, so what has been seen is kept for good, in keyed state on disk. A batch looks up only
+its own keys there.
 """

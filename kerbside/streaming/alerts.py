@@ -3,64 +3,60 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.moments import period_number
-from kerbside.operators.dedup import keep_last
-from kerbside.operators.skew import salt
+from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset, stack
 from kerbside.streaming.feeds import BATCHES, replay
-from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches, state_on_disk
+from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches
+from kerbside.streaming.state import first_arrivals, with_counts
 from kerbside.warehouse.store import Table, Transaction, Warehouse
 
-WINDOW_ALERTS = Table(
-    "window_alerts",
+# The lowest level that each count takes in.
+_COUNTS = {
+    "record_count": logging.INFO,
+    "error_count": logging.ERROR,
+    "critical_count": logging.CRITICAL,
+}
+WINDOW_COUNTS = Table(
+    "window_counts",
     {
         "window_start": "timestamp_ntz",
         "window_end": "timestamp_ntz",
-        "record_count": "bigint",
-        "error_count": "bigint",
-        "critical_count": "bigint",
+        **dict.fromkeys(_COUNTS, "bigint"),
         "first_error_at": "timestamp_ntz",
     },
+    month_of="window_start",
 )
+WINDOW_ALERTS = replace(WINDOW_COUNTS, name="window_alerts")
 
 
 def start_log_alerts(
     warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW, min_errors: int = 3
 ) -> StreamingQuery:
     """Keep one current alert for each ten-minute window with a critical record or many errors."""
-    level = F.col("levelno")
-    digest = F.unhex(F.sha2("message", 256)).alias("digest")
-    windows = (
-        records.where(level >= logging.INFO)
-        .select("asctime", "levelno", "module", digest, salt(records, ["log_id"]).alias("salt"))
-        # A stream drops duplicates only after a shuffle, so a flood of copies is thinned first.
-        .dropDuplicates()
-        .drop("salt")
-        .dropDuplicates()
-        .groupBy(F.window("asctime", "10 minutes", "5 minutes"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(level >= logging.ERROR).alias("error_count"),
-            F.count_if(level >= logging.CRITICAL).alias("critical_count"),
-            F.min(F.when(level >= logging.ERROR, F.col("asctime"))).alias("first_error_at"),
-        )
-        .where(f"critical_count > 0 OR error_count >= {min_errors}")
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
+    logged = records.where(F.col("levelno") >= logging.INFO).select(
+        "asctime", "levelno", "module", F.unhex(F.sha2("message", 256)).alias("digest")
     )
 
-    def update_outbox(change: Transaction, updated: DataFrame) -> None:
-        # Counts only rise, so the version of an alert with the most records is its current one.
-        both = stack([change.read(WINDOW_ALERTS.name), updated])
-        change.replace(WINDOW_ALERTS.name, keep_last(both, ["window_start"], ["record_count"]))
+    def update_outbox(change: Transaction, batch: DataFrame) -> None:
+        with Scratch(change.spark, "windows") as scratch:
+            added = scratch.materialize(_summed(_in_windows(first_arrivals(batch, logged.columns))))
+            changed = added.select("window_start")
+            held = change.remove(WINDOW_COUNTS.name, changed)
+            windows = scratch.materialize(_summed(stack([held, added])))
+            change.append(WINDOW_COUNTS.name, windows)
+            change.remove(WINDOW_ALERTS.name, changed)
+            alerts = windows.where(f"critical_count > 0 OR error_count >= {min_errors}")
+            change.append(WINDOW_ALERTS.name, alerts)
 
-    with state_on_disk(records.sparkSession):
-        return apply_batches(windows, warehouse, "alerts", [WINDOW_ALERTS], update_outbox, trigger)
+    stream, tables = with_counts(logged, logged.columns), [WINDOW_COUNTS, WINDOW_ALERTS]
+    return apply_batches(stream, warehouse, "alerts", tables, update_outbox, trigger)
 
 
 def stream_log_alerts(
@@ -70,5 +66,20 @@ def stream_log_alerts(
     warehouse = Warehouse(spark, root)
     records = Dataset(spark, folder).read("log_records")
     handed_over = period_number("created_at")
-    replay(records, handed_over, partial(start_log_alerts, warehouse), batches)
+    replay(warehouse, records, handed_over, start_log_alerts, batches)
     return warehouse.read(WINDOW_ALERTS.name)
+
+
+def _in_windows(records: DataFrame) -> DataFrame:
+    return records.withColumn("window", F.window("asctime", "10 minutes", "5 minutes")).selectExpr(
+        "window.start AS window_start",
+        "window.end AS window_end",
+        *(f"int(levelno >= {level}) AS {name}" for name, level in _COUNTS.items()),
+        f"IF(levelno >= {logging.ERROR}, asctime, NULL) AS first_error_at",
+    )
+
+
+def _summed(windows: DataFrame) -> DataFrame:
+    first_error = F.min("first_error_at").alias("first_error_at")
+    counts = (F.sum(name).alias(name) for name in _COUNTS)
+    return windows.groupBy("window_start", "window_end").agg(*counts, first_error)

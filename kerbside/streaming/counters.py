@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.operators.dedup import absent_from
-from kerbside.quality.rates import first_outcomes, verdicts
+from kerbside.quality.rates import verdicts
 from kerbside.session import cached
 from kerbside.sources.tables import Dataset, Tables
 from kerbside.streaming.feeds import BATCHES, replay
 from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, add_to_sums, apply_batches
+from kerbside.streaming.state import SEEN, first_arrivals, with_counts
 from kerbside.warehouse.store import Table, Transaction, Warehouse
 
 QUALITY_COUNTERS = Table(
@@ -25,15 +23,6 @@ QUALITY_COUNTERS = Table(
         "loaded_rows": "bigint",
     },
 )
-COUNTED_OUTCOMES = Table(
-    "counted_outcomes",
-    {
-        "booking_id": "string",
-        "received_date": "date",
-        "rejected_rows": "bigint",
-        "loaded_rows": "bigint",
-    },
-)
 
 
 def start_quality_counters(
@@ -42,15 +31,18 @@ def start_quality_counters(
     """Count per day the landed records that are read, rejected and loaded; the rest are copies."""
 
     def count(change: Transaction, batch: DataFrame) -> None:
-        counted = COUNTED_OUTCOMES.name
         with cached(batch):
-            new = absent_from(first_outcomes(batch), change.read(counted), "booking_id")
-            change.append(counted, new)
-            read = batch.selectExpr("received_date", "1 AS total_rows")
-            add_to_sums(change, QUALITY_COUNTERS, ["received_date"], change.added(counted), read)
+            new = first_arrivals(batch.dropna(subset="booking_id"), ["booking_id"], ["row_id"])
+            moves = (
+                new.selectExpr("received_date", "1 AS loaded_rows"),
+                batch.where(F.isnull(SEEN)).selectExpr(
+                    "received_date", "1 AS total_rows", "int(is_rejected) AS rejected_rows"
+                ),
+            )
+            add_to_sums(change, QUALITY_COUNTERS, ["received_date"], *moves)
 
-    tables = [QUALITY_COUNTERS, COUNTED_OUTCOMES]
-    return apply_batches(verdicts(records), warehouse, "quality", tables, count, trigger)
+    stream = with_counts(verdicts(records), ["booking_id"])
+    return apply_batches(stream, warehouse, "quality", [QUALITY_COUNTERS], count, trigger)
 
 
 def quality_counters(tables: Tables) -> DataFrame:
@@ -71,5 +63,5 @@ def stream_quality_counters(
     """Stream the landed records through the quality counters, and return their final state."""
     warehouse = Warehouse(spark, root)
     records = Dataset(spark, folder).read_for_parsing("raw_rides")
-    replay(records, F.col("row_id"), partial(start_quality_counters, warehouse), batches)
+    replay(warehouse, records, F.col("row_id"), start_quality_counters, batches)
     return quality_counters(warehouse)

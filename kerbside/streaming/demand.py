@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.moments import moment, timestamp_literal
+from kerbside.functions.moments import moment
 from kerbside.operators.cleaning import clean
-from kerbside.operators.dedup import absent_from
-from kerbside.session import cached, run_concurrently
+from kerbside.session import cached
 from kerbside.sources.tables import Dataset
 from kerbside.streaming.feeds import BATCHES, replay
 from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, add_to_sums, apply_batches
+from kerbside.streaming.state import SEEN, first_arrivals, with_counts
 from kerbside.warehouse.store import Table, Transaction, Warehouse
 
 _DELIVERY = ("row_id", "file_name", "received_at")
 _DEMAND_FIELDS = ("booking_id", "booking_date", "booking_time", "vehicle_type")
+_SIGHTING = ("booking_id", "hour_start", "vehicle_type")
 HOURLY_DEMAND = Table(
     "hourly_demand",
     {
@@ -28,10 +27,6 @@ HOURLY_DEMAND = Table(
         "record_count": "bigint",
     },
 )
-COUNTED_DEMAND = Table(
-    "counted_demand",
-    {"sighting": "struct<booking_id:string,hour_start:timestamp_ntz,vehicle_type:string>"},
-)
 LATE_RECORDS = Table(
     "late_records",
     {
@@ -55,21 +50,15 @@ def start_hourly_demand(
 
     Lateness is a fact of each record, not of the batch in which it happens to be read.
     """
-    cleaned = clean(records, _DEMAND_FIELDS, keep=_DELIVERY)
-    is_late = F.expr(f"received_at > booked_at + INTERVAL {allowed_hours} HOURS")
-
-    def count(change: Transaction, batch: DataFrame) -> None:
-        with cached(batch):
-            named = batch.where("booking_id IS NOT NULL")
-            writes = [
-                partial(_count_on_time, change, named.where(~is_late)),
-                partial(change.append, LATE_RECORDS.name, named.where(is_late)),
-            ]
-            run_concurrently(warehouse.spark, writes)
-
-    timed = cleaned.withColumn("booked_at", moment()).drop("booking_time")
-    tables = [HOURLY_DEMAND, COUNTED_DEMAND, LATE_RECORDS]
-    return apply_batches(timed, warehouse, "demand", tables, count, trigger)
+    hour = "CAST(booking_date AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(booked_at))"
+    is_late = f"received_at > booked_at + INTERVAL {allowed_hours} HOURS"
+    timed = (
+        clean(records, _DEMAND_FIELDS, keep=_DELIVERY)
+        .withColumn("booked_at", moment())
+        .selectExpr("*", f"{is_late} AS is_late", f"IF({is_late}, NULL, {hour}) AS hour_start")
+    )
+    stream, tables = with_counts(timed, _SIGHTING), [HOURLY_DEMAND, LATE_RECORDS]
+    return apply_batches(stream, warehouse, "demand", tables, _count_batch, trigger)
 
 
 def stream_hourly_demand(
@@ -78,24 +67,14 @@ def stream_hourly_demand(
     """Stream the landed records through the demand counts, and return their final state."""
     warehouse = Warehouse(spark, root)
     records = Dataset(spark, folder).read("raw_rides").select(*_DELIVERY, *_DEMAND_FIELDS)
-    replay(records, F.col("row_id"), partial(start_hourly_demand, warehouse), batches)
+    replay(warehouse, records, F.col("row_id"), start_hourly_demand, batches)
     return warehouse.read(HOURLY_DEMAND.name)
 
 
-def _count_on_time(change: Transaction, records: DataFrame) -> None:
-    on_time = records.selectExpr(
-        "booking_id",
-        "CAST(booking_date AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(booked_at)) AS hour_start",
-        "vehicle_type",
-    )
-    earliest = on_time.agg(F.min("hour_start")).first()[0]
-    if earliest is None:
-        return
-    # Records on time are recent, so the stored blocks of all earlier hours are passed over.
-    counted = COUNTED_DEMAND.name
-    recent = change.read(counted).where(F.col("sighting.hour_start") >= timestamp_literal(earliest))
-    sightings = on_time.distinct().selectExpr("struct(*) AS sighting")
-    change.append(counted, absent_from(sightings, recent, "sighting"))
-    bookings = change.added(counted).selectExpr("sighting.*", "1 AS booking_count")
-    read = on_time.selectExpr("*", "1 AS record_count")
-    add_to_sums(change, HOURLY_DEMAND, ["hour_start", "vehicle_type"], bookings, read)
+def _count_batch(change: Transaction, batch: DataFrame) -> None:
+    with cached(batch):
+        change.append(LATE_RECORDS.name, batch.where("booking_id IS NOT NULL AND is_late"))
+        on_time = batch.dropna(subset=["booking_id", "hour_start"]).select(*_SIGHTING, SEEN)
+        bookings = first_arrivals(on_time, _SIGHTING).withColumn("booking_count", F.lit(1))
+        records = on_time.where(F.isnull(SEEN)).withColumn("record_count", F.lit(1))
+        add_to_sums(change, HOURLY_DEMAND, ["hour_start", "vehicle_type"], bookings, records)

@@ -1,15 +1,17 @@
-"""Where streams come from: a watched folder, or a stored table played back through one."""
+"""Where streams come from: a watched folder, or stored data played back through one."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.batches import batch_number
-from kerbside.sources.storage import Folder, Scratch
+from kerbside.sources.storage import Folder
 from kerbside.sources.tables import Columns, ddl
+from kerbside.warehouse.store import Warehouse
 
 BATCHES = 3
 
@@ -20,24 +22,46 @@ def watch_folder(spark: SparkSession, folder: str, columns: Columns) -> DataFram
 
 
 def replay(
+    warehouse: Warehouse,
     rows: DataFrame,
     order: Column,
-    start: Callable[[DataFrame], StreamingQuery],
+    start: Callable[[Warehouse, DataFrame], StreamingQuery],
     batches: int = BATCHES,
 ) -> None:
-    """Backfill a streaming job: deliver stored ``rows`` to it in batches of rising ``order``.
+    """Backfill a streaming job: ``deliver`` stored ``rows`` in batches of rising ``order``."""
 
-    The job is started anew for every delivery and resumes from its checkpoint, as it would under a
-    scheduler.
-    """
-    spark = rows.sparkSession
-    with Scratch(spark, "replay") as scratch:
-        waiting, inbox = Folder(spark, scratch.new_path()), Folder(spark, scratch.new_path())
+    def lay_out(folder: str) -> None:
         numbered = rows.withColumn("batch", batch_number(rows, order, batches))
-        numbered.write.parquet(waiting.path, partitionBy="batch")
-        inbox.create()
-        stream = watch_folder(spark, inbox.path, dict(rows.dtypes))
-        for delivery in (f"batch={number}" for number in range(batches)):
-            if waiting.contains(delivery):
-                waiting.hand_over(delivery, inbox)
-            start(stream).awaitTermination()
+        numbered.write.parquet(folder, partitionBy="batch")
+
+    def start_on(inbox: str) -> StreamingQuery:
+        return start(warehouse, watch_folder(warehouse.spark, inbox, dict(rows.dtypes)))
+
+    deliver(warehouse, start.__name__, lay_out, start_on)
+
+
+def deliver(
+    warehouse: Warehouse,
+    name: str,
+    lay_out: Callable[[str], None],
+    start: Callable[[str], StreamingQuery],
+) -> None:
+    """Move the ``batch=<n>`` folders that ``lay_out`` writes into a job's inbox, one at a time.
+
+    The job is started anew for each and resumes from its checkpoint, as it would under a scheduler.
+    The batches are written once and lie in the warehouse with the checkpoint, so a later call
+    delivers only those that are still waiting.
+    """
+    spark, feed = warehouse.spark, Folder(warehouse.spark, f"{warehouse.root}/_feeds/{name}")
+    if not feed.contains("waiting"):
+        draft = Folder(spark, f"{feed.path}/draft-{uuid.uuid4().hex}")
+        lay_out(f"{draft.path}/waiting")
+        draft.hand_over("waiting", feed)
+    waiting, inbox = Folder(spark, f"{feed.path}/waiting"), Folder(spark, f"{feed.path}/inbox")
+    inbox.create()
+    batches = sorted((batch for batch in waiting.names() if batch.startswith("batch=")), key=len)
+    if inbox.names() or not batches:
+        start(inbox.path).awaitTermination()
+    for batch in batches:
+        waiting.hand_over(batch, inbox)
+        start(inbox.path).awaitTermination()

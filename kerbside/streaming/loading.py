@@ -2,74 +2,68 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.moments import period_number, utc_now
-from kerbside.operators.cleaning import clean
-from kerbside.operators.dedup import stored_for
-from kerbside.operators.sifting import sift
-from kerbside.plans.deliveries import ingest_lines
-from kerbside.plans.ingest import address, finished_files
-from kerbside.plans.transfer import insert_staged
-from kerbside.sources.files import land, watch_files
+from kerbside.operators.dedup import absent_from
+from kerbside.operators.sifting import cleaned_or_rejected
+from kerbside.plans.ingest import address
+from kerbside.plans.transfer import KEYS, insert_staged, offered_keys
 from kerbside.sources.storage import Scratch
-from kerbside.sources.tables import Dataset
-from kerbside.streaming.feeds import BATCHES, replay
-from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches, for_each_batch
+from kerbside.sources.tables import Dataset, stack
+from kerbside.streaming.feeds import BATCHES, replay, watch_folder
+from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, apply_batches
+from kerbside.streaming.state import SEEN, first_arrivals, with_counts
 from kerbside.warehouse.events import with_events
 from kerbside.warehouse.lookups import with_names
 from kerbside.warehouse.schema import CORE_TABLES, PICKUP, STATUS, STG_REJECTS, STG_RIDES, VEHICLE
 from kerbside.warehouse.setup import adopt, set_up
-from kerbside.warehouse.store import Transaction, Warehouse
-
-
-def start_file_ingest(
-    warehouse: Warehouse, folder: str, trigger: Trigger = AVAILABLE_NOW, files_per_batch: int = 1000
-) -> StreamingQuery:
-    """Load every CSV or JSON-lines file that appears under ``folder`` into staging and the core.
-
-    Each file is a run of its own, and the ledger keeps a repeated batch from loading it twice.
-    """
-
-    def load(batch: DataFrame, _: int) -> None:
-        with Scratch(warehouse.spark, "landing") as scratch:
-            ingest_lines(warehouse, land(batch, scratch, finished_files(warehouse)))
+from kerbside.warehouse.store import Table, Transaction, Warehouse
 
-    lines = watch_files(warehouse.spark, folder, files_per_batch)
-    return for_each_batch(lines, warehouse, "files", load, trigger)
+_CORE_KEY = {"table_name": "string", "key": "string"}
+# The core's keys that the transfer stream did not insert: from before its first start, and since.
+INITIAL_KEYS = Table("transfer_initial_keys", _CORE_KEY)
+OTHER_KEYS = Table("transfer_keys_of_other_jobs", _CORE_KEY)
 
 
 def start_staging(
     warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Stage the first valid record of every booking in a stream of landed records.
-
-    Staging itself is the memory of what has been seen, so no copy comes too late to be known.
-    """
+    """Stage the first valid record of every booking in a stream of landed records."""
 
     def stage_batch(change: Transaction, batch: DataFrame) -> None:
-        staged = change.read("stg_rides").select("booking_id").distinct()
-        known = stored_for(staged, clean(batch, ["booking_id"]), "booking_id")
-        # Rejects always stay. Their row ids stand in as keys, so that they spread over all tasks.
-        key = "IF(reject_reason IS NULL, booking_id, string(row_id))"
-        is_known = F.expr(f"known_id = {key} AND reject_reason IS NULL")
-        new = sift(batch, within=()).join(known.toDF("known_id"), is_known, "left_anti")
+        new = first_arrivals(batch, ["valid_id", "rejected_row"], ["row_id"])
         change.append_routed(["stg_rides", "stg_rejects"], address(new, utc_now()))
 
-    tables = [STG_RIDES, STG_REJECTS]
-    return apply_batches(records, warehouse, "staging", tables, stage_batch, trigger)
+    # Each reject is a group of its own that has no count, so it always stays.
+    rows = cleaned_or_rejected(records).selectExpr(
+        "*",
+        "IF(reject_reason IS NULL, booking_id, NULL) AS valid_id",
+        "IF(reject_reason IS NULL, NULL, row_id) AS rejected_row",
+    )
+    stream, tables = with_counts(rows, ["valid_id"]), [STG_RIDES, STG_REJECTS]
+    return apply_batches(stream, warehouse, "staging", tables, stage_batch, trigger)
 
 
 def start_transfer(
     warehouse: Warehouse, staged: DataFrame, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Insert what the core lacks from a stream of staged loads that come in the order written."""
-    insert = partial(insert_staged, customer_first=False)
-    return apply_batches(staged, warehouse, "transfer", CORE_TABLES, insert, trigger)
+    """Insert what the core lacks from a stream of staged loads that come in the order written.
+
+    The core's keys enter the stream's state once, at the first start. After that a batch reads only
+    the keys that other jobs have added. A key that is deleted from the core stays known.
+    """
+    with warehouse.transaction() as setup:
+        setup.create(*CORE_TABLES, INITIAL_KEYS, OTHER_KEYS)
+        if not setup.position(INITIAL_KEYS.name):
+            setup.replace(INITIAL_KEYS.name, stack(_keys_after(setup, name) for name in KEYS))
+            _note_ends(setup)
+    initial = f"{warehouse.root}/{setup.position(INITIAL_KEYS.name)}"
+    keys = stack([offered_keys(staged), watch_folder(warehouse.spark, initial, _CORE_KEY)])
+    stream = stack([staged, keys.groupBy(*_CORE_KEY).agg(F.count("*").alias(SEEN))])
+    return apply_batches(stream, warehouse, "transfer", (), _transfer_batch, trigger)
 
 
 def stream_ingest_rides(
@@ -78,7 +72,7 @@ def stream_ingest_rides(
     """Stream the landed records into staging, and read its bookings back."""
     warehouse = set_up(spark, root)
     records = Dataset(spark, folder).read_for_parsing("raw_rides")
-    replay(records, F.col("row_id"), partial(start_staging, warehouse), batches)
+    replay(warehouse, records, F.col("row_id"), start_staging, batches)
     return warehouse.read("stg_rides").select(
         "booking_id",
         "row_id",
@@ -99,12 +93,11 @@ def stream_stage_to_core(
     """Stream the staged loads into a copy of the core, and read the new bookings back."""
     dataset = Dataset(spark, folder)
     warehouse = adopt(set_up(spark, root), dataset)
-    start = warehouse.current().position("bookings")
     written = period_number("ingestion_ts")
-    replay(dataset.read("stg_rides"), written, partial(start_transfer, warehouse), batches)
+    replay(warehouse, dataset.read("stg_rides"), written, start_transfer, batches)
     core = warehouse.current()
-    added = with_events(core.read("bookings", after=start), core)
-    return with_names(added, core, STATUS, VEHICLE, PICKUP).select(
+    added = absent_from(core.read("bookings"), dataset.read("bookings"), "booking_id")
+    return with_names(with_events(added, core), core, STATUS, VEHICLE, PICKUP).select(
         "booking_id",
         "booking_date",
         "customer_id",
@@ -115,3 +108,30 @@ def stream_stage_to_core(
         "cancelled_by",
         "is_incomplete",
     )
+
+
+def _transfer_batch(change: Transaction, batch: DataFrame) -> None:
+    ends = change.table(OTHER_KEYS.name).marks
+    if grown := [name for name in KEYS if change.position(name) not in (None, ends[name])]:
+        change.append(OTHER_KEYS.name, stack(_keys_after(change, t, ends[t]) for t in grown))
+    with Scratch(change.spark, "batch") as scratch:
+        batch = scratch.materialize(batch)
+        staged = batch.where(F.isnull(SEEN))
+        offers = offered_keys(staged).groupBy(*_CORE_KEY).count()
+        seen_before = batch.join(offers, [*_CORE_KEY]).where(f"{SEEN} > count").select(*_CORE_KEY)
+        known = stack([scratch.materialize(seen_before), change.read(OTHER_KEYS.name)])
+
+        def stored(name: str) -> DataFrame:
+            return known.where(F.col("table_name") == name).select(F.col("key").alias(KEYS[name]))
+
+        insert_staged(change, staged, customer_first=False, stored=stored)
+    _note_ends(change)
+
+
+def _keys_after(change: Transaction, name: str, position: str | None = None) -> DataFrame:
+    return change.read(name, position).selectExpr(f"'{name}' AS table_name", f"{KEYS[name]} AS key")
+
+
+def _note_ends(change: Transaction) -> None:
+    for name in KEYS:
+        change.mark(OTHER_KEYS.name, name, change.position(name) or "")

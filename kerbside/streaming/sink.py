@@ -4,41 +4,29 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.measures import exact_total
-from kerbside.session import default_settings, runs_on_one_machine
-from kerbside.sources.tables import stack
+from kerbside.functions.moments import utc_now
+from kerbside.plans.ingest import FINISHED, record_failure, timed
+from kerbside.sources.tables import constant_rows, stack
+from kerbside.streaming.state import state_on_disk
 from kerbside.warehouse.store import Table, Transaction, Warehouse
 
 # Arguments of ``DataStreamWriter.trigger``. The default works off what is there and then stops.
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_RUN = {"batch": "bigint", "started_at": "timestamp_ntz", "outcome": "string"}
 
-# PySpark sets up its callbacks on first use, which two threads must not do at once.
+# Starting a stream borrows the session's settings and sets up callbacks, so threads take turns.
 _STARTING = threading.Lock()
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings under which to start a stream whose state never expires and may outgrow memory."""
-    settings = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if runs_on_one_machine(spark):
-        # Partitions of state are never coalesced, and the default of 200 swamps a few cores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return default_settings(spark, settings)
-
-
 def apply_batches(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -49,21 +37,28 @@ def apply_batches(
 ) -> StreamingQuery:
     """Start the stream ``name``, whose batches ``apply`` writes to ``tables`` in one commit each.
 
-    The commit also records the batch's number, so a batch that Spark delivers again after a stop
-    is recognized.
+    The table ``<name>_batches`` records every attempt as finished or failed, with its time. A batch
+    is finished in the same commit as its rows, so one that Spark delivers again is recognized.
     """
+    ledger = Table(f"{name}_batches", {**_RUN, "error": "string", "seconds": "double"})
     bookmark = f"stream:{name}"
     with warehouse.transaction() as setup:
-        setup.create(*tables)
+        setup.create(ledger, *tables)
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as change:
-            if number > change.table(tables[0].name).marks.get(bookmark, -1):
-                apply(change, batch)
-                change.mark(tables[0].name, bookmark, number)
-            else:
-                # Stateful operators save their state only when the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
+        run = constant_rows(warehouse.spark, _RUN, [(number, utc_now().isoformat(), FINISHED)])
+        try:
+            with warehouse.transaction() as change:
+                if number > change.table(ledger.name).marks.get(bookmark, -1):
+                    apply(change, batch)
+                    change.append(ledger.name, timed(run))
+                    change.mark(ledger.name, bookmark, number)
+                else:
+                    # Stateful operators save their state only when the batch is read to its end.
+                    batch.write.format("noop").mode("append").save()
+        except Exception as error:
+            record_failure(warehouse, ledger.name, run, error)
+            raise
 
     return for_each_batch(stream, warehouse, name, apply_once, trigger)
 
@@ -77,9 +72,9 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a stream whose checkpoint lies in the warehouse, as neither is of use alone."""
     writer = stream.writeStream.outputMode("update").trigger(**trigger)
-    with _STARTING:
-        writer = writer.foreachBatch(action)
-    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    checkpoint = f"{warehouse.root}/_streams/{name}"
+    with _STARTING, state_on_disk(stream.sparkSession):
+        return writer.foreachBatch(action).start(checkpointLocation=checkpoint)
 
 
 def add_to_sums(change: Transaction, table: Table, keys: Sequence[str], *moves: DataFrame) -> None:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.moments import period_number
-from kerbside.operators.dedup import keep_last, stored_for
 from kerbside.sources.tables import Dataset
 from kerbside.streaming.feeds import BATCHES, replay
 from kerbside.streaming.sink import AVAILABLE_NOW, Trigger, add_to_sums, apply_batches
@@ -27,16 +24,6 @@ DASHBOARD_TOTALS = Table(
         "revenue": "decimal(28,2)",
     },
 )
-_CONTRIBUTION = "struct<booking_date:date,vehicle_type:string,completed:int,value:decimal(12,2)>"
-COUNTED_VERSIONS = Table(
-    "counted_versions",
-    {
-        "booking_id": "string",
-        "ingestion_ts": "timestamp_ntz",
-        "counted": _CONTRIBUTION,
-        "withdrawn": _CONTRIBUTION,
-    },
-)
 
 
 def start_dashboard_totals(
@@ -44,45 +31,35 @@ def start_dashboard_totals(
 ) -> StreamingQuery:
     """Keep daily totals of each booking's latest version, in whatever order versions arrive.
 
-    A newer version is logged together with the one it withdraws, so a batch writes only what it
-    changes and the totals move by the difference.
+    A booking's state has one entry for each load that held it, stamped with the batch that brought
+    it; copies within a load are merged before the shuffle. A batch adds the latest version of each
+    of its bookings to the totals, and takes out the one that was the latest before.
     """
 
-    def latest(rows: DataFrame) -> DataFrame:
-        columns = rows.select("booking_id", "ingestion_ts", "counted")
-        return keep_last(columns, ["booking_id"], ["ingestion_ts", "counted"])
-
-    def count(change: Transaction, batch: DataFrame) -> None:
-        log = COUNTED_VERSIONS.name
-        held = latest(stored_for(change.read(log), batch, "booking_id"))
-        newer = (
-            latest(batch)
-            .join(held.toDF("booking_id", "held_since", "withdrawn"), "booking_id", "left")
-            .where("held_since IS NULL OR ingestion_ts > held_since")
-        )
-        change.append(log, newer)
-        moves = (
-            change.added(log)
-            .selectExpr("stack(2, 1, counted, -1, withdrawn) AS (sign, version)")
-            .where("version IS NOT NULL")
-            .selectExpr(
-                "version.booking_date",
-                "version.vehicle_type",
-                "sign AS booking_count",
-                "sign * version.completed AS completed_count",
-                "sign * version.value AS revenue",
-            )
-        )
+    def count(change: Transaction, moves: DataFrame) -> None:
         add_to_sums(change, DASHBOARD_TOTALS, ["booking_date", "vehicle_type"], moves)
 
-    versions = staged.where("booking_id IS NOT NULL").selectExpr(
-        "booking_id",
-        "ingestion_ts",
-        f"(booking_date, vehicle_type, int(booking_status <=> '{COMPLETED}') AS completed,"
-        " booking_value AS value) AS counted",
+    completed = f"int(booking_status <=> '{COMPLETED}') AS completed"
+    version = f"(ingestion_ts, booking_date, vehicle_type, {completed}, booking_value, batch_time)"
+    # In a stream the current timestamp is that of the batch, and the same if the batch is repeated.
+    moves = (
+        staged.where("booking_id IS NOT NULL")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("booking_id")
+        .agg(F.expr(f"collect_set({version}) AS versions"))
+        .withColumn("now", F.current_timestamp())
+        .selectExpr("versions", "filter(versions, version -> version.batch_time != now) AS earlier")
+        .selectExpr("stack(2, 1, array_max(versions), -1, array_max(earlier)) AS (sign, version)")
+        .where("version IS NOT NULL")
+        .selectExpr(
+            "version.booking_date",
+            "version.vehicle_type",
+            "sign AS booking_count",
+            "sign * version.completed AS completed_count",
+            "sign * version.booking_value AS revenue",
+        )
     )
-    tables = [DASHBOARD_TOTALS, COUNTED_VERSIONS]
-    return apply_batches(versions, warehouse, "dashboard", tables, count, trigger)
+    return apply_batches(moves, warehouse, "dashboard", [DASHBOARD_TOTALS], count, trigger)
 
 
 def stream_dashboard_totals(
@@ -92,6 +69,6 @@ def stream_dashboard_totals(
     warehouse = Warehouse(spark, root)
     staged = Dataset(spark, folder).read("stg_rides").select(*_TOTALS_FIELDS, "ingestion_ts")
     written = period_number("ingestion_ts")
-    replay(staged, written, partial(start_dashboard_totals, warehouse), batches)
+    replay(warehouse, staged, written, start_dashboard_totals, batches)
     totals = warehouse.read(DASHBOARD_TOTALS.name)
     return totals.withColumn("revenue", F.col("revenue").cast("double"))

@@ -114,13 +114,15 @@ INGEST_RUNS = Table(
         "seconds": "double",
     },
 )
+# The runs whose rows are staged but not yet transferred.
+OPEN_RUNS = Table("open_runs", INGEST_RUNS.columns)
 
 _LOG_COLUMNS = {**INPUT_COLUMNS["log_records"], "log_month": "date"}
 ERROR_LOG = Table("error_log", _LOG_COLUMNS, divided_by="log_month")
 DATA_LOG = Table("data_log", _LOG_COLUMNS, divided_by="log_month")
 ALERT_OUTBOX = Table("alert_outbox", INPUT_COLUMNS["log_records"])
 
-BOOKINGS = Table("bookings", _widened(INPUT_COLUMNS["bookings"]))
+BOOKINGS = Table("bookings", _widened(INPUT_COLUMNS["bookings"]), month_of="booking_date")
 
 STAGING_TABLES = (STG_RIDES, STG_REJECTS, ERROR_LOG, DATA_LOG)
 CORE_TABLES = (

@@ -17,11 +17,14 @@ from kerbside.warehouse.schema import (
     CORE_NAMES,
     CORE_TABLES,
     INGEST_RUNS,
+    OPEN_RUNS,
     ROLES,
     STAGING_TABLES,
 )
-from kerbside.warehouse.store import Transaction, Warehouse
+from kerbside.warehouse.store import Snapshot, Transaction, Warehouse
 
+# The bookmark on a table that says where its adopted rows end.
+_ADOPTED_UP_TO = "adopted_up_to"
 # Counting upward never gets to ids this large, so placeholders up there need no reservation.
 _OUT_OF_REACH = 1 << 62
 
@@ -30,7 +33,7 @@ def set_up(spark: SparkSession, root: str | None = None) -> Warehouse:
     """Open a warehouse and create the tables that it lacks. Doing so again changes nothing."""
     warehouse = Warehouse(spark, root)
     with warehouse.transaction() as change:
-        change.create(*STAGING_TABLES, *CORE_TABLES, INGEST_RUNS, ALERT_OUTBOX)
+        change.create(*STAGING_TABLES, *CORE_TABLES, INGEST_RUNS, OPEN_RUNS, ALERT_OUTBOX)
     return warehouse
 
 
@@ -43,7 +46,8 @@ def adopt(
     they are. Later loads never write to them, but their owner must leave them in place.
     """
     with warehouse.transaction() as change:
-        empty = [name for name in names if not change.table(name).parts]
+        tables = map(change.table, names)
+        empty = [t.name for t in tables if not t.parts and _ADOPTED_UP_TO not in t.marks]
         actions = [partial(_reserve_ids_in_use, change, dataset, empty)]
         for name in empty:
             if copy or name not in INPUT_COLUMNS:
@@ -51,9 +55,23 @@ def adopt(
             else:
                 change.link(name, dataset.path(name))
         run_concurrently(warehouse.spark, actions)
+        for name in filter(change.position, empty):
+            change.mark(name, _ADOPTED_UP_TO, change.position(name))
     return warehouse
 
 
+def loaded_parts(state: Snapshot, name: str) -> Sequence[str]:
+    """The parts of a table that loads have added, as opposed to those that were adopted.
+
+    Raises ``ValueError`` if a merge or a compaction has mixed the two.
+    """
+    table = state.table(name)
+    adopted = table.marks.get(_ADOPTED_UP_TO)
+    if adopted and adopted not in table.parts:
+        raise ValueError(f"The adopted rows of {name} can no longer be told from the loaded ones")
+    return table.parts[table.parts.index(adopted) + 1 :] if adopted else table.parts
+
+
 def row_counts(tables: Tables, names: Sequence[str]) -> DataFrame:
     """``table_name`` and ``row_count`` for each of the named tables, empty ones included."""
     columns = {"table_name": "string", "row_count": "bigint"}

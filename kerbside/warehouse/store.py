@@ -4,8 +4,11 @@ Plain Parquet has no transactions, so every write goes to a new folder and count
 numbered commit file lists it. Readers see a load whole or not at all, a job that dies leaves
 nothing visible, and no file is ever overwritten or removed.
 
-    <root>/loads/load=<id>/table=<name>/part-*.parquet
+    <root>/loads/load=<id>/table=<name>/[month=<first day>/]part-*.parquet
     <root>/_commits/<version>.json
+
+A commit lists what has changed since the version whose number lacks its lowest bit. Any version is
+then read from a few files, and each folder is listed only a few times.
 """
 
 from __future__ import annotations
@@ -17,13 +20,16 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.functions.text import literals
 from kerbside.session import default_settings
-from kerbside.sources.storage import Folder, holds_rows, scratch_folder
-from kerbside.sources.tables import Columns, Dataset, Tables, conform, ddl, no_rows
+from kerbside.sources.storage import Folder, scratch_folder
+from kerbside.sources.tables import Columns, Dataset, Tables, conform, ddl, no_rows, stack
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +38,7 @@ TARGET = "table"
 
 _COMMITS = "_commits"
 _LOAD = "loads/load="
+_MONTH, _FILE = "month", "__file"
 # Opening a file for each day takes time however few bytes it gets, so small tasks stay apart.
 _MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 # A rename on a local disk can replace its target, so the threads of one application take turns.
@@ -44,15 +51,23 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition and, once stored, its folders and the bookmarks that jobs keep on it."""
+    """A table's definition and, once stored, its folders and the bookmarks that jobs keep on it.
+
+    A load has a folder for each value of the column ``divided_by``, or for each month of the date
+    in the column ``month_of``.
+    """
 
     name: str
     columns: Columns
     divided_by: str | None = None
+    month_of: str | None = None
     parts: Sequence[str] = field(default_factory=list)
     marks: Mapping[str, str | int] = field(default_factory=dict)
 
 
+_NO_TABLE = Table("", {})
+
+
 class Snapshot:
     """The tables of a warehouse as they were at one version."""
 
@@ -79,12 +94,15 @@ class Snapshot:
         table = self.table(name)
         if not parts:
             return no_rows(self.spark, table.columns)
-        reader = self.spark.read.schema(ddl(table.columns))
-        paths = [f"{self.root}/{part}" if part.startswith(_LOAD) else part for part in parts]
-        if table.divided_by:
-            reader = reader.option("basePath", f"{self.root}/loads")
-            return reader.parquet(*paths).select(*table.columns)
-        return reader.parquet(*paths)
+        return self._scan(table, parts).selectExpr(*(f"`{name}`" for name in table.columns))
+
+    def read_months(self, name: str, first: date | None, last: date | None) -> DataFrame:
+        """Like ``read``, but months before ``first`` and after ``last`` are not opened."""
+        table = self.table(name)
+        if not (table.month_of and table.parts and (first or last)):
+            return self.read(name)
+        wanted = F.col(_MONTH).between((first or date.min).replace(day=1), last or date.max)
+        return self._scan(table, table.parts).where(wanted).select(*table.columns)
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its own name."""
@@ -96,6 +114,19 @@ class Snapshot:
         parts = self.table(name).parts
         return parts[-1] if parts else None
 
+    def _scan(self, table: Table, parts: Sequence[str], *extra: str) -> DataFrame:
+        """The rows of some folders with their month, if the table has months, and ``extra`` SQL."""
+        scans = []
+        if own := [f"{self.root}/{part}" for part in parts if part.startswith(_LOAD)]:
+            columns = {**table.columns, _MONTH: "date"} if table.month_of else table.columns
+            reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.root}/loads")
+            scans.append(reader.parquet(*own))
+        if linked := [part for part in parts if not part.startswith(_LOAD)]:
+            scan = self.spark.read.schema(ddl(table.columns)).parquet(*linked)
+            month = {_MONTH: _month(table)} if table.month_of else {}
+            scans.append(scan.withColumns(month))
+        return stack(scan.selectExpr("*", *extra) if extra else scan for scan in scans)
+
 
 class Transaction(Snapshot):
     """Changes that others cannot see yet. Reading through it includes them."""
@@ -127,7 +158,7 @@ class Transaction(Snapshot):
             logger.warning("Nothing written: the rows share no column with %s", name)
             return
         part = self._write_part(table, rows)
-        if holds_rows(self.spark, f"{self.root}/{part}", ddl(table.columns)):
+        if not self.read_parts(name, [part]).isEmpty():
             self.link(name, part)
 
     def append_routed(self, names: Sequence[str], rows: DataFrame) -> None:
@@ -153,6 +184,40 @@ class Transaction(Snapshot):
         """Make ``rows``, which may be derived from the table itself, its whole content."""
         self._update(name, parts=[self._write_part(self.table(name), rows)])
 
+    def clear(self, name: str) -> None:
+        """Leave a table without rows."""
+        self._update(name, parts=[])
+
+    def remove(self, name: str, keys: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
+        """Take out and return the rows that match a row of ``keys``, from all parts or ``among``.
+
+        Only the folders that hold such a row are written again, and they move to the table's end.
+        If the keys include the date that divides the table, other months are not even searched.
+        """
+        table = self.table(name)
+        among = table.parts if among is None else among
+        if not among:
+            return no_rows(self.spark, table.columns)
+        rows = self._scan(table, among, f"_metadata.file_path AS {_FILE}")
+        if table.month_of in keys.columns:
+            months = keys.select(_month(table)).distinct().collect()
+            rows = rows.where(F.col(_MONTH).isin([month for (month,) in months]))
+        folder = F.regexp_extract(_FILE, f".*/({_LOAD}.*)/", 1)
+        found = rows.join(keys, keys.columns, "left_semi").select(folder).distinct().collect()
+        touched = {folder for (folder,) in found if folder}
+        if len(touched) < len(found):
+            touched |= {part for part in among if not part.startswith(_LOAD)}
+
+        kept, broken_up = [], {folder.rpartition("/")[0] for folder in touched}
+        for part in table.parts:
+            names = Folder(self.spark, f"{self.root}/{part}").names() if part in broken_up else []
+            kept += [f"{part}/{name}" for name in names if "=" in name] or [part]
+        old = self.read_parts(name, sorted(touched))
+        self._update(name, parts=[part for part in kept if part not in touched])
+        if touched:
+            self.append(name, old.join(keys, keys.columns, "left_anti"))
+        return old.join(keys, keys.columns, "left_semi")
+
     def save(self, name: str, rows: DataFrame, divided_by: str | None = None) -> None:
         """Create or replace a derived table that takes its columns from ``rows``."""
         self.create(Table(name, {}))
@@ -173,7 +238,10 @@ class Transaction(Snapshot):
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = f"{_new_load()}/{TARGET}={table.name}"
-        _write(conform(rows, table.columns), f"{self.root}/{part}", [], table.divided_by)
+        rows, divided_by = conform(rows, table.columns), table.divided_by
+        if table.month_of:
+            rows, divided_by = rows.withColumn(_MONTH, _month(table)), _MONTH
+        _write(rows, f"{self.root}/{part}", [], divided_by)
         return part
 
     def _update(self, name: str, **changes) -> None:
@@ -203,8 +271,13 @@ class Warehouse:
 
     def at(self, version: int) -> Snapshot:
         """An earlier state. Version 0 has no tables."""
-        listed = json.loads(self._commits.read_text(_commit_name(version))) if version else []
-        tables = {table["name"]: Table(**table) for table in listed}
+        if not version:
+            return Snapshot(self.spark, self.root, 0, {})
+        tables = self.at(version & (version - 1)).tables
+        for entry in json.loads(self._commits.read_text(_commit_name(version))):
+            earlier = tables.get(entry["name"], _NO_TABLE)
+            entry["parts"][:0] = earlier.parts[: entry.pop("kept_parts", 0)]
+            tables[entry["name"]] = Table(**entry | {"marks": {**earlier.marks, **entry["marks"]}})
         return Snapshot(self.spark, self.root, version, tables)
 
     def read(self, name: str) -> DataFrame:
@@ -238,9 +311,16 @@ class Warehouse:
                 if latest.tables.get(name) != change.base.tables.get(name):
                     raise ConcurrentChange(f"{name} was changed by another job")
             mine = {name: table for name, table in change.tables.items() if name in change.used}
-            listed = [asdict(table) for table in {**latest.tables, **mine}.values()]
+            after = Snapshot(self.spark, self.root, latest.version + 1, {**latest.tables, **mine})
+            earlier = self.at(after.version & latest.version).tables
+            listed = [
+                _changes(earlier.get(name, _NO_TABLE), table)
+                for name, table in after.tables.items()
+                if table != earlier.get(name)
+            ]
             try:
-                self._commits.publish_text(_commit_name(latest.version + 1), json.dumps(listed))
+                self._commits.publish_text(_commit_name(after.version), json.dumps(listed))
+                self._latest = after
                 return
             except FileExistsError:
                 continue
@@ -273,6 +353,17 @@ def _write(rows: DataFrame, path: str, folders: list[str], divided_by: str | Non
         rows.write.parquet(path, partitionBy=folders)
 
 
+def _month(table: Table) -> Column:
+    return F.trunc(F.col(table.month_of).cast("date"), "month")
+
+
+def _changes(earlier: Table, table: Table) -> dict:
+    """A table's entry in a commit: its definition, and the parts and bookmarks that are new."""
+    kept = len(commonprefix([list(earlier.parts), list(table.parts)]))
+    marks = {key: value for key, value in table.marks.items() if earlier.marks.get(key) != value}
+    return asdict(replace(table, parts=table.parts[kept:], marks=marks)) | {"kept_parts": kept}
+
+
 def _new_load() -> str:
     return f"{_LOAD}L{uuid.uuid4().hex}"
 

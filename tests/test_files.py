@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import json
+import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from kerbside.plans import transfer
 from kerbside.plans.deliveries import combine_ride_files, ingest_files, ingest_scan
 from kerbside.plans.ingest import Summary
 from kerbside.session import default_settings
-from kerbside.sources.files import land, scan_files, through_files
-from kerbside.sources.storage import Scratch
-from kerbside.sources.tables import Dataset
+from kerbside.sources.archive import restore
+from kerbside.sources.files import find_deliveries
+from kerbside.sources.line_breaks import join_quoted_lines
+from kerbside.sources.reading import read_deliveries, reading_space
+from kerbside.sources.tables import Dataset, constant_rows
 from kerbside.warehouse.store import Warehouse
 from tests.records import CSV_HEADER, csv_line
 from tests.support import tuples, values
@@ -26,26 +31,87 @@ def write(path, *lines: str, end: str = "\n") -> str:
     return str(path)
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path):
-    for name, count in (("long.csv", 20_000), ("short.csv", 3)):
-        write(tmp_path / name, *map(str, range(1, count + 1)))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        scanned = scan_files(spark, [str(tmp_path)])
-        assert scanned.select("block").distinct().count() > 9
-        lines = land(scanned, Scratch(spark, "test"))
-        assert lines.where("line_no = bigint(line_text)").count() == lines.count() == 20_003
+def restored_lines(lines, folder) -> list[tuple]:
+    found = []
+    for delivery in restore(lines, str(folder / "restored")):
+        content = b"".join(Path(p.removeprefix("file:")).read_bytes() for p in delivery.pieces)
+        texts = content.decode().split("\n")[:-1]
+        found += [(delivery.name, n, text) for n, text in enumerate(texts, start=1)]
+    return found
 
 
-def test_restored_files_read_back_as_they_were(spark, awkward_folder):
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    for name, count in (("long.csv", 20_000), ("short.csv", 3), ("shorter.csv", 2)):
+        write(tmp_path / name, CSV_HEADER, *map(str, range(2, count + 2)))
+    records = ({**JSON_RECORD, "Booking ID": n} for n in range(1, 1001))
+    write(tmp_path / "long.json", *map(json.dumps, records))
+    small = {"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1"}
+    with default_settings(spark, small), reading_space(spark) as scratch:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        read, _ = read_deliveries(spark, find_deliveries(spark, [tmp_path]), scratch)
+        assert read.where("line_no = bigint(booking_id)").count() == read.count() == 21_005
+
+
+def test_restored_files_read_back_as_they_were(spark, awkward_folder, tmp_path):
     lines = Dataset(spark, awkward_folder).read("ride_file_lines").drop("line_id")
-    assert tuples(through_files(lines, Scratch(spark, "test"))) == tuples(lines)
+    assert restored_lines(lines, tmp_path) == tuples(lines)
 
 
-def test_any_name_can_be_restored_and_a_lost_header_stays_lost(spark):
+def test_any_name_can_be_restored_and_a_lost_header_stays_lost(spark, tmp_path):
     name = "../_*" + "long" * 100
     lines = spark.sql("SELECT :name file_name, 2L line_no, 'a\\rb' line_text", {"name": name})
-    restored = through_files(lines, Scratch(spark, "test"))
-    assert tuples(restored) == [(name, 1, ""), (name, 2, "a\rb")]
+    assert restored_lines(lines, tmp_path) == [(name, 1, ""), (name, 2, "a\rb")]
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 7, 100_000])
+def test_quoted_lines_are_joined_wherever_chunks_are_cut(spark, chunk_lines):
+    cells = ["", "plain", '5" disk', '"a,b"', '"\n"', '"x\r\n\ny"', '"""\n"",""\n,"', '"a\nb\nc"""']
+    dice = random.Random(2)
+    records = [*(",".join(dice.choices(cells, k=n % 4)) for n in range(150)), '"left\nopen']
+    texts = "\r\n".join(records).split("\n")
+    columns = {"file_no": "long", "file_name": "string", "line_no": "long", "line_text": "string"}
+    lines = [(file, "a.csv", n, text) for file in (0, 1) for n, text in enumerate(texts, start=1)]
+    found = tuples(join_quoted_lines(constant_rows(spark, columns, lines), chunk_lines))
+    assert found == [(file, "a.csv", *each) for file in (0, 1) for each in enumerate(records, 1)]
+
+
+def test_line_breaks_in_quotes_are_a_choice(tmp_path, warehouse):
+    path = write(tmp_path / "a.csv", CSV_HEADER, csv_line('"B\n1"'), csv_line("B2"), end="\r\n")
+    assert Summary.of(ingest_files(warehouse, [path], line_breaks=True)) == Summary(2, 0, 0, 0, 2)
+    assert values(warehouse.read("bookings"), "booking_id") == ["B\n1", "B2"]
+    assert Summary.of(ingest_files(warehouse, [path])).malformed_rows == 1
+
+
+@pytest.mark.parametrize("one_by_one", [True, False])
+def test_every_file_is_loaded_or_refused_by_name(tmp_path, warehouse, one_by_one):
+    inbox, hidden = tmp_path / "inbox", "File is hidden by a name that starts with _ or ."
+    errors = {"_a.csv": hidden, ".a.csv": hidden, "a[1].csv": None, "{a,b} 5%+*.csv": None}
+    paths = [write(inbox / name, CSV_HEADER, csv_line(f"B{n}")) for n, name in enumerate(errors)]
+    paths.append(write(inbox / "empty.csv"))
+    write(inbox / "_SUCCESS")
+    runs = ingest_files(warehouse, paths if one_by_one else [inbox], skip_refused=True)
+    found = {Path(name).name: error for name, error in tuples(runs, "file_name", "error")}
+    assert found == {**errors, "empty.csv": "File is empty"}
+    assert values(warehouse.read("bookings"), "booking_id") == ["B2", "B3"]
+
+
+def test_the_file_given_first_wins(tmp_path, warehouse):
+    paths = [write(tmp_path / f"day{n}.csv", CSV_HEADER, csv_line("B1", n)) for n in (2, 10)]
+    ingest_files(warehouse, [*paths, tmp_path / "day*.csv"])
+    assert values(warehouse.read("stg_rides"), "booking_value") == [2, 10]
+    assert values(warehouse.read("bookings"), "booking_value") == [2]
+
+
+def test_a_run_is_finished_only_after_its_transfer(tmp_path, warehouse, monkeypatch):
+    path = write(tmp_path / "a.csv", CSV_HEADER, csv_line("B1"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(transfer, "insert_bookings", lambda *_: 1 / 0)
+        ingest_files(warehouse, [path])
+    assert values(warehouse.read("ingest_runs"), "outcome") == ["failed"]
+    ingest_files(warehouse, [path], skip_finished=True)
+    by_time = tuples(warehouse.read("ingest_runs"), "seconds", "outcome", "loaded_rows")
+    assert [run[1:] for run in by_time] == [("failed", 1), ("finished", 1)]
+    assert warehouse.read("stg_rides").count() == warehouse.read("bookings").count() == 1
 
 
 def test_a_folder_of_both_formats_reaches_the_core(tmp_path, warehouse):
@@ -80,6 +146,7 @@ def test_a_file_sent_again_is_staged_again_unless_skipped(tmp_path, warehouse):
     [
         ("rides.XXX", ["a,b"], "File extension .xxx not supported"),
         ("rides.csv", [], "File is empty"),
+        ("_rides.csv", [CSV_HEADER], r"File is hidden.*/_rides\.csv"),
         ("rides.csv", [CSV_HEADER.replace("Time", "T")], r"Missing required columns: \['Time'\]"),
     ],
 )

@@ -28,8 +28,8 @@ def test_a_rejected_copy_hides_no_later_good_one(spark, warehouse):
     assert len(set(values(warehouse.read("stg_rejects"), "reject_id"))) == 2
     assert Summary.of(runs) == Summary(5, 0, 2, 1, 2)
     assert tuples(runs, "file_name", "outcome", "loaded_value") == [
-        ("a.csv", "finished", Decimal(100)),
-        ("b.csv", "finished", Decimal(100)),
+        ("a.csv", "staged", Decimal(100)),
+        ("b.csv", "staged", Decimal(100)),
     ]
 
 

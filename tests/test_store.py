@@ -79,6 +79,19 @@ def test_replacing_a_table_disturbs_no_reader_and_removes_no_file(spark, store):
     assert files < files_under(store.root)
 
 
+def test_every_version_can_be_read_although_commits_list_only_changes(spark, store):
+    for number in range(40):
+        with store.transaction() as change:
+            change.link("left", f"part-{number}")
+            change.mark("left", f"mark-{number}", number)
+    for version in range(1, 42):
+        table = Warehouse(spark, store.root).at(version).table("left")
+        assert table.parts == [f"part-{number}" for number in range(version - 1)]
+        assert list(table.marks.values()) == list(range(version - 1))
+    commits = Path(store.root).rglob("*.json")
+    assert sum(path.read_text().count("part-") for path in commits) < 4 * 40
+
+
 def test_jobs_on_different_tables_both_commit(spark, store):
     with store.transaction() as slow:
         slow.append("left", spark.range(1))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from kerbside.sources.tables import Dataset
-from kerbside.streaming import alerts, counters, demand, feeds, loading, totals
-from kerbside.warehouse.store import Warehouse
-from tests.records import CSV_HEADER, csv_line
+from kerbside.plans.transfer import KEYS, insert_staged
+from kerbside.sources.tables import INPUT_COLUMNS, Dataset
+from kerbside.streaming import alerts, counters, demand, feeds, inbox, loading, totals
+from kerbside.warehouse.store import Snapshot, Warehouse
+from tests.records import CSV_HEADER, csv_line, landed, staged
 from tests.support import assert_matches_sql, run_sql, tuples, values
 
 STREAMS = (
+    inbox.stream_ingest_files,
     loading.stream_ingest_rides,
     loading.stream_stage_to_core,
     counters.stream_quality_counters,
@@ -24,68 +26,112 @@ STREAMS = (
 )
 
 
-@pytest.fixture
-def crashes(monkeypatch):
-    """The first batch dies before its commit, then again just after it. Each time it restarts."""
-    commit, waiting = Warehouse._commit, ["before", "after"]
+# What each side table must hold in the end, as a condition on the checked records.
+SET_ASIDE = {
+    loading.stream_ingest_rides: ("stg_rejects", "reject_reason IS NOT NULL"),
+    demand.stream_hourly_demand: (
+        "late_records",
+        "booking_id.as_id IS NOT NULL AND received_at"
+        " > booking_date.as_date + booking_time.as_time::TIME + INTERVAL 72 HOURS",
+    ),
+}
 
-    def commit_or_crash(self, change):
-        marks = [mark for table in change.tables.values() for mark in table.marks]
-        if waiting and any(mark.startswith("stream:") for mark in marks):
-            if waiting.pop(0) == "after":
-                commit(self, change)
-            raise OSError("made-up crash")
-        commit(self, change)
 
-    def replay_with_restarts(rows, order, start, batches):
-        def start_again(stream):
-            while waiting:
-                with pytest.raises(StreamingQueryException, match="made-up crash"):
-                    start(stream).awaitTermination()
-            return start(stream)
+@pytest.fixture(scope="module")
+def restarts(spark, awkward_folder, tmp_path_factory):
+    """Each job dies just before its second batch commits, is called again, and dies just after.
 
-        feeds.replay(rows, order, start_again, batches)
+    It is then called twice more. The jobs run side by side, as one alone leaves cores idle.
+    """
+    commit, crashes = Warehouse._commit, {}
 
-    monkeypatch.setattr(Warehouse, "_commit", commit_or_crash)
-    for module in (alerts, counters, demand, loading, totals):
-        monkeypatch.setattr(module, "replay", replay_with_restarts)
-    return waiting
+    def commit_or_crash(self, change):
+        changed = [t for name, t in change.tables.items() if t != change.base.tables.get(name, t)]
+        is_marked = any(mark.startswith("stream:") for t in changed for mark in t.marks)
+        ends_batch = len(changed) > 1 and (is_marked or "ingest_runs" in (t.name for t in changed))
+        moment = crashes[self.root].pop(0) if ends_batch and crashes.get(self.root) else None
+        if moment != "before":
+            commit(self, change)
+        if moment:
+            raise OSError("made-up crash")
 
+    def run(stream, root):
+        crashes[root] = [None, "before", "after"]
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                stream(spark, awkward_folder, root)
+        return Warehouse(spark, root), [stream(spark, awkward_folder, root) for _ in range(2)]
 
-@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_crashes_lose_and_repeat_nothing(spark, awkward_folder, crashes, stream):
-    assert_matches_sql(stream(spark, awkward_folder, batches=2), awkward_folder, stream.__name__)
-    assert not crashes
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(Warehouse, "_commit", commit_or_crash)
+        return {job: pool.submit(run, job, str(tmp_path_factory.mktemp("job"))) for job in STREAMS}
 
 
-def test_a_watched_folder_loads_each_file_once(tmp_path, warehouse):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_restarts_lose_and_repeat_nothing_and_failures_are_kept(awkward_folder, restarts, stream):
+    warehouse, results = restarts[stream].result()
+    for result in results:
+        assert_matches_sql(result, awkward_folder, stream.__name__)
+    ledger = next((t for t in warehouse.current().tables if t.endswith("_batches")), "ingest_runs")
+    outcomes = set(tuples(warehouse.read(ledger), "outcome", "error"))
+    assert outcomes >= {("failed", "OSError: made-up crash"), ("finished", None)}
+
+
+@pytest.mark.parametrize("stream", SET_ASIDE, ids=lambda stream: stream.__name__)
+def test_late_records_and_rejects_are_set_aside_once(awkward_folder, restarts, stream):
+    (warehouse, _), (table, condition) = restarts[stream].result(), SET_ASIDE[stream]
+    found = run_sql(awkward_folder, "SELECT row_id FROM (${checked_rides}) WHERE " + condition)
+    assert values(warehouse.read(table), "row_id") == sorted(row_id for (row_id,) in found)
+
+
+def test_a_watched_folder_loads_or_refuses_each_file_once(tmp_path, warehouse):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    (folder / "empty.csv").touch()
     for day, ids in enumerate([("B1", "B2"), ("B2", "B3")]):
         lines = [CSV_HEADER, *(csv_line(booking_id, day) for booking_id in ids)]
-        (inbox / f"{day}.csv").write_text("\n".join(lines))
-        loading.start_file_ingest(warehouse, inbox).awaitTermination()
+        (folder / f"day [{day}].csv").write_text("\n".join(lines))
+        inbox.start_file_ingest(warehouse, folder).awaitTermination()
     assert values(warehouse.read("stg_rides"), "line_no") == [2, 2, 3, 3]
     bookings = tuples(warehouse.read("bookings"), "booking_id", "booking_value")
     assert bookings == [("B1", 0), ("B2", 0), ("B3", 1)]
+    assert values(warehouse.read("ingest_runs"), "outcome") == ["finished", "finished", "refused"]
+
+
+@pytest.mark.parametrize(
+    ("start", "rows", "source", "target"),
+    [
+        (loading.start_staging, landed, "raw_rides", "stg_rides"),
+        (loading.start_transfer, staged, "stg_rides", "bookings"),
+    ],
+)
+def test_a_batch_scans_no_history(tmp_path, warehouse, monkeypatch, start, rows, source, target):
+    scanned, scan, folder = set(), Snapshot._scan, str(tmp_path / "inbox")
+    monkeypatch.setattr(Snapshot, "_scan", lambda *own: scanned.update(own[2]) or scan(*own))
+    for ids in (("B1", "B2"), ("B2", "B3")):
+        history = {part for t in (target, *KEYS) for part in warehouse.current().table(t).parts}
+        scanned.clear()
+        rows(warehouse.spark, *({"booking_id": key} for key in ids)).write.parquet(folder, "append")
+        stream = feeds.watch_folder(warehouse.spark, folder, INPUT_COLUMNS[source])
+        start(warehouse, stream).awaitTermination()
+    assert not scanned & history
+    assert values(warehouse.read(target), "booking_id") == ["B1", "B2", "B3"] and scanned & history
+
+
+def test_the_transfer_stream_knows_what_other_jobs_insert(spark, tmp_path, warehouse):
+    folder = str(tmp_path / "inbox")
+    for streamed, inserted in (("B1", "B3"), ("B2", "B4"), ("B3", "B5")):
+        staged(spark, {"booking_id": streamed}).write.parquet(folder, "append")
+        stream = feeds.watch_folder(spark, folder, INPUT_COLUMNS["stg_rides"])
+        loading.start_transfer(warehouse, stream).awaitTermination()
+        with warehouse.transaction() as change:
+            insert_staged(change, staged(spark, {"booking_id": inserted}))
+    assert values(warehouse.read("bookings"), "booking_id") == ["B1", "B2", "B3", "B4", "B5"]
 
 
 def test_versions_may_arrive_in_any_order(spark, warehouse, awkward_folder):
-    staged = Dataset(spark, awkward_folder).read("stg_rides")
+    versions = Dataset(spark, awkward_folder).read("stg_rides")
     shuffled = F.hash("booking_id", "ingestion_ts")
-    feeds.replay(staged, shuffled, partial(totals.start_dashboard_totals, warehouse), batches=4)
+    feeds.replay(warehouse, versions, shuffled, totals.start_dashboard_totals, batches=4)
     stored = warehouse.read("dashboard_totals").withColumn("revenue", F.expr("double(revenue)"))
     assert_matches_sql(stored, awkward_folder, "stream_dashboard_totals")
-
-
-def test_late_records_and_rejects_are_set_aside(spark, warehouse, awkward_folder):
-    demand.stream_hourly_demand(spark, awkward_folder, warehouse.root, batches=2)
-    loading.stream_ingest_rides(spark, awkward_folder, warehouse.root, batches=2)
-    conditions = {
-        "stg_rejects": "reject_reason IS NOT NULL",
-        "late_records": "booking_id.as_id IS NOT NULL AND received_at"
-        " > booking_date.as_date + booking_time.as_time::TIME + INTERVAL 72 HOURS",
-    }
-    for table, condition in conditions.items():
-        found = run_sql(awkward_folder, "SELECT row_id FROM (${checked_rides}) WHERE " + condition)
-        assert values(warehouse.read(table), "row_id") == sorted(row_id for (row_id,) in found)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -129,6 +131,24 @@ def test_merging_again_changes_no_value(spark, warehouse, awkward_folder):
     assert states[0] == states[1]
 
 
+def test_a_correction_leaves_the_files_of_other_months_alone(spark, warehouse):
+    days = ["2024-01-05", "2024-01-06", "2024-02-05", "2024-03-05", None]
+    load(warehouse, *({"booking_id": f"B{n}", "booking_date": day} for n, day in enumerate(days)))
+    before = set(warehouse.read("bookings").inputFiles())
+    with warehouse.transaction() as change:
+        merge_bookings(change, staged(spark, {"booking_id": "B0", "booking_date": "2024-04-01"}))
+    changed = before ^ set(warehouse.read("bookings").inputFiles())
+    assert {Path(path).parent.name for path in changed} == {"month=2024-01-01", "month=2024-04-01"}
+    stored = tuples(warehouse.read("bookings").selectExpr("booking_id", "string(booking_date)"))
+    assert [day for _, day in stored] == ["2024-04-01", *days[1:]]
+
+
+def test_the_migration_needs_only_the_tables_that_it_changes(spark, tmp_path, awkward_folder):
+    for name in ("stg_rides", "bookings", "ride_file_lines"):
+        shutil.copy(f"{awkward_folder}/{name}.parquet", tmp_path)
+    assert warehouse_schema_migration(spark, str(tmp_path)).where("row_count > 0").count() == 6
+
+
 def test_a_later_load_writes_only_its_own_days(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     with warehouse.transaction() as change:
