@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.metrics import METRICS
-from kerbside.functions.measures import mean, total
+from kerbside.functions.measures import mean, ratio, total
+from kerbside.functions.moments import utc_now
 from kerbside.operators.correlation import correlations
 from kerbside.session import run_concurrently
 from kerbside.sources.tables import Tables, constant_rows, stack
 from kerbside.warehouse.lookups import with_names
 from kerbside.warehouse.schema import STATUS, VEHICLE
-from kerbside.warehouse.store import Source, Warehouse, open_tables
+from kerbside.warehouse.store import Source, Transaction, Warehouse, open_tables
 
 PREVIEW_ROWS = 500
+EXTRACT_LIFE = timedelta(minutes=5)
 
 
 @dataclass(frozen=True)
@@ -31,6 +36,11 @@ class Filters:
     vehicle_types: Sequence[str] = ()
     statuses: Sequence[str] = ()
 
+    def as_text(self) -> str:
+        """The choice as JSON, the same in whatever order its lists are given."""
+        lists = (sorted(set(names)) for names in (self.vehicle_types, self.statuses))
+        return json.dumps([self.start_date, self.end_date, *lists], default=str)
+
 
 # The views with which the dashboard's pages open.
 HALF_YEAR = Filters(date(2024, 1, 1), date(2024, 6, 30))
@@ -43,7 +53,8 @@ STARTED_RIDES = Filters(date(2024, 3, 1), statuses=("Completed", "Incomplete"))
 
 def chosen_bookings(core: Tables, filters: Filters) -> DataFrame:
     """The bookings that pass ``filters``, with exact amounts and the two names."""
-    rows = with_names(core.read("bookings"), core, VEHICLE, STATUS).selectExpr(
+    bookings = core.read_months("bookings", filters.start_date, filters.end_date)
+    rows = with_names(bookings, core, VEHICLE, STATUS).selectExpr(
         "booking_id",
         "booking_date",
         *METRICS,
@@ -61,8 +72,33 @@ def chosen_bookings(core: Tables, filters: Filters) -> DataFrame:
     return rows
 
 
+def stored_extract(
+    change: Transaction,
+    core: Tables,
+    filters: Filters,
+    now: datetime,
+    life: timedelta = EXTRACT_LIFE,
+) -> tuple[DataFrame, bool]:
+    """The ``chosen_bookings`` from a table of their own, and whether it was there already.
+
+    An extract for equal filters is reused, though it may be stale, until ``life`` has passed since
+    it was built. Then it is replaced from the core.
+    """
+    name = f"dashboard_extract_{hashlib.sha256(filters.as_text().encode()).hexdigest()[:24]}"
+    built_at = change.table(name).marks["built_at"] if name in change.tables else None
+    reused = bool(built_at) and timedelta() <= now - datetime.fromisoformat(built_at) < life
+    if not reused:
+        change.save(name, chosen_bookings(core, filters))
+        change.mark(name, "filters", filters.as_text())
+        change.mark(name, "built_at", now.isoformat())
+    return change.read(name), reused
+
+
 def figures_tile(chosen: DataFrame) -> DataFrame:
-    """Headline figures, status counts and revenue per vehicle type, from one aggregation."""
+    """Headline figures, status counts and revenue per vehicle type, from one aggregation.
+
+    ``sort_order`` ranks the rows of each tile from the highest value down, ties by label.
+    """
     # The extra row counts nowhere. It makes the totals appear even if no booking was chosen.
     nothing = constant_rows(chosen.sparkSession, {"counts": "boolean"}, [[None]])
     groups = (
@@ -75,7 +111,7 @@ def figures_tile(chosen: DataFrame) -> DataFrame:
             mean("booking_value").alias("average"),
         )
     )
-    return groups.selectExpr(
+    figures = groups.selectExpr(
         """inline(CASE
             WHEN is_total THEN array(
                 ('total_bookings' tile, 'all' label, bookings value),
@@ -87,6 +123,8 @@ def figures_tile(chosen: DataFrame) -> DataFrame:
                 THEN array(('vehicle_revenue' tile, vehicle_type label, revenue value))
         END)"""
     )
+    ranking = Window.partitionBy("tile").orderBy(F.desc("value"), "label")
+    return figures.withColumn("sort_order", F.row_number().over(ranking))
 
 
 def monthly_revenue_tile(chosen: DataFrame) -> DataFrame:
@@ -130,20 +168,21 @@ def dashboard_refresh(
     source: Source,
     root: str | None = None,
     filters: Filters = CITY_FLEET_HALF_YEAR,
+    extract_life: timedelta = EXTRACT_LIFE,
 ) -> DataFrame:
     """Replace all tile tables in one commit for one choice of filters; returns the figures.
 
-    The core is scanned once, into the table ``dashboard_bookings``, which then serves every tile.
+    One ``stored_extract`` serves every tile, so the core is scanned once at most.
     """
     with Warehouse(spark, root).transaction() as change:
-        change.save("dashboard_bookings", chosen_bookings(open_tables(spark, source), filters))
-        chosen = change.read("dashboard_bookings")
+        core = open_tables(spark, source)
+        chosen, _ = stored_extract(change, core, filters, utc_now(), extract_life)
 
         def refresh(table: str) -> None:
             change.save(table, TILES[table](chosen))
 
         run_concurrently(spark, [partial(refresh, table) for table in TILES])
-    return change.read("dashboard_figures")
+    return change.read("dashboard_figures").orderBy("tile", "sort_order").drop("sort_order")
 
 
 def dashboard_extract(
@@ -191,34 +230,49 @@ def dashboard_filter_options(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dashboard_rollup(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
-    """Replace the table of figures per month, vehicle type and status, with all subtotals."""
+    """Replace the table of figures per month, vehicle type and status, with all subtotals.
+
+    Bookings are first reduced to one row per customer and combination. With each customer's rows
+    in one partition, subtotals are expanded and customers counted there, so that only finished
+    partial figures are shuffled afterwards.
+    """
     core = open_tables(spark, source)
     subtotals = {
         "month_start": "all_months",
         "vehicle_type": "all_vehicles",
         "booking_status": "all_statuses",
     }
-    figures = {
-        "booking_count": F.count("*"),
-        "customer_count": F.count_distinct("customer_id"),
-        "revenue": total("booking_value"),
-        "avg_value": mean("booking_value"),
-    }
+    cell = [*subtotals.values(), *subtotals]
+    cells = []
+    for summed in product((False, True), repeat=len(subtotals)):
+        columns = zip(subtotals, summed, strict=True)
+        kept = (F.when(F.lit(not is_summed), F.col(name)) for name, is_summed in columns)
+        cells.append(F.struct(*map(F.lit, summed), *kept))
+    sums = ("bookings", "priced", "revenue")
     cube = (
         with_names(core.read("bookings"), core, VEHICLE, STATUS)
-        .selectExpr(
-            "trunc(booking_date, 'month') AS month_start",
-            "vehicle_type_name AS vehicle_type",
-            "status_name AS booking_status",
+        .groupBy(
+            F.trunc("booking_date", "month").alias("month_start"),
+            F.col("vehicle_type_name").alias("vehicle_type"),
+            F.col("status_name").alias("booking_status"),
             "customer_id",
-            "booking_value",
         )
-        .cube(*subtotals)
         .agg(
-            *((F.grouping(column) == 1).alias(flag) for column, flag in subtotals.items()),
-            *(figure.alias(name) for name, figure in figures.items()),
+            F.count("*").alias("bookings"),
+            F.count("booking_value").alias("priced"),
+            F.sum("booking_value").alias("revenue"),
+        )
+        .repartition("customer_id")
+        .select("customer_id", *sums, F.inline(F.array(cells)).alias(*cell))
+        .groupBy("customer_id", *cell)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .groupBy(*cell)
+        .agg(
+            F.sum("bookings").alias("booking_count"),
+            F.count("customer_id").alias("customer_count"),
+            total("revenue").alias("revenue"),
+            ratio(F.sum("revenue"), F.sum("priced")).alias("avg_value"),
         )
-        .select(*subtotals.values(), *subtotals, *figures)
     )
     return Warehouse(spark, root).save("dashboard_rollup", cube)
 

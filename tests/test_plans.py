@@ -12,6 +12,7 @@ from kerbside.analytics import (
     cancellations,
     customers,
     dashboard,
+    fleet,
     incomplete,
     locations,
     metrics,
@@ -21,9 +22,14 @@ from kerbside.logs import reports
 from kerbside.models import forecast
 from kerbside.operators.sifting import sift
 from kerbside.plans import deliveries, incremental, steps
-from kerbside.quality import audits, profiles, rates
+from kerbside.quality import audits, drift, profiles, rates
 from kerbside.session import default_settings
+from kerbside.sources.files import find_deliveries
+from kerbside.sources.reading import read_deliveries, reading_space
+from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset
+from kerbside.warehouse.setup import adopt
+from kerbside.warehouse.store import Warehouse
 
 QUERIES = (
     approximate.approx_frequent_routes,
@@ -37,6 +43,8 @@ QUERIES = (
     dashboard.dashboard_filter_options,
     dashboard.dashboard_monthly_revenue,
     deliveries.file_schema_drift,
+    drift.staging_distribution_drift,
+    fleet.peak_vehicles_in_use,
     forecast.demand_forecast,
     incomplete.incomplete_cost_by_reason,
     incremental.booking_change_feed,
@@ -85,3 +93,38 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_folder, plan_of):
     top = plan_of(revenue.top_pickup_locations(spark, awkward_folder))
     assert "ReadSchema: struct<pickup_location_id:bigint,booking_value:decimal(10,2)>" in top
     assert "TakeOrderedAndProject" in top
+
+
+@pytest.mark.parametrize(
+    ("name", "parser", "scans"), [("a.csv", "regexp_extract_all", 2), ("a.json", "from_json", 1)]
+)
+def test_files_are_parsed_in_one_scan(spark, tmp_path, plan_of, monkeypatch, name, parser, scans):
+    plans, materialize = [], Scratch.materialize
+
+    def watched(scratch, frame):
+        plans.append(plan_of(frame))
+        return materialize(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "materialize", watched)
+    (tmp_path / name).write_text("any line")
+    with reading_space(spark) as scratch:
+        records, _ = read_deliveries(spark, find_deliveries(spark, [tmp_path]), scratch)
+        plans.append(plan_of(records))
+    assert sum(plan.count(") Scan text") for plan in plans) == scans
+    assert sum("Scan text" in plan and parser in plan for plan in plans) == 1
+    assert "SortAggregate" not in plans[0]
+
+
+def test_dashboard_dates_open_only_their_months(spark, warehouse, awkward_folder, plan_of):
+    adopt(warehouse, Dataset(spark, awkward_folder))
+    extract = dashboard.dashboard_extract(spark, warehouse)
+    assert re.search(r"PartitionFilters: \[.*\(month#\d+ >= 2024-03-01\)", plan_of(extract))
+    assert extract.count() == dashboard.dashboard_extract(spark, awkward_folder).count() > 0
+
+
+def test_the_rollup_expands_after_shuffling_customers(spark, awkward_folder, plan_of, monkeypatch):
+    monkeypatch.setattr(Warehouse, "save", lambda _, name, rows: rows)
+    plan = plan_of(dashboard.dashboard_rollup(spark, awkward_folder))
+    before, after = plan.split(") Generate")
+    assert "hashpartitioning(customer_id" in before
+    assert not re.search("hashpartitioning.*customer_id", after)
