@@ -32,6 +32,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._entry(name))
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system instead of a remote store."""
+        return self._files.getUri().getScheme() == "file"
+
     def matches(self) -> list[str]:
         """The path in full if it exists, and otherwise all that it matches as a glob pattern."""
         if self._files.exists(self._root):

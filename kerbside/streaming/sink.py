@@ -73,7 +73,7 @@ def for_each_batch(
     """Start a stream whose checkpoint lies in the warehouse, as neither is of use alone."""
     writer = stream.writeStream.outputMode("update").trigger(**trigger)
     checkpoint = f"{warehouse.root}/_streams/{name}"
-    with _STARTING, state_on_disk(stream.sparkSession):
+    with _STARTING, state_on_disk(stream.sparkSession, checkpoint):
         return writer.foreachBatch(action).start(checkpointLocation=checkpoint)
 
 

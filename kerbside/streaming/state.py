@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.dedup import keep_first
 from kerbside.session import default_settings, runs_on_one_machine
+from kerbside.sources.storage import Folder
 from kerbside.sources.tables import stack
 
 # The column of the count. It is null in the rows that have just arrived.
 SEEN = "times_seen"
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS, _CLASSES = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+def state_on_disk(spark: SparkSession, checkpoint: str) -> AbstractContextManager[None]:
     """Settings under which to start a stream whose state never expires and may outgrow memory."""
     settings = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+        f"{_SETTINGS}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+        f"{_SETTINGS}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_SETTINGS}.stateStore.rocksdb.boundedMemoryUsage": "true",
+        # RocksDB would reserve several megabytes of disk for each partition, however small.
+        f"{_SETTINGS}.stateStore.rocksdb.allowFAllocate": "false",
     }
+    if Folder(spark, checkpoint).is_mounted():
+        # There the default manager is no more atomic, and runs several shell commands per file.
+        manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings[f"{_SETTINGS}.checkpointFileManagerClass"] = manager
     if runs_on_one_machine(spark):
         # Partitions of state are never coalesced, and the default of 200 swamps a few cores.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
