@@ -17,18 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import WHITE_SPACE
-from kerbside.session import default_settings
 from kerbside.sources.storage import Folder, as_pattern, materialize, scratch_folder
 from kerbside.sources.tables import stack
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-}
+from kerbside.streaming.state import state_on_disk
 
 _SOURCE = "doc_id long, text string"
 _LOCATOR = "struct<file: string, row: long>"
@@ -79,7 +70,7 @@ class ExactDeduplicator:
         first = F.min(F.struct("seen", "locator")).locator.alias("original")
         by_digest = rows.withColumn("seen", F.current_timestamp()).groupBy("digest")
         states = by_digest.agg(first, *_group_summary())
-        with default_settings(self._spark, _ON_DISK):
+        with state_on_disk(self._spark, self._root):
             query = (
                 stack([rows.select("digest", "doc_id", "locator"), states])
                 .writeStream.outputMode("update")
