@@ -56,8 +56,9 @@ def judge_urls(
             .agg(F.max(F.when(F.col("digest") == F.col("listed"), F.col("best"))).alias("best")),
             "urls",
         )
+    # Addresses compress so well that their stored size is no safe guide for a broadcast.
     return unwrapped(
-        rows.join(winners, ["host", "path"], "left"),
+        rows.join(winners.hint("merge"), ["host", "path"], "left"),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("best.rule"),
