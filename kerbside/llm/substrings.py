@@ -62,12 +62,7 @@ def remove_repeated_passages(
 
 def _long_factors(texts: DataFrame, window: int, per_anchor: int, scratch: Scratch) -> DataFrame:
     """Overlapping spans that together cover every window with an earlier occurrence."""
-    cut = text_function(
-        partial(_segments, window=window), "array<struct<start: int, stop: int, anchor: bigint>>"
-    )
-    segments = scratch.materialize(texts.select(*KEY, F.inline_outer(cut("text"))).dropna())
-    shared = scratch.materialize(_anchors_above(segments, 1))
-    segments = scratch.materialize(segments.join(shared, "anchor", "semi"))
+    segments = _shared_segments(texts, window, scratch)
     distinct = scratch.materialize(_first_copies(_with_words(segments, texts)))
 
     crowded = scratch.materialize(_anchors_above(distinct, per_anchor))
@@ -87,6 +82,17 @@ def _long_factors(texts: DataFrame, window: int, per_anchor: int, scratch: Scrat
     return stack([parsed, *later_copies])
 
 
+def _shared_segments(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The segments whose anchor occurs more than once. The list of all the others is not kept."""
+    cut = text_function(
+        partial(_segments, window=window), "array<struct<start: int, stop: int, anchor: bigint>>"
+    )
+    with Scratch(texts.sparkSession, "anchors") as briefly:
+        segments = briefly.materialize(texts.select(*KEY, F.inline_outer(cut("text"))).dropna())
+        shared = briefly.materialize(_anchors_above(segments, 1))
+        return scratch.materialize(segments.join(shared, "anchor", "semi"))
+
+
 def _segments(texts: pa.Array, window: int) -> pa.Array:
     """Each text's segments. Every window lies in exactly one, and never with an equal window."""
     words, bounds = arrays.split_words(texts)
