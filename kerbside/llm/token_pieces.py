@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -68,9 +69,10 @@ def _word_by_word(tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator
     """The same ids as ``_text_by_text``, tokenizing each distinct word of a batch only once."""
 
     def of_words(words: pa.Array) -> pa.Array:
-        found = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return arrays.as_lists(np.array(found.ids, np.int32), arrays.bounds_of(counts))
+        found = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        word_starts = arrays.bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        bounds = np.searchsorted([start for start, _ in found.offsets], word_starts)
+        return arrays.as_lists(np.array(found.ids, np.int32), bounds)
 
     for batch in arrays.text_slices(batches, _BATCH_BYTES):
         words, bounds = zip(*map(arrays.split_words, arrays.text_slices([batch])), strict=True)
