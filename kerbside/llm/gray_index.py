@@ -12,6 +12,7 @@ of a fixed size; however many fingerprints share a key, a task compares two page
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations
@@ -26,24 +27,29 @@ from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import stack
 
 _FAN_OUT = 4
+# Beyond this, unrelated texts are linked too, and the number of orders explodes.
+_LARGEST_DISTANCE = 16
 
 
 def close_fingerprints(
     fingerprints: DataFrame,
     max_distance: int,
     scratch: Scratch,
-    key_fields: int = 2,
+    key_fields: int | None = None,
     page_size: int = 1024,
 ) -> DataFrame:
     """Links (``source``, ``target``) that connect each distinct ``fingerprint`` to its group.
 
     Two fingerprints are connected exactly if steps of at most ``max_distance`` bits lead from one
     to the other. Tasks reduce what they find to one link per fingerprint, so a dense group never
-    yields all its pairs. More ``key_fields`` give longer keys and more orders, which pays from
-    about ten billion fingerprints on. Neither they nor ``page_size`` change the groups.
+    yields all its pairs. By default keys have just enough ``key_fields`` for a page to hold several
+    average keys, which keeps the work near linear. Neither they nor ``page_size`` change a group.
     """
-    if not 0 <= max_distance <= 64 - key_fields:
-        raise ValueError(f"The distance must be from 0 to {64 - key_fields} bits")
+    if not 0 <= max_distance <= _LARGEST_DISTANCE:
+        raise ValueError(f"The distance must be from 0 to {_LARGEST_DISTANCE} bits")
+    if key_fields is None:
+        key_bits = (fingerprints.count() * _FAN_OUT // page_size).bit_length()
+        key_fields = max(math.ceil(max_distance * key_bits / (64 - key_bits)), 1)
     pages = scratch.materialize(
         _gray_orders(fingerprints, max_distance + key_fields, key_fields)
         .mapInArrow(

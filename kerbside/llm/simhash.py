@@ -31,29 +31,29 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, key_fields: int = 2
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, and no other column.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the lowest id that links lead to; null if the group has no id at all. Null
-    and empty texts are linked like any other. For ``key_fields``, see ``close_fingerprints``.
+    and empty texts are linked like any other.
     """
-    members = _members(docs, shingle_words, max_distance, key_fields)
+    members = _members(docs, shingle_words, max_distance)
     return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, key_fields: int = 2
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: that of its first document."""
-    members = _members(docs, shingle_words, max_distance, key_fields)
+    members = _members(docs, shingle_words, max_distance)
     firsts = members.where("doc = first.doc AND variant = first.variant").select(KEY).distinct()
     rows = keyed(docs).groupBy(*KEY).agg(F.first("row").alias("row"))
     return unwrapped(rows.join(firsts, KEY))
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, key_fields: int) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key, id and fingerprint, with the ``first`` document of its group.
 
     Equal fingerprints are merged before the search, so exact copies add no work to it.
@@ -64,7 +64,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, key_fields:
         first = F.min(F.struct(*KEY, "doc_id")).alias("first")
         distinct = scratch.materialize(rows.groupBy("fingerprint").agg(first))
 
-        links = close_fingerprints(distinct, max_distance, scratch, key_fields)
+        links = close_fingerprints(distinct, max_distance, scratch)
         linked = components(links).withColumnRenamed("node", "fingerprint")
         lowest = F.min("first").alias("lowest")
         leaders = linked.join(distinct, "fingerprint").groupBy("component").agg(lowest)

@@ -15,6 +15,8 @@ from kerbside.sources.tables import constant_rows
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 
+SETTINGS = [(4, None, 1024), (4, 3, 2), (3, 1, 7), (0, None, 5)]
+
 
 def fingerprint(text):
     words = [word.encode().lower() for word in words_of(text)]
@@ -52,7 +54,7 @@ def test_a_page_finds_exactly_the_close_pairs(count):
     assert sorted(found) == close_pairs(values.tolist(), 4)
 
 
-@pytest.mark.parametrize("distance, key_fields, page_size", [(4, 2, 1024), (4, 2, 2), (3, 1, 7)])
+@pytest.mark.parametrize("distance, key_fields, page_size", SETTINGS)
 def test_links_give_the_same_groups_however_pages_are_cut(spark, distance, key_fields, page_size):
     values = clustered_fingerprints(600).view(np.int64).tolist()
     rows = constant_rows(spark, {"fingerprint": "bigint"}, zip(values))
