@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import WHITE_SPACE
-from kerbside.sources.storage import Folder, as_pattern, materialize, scratch_folder
+from kerbside.sources.storage import Folder, Scratch, as_pattern, scratch_folder
 from kerbside.sources.tables import stack
 from kerbside.streaming.state import state_on_disk
 
@@ -57,16 +57,19 @@ class ExactDeduplicator:
         for table in ("ledger", "collisions"):
             Folder(spark, f"{self._root}/{table}").create()
 
-    def catch_up(self, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    def catch_up(self, bytes_per_batch: int | None = None) -> DataFrame:
         """Take in all new files, and return a row for each row seen so far.
 
         The columns are ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``. Of equal
         texts, the longest as written is kept, then that of the lowest id, with null last. Repeated
         rows are copies of each other, so exactly one row of each group is kept.
+
+        The new files form one batch unless ``bytes_per_batch`` divides them. Few batches are best,
+        as each one reads again the older files that hold the first text of one of its hits.
         """
-        reader = self._spark.readStream.schema(_SOURCE)
-        source = as_pattern(self._source)
-        rows = self._described(reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(source))
+        limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+        reader = self._spark.readStream.schema(_SOURCE).options(**limit)
+        rows = self._described(reader.parquet(as_pattern(self._source)))
         first = F.min(F.struct("seen", "locator")).locator.alias("original")
         by_digest = rows.withColumn("seen", F.current_timestamp()).groupBy("digest")
         states = by_digest.agg(first, *_group_summary())
@@ -94,12 +97,17 @@ class ExactDeduplicator:
         """Store a batch, and the digests for which it holds other bytes than the first text has."""
         ledger = f"{self._root}/ledger/batch={number}"
         batch.write.mode("overwrite").parquet(ledger)
-        arrivals, states = self._read_ledger(ledger)
+        with Scratch(self._spark, "hits") as scratch:
+            collisions = self._collisions(*self._read_ledger(ledger), scratch)
+            collisions.write.mode("overwrite").parquet(f"{self._root}/collisions/batch={number}")
+
+    def _collisions(self, arrivals: DataFrame, states: DataFrame, scratch: Scratch) -> DataFrame:
+        """Fetch every hit and its original, and return the digests under which bytes differ."""
         originals = states.where("group_size > 1").selectExpr("digest", "original AS locator")
         hits = arrivals.join(originals, "digest", "semi").select("digest", "locator")
-        wanted = materialize(stack([hits, originals]).distinct(), "exact")
+        wanted = scratch.materialize(stack([hits, originals]).distinct())
 
-        contents = self._fetch(wanted).groupBy("digest", "content").count()
+        contents = self._fetch(wanted, scratch).groupBy("digest", "content").count()
         expected = wanted.groupBy("digest").agg((-F.count("*")).alias("count"))
         changed = F.lit(f"A file of {self._source} has changed since it was read")
         compared = (
@@ -108,10 +116,9 @@ class ExactDeduplicator:
             .agg(F.sum("texts").alias("texts"), F.sum("count").alias("missing"))
         )
         collides = F.when(F.expr("missing = 0"), F.expr("texts > 1"))
-        collisions = compared.where(collides.otherwise(F.raise_error(changed))).select("digest")
-        collisions.write.mode("overwrite").parquet(f"{self._root}/collisions/batch={number}")
+        return compared.where(collides.otherwise(F.raise_error(changed))).select("digest")
 
-    def _fetch(self, wanted: DataFrame) -> DataFrame:
+    def _fetch(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
         """The rows that the ``locator`` column names. Only the files that hold one are read.
 
         The rows are asked for by bitmaps, which are mostly small enough for Spark to broadcast
@@ -125,7 +132,7 @@ class ExactDeduplicator:
         rows = self._described(scan.where(F.col("_metadata.file_path").isin(files)))
         return (
             rows.select("*", *slot)
-            .join(materialize(bitmaps, "exact"), ["file", "word"])
+            .join(scratch.materialize(bitmaps), ["file", "word"])
             .where(f"bits & {bit} != 0")
         )
 
@@ -141,11 +148,12 @@ class ExactDeduplicator:
         latest = states.groupBy("digest").agg(
             F.min("keeper").alias("keeper"), F.max("group_size").alias("group_size")
         )
-        decided = arrivals.join(materialize(latest, "exact"), "digest")
+        kept = Scratch(self._spark, "decisions")
+        decided = arrivals.join(kept.materialize(latest), "digest")
         collisions = self._spark.read.schema("digest string").parquet(f"{self._root}/collisions")
         if not collisions.isEmpty():
-            mixed = self._fetch(arrivals.join(collisions, "digest", "semi"))
-            groups = materialize(mixed.groupBy("content").agg(*_group_summary()), "exact")
+            mixed = self._fetch(arrivals.join(collisions, "digest", "semi"), kept)
+            groups = kept.materialize(mixed.groupBy("content").agg(*_group_summary()))
             sound = decided.join(collisions, "digest", "anti")
             decided = stack([sound, mixed.join(groups, "content")])
         return decided.selectExpr(
