@@ -81,10 +81,11 @@ def stored_extract(
 ) -> tuple[DataFrame, bool]:
     """The ``chosen_bookings`` from a table of their own, and whether it was there already.
 
-    An extract for equal filters is reused, though it may be stale, until ``life`` has passed since
-    it was built. Then it is replaced from the core.
+    An extract of the same core for equal filters is reused, though it may be stale, until ``life``
+    has passed since it was built. Then it is replaced.
     """
-    name = f"dashboard_extract_{hashlib.sha256(filters.as_text().encode()).hexdigest()[:24]}"
+    digest = hashlib.sha256(f"{filters.as_text()}{core.root}".encode()).hexdigest()
+    name = f"dashboard_extract_{digest[:24]}"
     built_at = change.table(name).marks["built_at"] if name in change.tables else None
     reused = bool(built_at) and timedelta() <= now - datetime.fromisoformat(built_at) < life
     if not reused:

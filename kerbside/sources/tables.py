@@ -89,6 +89,7 @@ class Tables(Protocol):
     """Anything that serves tables by name: a ``Dataset`` or a state of a warehouse."""
 
     spark: SparkSession
+    root: str
 
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
@@ -98,15 +99,15 @@ class Tables(Protocol):
 
 
 class Dataset:
-    """The input tables under one folder, each at ``<folder>/<name>.parquet``."""
+    """The input tables under one folder, each at ``<root>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.root = str(root).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where a stored table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """A stored table, or one of the three core tables that the stored ones imply."""

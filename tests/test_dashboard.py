@@ -9,12 +9,18 @@ from kerbside.sources.tables import Dataset
 from tests.support import tuples
 
 
-def test_tiles_are_ranked_and_a_second_refresh_reads_no_core(spark, warehouse, awkward_folder):
+def test_tiles_are_ranked(spark, warehouse, awkward_folder):
     figures = dashboard_refresh(spark, awkward_folder, warehouse.root, Filters()).collect()
     assert figures == sorted(figures, key=lambda row: (row.tile, -row.value, row.label))
     ranked = tuples(warehouse.read("dashboard_figures"), "tile", "sort_order", "label")
     assert [label for _, _, label in ranked] == [row.label for row in figures]
-    assert dashboard_refresh(spark, "/no/core", warehouse.root, Filters()).collect() == figures
+
+
+def test_only_another_core_is_read_again(spark, warehouse, awkward_folder, tables, monkeypatch):
+    figures = tuples(dashboard_refresh(spark, awkward_folder, warehouse.root))
+    assert tuples(dashboard_refresh(spark, tables(), warehouse.root)) != figures
+    monkeypatch.setattr(Dataset, "read", None)
+    assert tuples(dashboard_refresh(spark, awkward_folder, warehouse.root)) == figures
 
 
 def test_reuse_does_not_prolong_the_life_of_an_extract(spark, warehouse, empty_folder):
