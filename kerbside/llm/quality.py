@@ -31,7 +31,7 @@ _NAMED_CLASSES = (ascii_lowercase + "\x80", ascii_uppercase, digits, ".,;:'\"()-
 _CLASSES = np.array([[chr(b) in named for named in _NAMED_CLASSES] for b in range(_BYTE_VALUES)])
 _CLASSES = np.column_stack((_CLASSES, ~_CLASSES.any(axis=1))).astype(float)
 
-_FEATURES = sum(_CLASSES.shape) + _WORD_BUCKETS + _LONGEST_WORD + len(_REPEAT_LENGTHS) + 2
+_FEATURES = sum(_CLASSES.shape) + _WORD_BUCKETS + _LONGEST_WORD + len(_REPEAT_LENGTHS) + 3
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    passage_words: int = 128,
+    passage_words: int = 64,
     max_documents: int = 10_000,
     max_passages: int = 100_000,
 ) -> QualityModel:
@@ -108,13 +108,14 @@ def encode_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np
     """A row of features for every passage, as a ragged array with a row of passages per text.
 
     A text is cut into equal passages of at most ``passage_words``. The features are the shares of
-    bytes, byte classes, hashed words and word lengths, of words that the passage has had before
-    and of word sequences that the text has had before, and the passage's length.
+    bytes, byte classes, hashed words and word lengths, of doubled words, of words that the passage
+    has had before and of word sequences that the text has had before, and the passage's length.
     """
     words, word_bounds = arrays.split_words(texts)
     counts, text = np.diff(word_bounds), arrays.owners(word_bounds)
     bounds = arrays.bounds_of(np.maximum(-(-counts // passage_words), 1))
-    passage = bounds[text] + arrays.places(word_bounds) * np.diff(bounds)[text] // counts[text]
+    place = arrays.places(word_bounds)
+    passage = bounds[text] + place * np.diff(bounds)[text] // counts[text]
 
     def shares(kinds: np.ndarray, width: int, owners: np.ndarray = passage) -> np.ndarray:
         seen = np.bincount(owners * width + kinds, minlength=bounds[-1] * width).reshape(-1, width)
@@ -124,12 +125,17 @@ def encode_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np
     lengths, hashes = np.diff(byte_bounds), arrays.word_hashes(words)
     of_bytes = shares(np.minimum(data, _BYTE_VALUES - 1), _BYTE_VALUES, np.repeat(passage, lengths))
     repeats = [arrays.combine(hashes, passage)]
-    repeats += [arrays.combine(arrays.gram_hashes(hashes, n), text) for n in _REPEAT_LENGTHS]
+    for length in _REPEAT_LENGTHS:
+        # A sequence that would run into the next text is known by its place, and never repeats.
+        grams = arrays.gram_hashes(hashes, length)
+        grams = np.where(place + length <= counts[text], grams, place.view(np.uint64))
+        repeats.append(arrays.combine(grams, text))
     features = [
         of_bytes,
         np.sqrt(of_bytes @ _CLASSES),
         shares((hashes % _WORD_BUCKETS).view(np.int64), _WORD_BUCKETS),
         shares(np.minimum(lengths, _LONGEST_WORD) - 1, _LONGEST_WORD),
+        shares((hashes == np.roll(hashes, 1)) & (place > 0), 2)[:, 1],
         *(shares(_seen_before(keys), 2)[:, 1] for keys in repeats),
         np.sqrt(np.bincount(passage, minlength=bounds[-1]) / passage_words),
     ]

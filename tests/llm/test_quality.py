@@ -57,6 +57,12 @@ def test_every_word_lies_in_one_passage():
     assert np.add.reduceat(words, bounds[:-1]).tolist() == [0, 16, 17, 99]
 
 
+def test_features_do_not_depend_on_neighbouring_texts():
+    texts = ["a b c d a b", "c d a", "a a", ""]
+    alone = [encode_passages(pa.array([text]), 4)[0] for text in texts]
+    assert np.array_equal(encode_passages(pa.array(texts), 4)[0], np.vstack(alone))
+
+
 def test_one_bad_passage_decides_and_gets_the_attention(spark, model):
     rows = [(n, text_of(1000 + n, 40, n if n < 40 else None)) for n in range(80)]
     for doc_id, found in documents(spark, rows).select("doc_id", model.assess("text")).collect():
