@@ -103,16 +103,17 @@ def finish_runs(warehouse: Warehouse, since: datetime = datetime.min) -> DataFra
     If the transfer fails they are entered as failed and the error is raised again. They also stay
     open, so that the next call finishes them without staging them a second time.
     """
-    with warehouse.transaction() as change:
-        runs = change.read("open_runs")
-        try:
+    try:
+        with warehouse.transaction() as change:
             transfer(warehouse)
-        except Exception as error:
-            record_failure(warehouse, "ingest_runs", runs.where(F.col("outcome") == STAGED), error)
-            raise
-        if change.position("open_runs"):
-            change.append("ingest_runs", timed(runs.replace(STAGED, FINISHED, "outcome")))
-            change.clear("open_runs")
+            if change.position("open_runs"):
+                runs = change.read("open_runs").replace(STAGED, FINISHED, "outcome")
+                change.append("ingest_runs", timed(runs))
+                change.clear("open_runs")
+    except Exception as error:
+        runs = warehouse.read("open_runs").where(F.col("outcome") == STAGED)
+        record_failure(warehouse, "ingest_runs", runs, error)
+        raise
     return change.added("ingest_runs").where(F.col("started_at") >= timestamp_literal(since))
 
 

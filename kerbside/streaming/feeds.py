@@ -32,7 +32,9 @@ def replay(
 
     def lay_out(folder: str) -> None:
         numbered = rows.withColumn("batch", batch_number(rows, order, batches))
-        numbered.write.parquet(folder, partitionBy="batch")
+        # A batch's rows lie together in the table. Dealt out, each batch can occupy the cluster.
+        files = warehouse.spark.sparkContext.defaultParallelism
+        numbered.repartition(files).write.parquet(folder, partitionBy="batch")
 
     def start_on(inbox: str) -> StreamingQuery:
         return start(warehouse, watch_folder(warehouse.spark, inbox, dict(rows.dtypes)))
