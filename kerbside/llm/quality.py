@@ -93,8 +93,8 @@ def fit_quality_model(
         .agg(F.min("bag").alias("bag"))
         .withColumn("passages", passages_so_far)
         .where(F.col("passages") <= max_passages)
+        .sortWithinPartitions(*draw)
         .toArrow()
-        .sort_by("passages")
     )
     network = GatedAttention(_FEATURES)
     if bags.num_rows:
