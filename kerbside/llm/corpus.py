@@ -62,7 +62,8 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     """Shared scratch space for a job of several steps, removed when the block ends.
 
     Steps hand on their results as written tables, so the shuffle files of each are released as
-    soon as it ends, and a lost executor costs one step at most.
+    soon as it ends, and a lost executor costs one step at most. Aggregates are also stored before
+    they are joined back to rows, because only then can adaptive execution split a hot key.
     """
     with default_settings(spark, _RELEASE_SHUFFLES), Scratch(spark, purpose) as scratch:
         yield scratch

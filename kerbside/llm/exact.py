@@ -108,6 +108,7 @@ class ExactDeduplicator:
         wanted = scratch.materialize(stack([hits, originals]).distinct())
 
         contents = self._fetch(wanted, scratch).groupBy("digest", "content").count()
+        # A row that no longer has its recorded digest leaves the two counts unequal.
         expected = wanted.groupBy("digest").agg((-F.count("*")).alias("count"))
         changed = F.lit(f"A file of {self._source} has changed since it was read")
         compared = (

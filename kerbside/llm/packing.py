@@ -8,7 +8,6 @@ takes the rest and packs it again. Only lengths take part in this, never the ids
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +32,8 @@ def pack(
     uses that many sequences, and no packing of its pieces could use fewer than the bound.
 
     A task holds ``partition_size`` lengths at first, and at most twice as many after each of the
-    ``exchanges``. An exchange never adds a sequence.
+    ``exchanges``. An exchange never adds a sequence. Of equally long pieces, the one read first is
+    placed first.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     too_long = F.raise_error(F.lit(f"A piece's length must be from 0 to {capacity}"))

@@ -2,7 +2,8 @@
 
 A task concatenates the distinct pre-tokens of a batch and indexes them with a suffix array. A
 binary search for each piece of the vocabulary then yields all its occurrences at once. These edges
-are sorted by position and relaxed. Nothing is shuffled.
+are sorted by position and relaxed: by score for a unigram model, and under its merge order for a
+BPE model. Nothing is shuffled.
 """
 
 from __future__ import annotations

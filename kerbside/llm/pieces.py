@@ -114,6 +114,9 @@ class Vocabulary:
 
         With ``follow_merges``, a BPE model rules out the edges that its merges would not leave
         after the path so far. Exactly one then remains for each node.
+
+        A stretch that cannot be cut anywhere, such as one letter a million times, takes a pass for
+        each of its letters. It is encoded rightly, but far more slowly than ordinary text.
         """
         size = len(letters)
         score, last, tokens = np.zeros(size), np.full(size, self.unknown), np.zeros(size, np.int64)

@@ -8,7 +8,6 @@ from collections import Counter
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from kerbside.llm.order_minhash import as_hex, likeness, signature
 from kerbside.sources.tables import constant_rows
