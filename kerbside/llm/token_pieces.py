@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from tokenizers import Tokenizer
 from kerbside.llm import arrays
 from kerbside.llm.corpus import WHITE_SPACE, batch_function
 
-_BATCH_BYTES, _BYTES_PER_CALL = 32 << 20, 4 << 10
+_BATCH_BYTES, _BYTES_PER_CALL = 16 << 20, 4 << 10
+_REMEMBERED_WORDS = 750_000
 _ID = np.dtype("<u4")
 
 
@@ -30,14 +32,18 @@ def cut_pieces(
     is one of the ``tokenizers`` package; executors need no copy of it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # Each Python worker keeps its own copy of a broadcast value from one task to the next.
+    known = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(words=[], ids=[]))
 
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenize = _word_by_word if _ignores_white_space(tokenizer) else _text_by_text
-        for ids in tokenize(tokenizer, batches):
-            yield _cut(ids, capacity, end_id)
+        if _ignores_white_space(tokenizer):
+            encoded = _word_by_word(tokenizer, batches, known.value)
+        else:
+            encoded = _text_by_text(tokenizer, batches)
+        return (_cut(ids, capacity, end_id) for ids in encoded)
 
     cut = batch_function(pieces, "array<binary>")(F.make_valid_utf8("text"))
     return docs.select("doc_id", F.posexplode_outer(cut).alias("piece", "ids")).selectExpr(
@@ -65,8 +71,13 @@ def _text_by_text(tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator
         yield pa.array(ids, pa.list_(pa.int32()))
 
 
-def _word_by_word(tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The same ids as ``_text_by_text``, tokenizing each distinct word of a batch only once."""
+def _word_by_word(
+    tokenizer: Tokenizer, batches: Iterator[pa.Array], known: SimpleNamespace
+) -> Iterator[pa.Array]:
+    """The same ids as ``_text_by_text``, tokenizing each distinct word of a batch at most once.
+
+    ``known`` keeps the ``words`` met first, which include the frequent ones, and their ``ids``.
+    """
 
     def of_words(words: pa.Array) -> pa.Array:
         found = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
@@ -76,9 +87,11 @@ def _word_by_word(tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator
 
     for batch in arrays.text_slices(batches, _BATCH_BYTES):
         words, bounds = zip(*map(arrays.split_words, arrays.text_slices([batch])), strict=True)
-        distinct, words = arrays.numbered(list(words))
-        parts = map(of_words, arrays.text_slices([distinct], _BYTES_PER_CALL))
-        ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        remembered = pa.array(known.words, words[0].type)
+        distinct, (_, *words) = arrays.numbered([remembered, *words])
+        new = map(of_words, arrays.text_slices([distinct[len(remembered) :]], _BYTES_PER_CALL))
+        ids = pa.concat_arrays([pa.array(known.ids, pa.list_(pa.int32())), *new])
+        known.words, known.ids = distinct[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         for numbers, text_bounds in zip(words, bounds, strict=True):
             yield arrays.joined_lists(ids, numbers, text_bounds)
 

@@ -13,9 +13,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from kerbside.llm import token_pieces
 from kerbside.llm.bins import best_fit_decreasing, fewest_bins
 from kerbside.llm.packing import assemble, pack
 from kerbside.llm.token_pieces import cut_pieces
+from kerbside.session import default_settings
 from kerbside.sources.tables import constant_rows
 from tests.llm import support
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, prose, tokenizer_file
@@ -101,3 +103,12 @@ def test_assembled_sequences_hold_every_id_of_every_row(spark, name):
         assert assembled[sequence_id].doc_ids == [piece.doc_id for piece in own]
         found += [(p.doc_id, p.piece, p.start, ids[p.offset : p.offset + p.length]) for p in own]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_words_beyond_those_remembered_get_the_same_ids(spark, monkeypatch):
+    monkeypatch.setattr(token_pieces, "_REMEMBERED_WORDS", 50)
+    path, texts = tokenizer_file("word_bpe_49k.json"), [prose(n % 7, n % 30) for n in range(90)]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        pieces = cut_pieces(documents(spark, enumerate(texts)), path).orderBy("doc_id").collect()
+    expected = [[*found.ids, 0] for found in map(Tokenizer.from_file(path).encode, texts)]
+    assert [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces] == expected
