@@ -7,7 +7,8 @@ once and drops the whole range when they add up to too many.
 A single order would have to be searched all over. So the bits are divided into fields, and there is
 one order for each choice of leading *key* fields. Two close fingerprints agree on the whole key of
 at least one order, where they lie near each other. Spark sorts the orders and cuts them into pages
-of a fixed size; however many fingerprints share a key, a task compares two pages at a time.
+of a fixed size. The nodes within a page are searched by a task, and those above the pages by joins,
+so however many fingerprints share a key, a task holds two pages and distant pages never meet.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm import arrays
@@ -30,6 +31,10 @@ _FAN_OUT = 4
 # Beyond this, unrelated texts are linked too, and the number of orders explodes.
 _LARGEST_DISTANCE = 16
 
+_KEY = ["key_bits", "key"]
+# Spark counts a partition's rows in this many low bits of an increasing id.
+_ROW_BITS = 33
+
 
 def close_fingerprints(
     fingerprints: DataFrame,
@@ -54,13 +59,13 @@ def close_fingerprints(
         _gray_orders(fingerprints, max_distance + key_fields, key_fields)
         .mapInArrow(
             partial(_pages, size=page_size),
-            "key_bits long, mask long, pattern long, members array<long>",
+            "key_bits long, ones long, zeros long, members array<long>",
         )
         .withColumn("page", F.monotonically_increasing_id())
     )
     own = pages.selectExpr("key_bits", "members AS queries", "members")
     others = (
-        _close_pages(pages, max_distance)
+        close_pages(pages, max_distance, scratch)
         .join(pages.selectExpr("page AS other", "members AS queries"), "other")
         .join(pages, "page")
         .select(own.columns)
@@ -69,6 +74,34 @@ def close_fingerprints(
     return stack([own, others]).mapInArrow(search, "source long, target long").distinct()
 
 
+def close_pages(pages: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+    """Each ``page`` and later ``other`` page of one key whose shared bits allow a link.
+
+    ``ones`` and ``zeros`` are the bits on which a page's ``members`` agree. The pages of a key are
+    the leaves of a tree, which is searched against itself from the root down. Only the children of
+    two close nodes are compared, so the work follows the pairs found, not the square of the pages.
+    """
+    leaves = scratch.materialize(_leaves(pages))
+    last = leaves.agg(F.max("node")).first()[0] or 0
+    widths = [1]
+    while widths[0] * _FAN_OUT <= last:
+        widths.insert(0, widths[0] * _FAN_OUT)
+
+    differences = "bit_count(one.ones & two.zeros | one.zeros & two.ones)"
+    pairs = leaves.where("node = 0").selectExpr(*_KEY, "node", "node AS partner")
+    for width in widths:
+        families = _families(leaves, width)
+        pairs = scratch.materialize(
+            pairs.join(families, [*_KEY, "node"])
+            .join(families.toDF(*_KEY, "partner", "others"), [*_KEY, "partner"])
+            .withColumn("one", F.explode("children"))
+            .withColumn("two", F.explode("others"))
+            .where(f"one.id <= two.id AND {differences} <= {max_distance}")
+            .selectExpr(*_KEY, "one.id node", "two.id partner", "one.page page", "two.page other")
+        )
+    return pairs.where("page < other").select("page", "other")
+
+
 class PageIndex:
     """A tree over fingerprints in Gray order. A node keeps only bits that no node above it has."""
 
@@ -132,20 +165,37 @@ def _pages(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         ones, zeros = (np.bitwise_and.reduceat(bits, firsts) for bits in (members, ~members))
         pages = arrays.as_lists(members, np.append(firsts, len(members)))
         yield pa.record_batch(
-            {"key_bits": key_bits[firsts], "mask": ones | zeros, "pattern": ones, "members": pages}
+            {"key_bits": key_bits[firsts], "ones": ones, "zeros": zeros, "members": pages}
         )
 
 
-def _close_pages(pages: DataFrame, max_distance: int) -> DataFrame:
-    """Each ``page`` and ``other`` page that share a key, unless their patterns rule out a link."""
+def _leaves(pages: DataFrame) -> DataFrame:
+    """The pages of each key that has several, with their place among them as ``node``."""
     keys = "array_distinct(array(members[0] & key_bits, element_at(members, -1) & key_bits))"
-    ends = pages.selectExpr("key_bits", f"explode({keys}) AS key", "page", "mask", "pattern")
-    others = ends.toDF("key_bits", "key", "other", "other_mask", "other_pattern")
-    differences = "bit_count((pattern ^ other_pattern) & mask & other_mask)"
+    ends = pages.selectExpr("key_bits", f"explode({keys}) AS key", "page", "ones", "zeros")
+    ends = ends.withColumn("part", F.shiftright("page", _ROW_BITS))
+    # A key's pages in one partition have consecutive ids, so windows need a row per partition only.
+    of_key = Window.partitionBy(*_KEY)
+    before = F.sum("pages").over(of_key.orderBy("part")) - F.col("pages")
+    runs = (
+        ends.groupBy(*_KEY, "part")
+        .agg(F.min("page").alias("first"), F.count("*").alias("pages"))
+        .withColumns({"before": before, "total": F.sum("pages").over(of_key)})
+        .where("total > 1")
+    )
+    return ends.join(runs, [*_KEY, "part"]).selectExpr(
+        *_KEY, "before + page - first AS node", "page", "ones", "zeros"
+    )
+
+
+def _families(leaves: DataFrame, width: int) -> DataFrame:
+    """Each upper ``node`` with its ``children``, which stand for ``width`` pages each."""
+    shared = ["min(page) AS page", "bit_and(ones) AS ones", "bit_and(zeros) AS zeros"]
     return (
-        ends.join(others, ["key_bits", "key"])
-        .where(f"page < other AND {differences} <= {max_distance}")
-        .select("page", "other")
+        leaves.groupBy(*_KEY, F.expr(f"node DIV {width} AS id"))
+        .agg(*map(F.expr, shared))
+        .groupBy(*_KEY, F.expr(f"id DIV {_FAN_OUT} AS node"))
+        .agg(F.collect_list(F.struct("id", "page", "ones", "zeros")).alias("children"))
     )
 
 

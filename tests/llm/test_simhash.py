@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from kerbside.llm.corpus import workspace
-from kerbside.llm.gray_index import PageIndex, close_fingerprints
+from kerbside.llm.gray_index import PageIndex, close_fingerprints, close_pages
 from kerbside.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from kerbside.sources.tables import constant_rows
 from tests.llm import support
@@ -65,6 +65,22 @@ def test_links_give_the_same_groups_however_pages_are_cut(spark, distance, key_f
     assert lowest_reachable(len(values), links) == expected
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 5, 1500])
+def test_pages_of_a_crowded_key_meet_only_where_their_bits_are_close(spark, count):
+    pages = spark.range(0, count, 1, 7).selectExpr(
+        "monotonically_increasing_id() AS page",
+        "0L AS key_bits",
+        "id ^ shiftright(id, 1) AS ones",
+        "~ones AS zeros",
+        "array(ones) AS members",
+    )
+    with workspace(spark, "test") as scratch:
+        found = close_pages(scratch.materialize(pages), 2, scratch).collect()
+    rows = pages.collect()
+    close = close_pairs([row.ones for row in rows], 2)
+    assert sorted(found) == [(rows[i].page, rows[j].page) for i, j in close if i < j]
+
+
 def test_fingerprints_and_groups_equal_those_of_all_pairs(spark):
     texts = [*ODD_TEXTS, "a b c", "A  b\nC", "a b c d e", prose(1, 20_000)]
     texts += [f"{prose(n % 3, 400)} {prose(n, n % 11)}" for n in range(90)]
