@@ -71,8 +71,9 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` (``doc_id``, ``quality`` of 0 or 1) covers.
 
     Fitting uses a repeatable random sample of whole documents: ``max_documents`` at most, and only
-    as many as have ``max_passages`` together. Null ids and labels are ignored, several labels of an
-    id are averaged, and one text stands for an id. Without labels, every score is 0.5.
+    as many as have ``max_passages`` together. A document that has more by itself is passed over.
+    Null ids and labels are ignored, several labels of an id are averaged, and one text stands for
+    an id. Without labels, every score is 0.5.
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     sample = (
@@ -83,7 +84,8 @@ def fit_quality_model(
         .orderBy(*draw)
         .limit(max_documents)
     )
-    encode = text_function(partial(_packed_passages, passage_words=passage_words), "binary")
+    packed = partial(_packed_passages, passage_words=passage_words, most=max_passages)
+    encode = text_function(packed, "binary")
     passages_so_far = F.sum(F.length("bag")).over(Window.orderBy(*draw)) / (2 * _FEATURES)
     bags = (
         docs.select("doc_id", "text")
@@ -91,6 +93,7 @@ def fit_quality_model(
         .select("doc_id", "label", encode("text").alias("bag"))
         .groupBy("doc_id", "label")
         .agg(F.min("bag").alias("bag"))
+        .where("bag IS NOT NULL")
         .withColumn("passages", passages_so_far)
         .where(F.col("passages") <= max_passages)
         .sortWithinPartitions(*draw)
@@ -148,6 +151,8 @@ def _seen_before(keys: np.ndarray) -> np.ndarray:
     return np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
 
 
-def _packed_passages(texts: pa.Array, passage_words: int) -> pa.Array:
+def _packed_passages(texts: pa.Array, passage_words: int, most: int) -> pa.Array:
+    """Each text's features as bytes, or null if it has more than ``most`` passages."""
     passages, bounds = encode_passages(texts, passage_words)
-    return arrays.as_binary(passages.ravel(), bounds * 2 * _FEATURES)
+    bags = arrays.as_binary(passages.ravel(), bounds * 2 * _FEATURES)
+    return bags.take(pa.array(np.arange(len(bags)), mask=np.diff(bounds) > most))

@@ -84,3 +84,12 @@ def test_without_a_sample_every_score_is_one_half(spark, bound):
     docs = documents(spark, [(1, "some words")])
     model = fit_quality_model(docs, constant_rows(spark, LABELS, [(1, 0)]), **bound)
     assert model.classify(docs).first()[2:] == (0.5, 1)
+
+
+def test_documents_too_long_for_the_sample_do_not_crowd_out_the_others(spark):
+    rows = [(n, text_of(n, 200 if n % 2 else 1, None if n % 4 else 0)) for n in range(40)]
+    labels = constant_rows(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(40)])
+    docs = documents(spark, rows)
+    model = fit_quality_model(docs, labels, PASSAGE_WORDS, max_passages=100)
+    found = model.classify(docs).collect()
+    assert {row.doc_id for row in found if not row.predicted} == set(range(0, 40, 4))
