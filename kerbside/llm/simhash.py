@@ -16,6 +16,7 @@ from kerbside.llm.corpus import KEY, keyed, text_function, unwrapped, workspace
 from kerbside.llm.gray_index import close_fingerprints
 from kerbside.operators.graph import components
 from kerbside.sources.storage import materialize
+from kerbside.sources.tables import stack
 
 _SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -46,11 +47,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: that of its first document."""
-    members = _members(docs, shingle_words, max_distance)
-    firsts = members.where("doc = first.doc AND variant = first.variant").select(KEY).distinct()
-    rows = keyed(docs).groupBy(*KEY).agg(F.first("row").alias("row"))
-    return unwrapped(rows.join(firsts, KEY))
+    """Exactly one row of each of the ``near_duplicate_groups``: that of its first document.
+
+    Rows are filtered by key. Only first documents whose row is repeated need to be aggregated.
+    """
+    leads = F.expr("doc = first.doc AND variant = first.variant AS leads")
+    counted = _members(docs, shingle_words, max_distance).groupBy(*KEY, leads).count()
+    taken_out = materialize(counted.where("NOT leads OR count > 1"), "simhash")
+    repeated = materialize(taken_out.where("leads"), "simhash")
+    rows = keyed(docs)
+    # Grouping by the join's own columns would keep adaptive execution from splitting a hot key.
+    once = rows.join(repeated, KEY, "semi").groupBy(F.struct(*KEY)).agg(F.first("row").alias("row"))
+    return unwrapped(stack([rows.join(taken_out, KEY, "anti"), once.select("row")]))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
