@@ -21,7 +21,11 @@ KEY = ["doc", "variant"]
 
 LAST_ID = 2**63 - 1
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch lies outside the heap, once in the JVM and once in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -65,17 +69,25 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     soon as it ends, and a lost executor costs one step at most. Aggregates are also stored before
     they are joined back to rows, because only then can adaptive execution split a hot key.
     """
-    with default_settings(spark, _RELEASE_SHUFFLES), Scratch(spark, purpose) as scratch:
+    with default_settings(spark, _STEP_SETTINGS), Scratch(spark, purpose) as scratch:
         yield scratch
 
 
 def batch_function(
     compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str
 ) -> Callable[[Column | str], Column]:
-    """A column function that turns a task's Arrow batches into as many rows of ``returns``."""
+    """A column function that turns a task's Arrow batches into as many rows of ``returns``.
+
+    Python workers outlive their tasks, so the memory that a batch has freed is given back at once.
+    """
+
+    def releasing(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield batch
+            pa.default_memory_pool().release_unused()
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return compute(batches)
+        return compute(releasing(batches))
 
     return F.arrow_udf(over_batches, returns)
 

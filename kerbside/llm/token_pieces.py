@@ -85,7 +85,7 @@ def _word_by_word(
         bounds = np.searchsorted([start for start, _ in found.offsets], word_starts)
         return arrays.as_lists(np.array(found.ids, np.int32), bounds)
 
-    for batch in arrays.text_slices(batches, _BATCH_BYTES):
+    def of_batch(batch: pa.Array) -> Iterator[pa.Array]:
         words, bounds = zip(*map(arrays.split_words, arrays.text_slices([batch])), strict=True)
         remembered = pa.array(known.words, words[0].type)
         distinct, (_, *words) = arrays.numbered([remembered, *words])
@@ -95,6 +95,9 @@ def _word_by_word(
         for numbers, text_bounds in zip(words, bounds, strict=True):
             yield arrays.joined_lists(ids, numbers, text_bounds)
 
+    for batch in arrays.text_slices(batches, _BATCH_BYTES):
+        yield from of_batch(batch)
+
 
 def _cut(lists: pa.Array, capacity: int, end_id: int) -> pa.Array:
     bounds = lists.offsets.to_numpy()
