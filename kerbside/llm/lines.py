@@ -17,14 +17,18 @@ from kerbside.sources.storage import Scratch
 
 _STRETCH = [*KEY, "stretch"]
 _LINE_ID = ["high", "low"]
+_INTERVAL = ["level", "opener"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 20) -> DataFrame:
-    """Delete from ``text`` every run of lines that also starts earlier and is long enough.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 20, min_occurrences: int = 5
+) -> DataFrame:
+    """Delete from ``text`` every run of lines that also starts earlier and is long or common.
 
-    A run is long enough with ``min_lines`` lines or with ``min_chars`` characters, so a footer goes
-    by itself but a closing brace only with its surroundings. Earlier means in an earlier document
-    or earlier in the same one, always in the input.
+    A run is long with ``min_lines`` lines or with ``min_chars`` characters, and common with
+    ``min_occurrences`` occurrences, the first included. So a shared footer goes however short it
+    is, as does a common closing brace, and only repeats that are both short and rare stay. Earlier
+    means in an earlier document or earlier in the same one, always in the input.
 
     Lines are compared by a 128-bit hash, without the white space at their ends. Blank lines are not
     counted, and go only from inside a deleted run. Adds ``spans``, the deleted ranges of lines, and
@@ -36,7 +40,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     with workspace(docs.sparkSession, "lines") as scratch:
         lines = _stretches(_repeated_lines(docs, scratch), min_lines, min_chars)
         suffixes, neighbours = sort_suffixes(scratch.materialize(lines), _STRETCH, scratch)
-        rows = with_spans(docs, _later_copies(suffixes, neighbours, min_lines, scratch))
+        copies = _later_copies(suffixes, neighbours, min_lines, min_occurrences, scratch)
+        rows = with_spans(docs, copies)
     text, spans = F.col("row.text"), F.col("spans")
     shortened = let(F.split(text, "\n"), lambda lines: _without(lines, spans))
     text = F.when(F.size(spans) > 0, shortened).otherwise(text)
@@ -80,14 +85,20 @@ def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 
 def _later_copies(
-    suffixes: DataFrame, neighbours: DataFrame, min_lines: int, scratch: Scratch
+    suffixes: DataFrame,
+    neighbours: DataFrame,
+    min_lines: int,
+    min_occurrences: int,
+    scratch: Scratch,
 ) -> DataFrame:
-    """The span of every occurrence but the first, for each interval whose run is long enough.
+    """The span of every occurrence but the first, for each interval whose run is long or common.
 
     Intervals nested deeper than ``min_lines`` are left out, as shorter runs cover theirs.
     """
     place = F.struct(*KEY, "position")
-    distinct = suffixes.groupBy("rank", "remaining", "enough").agg(F.min(place).alias("first"))
+    distinct = suffixes.groupBy("rank", "remaining", "enough").agg(
+        F.min(place).alias("first"), F.count("*").alias("occurrences")
+    )
     opens = {
         f"opens_{depth}": F.when(F.col("shared") < depth, F.col("rank"))
         for depth in range(1, min_lines + 1)
@@ -96,13 +107,18 @@ def _later_copies(
     members = scratch.materialize(
         with_highest_before(distinct.join(neighbours, "rank"), **opens)
         .select("*", F.posexplode(openers).alias("level", "opener"))
-        .where("level + 1 BETWEEN enough AND remaining")
-        .selectExpr("level", "opener", "rank", "first", "IF(rank = opener, remaining, shared) run")
+        .where("level < remaining")
+        .withColumn("run", F.expr("IF(rank = opener, remaining, shared)"))
+        .selectExpr(*_INTERVAL, "rank", "first", "run", "occurrences", "level + 1 >= enough long")
     )
-    intervals = members.groupBy("level", "opener").agg(
-        F.min("first").alias("first"), F.min("run").alias("run")
+    counts = F.bool_or("long") | (F.sum("occurrences") >= min_occurrences)
+    intervals = (
+        members.groupBy(*_INTERVAL)
+        .agg(F.min("first").alias("first"), F.min("run").alias("run"), counts.alias("counts"))
+        .where("counts")
+        .drop("counts")
     )
-    runs = members.drop("first", "run").join(scratch.materialize(intervals), ["level", "opener"])
+    runs = members.select(*_INTERVAL, "rank").join(scratch.materialize(intervals), _INTERVAL)
     return (
         suffixes.join(runs, "rank")
         .where(place != F.col("first"))

@@ -13,8 +13,10 @@ WITH split AS (
 ), repeats AS (
     SELECT doc_id, places[:size] AS places
     FROM ahead, (VALUES (1), (2), (3)) AS sizes(size)
-    WHERE size <= len(contents) AND (size = 3 OR len(array_to_string(contents[:size], '')) >= 20)
+    WHERE size <= len(contents)
     QUALIFY row_number() OVER (PARTITION BY contents[:size] ORDER BY doc_id, place) > 1
+        AND (size = 3 OR len(array_to_string(contents[:size], '')) >= 20
+             OR count(*) OVER (PARTITION BY contents[:size]) >= 5)
 ), deleted AS (
     SELECT DISTINCT doc_id, unnest(places) AS place FROM repeats
 ), marked AS (

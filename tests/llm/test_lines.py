@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -10,10 +11,11 @@ import pytest
 from kerbside.llm.corpus import workspace
 from kerbside.llm.doubling import sort_suffixes
 from kerbside.llm.lines import remove_repeated_lines
+from kerbside.llm.queries import line_dedup
 from kerbside.session import default_settings
 from kerbside.sources.tables import constant_rows
 from tests.llm import support
-from tests.llm.support import ODD_TEXTS, documents
+from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, table, write_table
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -23,14 +25,21 @@ def filled_lines(text):
     return [line for line in trimmed if line]
 
 
-def kept_lines(texts, min_lines, min_chars):
+def kept_lines(texts, min_lines, min_chars, min_occurrences):
+    occurrences = Counter(
+        tuple(lines[start:stop])
+        for lines in map(filled_lines, texts)
+        for stop in range(len(lines) + 1)
+        for start in range(stop)
+    )
     seen = set()
     for lines in map(filled_lines, texts):
         gone = set()
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:stop])
-                if run in seen and (len(run) >= min_lines or len("".join(run)) >= min_chars):
+                long = len(run) >= min_lines or len("".join(run)) >= min_chars
+                if run in seen and (long or occurrences[run] >= min_occurrences):
                     gone.update(range(start, stop))
                 seen.add(run)
         yield [line for at, line in enumerate(lines) if at not in gone]
@@ -52,21 +61,42 @@ def test_ranks_and_shared_lengths_equal_those_of_sorted_suffixes(spark):
     assert sorted(map(tuple, neighbours)) == list(zip(ranks, shared, strict=True))
 
 
+@pytest.mark.parametrize("min_occurrences", [5, 200, 10_000])
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(3, 20), (5, 1000)])
-def test_the_kept_lines_equal_those_of_a_full_search(spark, min_lines, min_chars):
+def test_the_kept_lines_equal_those_of_a_full_search(spark, min_lines, min_chars, min_occurrences):
     chooser = random.Random(2)
     pool = ["}", "{", " }\r", "", "twelve chars", "a line that is long enough by itself"]
     texts = ["\n".join(chooser.choices([*pool, f"own {n}"], k=n % 14)) for n in range(150)]
     texts += [*ODD_TEXTS, *ODD_TEXTS]
-    result = remove_repeated_lines(documents(spark, enumerate(texts)), min_lines, min_chars)
+    limits = min_lines, min_chars, min_occurrences
+    result = remove_repeated_lines(documents(spark, enumerate(texts)), *limits)
 
-    expected = kept_lines(texts, min_lines, min_chars)
+    expected = kept_lines(texts, *limits)
     for row, text, kept in zip(result.orderBy("doc_id").collect(), texts, expected, strict=True):
         assert filled_lines(row.text) == kept
         assert row.n_removed == len(filled_lines(text)) - len(kept)
         assert row.n_removed or row.text == text
 
 
+def test_a_lone_short_footer_of_many_documents_stays_only_in_the_first(spark, tmp_path):
+    # The pages and their footer are made up for the test.
+    bodies = [f"page {n}\nYes." if n in (1, 2) else f"page {n}" for n in range(60)]
+    texts = [body if n % 3 else f"{body}\nRead more" for n, body in enumerate(bodies)]
+    folder = write_table(tmp_path, "documents", table(enumerate(texts)))
+    result = line_dedup(spark, folder)
+
+    assert [row.text for row in result.orderBy("doc_id").collect()] == [texts[0], *bodies[1:]]
+    assert_matches_sql(result, folder, "documents", "line_dedup")
+
+
+def test_short_runs_go_from_five_occurrences_and_repeated_rows_count_once(spark):
+    rare = [(n, f"four\nown {n}") for n in (0, 1, 2, 3, 3)]
+    common = [(n, f"five\ntimes\nown {n}") for n in range(4, 9)]
+    found = remove_repeated_lines(documents(spark, [*rare, *common, (9, "\n".join("xaxbxcxdx"))]))
+    shortened = [*((n, f"own {n}") for n in range(5, 9)), (9, "\n".join("xabcd"))]
+    assert sorted(row[:2] for row in found.collect()) == [*rare, common[0], *shortened]
+
+
 def test_odd_rows_very_long_texts_and_other_columns(spark):
     short, long = "a\nb\nc", "\n".join(map(str, range(50_000)))
     rows = [(1, short), (1, short), (2, long), (3, f"new\n\n{long}\n\nend"), (None, short)]
