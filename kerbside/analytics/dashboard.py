@@ -26,6 +26,9 @@ from kerbside.warehouse.store import Source, Transaction, Warehouse, open_tables
 PREVIEW_ROWS = 500
 EXTRACT_LIFE = timedelta(minutes=5)
 
+# While it counts customers, a task of the rollup holds up to eight entries for each booking.
+_BOOKINGS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Filters:
@@ -235,9 +238,12 @@ def dashboard_rollup(spark: SparkSession, source: Source, root: str | None = Non
 
     Bookings are first reduced to one row per customer and combination. With each customer's rows
     in one partition, subtotals are expanded and customers counted there, so that only finished
-    partial figures are shuffled afterwards.
+    partial figures are shuffled afterwards. The number of these partitions follows the number of
+    bookings, as Spark would size them by their compressed bytes before the expansion.
     """
     core = open_tables(spark, source)
+    bookings = core.read("bookings")
+    tasks = max(bookings.count() // _BOOKINGS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
     subtotals = {
         "month_start": "all_months",
         "vehicle_type": "all_vehicles",
@@ -251,7 +257,7 @@ def dashboard_rollup(spark: SparkSession, source: Source, root: str | None = Non
         cells.append(F.struct(*map(F.lit, summed), *kept))
     sums = ("bookings", "priced", "revenue")
     cube = (
-        with_names(core.read("bookings"), core, VEHICLE, STATUS)
+        with_names(bookings, core, VEHICLE, STATUS)
         .groupBy(
             F.trunc("booking_date", "month").alias("month_start"),
             F.col("vehicle_type_name").alias("vehicle_type"),
@@ -263,7 +269,7 @@ def dashboard_rollup(spark: SparkSession, source: Source, root: str | None = Non
             F.count("booking_value").alias("priced"),
             F.sum("booking_value").alias("revenue"),
         )
-        .repartition("customer_id")
+        .repartition(tasks, "customer_id")
         .select("customer_id", *sums, F.inline(F.array(cells)).alias(*cell))
         .groupBy("customer_id", *cell)
         .agg(*(F.sum(name).alias(name) for name in sums))

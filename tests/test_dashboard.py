@@ -1,11 +1,18 @@
-"""The order of the dashboard's tiles, and the life of its extracts."""
+"""The order of the dashboard's tiles, the life of its extracts, and the tasks of its rollup."""
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
-from kerbside.analytics.dashboard import Filters, dashboard_refresh, stored_extract
+from kerbside.analytics.dashboard import (
+    Filters,
+    dashboard_refresh,
+    dashboard_rollup,
+    stored_extract,
+)
 from kerbside.sources.tables import Dataset
+from kerbside.warehouse.store import Warehouse
 from tests.support import tuples
 
 
@@ -31,3 +38,24 @@ def test_reuse_does_not_prolong_the_life_of_an_extract(spark, warehouse, empty_f
 
     asked = [(0, "A", "B"), (1, "A"), (299, "B", "A"), (300, "A", "B"), (301, "A", "B")]
     assert [is_reused(*request) for request in asked] == [False, False, True, False, True]
+
+
+def test_more_bookings_give_the_rollup_more_tasks(spark, empty_folder, monkeypatch, capsys):
+    monkeypatch.setattr(Warehouse, "save", lambda _, name, rows: rows)
+
+    def tasks(count: int) -> int:
+        bookings = spark.range(count).selectExpr(
+            "string(id) AS customer_id",
+            "DATE '2025-01-01' AS booking_date",
+            "id % 3 AS vehicle_type_id",
+            "id % 5 AS status_id",
+            "1.5 AS booking_value",
+        )
+        core = Dataset(spark, empty_folder)
+        stored = core.read
+        core.read = lambda name: bookings if name == "bookings" else stored(name)
+        dashboard_rollup(spark, core).explain()
+        plan = capsys.readouterr().out
+        return int(re.search(r"hashpartitioning\(customer_id#\d+, (\d+)", plan)[1])
+
+    assert tasks(60_000_000) > 5 * tasks(10_000_000)
