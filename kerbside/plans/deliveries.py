@@ -33,9 +33,9 @@ from kerbside.sources.formats import (
     split_csv,
     split_json,
 )
-from kerbside.sources.reading import numbered_rows, read_deliveries, reading_space
+from kerbside.sources.reading import DeliveredLines, numbered_rows, read_lines, reading_space
 from kerbside.sources.storage import Scratch, materialize
-from kerbside.sources.tables import Dataset, constant_rows, stack
+from kerbside.sources.tables import Dataset, conform, constant_rows, stack
 from kerbside.warehouse.schema import RUN_COUNTS
 from kerbside.warehouse.setup import set_up
 from kerbside.warehouse.store import TARGET, Table, Warehouse
@@ -101,18 +101,21 @@ def ingest_and_trace(
     """Like ``ingest_deliveries``, but returns every record, cleaned, with its ``outcome``.
 
     That is ``loaded`` or ``rejected`` for a record that the tables now hold, else ``duplicate``.
+    Loaded records are read back from staging, so only the others are parsed a second time.
     """
     before, place = warehouse.current(), ["file_name", "line_no"]
     with reading_space(warehouse.spark) as scratch:
-        records = _stage_files(warehouse, deliveries, scratch, rules, True, line_breaks)
+        lines = _stage_files(warehouse, deliveries, scratch, rules, True, line_breaks)
         finish_runs(warehouse)
         after = warehouse.current()
-        stored = stack(
-            after.read(name, before.position(name)).select(*place, F.lit(outcome).alias("outcome"))
+        loaded, rejected = (
+            after.read(name, before.position(name)).withColumn("outcome", F.lit(outcome))
             for name, outcome in (("stg_rides", "loaded"), ("stg_rejects", "rejected"))
         )
-        traced = cleaned_or_rejected(records, rules).join(stored, place, "left")
-        return materialize(traced.fillna({"outcome": "duplicate"}), "traced")
+        others = cleaned_or_rejected(lines.without(loaded).records(), rules)
+        others = others.join(rejected.select(*place, "outcome"), place, "left")
+        others = materialize(others.fillna({"outcome": "duplicate"}), "traced")
+    return stack([others, conform(loaded, dict(others.dtypes))])
 
 
 def ingest_csv_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -193,11 +196,12 @@ def _stage_files(
     rules: Sequence[Rule],
     skip_refused: bool,
     line_breaks: bool,
-) -> DataFrame:
-    """Read and stage the deliveries, and return their records."""
+) -> DeliveredLines:
+    """Read and stage the deliveries, and return their lines."""
     spark, started_at = warehouse.spark, utc_now()
     try:
-        records, files = read_deliveries(spark, deliveries, scratch, line_breaks)
+        lines = read_lines(spark, deliveries, scratch, line_breaks)
+        records, files = lines.records(), lines.files
     except Exception as error:
         runs = constant_rows(spark, {"file_name": "string"}, ([each.name] for each in deliveries))
         runs = runs.withColumn("started_at", timestamp_literal(started_at))
@@ -207,7 +211,7 @@ def _stage_files(
     if refused:
         raise ValueError(f"{refused.error} ({refused.file_name})")
     stage(warehouse, records, files.select("file_name", "error"), rules, started_at=started_at)
-    return records
+    return lines
 
 
 def _ingest_archive(spark: SparkSession, folder: str, root: str | None, chosen: str) -> DataFrame:

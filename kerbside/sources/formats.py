@@ -24,6 +24,8 @@ IS_DATA_LINE = f"(line_text != '' AND NOT {_IS_HEADER_LINE})"
 
 # A cell is quoted, with inner quotes doubled, or does not start with a quote, or is empty.
 CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+# A line whose quotes only wrap whole cells that hold neither a comma nor a quote.
+_PLAINLY_QUOTED = r'(?:[^"]*+(?<![^,])"[^",]*+"(?![^,]))*+[^"]*+'
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
@@ -121,6 +123,8 @@ def csv_cells() -> str:
     return f"""
         CASE WHEN line_text = '' THEN NULL
              WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+             WHEN {matches("line_text", _PLAINLY_QUOTED)}
+             THEN split(replace(line_text, '"', ''), ',')
              WHEN {matches("line_text", f"(?:{CSV_CELL},)*+{CSV_CELL}")}
              THEN transform(regexp_extract_all(line_text || ',', r'({CSV_CELL}),'),
                             cell -> IF(startswith(cell, '"'), {unquoted}, cell))

@@ -1,55 +1,91 @@
 """Joining the lines of CSV records whose quoted fields hold line breaks.
 
 Spark's own multi-line reader gives each file to one task, because a line can only be understood if
-one knows whether it starts inside quotes. Here each line is read both ways, which makes it a *step*
-from either state to the next. Steps are composed within chunks of lines, and then over the chunks
-of a file, so a file of any size is read by many tasks.
+one knows whether it starts inside quotes. Here each chunk of lines is read both ways, which makes
+it a *step* from either state to the next. Only these steps are composed over a whole file, so a
+file of any size is read by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.functions.text import matches
-from kerbside.sources.formats import CSV_CELL
+from kerbside.sources.tables import stack
 
-_ENDS_INSIDE_QUOTES = f'(?:{CSV_CELL},)*+"(?:[^"]++|"")*+'
-# Arrays about a line hold what follows if it starts outside quotes, and if inside.
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+# A quote opens a cell only at the cell's start. After a closing quote that no comma follows, the
+# record ends with its line.
+_RECORD = rf'(?!\z)((?:[^"\n]++|(?<=[^,\n])"|{_OPEN_CELL}",)*+(?:{_OPEN_CELL}[^\n]*+)?+)(?:\n|\z)'
+# A line put after each chunk. It is a record of its own unless the chunk ends inside quotes.
+_PROBE = "."
+# Arrays about a chunk hold what follows if it starts outside quotes, and if inside.
 _STATES = (0, 1)
+_CHUNK = ["chunk", "file_no"]
 
 
-def join_quoted_lines(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
     """One row for each record, with its whole ``line_text`` and its place as ``line_no``.
 
     ``lines`` has ``file_no``, ``file_name``, ``line_no`` and the ``line_text`` up to a line feed.
+    They travel as texts of ``chunk_lines`` lines; a record may span any number of these.
     """
-    readings = ("line_text", """('"' || line_text)""")
-    ends_inside = (matches(text, _ENDS_INSIDE_QUOTES) for text in readings)
-    in_chunk = Window.partitionBy("file_no", "chunk").orderBy("line_no")
-    ended = (F.count_if(F.col("after")[state] == 0).over(in_chunk) for state in _STATES)
-    steps = {
-        "chunk": F.expr(f"line_no DIV {chunk_lines}"),
-        "step": F.array(*(F.expr(f"int({inside})") for inside in ends_inside)),
-    }
-    lines = _composed(lines.withColumns(steps), in_chunk).withColumn("ended", F.array(*ended))
+    chunks = _chunks(lines, chunk_lines)
+    parts = (
+        chunks.join(_entries(chunks), _CHUNK, "left")
+        .select("*", F.posexplode(_parts(F.col("entry"))).alias("place", "part"))
+        .where("place < ended OR exit = 1")
+        .withColumn("part", F.expr("IF(place < entry, substr(part, 2), part)"))
+        .selectExpr(
+            "file_no",
+            "file_name",
+            "earlier + place + 1 AS line_no",
+            f"IF(place < ended, part, left(part, length(part) - {len(_PROBE) + 1})) AS line_text",
+            "IF(place = ended OR place < entry, chunk, NULL) AS cut_in",
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("cut_in", "line_text")))
+    rejoined = (
+        parts.where("cut_in IS NOT NULL")
+        .groupBy("file_no", "file_name", "line_no")
+        .agg(F.array_join(in_order.line_text, "\n").alias("line_text"))
+    )
+    records = stack([parts.where("cut_in IS NULL").drop("cut_in"), rejoined])
+    bare = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return records.withColumn("line_text", F.expr(bare))
 
-    in_file = Window.partitionBy("file_no").orderBy("chunk")
-    ended_here = F.expr("ended[entry]")
-    chunks = (
-        lines.groupBy("file_no", "chunk")
-        .agg(F.max_by("after", "line_no").alias("step"), F.max("ended").alias("ended"))
-        .transform(_composed, in_file)
-        .withColumn("entry", F.lag(F.col("after")[0], 1, 0).over(in_file))
-        .withColumn("earlier", F.sum(ended_here).over(in_file) - ended_here)
+
+def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """The ``text`` of each chunk, followed by the probe."""
+    # Keys that cannot be null get no inferred filters, so all readers share the last shuffle.
+    keys = (f"coalesce(line_no DIV {chunk_lines}, 0) AS chunk", "coalesce(file_no, 0) AS file_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    return (
+        lines.groupBy(*map(F.expr, keys), "file_name")
+        .agg(F.concat_ws("\n", in_order.line_text, F.lit(_PROBE)).alias("text"))
+        .repartition(*_CHUNK)
     )
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    whole = F.regexp_replace(F.array_join(parts.line_text, "\n"), r"\r\z", "")
+
+
+def _parts(entry: Column) -> Column:
+    """A chunk's ``text`` cut at the ends of records, after a quote if ``entry`` is inside one."""
+    return F.regexp_extract_all(F.concat(F.repeat(F.lit('"'), entry), "text"), F.lit(_RECORD))
+
+
+def _entries(chunks: DataFrame) -> DataFrame:
+    """Per chunk: its ``entry`` and ``exit`` state, the records ``ended`` in it and ``earlier``."""
+    readings = [F.col("readings")[state] for state in _STATES]
+    step = F.array(*((F.element_at(parts, -1) != _PROBE).cast("int") for parts in readings))
+    ended = F.array(*(F.size(parts) - 1 for parts in readings))
+    in_file = Window.partitionBy("file_no").orderBy("chunk")
     return (
-        lines.join(chunks.select("file_no", "chunk", "entry", "earlier"), ["file_no", "chunk"])
-        .groupBy("file_no", "file_name", F.expr("earlier + ended[entry] + after[entry] AS record"))
-        .agg(whole.alias("line_text"))
-        .withColumnRenamed("record", "line_no")
+        chunks.withColumn("readings", F.array(*(_parts(F.lit(state)) for state in _STATES)))
+        .select(*_CHUNK, step.alias("step"), ended.alias("ended"))
+        .transform(_composed, in_file)
+        .withColumn("exit", F.col("after")[0].cast("int"))
+        .withColumn("entry", F.lag("exit", 1, 0).over(in_file))
+        .selectExpr(*_CHUNK, "entry", "exit", "ended[entry] AS ended")
+        .withColumn("earlier", F.sum("ended").over(in_file) - F.col("ended"))
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,29 @@ _SPLIT_LINE = {**_LINE, "cells": "array<string>", "places": "array<int>"}
 _HEADERS = {"file_name": "string", "headers": "array<string>"}
 
 
+@dataclass(frozen=True)
+class DeliveredLines:
+    """The numbered data lines of deliveries, those of CSV files not yet split, and their files."""
+
+    csv: DataFrame
+    json: DataFrame
+    files: DataFrame
+
+    def records(self) -> DataFrame:
+        """The records of the usable files."""
+        split = stack(lines.select(*_SPLIT_LINE) for lines in (split_csv(self.csv), self.json))
+        return records_of(split, self.files)
+
+    def without(self, rows: DataFrame) -> DeliveredLines:
+        """Leave out the lines that have the ``file_name`` and ``line_no`` of one of ``rows``."""
+        # The number comes first, as names that all begin alike are slow to sort by.
+        place = ["line_no", "file_name"]
+        # Places take so little room on disk that Spark would broadcast millions of them.
+        known = rows.select(place).hint("merge")
+        csv, json = (lines.join(known, place, "left_anti") for lines in (self.csv, self.json))
+        return DeliveredLines(csv, json, self.files)
+
+
 @contextmanager
 def reading_space(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a block in which files are always split alike, even if executors go."""
@@ -51,24 +75,32 @@ def read_deliveries(
 
     Both are valid inside the ``reading_space`` that gave ``scratch``.
     """
+    lines = read_lines(spark, deliveries, scratch, line_breaks)
+    return lines.records(), lines.files
+
+
+def read_lines(
+    spark: SparkSession, deliveries: Sequence[Delivery], scratch: Scratch, line_breaks: bool = False
+) -> DeliveredLines:
+    """Like ``read_deliveries``, but lines can still be left out before they become records."""
 
     def of_format(extension: str) -> dict[int, Delivery]:
         usable = ((number, each) for number, each in enumerate(deliveries) if not each.error)
         return {number: each for number, each in usable if extension_of(each.name) == extension}
 
-    found = [(no_rows(spark, _SPLIT_LINE), no_rows(spark, _HEADERS))]
+    csv, json = no_rows(spark, _LINE), no_rows(spark, _SPLIT_LINE)
+    csv_headers = json_headers = no_rows(spark, _HEADERS)
     if csv_files := of_format(".csv"):
-        found.append(_read_csv(spark, csv_files, scratch, line_breaks))
+        csv, csv_headers = _read_csv(spark, csv_files, scratch, line_breaks)
     if json_files := of_format(".json"):
-        found.append(_read_json(spark, json_files, scratch))
-    lines, headers = map(stack, zip(*found, strict=True))
+        json, json_headers = _read_json(spark, json_files, scratch)
+    headers = stack([csv_headers, json_headers])
 
     faults = [(delivery.name, delivery.error) for delivery in deliveries]
     listed = constant_rows(spark, {"file_name": "string", "fault": "string"}, faults)
     files = inspect_files(stack([headers, listed]).withColumn("is_data", F.lit(False)))
     files = files.join(listed, "file_name").withColumn("error", F.coalesce("fault", "error"))
-    files = scratch.materialize(files)
-    return records_of(lines.select(*_SPLIT_LINE), files), files
+    return DeliveredLines(csv, json, scratch.materialize(files))
 
 
 def numbered_rows(scan: DataFrame, scratch: Scratch) -> DataFrame:
@@ -92,7 +124,7 @@ def _read_csv(
         lines = scratch.materialize(join_quoted_lines(lines))
         first_lines = lines.where("line_no = 1")
     headers = first_lines.selectExpr("file_name", f"{csv_cells()} AS headers")
-    return split_csv(lines.where(IS_DATA_LINE)), headers
+    return lines.where(IS_DATA_LINE), headers
 
 
 def _read_json(

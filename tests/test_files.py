@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from kerbside.plans import transfer
+from kerbside.operators.sifting import cleaned_or_rejected
+from kerbside.plans import deliveries, transfer
 from kerbside.plans.deliveries import combine_ride_files, ingest_files, ingest_scan
 from kerbside.plans.ingest import Summary
 from kerbside.session import default_settings
 from kerbside.sources.archive import restore
 from kerbside.sources.files import find_deliveries
+from kerbside.sources.formats import csv_cells
 from kerbside.sources.line_breaks import join_quoted_lines
 from kerbside.sources.reading import read_deliveries, reading_space
 from kerbside.sources.tables import Dataset, constant_rows
@@ -75,6 +78,52 @@ def test_quoted_lines_are_joined_wherever_chunks_are_cut(spark, chunk_lines):
     assert found == [(file, "a.csv", *each) for file in (0, 1) for each in enumerate(records, 1)]
 
 
+@pytest.mark.parametrize("chunk_lines", [1, 5])
+def test_broken_quoting_is_joined_as_it_is_line_by_line(spark, chunk_lines):
+    ends_inside = re.compile(r'(?:(?:"(?:[^"]|"")*"|[^,"][^,]*|),)*"(?:[^"]|"")*')
+    dice = random.Random(3)
+    texts = ["".join(dice.choices('"",,.é\r', k=n % 7)) for n in range(600)]
+    records, inside = [], False
+    for text in texts:
+        records.append(f"{records.pop()}\n{text}" if inside else text)
+        inside = bool(ends_inside.fullmatch('"' * inside + text))
+    columns = {"file_no": "long", "file_name": "string", "line_no": "long", "line_text": "string"}
+    lines = constant_rows(spark, columns, ((0, "a.csv", *each) for each in enumerate(texts, 1)))
+    found = tuples(join_quoted_lines(lines, chunk_lines), "line_no", "line_text")
+    assert found == [(n, record.removesuffix("\r")) for n, record in enumerate(records, 1)]
+
+
+def test_only_quotes_around_whole_cells_are_removed(spark):
+    cases = {
+        '"a\nb",,"","c"': ["a\nb", "", "", "c"],
+        '"a,b","c""d"': ["a,b", 'c"d'],
+        'a"b",c': ['a"b"', "c"],
+        **dict.fromkeys(['"a"b,c', '"a","b']),
+    }
+    lines = constant_rows(spark, {"line_text": "string"}, zip(cases))
+    assert dict(lines.selectExpr("line_text", csv_cells()).collect()) == cases
+
+
+def test_tracing_parses_again_only_what_was_not_loaded(spark, tmp_path, warehouse, monkeypatch):
+    parsed_again = []
+
+    def watched(records, rules):
+        parsed_again.extend(values(records, "line_no"))
+        return cleaned_or_rejected(records, rules)
+
+    monkeypatch.setattr(deliveries, "cleaned_or_rejected", watched)
+    lines = [csv_line('"B\n1"', 1), csv_line('"B\n1"', 2), csv_line("B2", -1), csv_line("B3", 4)]
+    found = find_deliveries(spark, [write(tmp_path / "a.csv", CSV_HEADER, *lines)])
+    traced = deliveries.ingest_and_trace(warehouse, found, line_breaks=True)
+    assert tuples(traced, "line_no", "outcome", "booking_id", "booking_value") == [
+        (2, "loaded", "B\n1", 1),
+        (3, "duplicate", "B\n1", 2),
+        (4, "rejected", "B2", -1),
+        (5, "loaded", "B3", 4),
+    ]
+    assert parsed_again == [3, 4]
+
+
 def test_line_breaks_in_quotes_are_a_choice(tmp_path, warehouse):
     path = write(tmp_path / "a.csv", CSV_HEADER, csv_line('"B\n1"'), csv_line("B2"), end="\r\n")
     assert Summary.of(ingest_files(warehouse, [path], line_breaks=True)) == Summary(2, 0, 0, 0, 2)
