@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from kerbside.functions.measures import exact_total
 from kerbside.operators.batches import batch_number
 from kerbside.plans.ingest import finish_runs, stage, unfinished
+from kerbside.session import default_settings
 from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Dataset, stack
 from kerbside.warehouse.setup import set_up
 from kerbside.warehouse.store import Transaction, Warehouse
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_TASKS_PER_CORE = 2
+
 
 class Stopped(Exception):
     """The job was told to stop before it had committed the rows that it was loading."""
@@ -32,23 +36,29 @@ def ingest_backlog(
     ``should_stop`` is asked before each commit, with the number of waves still to come after it.
     Starting again after a stop or a crash takes up exactly the runs that were not committed.
     """
-    files = records.groupBy("file_name").agg(F.expr("min(row_id) low"), F.expr("max(row_id) high"))
-    with Scratch(warehouse.spark, "backlog") as scratch:
+    spark, measures = warehouse.spark, ("min(row_id) low", "max(row_id) high", "count(*) size")
+    with Scratch(spark, "backlog") as scratch:
+        files = scratch.materialize(records.groupBy("file_name").agg(*map(F.expr, measures)))
+        (all_rows,) = files.agg(F.sum("size")).first()
         pending = scratch.materialize(unfinished(warehouse, files))
         pending = pending.withColumn("wave", batch_number(pending, F.col("low"), waves))
-        remaining = sorted(pending.groupBy("wave").agg(F.min("low"), F.max("high")).collect())
+        extents = pending.groupBy("wave").agg(F.min("low"), F.max("high"), F.sum("size"))
+        remaining = sorted(extents.collect())
 
         def stop_if_asked(_: Transaction) -> None:
             if should_stop(len(remaining)):
                 raise Stopped(f"Stopped with {len(remaining) + 1} waves unfinished")
 
         while remaining:
-            wave, low, high = remaining.pop(0)
+            wave, low, high, size = remaining.pop(0)
             names = pending.where(F.col("wave") == wave).select("file_name")
             # The range of row ids lets the scan pass over the stored blocks of other waves.
             nearby = records.where(F.col("row_id").between(low, high))
             of_wave = nearby.join(names, "file_name", "left_semi")
-            stage(warehouse, of_wave, names, before_commit=stop_if_asked)
+            # The splits that hold this wave's share of the rows must occupy all cores alone.
+            splits = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism * all_rows // size
+            with default_settings(spark, {_LEAST_SPLITS: str(min(splits, 2**31 - 1))}):
+                stage(warehouse, of_wave, names, before_commit=stop_if_asked)
     finish_runs(warehouse)
 
 

@@ -220,16 +220,10 @@ def _count_runs(change: Transaction, files: DataFrame | None) -> DataFrame:
     rows = [
         change.added("stg_rides").selectExpr("file_name", "copies", "booking_value"),
         change.added("stg_rejects").selectExpr(
-            "file_name",
-            f"reject_reason = {literal(MALFORMED)} AS malformed",
-            "CAST(NULL AS STRING) AS error",
+            "file_name", f"reject_reason = {literal(MALFORMED)} AS malformed"
         ),
     ]
-    if files is not None:
-        rows.append(files)
     counts = (
-        "max(error) AS error",
-        f"IF(max(error) IS NULL, '{STAGED}', '{REFUSED}') AS outcome",
         "coalesce(sum(copies), 0) + count(malformed) AS total_rows",
         "count_if(malformed) AS malformed_rows",
         "count_if(NOT malformed) AS rejected_rows",
@@ -237,4 +231,11 @@ def _count_runs(change: Transaction, files: DataFrame | None) -> DataFrame:
         "count(copies) AS loaded_rows",
         "coalesce(sum(booking_value), 0) AS loaded_value",
     )
-    return stack(rows).groupBy("file_name").agg(*map(F.expr, counts))
+    # The error texts come in only after counting, as Spark sorts all rows to aggregate a text.
+    runs = stack(rows).groupBy("file_name").agg(*map(F.expr, counts))
+    totals = [exact_total(name).alias(name) for name in runs.columns[1:]]
+    runs = runs.selectExpr("*", "CAST(NULL AS STRING) AS error")
+    if files is not None:
+        runs = stack([runs, files])
+    outcome = F.expr(f"IF(max(error) IS NULL, '{STAGED}', '{REFUSED}') AS outcome")
+    return runs.groupBy("file_name").agg(F.max("error").alias("error"), outcome, *totals)

@@ -9,9 +9,11 @@ import pytest
 from pyspark import TaskContext
 
 from kerbside.fields import FIELDS
+from kerbside.plans import backlog
 from kerbside.plans.backlog import Stopped, ingest_backlog
 from kerbside.plans.declared import SourceRules, load_source
 from kerbside.plans.ingest import Summary, ingest_records, quarantine_rejects, stage
+from kerbside.session import default_settings
 from kerbside.sources.tables import constant_rows
 from kerbside.warehouse.schema import CORE_NAMES
 from kerbside.warehouse.store import Warehouse
@@ -111,6 +113,30 @@ def test_a_stopped_backlog_ends_up_loaded_exactly_once(spark, warehouse, waves_l
     assert files_under(warehouse.root) == files
 
 
+def test_every_wave_is_read_by_all_cores(spark, warehouse, tmp_path, monkeypatch):
+    cores, path, busy = spark.sparkContext.defaultParallelism, str(tmp_path / "landed"), []
+    # Long made-up ids let the rows, not the footer, fill most of the file's splits.
+    places = spark.range(0, 1000 * cores, 1, 1).selectExpr(
+        "id AS row_id",
+        f"concat(id DIV {250 * cores}, '.csv') AS file_name",
+        "sha2(string(id), 512) AS booking_id",
+    )
+    records = places.crossJoin(landed(spark, {}).drop(*places.columns).hint("broadcast"))
+    records.write.option("parquet.block.size", 1).parquet(path)
+
+    def watched(warehouse, wave, *others, **named):
+        busy.append(wave.selectExpr("spark_partition_id()").distinct().count())
+        return stage(warehouse, wave, *others, **named)
+
+    monkeypatch.setattr(backlog, "stage", watched)
+    with default_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        with pytest.raises(Stopped):
+            ingest_backlog(warehouse, spark.read.parquet(path), 2, lambda left: left == 0)
+        ingest_backlog(warehouse, spark.read.parquet(path))
+    assert len(busy) == 3 and min(busy) >= cores
+    assert Summary.of(warehouse.read("ingest_runs")).total_rows == 1000 * cores
+
+
 PARCELS = {
     "name": "parcels",
     "columns": [
