@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from kerbside.session import default_settings
+from kerbside.session import default_settings, run_concurrently
 from kerbside.sources import storage
 from kerbside.sources.storage import CHECKPOINT_SETTING, Scratch, scratch_folder
 from kerbside.sources.tables import Dataset
@@ -124,6 +125,35 @@ def test_a_large_day_is_written_by_several_tasks(spark, store):
     assert files_per_day["day=0"] >= 4 and files_per_day["day=1"] == 1
 
 
+def test_a_divided_write_outlasts_a_routed_write_of_another_thread(spark, store, tmp_path):
+    def wait_for(signal):
+        deadline = time.monotonic() + 30
+        while not (tmp_path / signal).exists() and time.monotonic() < deadline:
+            time.sleep(0.05)
+
+    def held_rows(signal, until):
+        def hold(batches):
+            (tmp_path / signal).touch()
+            wait_for(until)
+            yield from batches
+
+        return spark.range(0, 9, 1, 1).mapInArrow(hold, "id long")
+
+    def route():
+        rows = held_rows("routing", until="dividing").selectExpr("id", f"'left' AS `{TARGET}`")
+        with store.transaction() as change:
+            change.append_routed(["left", "right"], rows)
+        (tmp_path / "routed").touch()
+
+    def divide():
+        wait_for("routing")
+        rows = held_rows("dividing", until="routed").selectExpr("id", "int(id % 2) AS day")
+        store.save("days", rows, divided_by="day")
+
+    run_concurrently(spark, [route, divide])
+    assert values(store.read("left"), "id") == values(store.read("days"), "id") == list(range(9))
+
+
 def test_setting_up_and_adopting_again_write_nothing(spark, tmp_path, awkward_folder):
     dataset = Dataset(spark, awkward_folder)
     warehouse = adopt(set_up(spark, str(tmp_path)), dataset, copy=False)
