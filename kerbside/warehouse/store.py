@@ -41,8 +41,6 @@ _LOAD = "loads/load="
 _MONTH, _FILE = "month", "__file"
 # Opening a file for each day takes time however few bytes it gets, so small tasks stay apart.
 _MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-# A task that keeps a file open for each of a few tables need not sort its rows by table first.
-_ONE_FILE_PER_TABLE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 # A rename on a local disk can replace its target, so the threads of one application take turns.
 _COMMITTING = threading.Lock()
 
@@ -346,7 +344,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 def _write(rows: DataFrame, path: str, folders: list[str], divided_by: str | None) -> None:
-    settings = _ONE_FILE_PER_TABLE if folders else {}
+    settings = {}
     if divided_by:
         # Rebalancing gives a small day one file and splits a large one over many tasks.
         folders, settings = [*folders, divided_by], _MANY_SMALL_FILES

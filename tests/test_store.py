@@ -154,6 +154,39 @@ def test_a_divided_write_outlasts_a_routed_write_of_another_thread(spark, store,
     assert values(store.read("left"), "id") == values(store.read("days"), "id") == list(range(9))
 
 
+def test_a_routed_write_outlasts_that_of_another_thread(spark, store, tmp_path):
+    def wait_for(signal):
+        deadline = time.monotonic() + 30
+        while not (tmp_path / signal).exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+
+    def route(names, signal, until):
+        def hold(batches):
+            (tmp_path / signal).touch()
+            wait_for(until)
+            yield from batches
+
+        # The shuffle puts the wait between the planning of the write and its start.
+        rows = spark.range(0, 40, 1, 1).mapInArrow(hold, "id long").repartition(1)
+        target = f"IF(id % 2 = 0, '{names[0]}', '{names[1]}') AS `{TARGET}`"
+        with store.transaction() as change:
+            change.create(*(Table(name, {"id": "bigint"}) for name in names))
+            change.append_routed(names, rows.selectExpr("id", target))
+
+    def first():
+        route(["left", "right"], "first_began", until="second_began")
+        (tmp_path / "first_ended").touch()
+
+    def second():
+        wait_for("first_began")
+        route(["even", "odd"], "second_began", until="first_ended")
+
+    run_concurrently(spark, [first, second])
+    for name, start in {"left": 0, "right": 1, "even": 0, "odd": 1}.items():
+        assert values(store.read(name), "id") == list(range(start, 40, 2))
+
+
 def test_setting_up_and_adopting_again_write_nothing(spark, tmp_path, awkward_folder):
     dataset = Dataset(spark, awkward_folder)
     warehouse = adopt(set_up(spark, str(tmp_path)), dataset, copy=False)
