@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import stack
 
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
@@ -22,17 +23,41 @@ _PROBE = "."
 # Arrays about a chunk hold what follows if it starts outside quotes, and if inside.
 _STATES = (0, 1)
 _CHUNK = ["chunk", "file_no"]
+_CHUNK_LINES = 2_000
 
 
-def join_quoted_lines(lines: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
+def gather_lines(lines: DataFrame, number: str, chunk_lines: int = _CHUNK_LINES) -> DataFrame:
+    """Make one ``line_text`` of every ``chunk_lines`` lines that agree in their other columns.
+
+    The column ``number`` gives the order of the lines, and afterwards that of the chunks.
+    """
+    if chunk_lines == 1:
+        return lines
+    others = [name for name in lines.columns if name not in (number, "line_text")]
+    in_order = F.sort_array(F.collect_list(F.struct(number, "line_text")))
+    return (
+        lines.groupBy(F.expr(f"{number} DIV {chunk_lines} AS chunk"), *others)
+        .agg(F.concat_ws("\n", in_order.line_text).alias("line_text"))
+        .withColumnRenamed("chunk", number)
+    )
+
+
+def join_quoted_lines(
+    lines: DataFrame, chunk_lines: int = _CHUNK_LINES, scratch: Scratch | None = None
+) -> DataFrame:
     """One row for each record, with its whole ``line_text`` and its place as ``line_no``.
 
     ``lines`` has ``file_no``, ``file_name``, ``line_no`` and the ``line_text`` up to a line feed.
-    They travel as texts of ``chunk_lines`` lines; a record may span any number of these.
+    They travel as texts of ``chunk_lines`` lines; a record may span any number of these. As these
+    are read several times, it pays to store ``gather_lines`` and give 1 for ``chunk_lines``.
+
+    With ``scratch``, the state of each chunk is written there first. Spark then knows the size of
+    these states, and does not shuffle the texts to meet them while they are few.
     """
     chunks = _chunks(lines, chunk_lines)
+    entries = scratch.materialize(_entries(chunks)) if scratch else _entries(chunks)
     parts = (
-        chunks.join(_entries(chunks), _CHUNK, "left")
+        chunks.join(entries, _CHUNK, "left")
         .select("*", F.posexplode(_parts(F.col("entry"))).alias("place", "part"))
         .where("place < ended OR exit = 1")
         .withColumn("part", F.expr("IF(place < entry, substr(part, 2), part)"))
@@ -41,7 +66,8 @@ def join_quoted_lines(lines: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
             "file_name",
             "earlier + place + 1 AS line_no",
             f"IF(place < ended, part, left(part, length(part) - {len(_PROBE) + 1})) AS line_text",
-            "IF(place = ended OR place < entry, chunk, NULL) AS cut_in",
+            # Headers go with the few cut records, so a search for stored ones skips other files.
+            "IF(place = ended OR place < entry OR earlier + place = 0, chunk, NULL) AS cut_in",
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("cut_in", "line_text")))
@@ -57,13 +83,12 @@ def join_quoted_lines(lines: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
 
 def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """The ``text`` of each chunk, followed by the probe."""
-    # Keys that cannot be null get no inferred filters, so all readers share the last shuffle.
-    keys = (f"coalesce(line_no DIV {chunk_lines}, 0) AS chunk", "coalesce(file_no, 0) AS file_no")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    return (
-        lines.groupBy(*map(F.expr, keys), "file_name")
-        .agg(F.concat_ws("\n", in_order.line_text, F.lit(_PROBE)).alias("text"))
-        .repartition(*_CHUNK)
+    # A null key would make a chunk drop out of the join without an error.
+    return gather_lines(lines, "line_no", chunk_lines).select(
+        F.expr("coalesce(line_no, 0) AS chunk"),
+        F.expr("coalesce(file_no, 0) AS file_no"),
+        "file_name",
+        F.concat_ws("\n", "line_text", F.lit(_PROBE)).alias("text"),
     )
 
 

@@ -5,7 +5,8 @@ serial numbers into line numbers without a sort, and yields line 1 of each file.
 
 CSV files are read where they lie: once for the census, which parses nothing, and once for their
 records. A JSON file's headers are known only when all its lines have been parsed, so its parsed
-lines wait in scratch space, where the census reads a few narrow columns of them.
+lines wait in scratch space, where the census reads a few narrow columns of them. So do chunks of
+the lines of CSV files with line breaks inside quotes, which are thus read once too.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from kerbside.sources.formats import (
     split_csv,
     split_json,
 )
-from kerbside.sources.line_breaks import join_quoted_lines
+from kerbside.sources.line_breaks import gather_lines, join_quoted_lines
 from kerbside.sources.storage import Scratch, escaped
 from kerbside.sources.tables import constant_rows, no_rows, stack
 
@@ -35,6 +36,8 @@ _FILE = {"file_no": "bigint", "file_name": "string"}
 _LINE = {**_FILE, "line_no": "bigint", "line_text": "string"}
 _SPLIT_LINE = {**_LINE, "cells": "array<string>", "places": "array<int>"}
 _HEADERS = {"file_name": "string", "headers": "array<string>"}
+# A task reads thousands of rows at once, however long they are, but never across row groups.
+_FEW_ROWS_AT_ONCE = {"parquet.block.row.count.limit": "16"}
 
 
 @dataclass(frozen=True)
@@ -116,13 +119,20 @@ def numbered_rows(scan: DataFrame, scratch: Scratch) -> DataFrame:
 def _read_csv(
     spark: SparkSession, deliveries: Mapping[int, Delivery], scratch: Scratch, line_breaks: bool
 ) -> tuple[DataFrame, DataFrame]:
+    def splits_of(rows: DataFrame, *measures: str) -> DataFrame:
+        splits = _census(rows, *measures).join(_pieces(spark, deliveries), "piece")
+        return scratch.materialize(_with_shifts(splits))
+
     scan = _scan(spark, deliveries, "\n" if line_breaks else None)
-    splits = _census(scan, "min_by(line_text, serial) AS line_text")
-    splits = scratch.materialize(_with_shifts(splits.join(_pieces(spark, deliveries), "piece")))
-    lines, first_lines = _numbered(scan, splits), splits.where("last + shift = lines")
     if line_breaks:
-        lines = scratch.materialize(join_quoted_lines(lines))
+        with Scratch(spark, "chunks") as interim:
+            chunks = _stored_chunks(scan, interim)
+            chunks = _numbered(chunks, splits_of(chunks))
+            lines = scratch.materialize(join_quoted_lines(chunks, chunk_lines=1, scratch=interim))
         first_lines = lines.where("line_no = 1")
+    else:
+        splits = splits_of(scan, "min_by(line_text, serial) AS line_text")
+        lines, first_lines = _numbered(scan, splits), splits.where("last + shift = lines")
     headers = first_lines.selectExpr("file_name", f"{csv_cells()} AS headers")
     return lines.where(IS_DATA_LINE), headers
 
@@ -148,6 +158,13 @@ def _scan(
     return stack(scans).withColumnRenamed("value", "line_text")
 
 
+def _stored_chunks(scan: DataFrame, scratch: Scratch) -> DataFrame:
+    """A copy of ``scan`` in which each row holds many consecutive lines of a split."""
+    chunks, path = gather_lines(scan, "serial"), scratch.new_path()
+    chunks.write.options(**_FEW_ROWS_AT_ONCE).parquet(path)
+    return scan.sparkSession.read.schema(chunks.schema).parquet(path)
+
+
 def _pieces(spark: SparkSession, deliveries: Mapping[int, Delivery]) -> DataFrame:
     rows = (
         (file_no, delivery.name, piece_no, piece)

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbside.operators.sifting import cleaned_or_rejected
 from kerbside.plans import deliveries, transfer
@@ -93,6 +94,41 @@ def test_broken_quoting_is_joined_as_it_is_line_by_line(spark, chunk_lines):
     assert found == [(n, record.removesuffix("\r")) for n, record in enumerate(records, 1)]
 
 
+def test_files_with_line_breaks_are_scanned_once(spark, tmp_path, monkeypatch):
+    scanned, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        scanned.extend(writer._df.inputFiles())
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    found = find_deliveries(spark, [write(tmp_path / "a.csv", CSV_HEADER, csv_line('"B\n1"'))])
+    with reading_space(spark) as scratch:
+        records, _ = read_deliveries(spark, found, scratch, line_breaks=True)
+        assert values(records, "booking_id") == ["B\n1"]
+        assert sum(name.endswith(".csv") for name in [*scanned, *records.inputFiles()]) == 1
+
+
+def test_odd_records_with_line_breaks_stay_whole_across_splits(spark, tmp_path):
+    ids = [f"B\n{n % 700}" for n in range(2500)]
+    ids[1000:1000] = ["", "long\n" * 9000]
+    lines = [csv_line(f'"{each}"') for each in ids]
+    write(tmp_path / "a.csv", f'{CSV_HEADER},"Other\nheader"', *lines, end="\r\n")
+    write(tmp_path / "b.csv", CSV_HEADER, "", csv_line("B1"), '"left', "open")
+    write(tmp_path / "c.csv", CSV_HEADER)
+    write(tmp_path / "d.csv", "", CSV_HEADER, csv_line("B2"))
+    small = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1"}
+    with default_settings(spark, small), reading_space(spark) as scratch:
+        found = find_deliveries(spark, [tmp_path])
+        records, files = read_deliveries(spark, found, scratch, line_breaks=True)
+        assert tuples(records, "file_no", "line_no", "booking_id", "malformed_line") == [
+            *((0, n, each, None) for n, each in enumerate(ids, start=2)),
+            (1, 3, "B1", None),
+            (1, 4, None, '"left\nopen'),
+        ]
+        assert values(files.where("error IS NOT NULL"), "file_name") == [found[3].name]
+
+
 def test_only_quotes_around_whole_cells_are_removed(spark):
     cases = {
         '"a\nb",,"","c"': ["a\nb", "", "", "c"],
