@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.measures import mean, share_of_total
+from kerbside.analytics.sums import rides_by
+from kerbside.functions.measures import exact_total, mean, share_of_total
 from kerbside.sources.tables import stack
 from kerbside.warehouse.lookups import with_names
 from kerbside.warehouse.schema import STATUS, VEHICLE
@@ -16,19 +17,22 @@ DISTANCE_EDGES = (0, 5, 10, 20, 50, 100, 500)
 DISTANCE_LABELS = ("0-5", "5-10", "10-20", "20-50", "50-100", "100+")
 
 
-def booking_totals(spark: SparkSession, source: Source) -> DataFrame:
+def booking_totals(spark: SparkSession, source: Source, sums: DataFrame | None = None) -> DataFrame:
     """One row with the number of bookings."""
-    return open_tables(spark, source).read("bookings").agg(F.count("*").alias("total_bookings"))
+    bookings = rides_by(open_tables(spark, source), sums)
+    return bookings.agg(exact_total("rides").alias("total_bookings"))
 
 
-def booking_status_distribution(spark: SparkSession, source: Source) -> DataFrame:
+def booking_status_distribution(
+    spark: SparkSession, source: Source, sums: DataFrame | None = None
+) -> DataFrame:
     """The bookings of each known status, most frequent first, with their share of those."""
     core = open_tables(spark, source)
     ranking = Window.orderBy(F.desc("booking_count"), "status_name")
     return (
-        with_names(core.read("bookings"), core, STATUS)
+        with_names(rides_by(core, sums, STATUS.id_column), core, STATUS)
         .groupBy("status_name")
-        .agg(F.count("*").alias("booking_count"))
+        .agg(exact_total("rides").alias("booking_count"))
         .withColumn("total_bookings", F.sum("booking_count").over(Window.partitionBy()))
         .where("status_name IS NOT NULL")
         .select(
@@ -41,12 +45,14 @@ def booking_status_distribution(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def distance_buckets(spark: SparkSession, source: Source) -> DataFrame:
+def distance_buckets(
+    spark: SparkSession, source: Source, sums: DataFrame | None = None
+) -> DataFrame:
     """The rides in each distance bucket that has any, with their share of all bucketed rides."""
     return (
-        _bucketed(open_tables(spark, source).read("bookings"))
+        _bucketed(rides_by(open_tables(spark, source), sums, "ride_distance"))
         .groupBy("bucket_no")
-        .agg(F.count("*").alias("ride_count"))
+        .agg(exact_total("rides").alias("ride_count"))
         .select(
             F.concat(_bucket_label(), F.lit("km")).alias("distance_bucket"),
             "bucket_no",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.analytics.sums import rides_by
 from kerbside.functions.measures import exact_total, percent, ratio, share_of_total, total
 from kerbside.operators.quantiles import quartile, ranked_values
 from kerbside.sources.storage import materialize
@@ -17,17 +18,18 @@ from kerbside.warehouse.store import Source, open_tables
 _DAYS_TO_YEAR_BEFORE = 364
 
 
-def revenue_totals(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_totals(spark: SparkSession, source: Source, sums: DataFrame | None = None) -> DataFrame:
     """One row with the revenue of all bookings."""
-    bookings = open_tables(spark, source).read("bookings")
+    bookings = rides_by(open_tables(spark, source), sums)
     return bookings.agg(total("booking_value").alias("total_revenue"))
 
 
-def revenue_by_month(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_by_month(
+    spark: SparkSession, source: Source, sums: DataFrame | None = None
+) -> DataFrame:
     """Revenue per month of the year, all years together. Bookings without a date come last."""
     return (
-        open_tables(spark, source)
-        .read("bookings")
+        rides_by(open_tables(spark, source), sums, "booking_date")
         .groupBy(F.month("booking_date").alias("month_no"))
         .agg(total("booking_value").alias("revenue"))
         .selectExpr(
@@ -37,14 +39,18 @@ def revenue_by_month(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def revenue_by_vehicle_type(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_by_vehicle_type(
+    spark: SparkSession, source: Source, sums: DataFrame | None = None
+) -> DataFrame:
     """Revenue and rides per vehicle type, ranked. Types that never earned anything come first."""
-    return _ranked_by_revenue(open_tables(spark, source), VEHICLE)
+    return _ranked_by_revenue(open_tables(spark, source), sums, VEHICLE)
 
 
-def top_pickup_locations(spark: SparkSession, source: Source, places: int = 25) -> DataFrame:
+def top_pickup_locations(
+    spark: SparkSession, source: Source, places: int = 25, sums: DataFrame | None = None
+) -> DataFrame:
     """The pickup locations that lead the same ranking as ``revenue_by_vehicle_type``."""
-    ranked = _ranked_by_revenue(open_tables(spark, source), PICKUP, places)
+    ranked = _ranked_by_revenue(open_tables(spark, source), sums, PICKUP, places)
     return ranked.withColumnRenamed(PICKUP.name_column, "location_name")
 
 
@@ -147,12 +153,14 @@ def fare_outliers(
     )
 
 
-def _ranked_by_revenue(core: Tables, role: Role, places: int | None = None) -> DataFrame:
+def _ranked_by_revenue(
+    core: Tables, sums: DataFrame | None, role: Role, places: int | None = None
+) -> DataFrame:
     order = [F.desc_nulls_first("earned"), role.name_column]
     totals = (
-        with_names(core.read("bookings"), core, role, how="inner")
+        with_names(rides_by(core, sums, role.id_column), core, role, how="inner")
         .groupBy(role.name_column)
-        .agg(F.sum("booking_value").alias("earned"), F.count("*").alias("ride_count"))
+        .agg(F.sum("booking_value").alias("earned"), exact_total("rides").alias("ride_count"))
     )
     if places is not None:
         totals = totals.orderBy(*order).limit(places)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.analytics import bookings, cancellations, incomplete, metrics, revenue
+from kerbside.analytics.sums import booking_sums
 from kerbside.functions.moments import utc_now
 from kerbside.session import run_concurrently
+from kerbside.sources.storage import Scratch
 from kerbside.sources.tables import Tables, conform, constant_rows, no_rows, stack
 from kerbside.warehouse.store import Source, Table, Warehouse, open_tables
 
@@ -58,6 +61,17 @@ ANALYSES = (
     ),
 )
 
+# The reports that can be given the ``sums`` of the bookings, and then scan no booking themselves.
+_FROM_SUMS = (
+    bookings.booking_totals,
+    bookings.booking_status_distribution,
+    bookings.distance_buckets,
+    revenue.revenue_totals,
+    revenue.revenue_by_month,
+    revenue.revenue_by_vehicle_type,
+    revenue.top_pickup_locations,
+)
+
 ANALYSIS_RUNS = Table(
     "analysis_runs",
     {
@@ -89,9 +103,10 @@ def run_analyses(
 
     A failed analysis leaves all its earlier results in place.
     """
-    outcomes = run_concurrently(
-        core.spark, [partial(_run_one, core, results, analysis) for analysis in analyses]
-    )
+    with _shared_sums(core, analyses) as sums:
+        outcomes = run_concurrently(
+            core.spark, [partial(_run_one, core, sums, results, analysis) for analysis in analyses]
+        )
     with results.transaction() as change:
         change.create(ANALYSIS_RUNS)
         rows = constant_rows(core.spark, ANALYSIS_RUNS.columns, outcomes)
@@ -131,13 +146,33 @@ def analytics_suite(
     )
 
 
-def _run_one(core: Tables, results: Warehouse, analysis: Analysis) -> tuple:
+@contextmanager
+def _shared_sums(core: Tables, analyses: Sequence[Analysis]) -> Iterator[DataFrame | None]:
+    """The ``booking_sums``, stored for the length of the block if several reports can use them.
+
+    Failing at that fails no analysis, as each report then reads the bookings itself.
+    """
+    readers = sum(report in _FROM_SUMS for one in analyses for report in one.reports.values())
+    with ExitStack() as cleanup:
+        sums = None
+        if readers > 1:
+            try:
+                scratch = cleanup.enter_context(Scratch(core.spark, "sums"))
+                sums = scratch.materialize(booking_sums(core))
+            except Exception as error:
+                logger.warning("The reports cannot share their sums: %s", error)
+        yield sums
+
+
+def _run_one(core: Tables, sums: DataFrame | None, results: Warehouse, analysis: Analysis) -> tuple:
     started_at, started, failure = utc_now(), time.monotonic(), None
     try:
         with results.transaction() as change:
 
             def refresh(table: str) -> None:
-                change.save(table, analysis.reports[table](core.spark, core))
+                report = analysis.reports[table]
+                shared = {"sums": sums} if report in _FROM_SUMS else {}
+                change.save(table, report(core.spark, core, **shared))
 
             run_concurrently(core.spark, [partial(refresh, table) for table in analysis.reports])
         logger.info("Analysis %s refreshed", analysis.name)

@@ -5,16 +5,21 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from kerbside.__main__ import main
 from kerbside.analytics.dashboard import TILES, Filters, dashboard_extract, dashboard_refresh
-from kerbside.analytics.suite import ANALYSES, Analysis, analytics_suite
+from kerbside.analytics.suite import ANALYSES, Analysis, analytics_suite, run_analyses
 from kerbside.functions.moments import utc_now
 from kerbside.logs import handler
 from kerbside.logs.reports import log_lookup, log_run_history
 from kerbside.plans.application import run
+from kerbside.sources.tables import Dataset
 from kerbside.warehouse.store import Warehouse
+from tests.awkward import awkward_tables
 from tests.records import CSV_HEADER, csv_line
-from tests.support import tuples, values
+from tests.support import assert_same_rows, tuples, values
 
 
 def test_the_command_ingests_analyses_and_logs(spark, tmp_path, capsys):
@@ -59,6 +64,38 @@ def test_one_failing_analysis_does_not_stop_the_others(spark, tmp_path, awkward_
     assert outcomes == [("bookings", True), ("revenue", False)]
 
 
+def test_counts_and_revenues_share_one_scan(spark, warehouse, awkward_folder, monkeypatch):
+    scanned, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        scanned.extend(writer._df.inputFiles())
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert run_analyses(Dataset(spark, awkward_folder), warehouse, ANALYSES[:2]) == []
+    assert sum(name.endswith("/bookings.parquet") for name in scanned) == 1
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_reports_are_the_same_together_and_alone(spark, warehouse, tables, copies):
+    given = awkward_tables(seed=1)
+    given["bookings"] = [*given["bookings"], {"booking_id": "all else null"}, {}]
+    folder = tables(**{name: list(rows) * copies for name, rows in given.items()})
+    assert run_analyses(Dataset(spark, folder), warehouse) == []
+    for analysis in ANALYSES:
+        for table, report in analysis.reports.items():
+            assert_same_rows(warehouse.read(table).toArrow(), report(spark, folder).toArrow())
+
+
+def test_an_unreadable_column_fails_only_the_analyses_that_use_it(spark, warehouse, tables):
+    core = Dataset(spark, tables())
+    # A file with fares of the wrong type, made up for the test.
+    broken = spark.sql("SELECT 'B1' AS booking_id, true AS booking_value")
+    broken.write.parquet(core.path("bookings"), "overwrite")
+    assert run_analyses(core, warehouse, ANALYSES[:2]) == ["revenue"]
+    assert tuples(warehouse.read("booking_totals")) == [(1,)]
+
+
 def test_every_filter_is_optional(spark, awkward_folder):
     assert dashboard_extract(spark, awkward_folder, Filters()).count() == 401
     day = date(2024, 3, 10)
