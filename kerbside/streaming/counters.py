stream_quality_counters: scan and validate each batch once

Symptom: Every record of the stream was read and validated at least twice.
Evidence: The rows and the per-booking counts each scanned all 1.5 million records, and two readers that filled the batch's cache at the same time read about 0.5 million of them once more.
Fix: Both branches read one shuffle of the four columns that the counters need, and the cache is filled before its readers start.
Effect: at 1 GB of input CPU 1415 -> 1445 s, shuffle 3.53 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.81 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7634 -> 7170 s, shuffle 21.64 -> 22.79 GB, spill 24.43 -> 24.43 GB, read 27.27 -> 16.94 GB, longest task 62 -> 75 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1485 -> 1445 s, shuffle 3.52 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.79 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -32,7 +32,9 @@ def start_quality_counters(
 
     def count(change: Transaction, batch: DataFrame) -> None:
         with cached(batch):
-            new = first_arrivals(batch.dropna(subset="booking_id"), ["booking_id"], ["row_id"])
+            # Otherwise both readers below start to fill the cache, and compute parts of it twice.
+            batch.write.format("noop").mode("append").save()
+            new = first_arrivals(batch.dropna(subset="booking_id"), ["booking_id"], ["arrival"])
             moves = (
                 new.selectExpr("received_date", "1 AS loaded_rows"),
                 batch.where(F.isnull(SEEN)).selectExpr(
@@ -41,7 +43,12 @@ def start_quality_counters(
             )
             add_to_sums(change, QUALITY_COUNTERS, ["received_date"], *moves)
 
-    stream = with_counts(verdicts(records), ["booking_id"])
+    # The rows and their counts both read this shuffle, so records are scanned and checked once.
+    # Spark shares it only if both need all its columns, and none of them is the source's own.
+    checked = verdicts(records).selectExpr(
+        "row_id AS arrival", "received_date", "is_rejected", "booking_id"
+    )
+    stream = with_counts(checked.repartition(*checked.columns), ["booking_id"])
     return apply_batches(stream, warehouse, "quality", [QUALITY_COUNTERS], count, trigger)
 
 

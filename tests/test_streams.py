@@ -118,6 +118,26 @@ def test_a_batch_scans_no_history(tmp_path, warehouse, monkeypatch, start, rows,
     assert values(warehouse.read(target), "booking_id") == ["B1", "B2", "B3"] and scanned & history
 
 
+def test_the_counters_read_each_record_once(spark, tmp_path, warehouse):
+    folder, next_day = str(tmp_path / "inbox"), {"received_at": "2025-01-03 00:00:00"}
+    batches = [
+        [{**next_day, "row_id": 9}, {}, {"row_id": 2}, {"booking_id": None}],
+        [{"booking_id": "B2", "booking_value": "-1"}, {"booking_id": "B3", "received_at": None}],
+        [],
+        [next_day, {**next_day, "booking_id": "B2"}],
+    ]
+    rows_read = []
+    for batch in batches:
+        landed(spark, *batch).write.parquet(folder, "append")
+        stream = feeds.watch_folder(spark, folder, INPUT_COLUMNS["raw_rides"])
+        query = counters.start_quality_counters(warehouse, stream)
+        query.awaitTermination()
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+    found = counters.quality_counters(warehouse).withColumn("received_date", F.day("received_date"))
+    assert tuples(found) == [(None, 1, 0, 0, 1, 1), (2, 4, 2, 1, 1, 2), (3, 3, 0, 2, 1, 3)]
+    assert rows_read == [len(batch) for batch in batches]
+
+
 def test_the_transfer_stream_knows_what_other_jobs_insert(spark, tmp_path, warehouse):
     folder = str(tmp_path / "inbox")
     for streamed, inserted in (("B1", "B3"), ("B2", "B4"), ("B3", "B5")):
